@@ -1,0 +1,45 @@
+"""Jobs that keep the warehouse in step with the sample."""
+
+from pyspark.sql import DataFrame
+
+from firmwatch.operators import worklists
+from firmwatch.operators.merge import union_all
+from firmwatch.plans.book import Book
+from firmwatch.session import checkpoint_all
+
+_COMPANY_TABLES = ("company_enrichment", "accounts_documents", "accounts_pdfs", "extracted_flags")
+
+
+def purge_stale_rows(book: Book) -> None:
+    """Rewrite the five enriched tables without the companies and officers that have left the sample.
+
+    Everything is judged on the tables as they were before, and the ``purged_rows`` report lists what went.
+    """
+    sample = book["sample_targets"]
+    companies, officers = checkpoint_all(
+        worklists.sample_keys(sample), worklists.sampled_officers(book["officers"], sample).select("officer_id")
+    )
+    wanted = {**dict.fromkeys(_COMPANY_TABLES, companies), "officer_appointments": officers}
+
+    kept, purged = {}, []
+    for name, keys in wanted.items():
+        (key,) = keys.columns
+        kept[name] = book[name].join(keys, key, "left_semi")
+        stale = book[name].select(key).distinct().join(keys, key, "left_anti")
+        purged.append(stale.selectExpr(f"'{name}' AS table_name", f"{key} AS row_key"))
+    book.replace({"purged_rows": union_all(purged), **kept})
+
+
+def pending_work(book: Book) -> DataFrame:
+    """Everything that the fetcher or the model still owes for the sample, as ``kind`` and ``work_key``."""
+    sample = book["sample_targets"]
+    unread = book["accounts_pdfs"].where("pdf_bytes IS NOT NULL").join(book["extracted_flags"], "company_number", "left_anti")
+    pending = {
+        "company": worklists.pending_companies(book["companies_raw"], book["company_enrichment"], sample),
+        "officer": worklists.pending_officers(book["officers"], book["officer_appointments"], sample),
+        "pdf": worklists.pending_documents(book["latest_accounts"], book["accounts_pdfs"], sample),
+        "extraction": unread,
+    }
+    return union_all(
+        rows.selectExpr(f"'{kind}' AS kind", f"{rows.columns[0]} AS work_key") for kind, rows in pending.items()
+    )
