@@ -31,20 +31,20 @@ def insolvency_examples(signals: DataFrame, officers: DataFrame, links: DataFram
         return f"ln(1 + greatest(datediff({literal(as_of)}, {day}), 0))"
 
     inputs = {
-        "log_age": days_since("coalesce(live.date_of_creation, incorporation_date)"),
+        "log_age": days_since("coalesce(date_of_creation, incorporation_date)"),
         "watched_sector": one_of("sic_code", WATCHED_SECTORS),
-        "log_days_accounts_late": days_since("coalesce(live.accounts_due_on, accounts_next_due)"),
-        "log_days_confirmation_late": days_since("coalesce(live.conf_stmt_due, conf_stmt_next_due)"),
-        "accounts_overdue": "live.accounts_overdue",
-        "confirmation_overdue": "live.conf_stmt_overdue",
+        "log_days_accounts_late": days_since("coalesce(accounts_due_on, accounts_next_due)"),
+        "log_days_confirmation_late": days_since("coalesce(conf_stmt_due, conf_stmt_next_due)"),
+        "accounts_overdue": "live_accounts_overdue",
+        "confirmation_overdue": "live_conf_stmt_overdue",
         "log_officer_changes": "ln(1 + recent_officer_changes)",
-        **{flag: f"extracted.{flag}" for flag in DISCLOSURES},
+        **{flag: flag for flag in DISCLOSURES},
         "log_other_companies": "ln(1 + other_linked)",
         "other_insolvent_share": "other_insolvent / (1 + other_linked)",
         "other_dissolved_share": "other_dissolved / (1 + other_linked)",
     }
     return (
-        signals.where("live.present")
+        signals.where("is_enriched")
         .join(_other_companies(officers, links), "company_number", "left")
         .selectExpr(
             "company_number",

@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firmwatch.operators.ranking import top_ranked
 from firmwatch.session import checkpoint, concurrently
 
 SEGMENTS = 5
@@ -32,8 +34,9 @@ def director_segments(directors: DataFrame, segments: int = SEGMENTS, starts: in
     )
     assembler = VectorAssembler(inputCols=list(_COORDINATES), outputCol="features")
     weighted = checkpoint(assembler.transform(points.groupBy(*_COORDINATES).count().sortWithinPartitions(*_COORDINATES)))
-    if weighted.isEmpty():
-        return points.selectExpr("*", "0 AS segment")
+    if weighted.count() <= segments:
+        alone = top_ranked(weighted, list(_COORDINATES), segments).selectExpr(*_COORDINATES, "int(position) - 1 AS segment")
+        return points.join(F.broadcast(alone), list(_COORDINATES)).select(*points.columns, "segment")
 
     fits = (
         partial(KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, seed=seed).fit, weighted)

@@ -14,16 +14,23 @@ def risk_signals(
 ) -> DataFrame:
     """Everything that the rules may look at, one row per register company.
 
-    The row has the columns of ``companies``, ``turnover`` and ``network``, the structs ``live`` and
-    ``extracted`` (null for a company without such a row), and ``lookback_start``. All four joins share one
-    key, so the register is shuffled once; none is forced to broadcast, as each can grow to register size.
+    The row has the columns of all five inputs, ``is_enriched``, ``is_ai_extracted`` and ``lookback_start``.
+    A live column that the register has too is prefixed with ``live_``. All four joins share one key, so
+    the register is shuffled once; none is forced to broadcast, as each side can grow to register size.
     """
+    shared = set(live.columns) & set(companies.columns) - {"company_number"}
+    profiles = live.selectExpr(*(f"{name} AS live_{name}" if name in shared else name for name in live.columns), "true AS profiled")
     return (
-        companies.join(_nested(live, "live"), "company_number", "left")
+        companies.join(profiles, "company_number", "left")
         .join(turnover, "company_number", "left")
         .join(network, "company_number", "left")
-        .join(_nested(extracted, "extracted"), "company_number", "left")
-        .selectExpr("*", f"{literal(lookback_start(as_of))} AS lookback_start")
+        .join(extracted.selectExpr("*", "true AS extracted"), "company_number", "left")
+        .selectExpr(
+            "* EXCEPT (profiled, extracted)",
+            "profiled IS NOT NULL AS is_enriched",
+            "extracted IS NOT NULL AS is_ai_extracted",
+            f"{literal(lookback_start(as_of))} AS lookback_start",
+        )
     )
 
 
@@ -34,8 +41,8 @@ def risk_flags(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         "company_name",
         "company_status",
         "sic_code",
-        "live.present IS NOT NULL AS is_enriched",
-        "extracted.present IS NOT NULL AS is_ai_extracted",
+        "is_enriched",
+        "is_ai_extracted",
         *(f"{_fired(rule)} AS {rule.name}" for rule in rules),
     )
 
@@ -63,9 +70,3 @@ def evidence_trail(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
 def _fired(rule: Rule) -> str:
     return f"coalesce({rule.fires}, false)"
-
-
-def _nested(frame: DataFrame, name: str) -> DataFrame:
-    """The non-key columns as one struct. Testing ``present`` rather than the struct lets unused fields be pruned."""
-    fields = ", ".join(column for column in frame.columns if column != "company_number")
-    return frame.selectExpr("company_number", f"struct(true AS present, {fields}) AS {name}")

@@ -13,7 +13,7 @@ from firmwatch.operators.register_files import parse_register
 from firmwatch.plans.book import Book
 from firmwatch.session import checkpoint, checkpoint_all, concurrently
 from firmwatch.sources.catalog import empty_table
-from firmwatch.sources.downloads import read_register_lines
+from firmwatch.sources.downloads import read_accounts_pdfs, read_register_lines
 
 
 def load_register(book: Book, download: str | None = None, rows_per_file: int | None = None) -> None:
@@ -76,6 +76,11 @@ def store_accounts_pdfs(book: Book, company: str | None = None, limit: int | Non
     _store_candidates(book, candidates, "accounts_pdfs", "refused_pdfs")
 
 
+def import_accounts_pdfs(book: Book, folder: str) -> None:
+    """Upsert the PDFs that lie in ``folder`` as files, each taken to be its company's latest accounts."""
+    book.upsert("accounts_pdfs", checkpoint(read_accounts_pdfs(book.spark, folder, book["latest_accounts"])))
+
+
 def _with_declared_columns(rows: DataFrame) -> DataFrame:
     """The declared columns first, null where no file has them, and then the download's other columns."""
     return empty_table(rows.sparkSession, "companies_raw").unionByName(rows, allowMissingColumns=True)

@@ -4,12 +4,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from firmwatch.operators.merge import union_all
 from firmwatch.operators.reports import watchlist
 from firmwatch.plans import build, ingest, publish, reading, upkeep
 from firmwatch.plans.book import Book
 from firmwatch.session import concurrently
 from firmwatch.sources.exports import Exports
 
+# The reports that a refresh writes, each with the column that says why a row is in it.
+_CAUSES = {
+    "rejected_lines": "reason",
+    "skipped_companies": "problem",
+    "history_problems": "problem",
+    "refused_pdfs": "problem",
+    "rejected_replies": "outcome",
+    "pending_work": "kind",
+}
+
 
 def refresh_warehouse(book: Book, exports: Exports, salt: str, download: str | None = None) -> DataFrame:
     """Run every job, each on what the earlier ones wrote, and return the new watchlist.
@@ -28,6 +39,14 @@ def refresh_warehouse(book: Book, exports: Exports, salt: str, download: str | N
     return watchlist(publish.company_report(book), extra_columns=["is_enriched", "is_ai_extracted"])
 
 
+def run_summary(book: Book) -> DataFrame:
+    """What the last refresh rejected, skipped or left pending, counted per report and cause."""
+    causes = union_all(
+        book[report].selectExpr(f"'{report}' AS report", f"{column} AS cause") for report, column in _CAUSES.items()
+    )
+    return causes.groupBy("report", "cause").count().orderBy("report", "cause")
+
+
 def _assess_officers(book: Book) -> None:
     build.build_silver(book)
     ingest.store_histories(book)

@@ -91,45 +91,45 @@ RULES = (
         weight=3,
         label="Accounts overdue",
         report_column="flag_accounts_overdue",
-        fires="coalesce(live.accounts_overdue, accounts_overdue)",
-        source="nvl2(live.accounts_overdue, 'live', 'register')",
-        evidence="nvl2(live.accounts_overdue, live.accounts_due_on, accounts_next_due)",
+        fires="coalesce(live_accounts_overdue, accounts_overdue)",
+        source="nvl2(live_accounts_overdue, 'live', 'register')",
+        evidence="nvl2(live_accounts_overdue, accounts_due_on, accounts_next_due)",
     ),
     Rule(
         "f_conf_stmt_overdue",
         weight=2,
         label="Confirmation overdue",
         report_column="flag_conf_overdue",
-        fires="coalesce(live.conf_stmt_overdue, conf_stmt_overdue)",
-        source="nvl2(live.conf_stmt_overdue, 'live', 'register')",
-        evidence="nvl2(live.conf_stmt_overdue, live.conf_stmt_due, conf_stmt_next_due)",
+        fires="coalesce(live_conf_stmt_overdue, conf_stmt_overdue)",
+        source="nvl2(live_conf_stmt_overdue, 'live', 'register')",
+        evidence="nvl2(live_conf_stmt_overdue, conf_stmt_due, conf_stmt_next_due)",
     ),
     Rule(
         "f_strike_off",
         weight=3,
         label="Strike-off proposed",
         report_column="flag_strike_off",
-        fires=f"live.live_status = {literal(STRIKE_OFF_STATUS)}",
+        fires=f"live_status = {literal(STRIKE_OFF_STATUS)}",
         source="'live'",
-        evidence="live.live_status",
+        evidence="live_status",
     ),
     Rule(
         "f_insolvency_history",
         weight=3,
         label="Insolvency history",
         report_column="flag_insolvency",
-        fires="live.has_insolvency_history OR live.has_been_liquidated",
+        fires="has_insolvency_history OR has_been_liquidated",
         source="'live'",
-        evidence="if(live.has_insolvency_history, 'has_insolvency_history', 'has_been_liquidated')",
+        evidence="if(has_insolvency_history, 'has_insolvency_history', 'has_been_liquidated')",
     ),
     Rule(
         "f_dormant",
         weight=2,
         label="Dormant",
         report_column="flag_dormant",
-        fires="live.company_type = 'dormant'",
+        fires="company_type = 'dormant'",
         source="'live'",
-        evidence="live.company_type",
+        evidence="company_type",
     ),
     Rule(
         "f_officer_turnover",
@@ -147,10 +147,10 @@ RULES = (
         report_column="flag_new_watched_sector",
         fires=(
             f"{one_of('sic_code', WATCHED_SECTORS)}"
-            " AND coalesce(live.date_of_creation, incorporation_date) >= lookback_start"
+            " AND coalesce(date_of_creation, incorporation_date) >= lookback_start"
         ),
-        source="nvl2(live.date_of_creation, 'live', 'register')",
-        evidence="coalesce(live.date_of_creation, incorporation_date)",
+        source="nvl2(date_of_creation, 'live', 'register')",
+        evidence="coalesce(date_of_creation, incorporation_date)",
         published=False,
     ),
     Rule(
@@ -176,27 +176,27 @@ RULES = (
         weight=3,
         label="Going concern (AI)",
         report_column="flag_going_concern",
-        fires="extracted.going_concern",
+        fires="going_concern",
         source="'accounts'",
-        evidence="extracted.going_concern_ev",
+        evidence="going_concern_ev",
     ),
     Rule(
         "f_auditor_resignation",
         weight=3,
         label="Auditor resignation (AI)",
         report_column="flag_auditor_resignation",
-        fires="extracted.auditor_resignation",
+        fires="auditor_resignation",
         source="'accounts'",
-        evidence="extracted.auditor_resign_ev",
+        evidence="auditor_resign_ev",
     ),
     Rule(
         "f_related_party",
         weight=2,
         label="Related party (AI)",
         report_column="flag_related_party",
-        fires="extracted.related_party",
+        fires="related_party",
         source="'accounts'",
-        evidence="extracted.related_party_ev",
+        evidence="related_party_ev",
     ),
 )
 RULE_NAMED = {rule.name: rule for rule in RULES}
