@@ -125,7 +125,9 @@ def _salt_in(path: str) -> str:
 # How each parameter is spelled and read on the command line.
 _OPTIONS: dict[str, tuple[str, dict]] = {
     "download": ("--download", {"help": "folder with the register's CSV files (default: the landed lines)"}),
-    "rows_per_file": ("--trial", {"action": "store_const", "const": TRIAL_ROWS, "help": f"load only {TRIAL_ROWS} rows per file"}),
+    "rows_per_file": (
+        "--trial", {"action": "store_const", "const": TRIAL_ROWS, "help": f"load only {TRIAL_ROWS} rows per file"}
+    ),
     "seed": ("--seed", {"help": "text that fixes the draw"}),
     "size": ("--size", {"type": int, "help": "companies to draw"}),
     "limit": ("--limit", {"type": int, "help": "take at most this many"}),

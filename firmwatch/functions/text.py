@@ -11,6 +11,9 @@ UNICODE_SPACE = (
     ASCII_SPACE + "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The only other characters whose lower case holds an ASCII letter: dotted capital I and the kelvin sign.
+_LOWERED_TO_ASCII = "\u0130\u212a"
+
 
 def stripped(text: str, characters: str = UNICODE_SPACE) -> str:
     """``text`` without leading and trailing ``characters``."""
@@ -24,12 +27,14 @@ def occurrences(text: str, character: str) -> str:
 
 def words(text: str) -> str:
     """The runs of ASCII letters in ``text``, lower-cased, in order."""
-    return f"array_remove(split(lower(regexp_replace({text}, '[^A-Za-z]+', ' ')), ' '), '')"
+    for letter in _LOWERED_TO_ASCII:
+        text = f"replace({text}, '{letter}', ' ')"
+    return f"array_remove(split(lower({text}), '[^a-z]+'), '')"
 
 
 def sentences(text: str) -> str:
     """``text`` cut after each full stop, exclamation mark or question mark that white space follows."""
-    return rf"split({text}, r'(?<=[.!?])\s')"
+    return rf"split({text}, r'\s(?<=[.!?]\s)')"
 
 
 def has_phrase(text: str, phrases: Iterable[str]) -> str:
@@ -38,6 +43,12 @@ def has_phrase(text: str, phrases: Iterable[str]) -> str:
     return f"{text} RLIKE {literal(f'(?i)(?<![a-z])(?:{choices})(?![a-z])')}"
 
 
+def may_have_phrase(lowered: str, phrases: Iterable[str]) -> str:
+    """A test on lower-cased text that is many times cheaper than :func:`has_phrase` and true whenever that is."""
+    tests = (f"contains({lowered}, {literal(max(phrase.lower().split(), key=len))})" for phrase in phrases)
+    return f"({' OR '.join(dict.fromkeys(tests))})"
+
+
 def letters_and_digits(text: str) -> str:
     """Only the ASCII letters and digits of ``text``, lower-cased; empty for null."""
     return f"lower(regexp_replace(coalesce({text}, ''), '[^A-Za-z0-9]+', ''))"

@@ -9,6 +9,8 @@ chain is then walked over those block summaries alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmwatch.session import checkpoint
+
 # Offsets are distinct 32-bit integers, so a block has at most 2^15 pages and an officer 2^16 blocks.
 BLOCK_OFFSETS = 2**15
 
@@ -19,10 +21,18 @@ def follow_chains(pages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataF
     ``pages`` has one narrow row per ``officer_id`` and ``start_index``. Its ``next_index`` is the greater
     offset at which the chain goes on, or null where it ends. A chain also ends before a missing page.
     """
+    pages = checkpoint(pages)
     page = f"struct({', '.join(name for name in pages.columns if name != 'officer_id')})"
+    # Most histories are a single page, which needs no walk.
+    alone = "start_index = 0 AND next_index IS NULL"
+    singles = pages.where(alone).selectExpr("*", f"{page} AS first_page", f"{page} AS last_page")
+    return singles.unionByName(_walk_blocks(pages.where(f"start_index >= 0 AND NOT ({alone})"), page, block_offsets))
+
+
+def _walk_blocks(pages: DataFrame, page: str, block_offsets: int) -> DataFrame:
     own_block, next_block = f"start_index div {block_offsets}", f"next_index div {block_offsets}"
     # A page that leads into a later block also announces the entry offset there.
-    placed = pages.where("start_index >= 0").selectExpr(
+    placed = pages.selectExpr(
         "officer_id",
         f"""inline(array_compact(array(
             struct({own_block} AS block, if(start_index = 0, 0L, NULL) AS entry, {page} AS page),

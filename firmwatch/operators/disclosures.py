@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from firmwatch.functions.text import ASCII_SPACE, has_phrase, sentences, stripped
+from firmwatch.functions.text import ASCII_SPACE, has_phrase, may_have_phrase, sentences, stripped
 from firmwatch.policy import DISCLOSURES
 
 Phrases = Sequence[str]
@@ -19,12 +19,12 @@ class Cue:
     signs: Phrases
     unless: Phrases = ()
 
-    def possible_in(self, text: str) -> str:
-        return f"({has_phrase(text, self.signs)} AND {has_phrase(text, self.subjects)})"
+    def possible_in(self, lowered: str) -> str:
+        return f"({may_have_phrase(lowered, self.signs)} AND {may_have_phrase(lowered, self.subjects)})"
 
     def met_by(self, sentence: str) -> str:
         vetoed = has_phrase(sentence, self.unless) if self.unless else "false"
-        return f"({self.possible_in(sentence)} AND NOT {vetoed})"
+        return f"({has_phrase(sentence, self.signs)} AND {has_phrase(sentence, self.subjects)} AND NOT {vetoed})"
 
 
 Rubric = Mapping[str, Sequence[Cue]]
@@ -86,10 +86,11 @@ def extract_disclosures(
     Everything runs inside the JVM with no shuffle. A document is only cut into sentences for a warning
     whose phrases occur somewhere in it.
     """
-    quoted = texts.where("doc_text <> ''").selectExpr(
+    documents = texts.where("doc_text <> ''").selectExpr(*keep, "doc_text", "lower(doc_text) AS lowered")
+    quoted = documents.selectExpr(
         *keep,
-        *(f"{_first_sentence('doc_text', rubric[flag])} AS {evidence}" for flag, evidence in DISCLOSURES.items()),
-        f"{_accounts_kind('doc_text')} AS accounts_kind",
+        *(f"{_first_sentence(rubric[flag])} AS {evidence}" for flag, evidence in DISCLOSURES.items()),
+        f"{_accounts_kind()} AS accounts_kind",
     )
     findings = []
     for flag, evidence in DISCLOSURES.items():
@@ -98,12 +99,15 @@ def extract_disclosures(
     return quoted.selectExpr(*keep, *findings, "accounts_kind")
 
 
-def _first_sentence(text: str, cues: Sequence[Cue]) -> str:
-    possible = " OR ".join(cue.possible_in(text) for cue in cues)
+def _first_sentence(cues: Sequence[Cue]) -> str:
+    possible = " OR ".join(cue.possible_in("lowered") for cue in cues)
     met = " OR ".join(cue.met_by("sentence") for cue in cues)
-    return f"if({possible}, get(filter({sentences(text)}, sentence -> {met}), 0), NULL)"
+    return f"if({possible}, get(filter({sentences('doc_text')}, sentence -> {met}), 0), NULL)"
 
 
-def _accounts_kind(text: str) -> str:
-    branches = " ".join(f"WHEN {has_phrase(text, phrases)} THEN '{kind}'" for kind, phrases in KIND_PHRASES.items())
+def _accounts_kind() -> str:
+    branches = " ".join(
+        f"WHEN {may_have_phrase('lowered', phrases)} AND {has_phrase('doc_text', phrases)} THEN '{kind}'"
+        for kind, phrases in KIND_PHRASES.items()
+    )
     return f"CASE {branches} ELSE 'unknown' END"

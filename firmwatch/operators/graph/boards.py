@@ -37,7 +37,9 @@ def co_director_pairs(links: DataFrame, crowded_posts: int = CROWDED_POSTS) -> D
     met = checkpoint(_meetings(quieter, crowded_posts))
 
     def seats_of(officer: str) -> DataFrame:
-        return seats.selectExpr(f"officer_id AS {officer}", "company", f"struct(began, ended, insolvent) AS {officer}_post")
+        return seats.selectExpr(
+            f"officer_id AS {officer}", "company", f"struct(began, ended, insolvent) AS {officer}_post"
+        )
 
     also_met = (
         met.selectExpr(*_PAIR, "left_out AS company")
@@ -93,7 +95,8 @@ def _meetings(seats: DataFrame, crowded_posts: int) -> DataFrame:
         "insolvent",
     )
     return (
-        arrivals.join(sitting, ["company", "period", "salt"])
+        arrivals.hint("merge")
+        .join(sitting, ["company", "period", "salt"])
         .where("arriving.officer_id <> sitting.officer_id AND sitting.began <= arriving.began")
         .where(_overlap("arriving", "sitting"))
         .selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.operators.graph.components import connected_components
 from firmwatch.operators.network import SHOWN_INSOLVENT
-from firmwatch.operators.officers import IDENTIFIED
+from firmwatch.operators.officers import IDENTIFIED, known_posts
 from firmwatch.operators.skew import salted_join
 
 # One-letter node prefixes, which keep equal texts of different kinds apart.
@@ -14,12 +14,10 @@ OFFICER, COMPANY, PERSON_NUMBER, BIRTH_AND_NAME = "o", "c", "p", "b"
 
 def network_components(officers: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked company with its network, named by the least company number, and the network's size."""
-    posts = links.selectExpr("officer_id", "linked_company_number AS company_number").unionByName(
-        officers.where(IDENTIFIED).select("officer_id", "company_number")
-    )
-    labels = connected_components(
-        posts.dropna().selectExpr(f"'{OFFICER}' || officer_id AS source", f"'{COMPANY}' || company_number AS target")
+    edges = known_posts(officers, links).selectExpr(
+        f"'{OFFICER}' || officer_id AS source", f"'{COMPANY}' || company_number AS target"
     )
+    labels = connected_components(edges)
     is_company = f"startswith(node, '{COMPANY}')"
     networks = labels.groupBy("component").agg(
         F.expr(f"min(substring(node, 2)) FILTER (WHERE {is_company}) AS network_id"),

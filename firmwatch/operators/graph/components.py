@@ -51,7 +51,9 @@ def _contract(edges: DataFrame, draw: int, batch_edges: int) -> DataFrame:
     return (
         edges.hint("rebalance", "source")
         .sortWithinPartitions("source", "target")
-        .selectExpr("source", "target", f"xxhash64(source, {draw}) AS source_draw", f"xxhash64(target, {draw}) AS target_draw")
+        .selectExpr(
+            "source", "target", f"xxhash64(source, {draw}) AS source_draw", f"xxhash64(target, {draw}) AS target_draw"
+        )
         .mapInArrow(partial(_merge_batches, batch_edges=batch_edges), "node STRING, root STRING")
         .groupBy("node")
         .agg(F.expr("collect_set(root) AS roots"), F.expr(f"min_by(root, xxhash64(root, {draw}, 0)) AS component"))

@@ -1,16 +1,12 @@
 """How near insolvency is: distances and exposure, passed back and forth between companies and officers."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmwatch.functions.sql import literal
+from firmwatch.operators.graph.messages import COMPANY, OFFICER, LinkGraph
 from firmwatch.operators.merge import union_all
-from firmwatch.operators.network import SHOWN_INSOLVENT
-from firmwatch.operators.skew import every_slice, hot_keys, one_slice
 from firmwatch.session import checkpoint
 
 # The share of its exposure that a node takes from its neighbours in each iteration.
@@ -26,14 +22,14 @@ def insolvency_distance(links: DataFrame) -> DataFrame:
     A breadth-first search from all insolvent companies at once. It goes through the officers, so the
     companies of one officer are never paired, and it runs until nothing new is reached.
     """
-    with _both_directions(links) as (to_officers, to_companies):
-        companies = checkpoint(_gather(to_companies, "bool_or(insolvent) AS insolvent"))
-        rings = [companies.where("insolvent").selectExpr("node", "slices", "node AS nearest", "0 AS hops")]
+    with LinkGraph(links) as graph:
+        companies = checkpoint(graph.nodes(COMPANY, "bool_or(insolvent) AS insolvent"))
+        rings = [companies.where("insolvent").drop("insolvent").selectExpr("*", "node AS nearest", "0 AS hops")]
         for hops in count(1):
-            officers = _send(rings[-1], to_officers, "min(nearest) AS nearest")
-            reached = _send(officers, to_companies, "min(nearest) AS nearest", f"{hops} AS hops")
+            officers = graph.send(rings[-1], OFFICER, "min(nearest) AS nearest")
+            reached = graph.send(officers, COMPANY, "min(nearest) AS nearest", f"{hops} AS hops")
             # Links go both ways, so a company that is reached again lies in one of the last two rings.
-            ring = checkpoint(reached.join(union_all(rings[-2:]), "node", "left_anti"))
+            ring = checkpoint(reached.join(union_all(rings[-2:]).hint("merge"), "node", "left_anti"))
             if ring.isEmpty():
                 break
             rings.append(ring)
@@ -50,62 +46,18 @@ def insolvency_propagation(links: DataFrame, iterations: int = ITERATIONS, dampi
     of two consecutive iterations, which halves the work.
     """
     restart, passed_on = literal(1 - damping), literal(damping)
-    with _both_directions(links) as (to_officers, to_companies):
-        base = "max(double(insolvent))"
-        current = _gather(to_companies, "count(*) AS degree", f"{base} AS now", f"{restart} * {base} AS next")
-        previous = _gather(to_officers, "count(*) AS degree", "0D AS next")
-        for done in range(1, iterations + 1):
-            arcs, own = (to_officers, "0D") if done % 2 else (to_companies, base)
-            updates = (f"{restart} * {own} + {passed_on} * sum({name} / degree) AS {name}" for name in ("now", "next"))
-            previous, current = current, _send(current, arcs, "count(*) AS degree", *updates)
-            if done % _CHECKPOINT_EVERY == 0 or done >= iterations - 1:
+    base = {COMPANY: "max(double(insolvent))", OFFICER: "0D"}
+    side, other_side = COMPANY, OFFICER
+    with LinkGraph(links) as graph:
+        current = graph.nodes(side, "count(*) AS degree", f"{base[side]} AS now", f"{restart} * {base[side]} AS next")
+        previous = graph.nodes(other_side, "count(*) AS degree", "0D AS next")
+        for left in reversed(range(iterations)):
+            side, other_side = other_side, side
+            updates = (f"{restart} * {base[side]} + {passed_on} * sum({at} / degree) AS {at}" for at in ("now", "next"))
+            previous, current = current, graph.send(current, side, "count(*) AS degree", *updates)
+            if left == 0 or left % _CHECKPOINT_EVERY == 1:
                 current = checkpoint(current)
-
-    last, other = ("officer", "company") if iterations % 2 else ("company", "officer")
     return union_all(
-        side.selectExpr(f"'{node_type}' AS node_type", "node AS node_id", "degree", f"{value} AS exposure")
-        for side, node_type, value in ((current, last, "now"), (previous, other, "next"))
+        nodes.selectExpr(f"'{node_type}' AS node_type", "node AS node_id", "degree", f"{value} AS exposure")
+        for nodes, node_type, value in ((current, side, "now"), (previous, other_side, "next"))
     )
-
-
-@contextmanager
-def _both_directions(links: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The distinct links as arcs to officers and arcs to companies, laid out once for repeated joins.
-
-    The arcs are cached on top of a checkpoint, from which a lost executor's share is rebuilt.
-    """
-    edges = checkpoint(
-        links.where("linked_company_number IS NOT NULL")
-        .groupBy("officer_id", "linked_company_number")
-        .agg(F.expr(f"count_if({SHOWN_INSOLVENT}) > 0 AS insolvent"))
-    )
-    to_officers = _arcs(edges, "linked_company_number", "officer_id").persist()
-    to_companies = _arcs(edges, "officer_id", "linked_company_number").persist()
-    try:
-        yield to_officers, to_companies
-    finally:
-        to_officers.unpersist()
-        to_companies.unpersist()
-
-
-def _arcs(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """The edges partitioned and sorted by their salted source; each knows how its target is sliced."""
-    return (
-        edges.join(hot_keys(edges, source), source, "left")
-        .selectExpr(f"{source} AS node", f"{one_slice(target)} AS salt", target, "insolvent")
-        .join(hot_keys(edges, target), target, "left")
-        .selectExpr("node", "salt", f"{target} AS neighbour", "slices AS neighbour_slices", "insolvent")
-        .repartition(max(edges.rdd.getNumPartitions(), 2), "node", "salt")
-        .sortWithinPartitions("node", "salt")
-    )
-
-
-def _send(values: DataFrame, arcs: DataFrame, *aggregates: str) -> DataFrame:
-    """Hand each node's row to its neighbours and aggregate what arrives. The arcs are not shuffled."""
-    sliced = values.withColumn("salt", F.expr(every_slice()))
-    return _gather(sliced.hint("merge").join(arcs, ["node", "salt"]), *aggregates)
-
-
-def _gather(messages: DataFrame, *aggregates: str) -> DataFrame:
-    receivers = messages.groupBy(F.expr("neighbour AS node"), F.expr("neighbour_slices AS slices"))
-    return receivers.agg(*map(F.expr, aggregates))

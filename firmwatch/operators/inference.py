@@ -57,7 +57,9 @@ def infer_documents(pdfs: DataFrame, model: DocumentModel) -> DataFrame:
         pdfs.where("pdf_bytes IS NOT NULL")
         .select("company_number", "pdf_bytes")
         .mapInPandas(answer_batches, "company_number STRING, response STRING, error STRING")
-        .selectExpr("company_number", f"{literal(model.name)} AS model", "response", "error IS NOT NULL AS failed", "error")
+        .selectExpr(
+            "company_number", f"{literal(model.name)} AS model", "response", "error IS NOT NULL AS failed", "error"
+        )
     )
 
 

@@ -33,14 +33,19 @@ def director_segments(directors: DataFrame, segments: int = SEGMENTS, starts: in
         )
     )
     assembler = VectorAssembler(inputCols=list(_COORDINATES), outputCol="features")
-    weighted = checkpoint(assembler.transform(points.groupBy(*_COORDINATES).count().sortWithinPartitions(*_COORDINATES)))
+    weighted = checkpoint(
+        assembler.transform(points.groupBy(*_COORDINATES).count().sortWithinPartitions(*_COORDINATES))
+    )
     if weighted.count() <= segments:
-        alone = top_ranked(weighted, list(_COORDINATES), segments).selectExpr(*_COORDINATES, "int(position) - 1 AS segment")
+        alone = top_ranked(weighted, list(_COORDINATES), segments).selectExpr(
+            *_COORDINATES, "int(position) - 1 AS segment"
+        )
         return points.join(F.broadcast(alone), list(_COORDINATES)).select(*points.columns, "segment")
 
-    fits = (
-        partial(KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, seed=seed).fit, weighted)
-        for seed in range(starts)
+    # Every seeding step finds at least one more centre, so this many cannot come up short on few points.
+    k_means = partial(
+        KMeans, k=segments, initSteps=segments - 1, maxIter=50, weightCol="count", predictionCol="segment"
     )
+    fits = (partial(k_means(seed=seed).fit, weighted) for seed in range(starts))
     best = min(concurrently(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(points)).drop("features")

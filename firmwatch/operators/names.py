@@ -46,6 +46,19 @@ def similar_company_names(companies: DataFrame, min_similarity: float = MIN_SIMI
     return matches.select("failed_number", "active_number", "similarity")
 
 
+def phoenix_companies(similar: DataFrame, posts: DataFrame) -> DataFrame:
+    """The ``similar`` pairs that also have an officer in common: the same people, trading on under the same name."""
+    posts = checkpoint(posts.distinct())
+    at_failed = posts.selectExpr("company_number AS failed_number", "officer_id")
+    at_active = posts.selectExpr("company_number AS active_number", "officer_id")
+    return (
+        salted_join(at_failed, similar, "failed_number", spread_by="officer_id")
+        .join(at_active, ["active_number", "officer_id"])
+        .groupBy("failed_number", "active_number", "similarity")
+        .agg(F.expr("count(*) AS shared_officers"), F.expr("min(officer_id) AS first_officer_id"))
+    )
+
+
 def name_key(name: str) -> str:
     """The name's runs of ASCII letters and digits, upper-cased and single-spaced, without the legal form."""
     spaced = f"upper(regexp_replace(concat(' ', {name}, ' '), '[^A-Za-z0-9]+', ' '))"
@@ -58,34 +71,52 @@ def _trigrams(name: str) -> str:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with its trigrams as numbers that sort by frequency. Only 37^3 trigrams exist to broadcast."""
-    trigrams = names.withColumn("trigram", F.expr(f"explode({_trigrams('name')})"))
-    tokens = trigrams.groupBy("trigram").agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS token"))
+    """Each name with its distinct trigrams as ``tokens``, numbers that sort by frequency among failed names.
+
+    A trigram that no failed name has gets a negative token. Only 37^3 trigrams exist, which bounds the broadcast.
+    """
+    trigrams = names.selectExpr("*", "explode(sequence(1, length(name) - 2)) AS start").selectExpr(
+        "name", "is_active", "substring(name, start, 3) AS trigram"
+    )
+    tokens = (
+        trigrams.where("NOT is_active")
+        .groupBy("trigram")
+        .agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS token"))
+    )
     return (
-        trigrams.join(F.broadcast(tokens), "trigram")
+        trigrams.join(F.broadcast(tokens), "trigram", "left")
         .groupBy("name", "is_active")
-        .agg(F.expr("sort_array(collect_list(token)) AS tokens"))
+        .agg(F.expr("sort_array(collect_set(coalesce(token, ~shiftrightunsigned(xxhash64(trigram), 1)))) AS tokens"))
     )
 
 
 def _matching_names(names: DataFrame, threshold: Fraction) -> DataFrame:
     part, whole = threshold.as_integer_ratio()
-    sized = names.selectExpr("*", "size(tokens) AS size", f"int(({part} * size(tokens) + {whole - 1}) div {whole}) AS kept")
+    sized = names.selectExpr(
+        "*",
+        "size(tokens) AS size",
+        f"int(({part} * size(tokens) + {whole - 1}) div {whole}) AS kept",
+        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token))) AS bits",
+    )
     # The failed name's size picks the signature depth; an active name signs for every size it could match.
     depths = f"sequence({_depth('kept')}, {_depth(f'({whole} * size div {part})')})"
     failed = sized.where("NOT is_active").withColumn("depth", F.expr(_depth("size")))
     active = sized.where("is_active").withColumn("depth", F.expr(f"explode({depths})"))
 
+    # Each trigram flips one of 64 bits, so two names differ in at least as many trigrams as bits.
+    near = f"{whole + part} * bit_count(failed_bits ^ active_bits) <= {whole - part} * (failed_size + active_size)"
     shared = f"size(array_intersect({_trigrams('failed_name')}, {_trigrams('active_name')}))"
     return (
+        # Spark doesn't count generated rows in its size estimates and would otherwise risk a broadcast.
         _signatures(failed, "failed")
+        .hint("merge")
         .join(_signatures(active, "active"), "signature")
-        .where(f"{whole} * least(failed_size, active_size) >= {part} * greatest(failed_size, active_size)")
-        .drop("signature")
+        .where(near)
+        .selectExpr("failed_name", "active_name", "failed_size + active_size AS sizes")
         .distinct()
         .withColumn("shared", F.expr(evaluated_once(shared)))
-        .where(f"{whole} * shared >= {part} * (failed_size + active_size - shared)")
-        .selectExpr("failed_name", "active_name", "shared / (failed_size + active_size - shared) AS similarity")
+        .where(f"{whole} * shared >= {part} * (sizes - shared)")
+        .selectExpr("failed_name", "active_name", "shared / (sizes - shared) AS similarity")
     )
 
 
@@ -101,7 +132,9 @@ def _signatures(names: DataFrame, side: str) -> DataFrame:
     picks = names.selectExpr("*", "-1 AS place", "xxhash64(depth) AS signature")
     for picked in range(_MAX_DEPTH):
         places = f"if(depth > {picked}, sequence(place + 1, size - kept + {picked}), array(size))"
-        picks = picks.withColumn("place", F.expr(f"explode({places})")).withColumn(
-            "signature", F.expr("xxhash64(signature, get(tokens, place))")
+        picks = (
+            picks.withColumn("place", F.expr(f"explode({places})"))
+            .where("coalesce(get(tokens, place), 0) >= 0")
+            .withColumn("signature", F.expr("xxhash64(signature, get(tokens, place))"))
         )
-    return picks.selectExpr("signature", f"name AS {side}_name", f"size AS {side}_size")
+    return picks.selectExpr("signature", *(f"{column} AS {side}_{column}" for column in ("name", "size", "bits")))

@@ -19,6 +19,12 @@ def serving_posts(officers: DataFrame) -> DataFrame:
     return officers.where(f"{SERVING} AND company_number IS NOT NULL").select("company_number", "officer_id").distinct()
 
 
+def known_posts(officers: DataFrame, links: DataFrame) -> DataFrame:
+    """Every human officer and company that an officer list or a history connects, now or in the past, with repeats."""
+    listed = officers.where(HUMAN).select("officer_id", "company_number")
+    return links.selectExpr("officer_id", "linked_company_number AS company_number").unionByName(listed).dropna()
+
+
 def officer_turnover(officers: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per company, the human posts that began or ended recently, and the distinct people holding them."""
     recent = f"greatest(appointed_effective, resigned_on) >= {literal(lookback_start(as_of, days))}"

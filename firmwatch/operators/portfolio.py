@@ -52,7 +52,9 @@ def shared_addresses(
     places = companies.where("postcode_key <> ''").selectExpr(
         "company_number", "postcode_key", f"incorporation_date >= {literal(lookback_start(as_of))} AS is_new"
     )
-    located = checkpoint(fact.select("company_number", "sic_code", "risk_score", "risk_tier").join(places, "company_number"))
+    located = checkpoint(
+        fact.select("company_number", "sic_code", "risk_score", "risk_tier").join(places, "company_number")
+    )
     profiles = count_companies(
         located,
         ["postcode_key"],

@@ -185,5 +185,7 @@ def reconcile_exports(fact: DataFrame, directors: DataFrame, wide: DataFrame, ma
 
 
 def _count_checks(frame: DataFrame, **conditions: str) -> DataFrame:
-    counted = frame.selectExpr("count(*) AS base", *(f"count_if({test}) AS {name}" for name, test in conditions.items()))
+    counted = frame.selectExpr(
+        "count(*) AS base", *(f"count_if({test}) AS {name}" for name, test in conditions.items())
+    )
     return counted.selectExpr(rows_of({"check_name": literal(name), "affected": name} for name in conditions), "base")

@@ -19,7 +19,9 @@ def risk_signals(
     the register is shuffled once; none is forced to broadcast, as each side can grow to register size.
     """
     shared = set(live.columns) & set(companies.columns) - {"company_number"}
-    profiles = live.selectExpr(*(f"{name} AS live_{name}" if name in shared else name for name in live.columns), "true AS profiled")
+    profiles = live.selectExpr(
+        *(f"{name} AS live_{name}" if name in shared else name for name in live.columns), "true AS profiled"
+    )
     return (
         companies.join(profiles, "company_number", "left")
         .join(turnover, "company_number", "left")

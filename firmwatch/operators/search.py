@@ -48,7 +48,9 @@ def search_accounts(texts: DataFrame, questions: Sequence[str], count: int = 20)
     position = "row_number() OVER (PARTITION BY question ORDER BY round(score, 9) DESC, company_number)"
     return (
         counted.withColumn("corpus", corpus)
-        .withColumn("damping", F.expr(f"{literal(K1)} * ({literal(1 - B)} + {literal(B)} * length / corpus.mean_length)"))
+        .withColumn(
+            "damping", F.expr(f"{literal(K1)} * ({literal(1 - B)} + {literal(B)} * length / corpus.mean_length)")
+        )
         .selectExpr(
             "company_number",
             rows_of({"question": literal(question), "score": score(own)} for question, own in asked.items()),

@@ -23,7 +23,9 @@ def sector_reach(companies: DataFrame, officers: DataFrame, links: DataFrame) ->
     sector costs one sketch per sector instead of one copy of a long history.
     """
     sectors = companies.where("sic_code IS NOT NULL").select("company_number", "sic_code")
-    posts = checkpoint(officers.where(IDENTIFIED).select("company_number", "officer_id").join(sectors, "company_number"))
+    posts = checkpoint(
+        officers.where(IDENTIFIED).select("company_number", "officer_id").join(sectors, "company_number")
+    )
     histories = (
         links.where("linked_company_number IS NOT NULL")
         .groupBy("officer_id")
@@ -55,7 +57,9 @@ def overdue_quantiles(companies: DataFrame, as_of: date) -> DataFrame:
     """Per sector and overall, how many days overdue accounts have been outstanding."""
     return (
         companies.where("accounts_overdue")
-        .selectExpr("coalesce(sic_code, '(none)') AS sic_code", f"datediff({literal(as_of)}, accounts_next_due) AS days")
+        .selectExpr(
+            "coalesce(sic_code, '(none)') AS sic_code", f"datediff({literal(as_of)}, accounts_next_due) AS days"
+        )
         .rollup("sic_code")
         .agg(
             F.expr("count(*) AS companies"),

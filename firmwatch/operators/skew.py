@@ -22,10 +22,10 @@ BROADCAST_BYTES = 16 * 2**20
 
 
 def hot_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The keys of ``frame`` that need more than one task, with their number of ``slices``, broadcast."""
+    """The keys of ``frame`` that need more than one task, with their number of ``slices``; few enough to broadcast."""
     slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     sized = frame.groupBy(key).agg(F.expr(f"CAST(ceil(count(*) / {slice_rows}) AS INT) AS slices"))
-    return F.broadcast(sized.where("slices > 1").orderBy(F.expr("-slices"), key).limit(MAX_HOT_KEYS))
+    return sized.where("slices > 1").orderBy(F.desc("slices"), key).limit(MAX_HOT_KEYS)
 
 
 def one_slice(spread_by: str, slices: str = "slices") -> str:
@@ -45,7 +45,7 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how:
     ``few`` are repeated. Null keys match nothing and are scattered freely. ``many`` is read twice, so it
     should be stored or follow a shuffle.
     """
-    hot = hot_keys(many, key)
+    hot = F.broadcast(hot_keys(many, key))
     salt = f"if({key} IS NULL, hash({spread_by}), {one_slice(spread_by)})"
     spread = many.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("slices")
     repeated = few.join(hot, key, "left").withColumn("salt", F.expr(every_slice())).drop("slices")

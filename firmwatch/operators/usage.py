@@ -14,6 +14,10 @@ RATE_WINDOW_MINUTES = 5
 
 DAILY_BUDGET_GBP = Decimal("0.10")
 
+# What the two windowed reports read from their logs.
+RATE_COLUMNS = ("response_id", "status", "fetched_at")
+SPEND_COLUMNS = ("call_id", "query_type", "in_tokens", "out_tokens", "called_at")
+
 # Distinct costs are grouped in bands of this many values, which bounds the list that one row holds.
 _BAND_BITS = 12
 
@@ -87,7 +91,7 @@ def inference_cost(calls: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
 def daily_spend(calls: DataFrame, prices: Prices = LIST_PRICES, budget: Decimal = DAILY_BUDGET_GBP) -> DataFrame:
     """Model spending per UTC day and query type, counting each call once."""
     return (
-        calls.select("call_id", "query_type", "in_tokens", "out_tokens", "called_at")
+        calls.select(*SPEND_COLUMNS)
         .dropDuplicates(["call_id"])
         .groupBy(
             F.expr("date_from_unix_date(int(floor(unix_seconds(called_at) / 86400))) AS call_date"),
@@ -109,7 +113,7 @@ def daily_spend(calls: DataFrame, prices: Prices = LIST_PRICES, budget: Decimal
 def api_rate_windows(responses: DataFrame, limit: int = RATE_LIMIT, minutes: int = RATE_WINDOW_MINUTES) -> DataFrame:
     """Calls, throttled calls and failures in a window that slides by the minute, counting each response once."""
     return (
-        responses.select("response_id", "status", "fetched_at")
+        responses.select(*RATE_COLUMNS)
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", f"{minutes} minutes", "1 minute"))
         .agg(

@@ -47,21 +47,21 @@ class Book:
 
     def replace(self, tables: Mapping[str, DataFrame], check: Check | None = None) -> None:
         self.warehouse.write_tables(tables, check)
-        self.forget()
+        self._forget()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows with new keys. The first change to a landed table moves it into the warehouse."""
         if self._only_landed(name):
             rows = self[name].unionByName(rows)
         self.warehouse.append_rows(name, rows)
-        self.forget()
+        self._forget()
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows by key. The first change to a landed table moves it into the warehouse."""
         if self._only_landed(name):
             rows = upsert(self[name], rows, KEYS[name])
         self.warehouse.upsert_rows(name, rows)
-        self.forget()
+        self._forget()
 
     def baseline(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were the first time that this was asked, so that a restarted job sees the same."""
@@ -69,14 +69,6 @@ class Book:
             self.warehouse.write_table(name, rows)
         return self.warehouse.read_table(name)
 
-    def reopened(self) -> "Book":
-        """A separate book on the same folders, for a job that runs beside this one's."""
-        return Book(self.spark, self.landing.folder.path, self.warehouse.root.path, self.as_of)
-
-    def forget(self) -> None:
-        """Look every table up afresh from now on. The book's own writes do this by themselves."""
-        self._frames, self._pinned = {}, set()
-
     def _resolve(self, name: str) -> DataFrame:
         if self.warehouse.has(name):
             return self.warehouse.read_table(name)
@@ -89,6 +81,9 @@ class Book:
     def _only_landed(self, name: str) -> bool:
         return self.landing.has(name) and not self.warehouse.has(name)
 
+    def _forget(self) -> None:
+        self._frames, self._pinned = {}, set()
+
 
 def signals_for(book: Book, **stand_ins: DataFrame) -> DataFrame:
     """The inputs of the risk rules, with any of the book's tables replaced by ``stand_ins``."""

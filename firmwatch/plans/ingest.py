@@ -90,5 +90,6 @@ def _store_candidates(book: Book, candidates: DataFrame, table: str, report: str
     candidates = checkpoint(candidates)
     skipped = candidates.where("problem IS NOT NULL").select("company_number", "problem")
     concurrently(
-        book.spark, [partial(book.append, table, responses.storable(candidates)), partial(book.replace, {report: skipped})]
+        book.spark,
+        [partial(book.append, table, responses.storable(candidates)), partial(book.replace, {report: skipped})],
     )

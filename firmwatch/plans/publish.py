@@ -26,6 +26,7 @@ class UnsafeExportError(ValueError):
 
 def company_report(book: Book) -> DataFrame:
     """The wide report table, one row per company."""
+    book.pin("companies", "company_live")
     return reports.company_risk(book["fact_risk_flag"], book["dim_company"], book["dim_sic"])
 
 
@@ -54,5 +55,8 @@ def refresh_dashboard(book: Book, exports: Exports) -> None:
 def reconcile(book: Book, exports: Exports) -> DataFrame:
     """Control counts from the warehouse beside those from the exported files."""
     return quality.reconcile_exports(
-        book["fact_risk_flag"], book["director_network_risk"], exports.read("company_risk"), exports.read("director_risk")
+        book["fact_risk_flag"],
+        book["director_network_risk"],
+        exports.read("company_risk"),
+        exports.read("director_risk"),
     )

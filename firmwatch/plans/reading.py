@@ -32,7 +32,9 @@ def ask_model(
     pending = only_company(book["accounts_pdfs"], company).where("pdf_bytes IS NOT NULL")
     pending = pending.join(answered, "company_number", "left_anti")
     if limit is not None:
-        pending = pending.join(first_rows(pending.select("company_number"), ["company_number"], limit), "company_number")
+        pending = pending.join(
+            first_rows(pending.select("company_number"), ["company_number"], limit), "company_number"
+        )
     for number in range(commits):
         answers = infer_documents(pending.where(f"pmod(xxhash64(company_number), {commits}) = {number}"), model)
         book.upsert("model_answers", checkpoint(answers.withColumn("answered_at", F.current_timestamp())))
@@ -63,7 +65,8 @@ def extract_flags(
     flags = extraction.extracted_flags(replies, first_rows(with_pdf, ["company_number"], limit))
     rejects = replies.where("outcome <> 'accepted'").select("call_id", "company_number", "outcome").distinct()
     concurrently(
-        book.spark, [partial(book.upsert, "extracted_flags", flags), partial(book.replace, {"rejected_replies": rejects})]
+        book.spark,
+        [partial(book.upsert, "extracted_flags", flags), partial(book.replace, {"rejected_replies": rejects})],
     )
 
 

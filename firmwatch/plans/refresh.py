@@ -30,11 +30,11 @@ def refresh_warehouse(book: Book, exports: Exports, salt: str, download: str | N
     """
     ingest.load_register(book, download)
     ingest.enrich_companies(book)
-    concurrently(book.spark, [partial(_assess_officers, book.reopened()), partial(_read_accounts, book.reopened())])
-    concurrently(
-        book.spark, [partial(job, book.reopened()) for job in (build.build_risk_fact, build.build_star_schema, _report_pending)]
-    )
-    book.forget()
+    for independent_jobs in (
+        (_assess_officers, _read_accounts),
+        (build.build_risk_fact, build.build_star_schema, _report_pending),
+    ):
+        concurrently(book.spark, [partial(job, book) for job in independent_jobs])
     publish.export_reports(book, exports, salt)
     return watchlist(publish.company_report(book), extra_columns=["is_enriched", "is_ai_extracted"])
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from firmwatch.operators import worklists
 from firmwatch.operators.merge import union_all
+from firmwatch.operators.skew import salted_join
 from firmwatch.plans.book import Book
 from firmwatch.session import checkpoint_all
 
 _COMPANY_TABLES = ("company_enrichment", "accounts_documents", "accounts_pdfs", "extracted_flags")
+_HISTORIES = "officer_appointments"
 
 
 def purge_stale_rows(book: Book) -> None:
@@ -19,21 +21,23 @@ def purge_stale_rows(book: Book) -> None:
     companies, officers = checkpoint_all(
         worklists.sample_keys(sample), worklists.sampled_officers(book["officers"], sample).select("officer_id")
     )
-    wanted = {**dict.fromkeys(_COMPANY_TABLES, companies), "officer_appointments": officers}
+    kept = {name: book[name].join(companies, "company_number", "left_semi") for name in _COMPANY_TABLES}
+    kept[_HISTORIES] = salted_join(book[_HISTORIES], officers, "officer_id", spread_by="start_index", how="left_semi")
 
-    kept, purged = {}, []
-    for name, keys in wanted.items():
-        (key,) = keys.columns
-        kept[name] = book[name].join(keys, key, "left_semi")
-        stale = book[name].select(key).distinct().join(keys, key, "left_anti")
-        purged.append(stale.selectExpr(f"'{name}' AS table_name", f"{key} AS row_key"))
-    book.replace({"purged_rows": union_all(purged), **kept})
+    def stale(name: str, wanted: DataFrame) -> DataFrame:
+        unwanted = book[name].select(wanted.columns).distinct().join(wanted, wanted.columns, "left_anti")
+        return unwanted.toDF("row_key").selectExpr(f"'{name}' AS table_name", "row_key")
+
+    purged = union_all([*(stale(name, companies) for name in _COMPANY_TABLES), stale(_HISTORIES, officers)])
+    book.replace({"purged_rows": purged, **kept})
 
 
 def pending_work(book: Book) -> DataFrame:
     """Everything that the fetcher or the model still owes for the sample, as ``kind`` and ``work_key``."""
     sample = book["sample_targets"]
-    unread = book["accounts_pdfs"].where("pdf_bytes IS NOT NULL").join(book["extracted_flags"], "company_number", "left_anti")
+    unread = book["accounts_pdfs"].where("pdf_bytes IS NOT NULL").join(
+        book["extracted_flags"], "company_number", "left_anti"
+    )
     pending = {
         "company": worklists.pending_companies(book["companies_raw"], book["company_enrichment"], sample),
         "officer": worklists.pending_officers(book["officers"], book["officer_appointments"], sample),

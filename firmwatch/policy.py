@@ -18,6 +18,7 @@ STRIKE_OFF_STATUS = "active-proposal-to-strike-off"
 
 # Company statuses as the monthly register download spells them.
 ACTIVE_REGISTER_STATUS = "Active"
+STRIKE_OFF_REGISTER_STATUS = "Active - Proposal to Strike off"
 FAILED_REGISTER_STATUSES = ("Liquidation", "In Administration", "Receivership", "Voluntary Arrangement")
 
 # Catch-all sector codes in which a newly formed company earns a point.

@@ -11,7 +11,8 @@ WITH document AS (
             IF contains(s.words, ' going concern ') AND NOT contains(s.words, ' no material uncertainty ')
                AND regexp_matches(s.words, ' (material uncertainty|other than|emphasis of matter) ')][1] AS survival,
            [s.quote FOR s IN sentences
-            IF regexp_matches(s.words, ' auditors? ') AND regexp_matches(s.words, ' (resigned|removed) ')][1] AS auditor,
+            IF regexp_matches(s.words, ' auditors? ')
+               AND regexp_matches(s.words, ' (resigned|removed) ')][1] AS auditor,
            [s.quote FOR s IN sentences
             IF regexp_matches(s.words, ' (directors?|close family|key management) ')
                AND regexp_matches(s.words, ' (loan|lent|leased|sold|purchased) ')

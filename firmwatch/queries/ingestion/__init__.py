@@ -93,7 +93,9 @@ def enrichment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = book["company_enrichment"]
     return merged.join(before, "company_number", "left").selectExpr(
         *merged.columns,
-        "CASE WHEN stored_at IS NULL THEN 'inserted' WHEN fetched_at > stored_at THEN 'updated' ELSE 'kept' END AS action",
+        """CASE
+            WHEN stored_at IS NULL THEN 'inserted' WHEN fetched_at > stored_at THEN 'updated' ELSE 'kept'
+        END AS action""",
     )
 
 

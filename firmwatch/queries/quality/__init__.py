@@ -1,9 +1,10 @@
-"""How complete, consistent and representative the data is."""
+"""How complete, consistent and representative the data is, and how well the rules cover it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.operators import quality
+from firmwatch.operators import quality, rule_review
 from firmwatch.operators.merge import union_all
+from firmwatch.plans.book import signals_for
 from firmwatch.queries.settings import open_book
 
 # The inputs whose key nothing enforces.
@@ -59,3 +60,18 @@ def bulk_live_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's status and overdue values crossed with the live ones."""
     book = open_book(spark, data_dir)
     return quality.bulk_live_disagreement(book["companies"], book["company_live"])
+
+
+def flag_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flag, how many companies would fall a tier without it."""
+    return rule_review.flag_influence(open_book(spark, data_dir)["fact_risk_flag"])
+
+
+def flag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each two flags fire on the same company."""
+    return rule_review.flag_overlap(open_book(spark, data_dir)["fact_risk_flag"])
+
+
+def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Struck-off, insolvent and dormant companies that the rule for that condition doesn't flag."""
+    return rule_review.rule_blind_spots(signals_for(open_book(spark, data_dir)))

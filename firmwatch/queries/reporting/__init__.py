@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.operators import masking, names, portfolio, register, reports, scoring, sketches
+from firmwatch.operators import masking, names, officers, portfolio, register, reports, scoring, sketches
 from firmwatch.plans import build, ingest, publish, refresh
 from firmwatch.plans.book import Book, score_companies, signals_for
 from firmwatch.queries.settings import EXAMPLE_SALT, open_book
@@ -135,6 +135,13 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.similar_company_names(open_book(spark, data_dir)["companies"])
 
 
+def phoenix_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active companies that share both nearly the name and an officer with a failed company."""
+    book = open_book(spark, data_dir)
+    posts = officers.known_posts(book["officers"], book["appointment_links"])
+    return names.phoenix_companies(names.similar_company_names(book["companies"]), posts)
+
+
 def _exported(book: Book) -> Exports:
     exports = Exports(book.spark, scratch_folder(book.spark))
     publish.export_reports(book, exports, EXAMPLE_SALT)

@@ -28,7 +28,8 @@ WITH company AS (
     UNION ALL SELECT company_number, 'f_new_watched_sector', 1, if(live.date_of_creation IS NULL, 'register', 'live'),
                      ifnull(live.date_of_creation, incorporation_date)::TEXT AS formed
     FROM company WHERE formed >= '2025-07-21' AND sic_code IN ('64999', '68209', '82990', '96090', '64209')
-    UNION ALL SELECT company_number, 'f_' || classification, if(classification LIKE '%high', 3, 2), 'history', officer_id
+    UNION ALL SELECT company_number, 'f_' || classification, if(classification LIKE '%high', 3, 2),
+                     'history', officer_id
     FROM worst WHERE classification <> 'none'
     UNION ALL SELECT company_number, 'f_going_concern', 3, 'accounts', going_concern_ev
     FROM flag_extraction_run WHERE going_concern

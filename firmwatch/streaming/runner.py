@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +47,20 @@ def start(book: Book, name: str, updates: DataFrame, apply: Callable[[DataFrame]
         return writer.start()
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the identical rows within each Arrow batch, with no shuffle and no state.
+
+    A stream's ``dropDuplicates`` has no partial step, so a row delivered millions of times would otherwise
+    reach a single task that many times.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open. A stream copies them when it starts."""

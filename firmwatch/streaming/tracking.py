@@ -23,7 +23,8 @@ def track_history_progress(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     def apply(batch: DataFrame) -> None:
         progress = histories.history_progress(_with_earlier_rows(book, "history_pages", batch, "officer_id"))
         concurrently(
-            book.spark, [partial(book.append, "history_pages", batch), partial(book.upsert, "history_progress", progress)]
+            book.spark,
+            [partial(book.append, "history_pages", batch), partial(book.upsert, "history_progress", progress)],
         )
 
     headers = histories.page_headers(book.landing.stream("api_responses", pace.files_per_batch))

@@ -39,7 +39,9 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def arrow_table(schema: str, rows) -> pa.Table:
     """Dicts or tuples as a table. ``schema`` is DDL or an input table's name; what a row leaves out is null."""
     fields = _arrow_schema(schema)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:

@@ -85,7 +85,9 @@ def test_only_real_pdfs_are_stored(site):
     )
     for limit in (2, None):
         ingest.store_accounts_pdfs(site.book(), limit=limit)
-    assert rows_in(site.book()["accounts_pdfs"], "company_number", "pdf_bytes", "size_bytes") == [("good", b"%PDF-1.4\xff\x00", 10)]
+    assert rows_in(
+        site.book()["accounts_pdfs"], "company_number", "pdf_bytes", "size_bytes"
+    ) == [("good", b"%PDF-1.4\xff\x00", 10)]
     assert rows_in(site.book()["refused_pdfs"]) == [
         ("empty", "not_a_pdf"),
         ("never", "not_landed"),
@@ -102,4 +104,6 @@ def test_pdf_files_are_imported_over_stored_ones(site):
     for name, content in {"01.pdf": b"%PDF new", "02.pdf": b"<html>", "03.pdf": b"%PDF unknown"}.items():
         (folder / name).write_bytes(content)
     ingest.import_accounts_pdfs(site.book(), str(folder))
-    assert rows_in(site.book()["accounts_pdfs"], "company_number", "pdf_bytes") == [("01", b"%PDF new"), ("02", b"%PDF old")]
+    assert rows_in(site.book()["accounts_pdfs"], "company_number", "pdf_bytes") == [
+        ("01", b"%PDF new"), ("02", b"%PDF old")
+    ]

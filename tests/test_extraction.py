@@ -39,15 +39,22 @@ def test_replies_are_rejected_with_a_reason(spark):
 
 
 def test_the_last_accepted_reply_is_upserted(site):
-    site.land("accounts_pdfs", [{"company_number": key, "pdf_bytes": pdf} for key, pdf in (("1", b"x"), ("2", b"x"), ("3", None))])
-    site.land("model_calls", [call(n, key, reply(True, f"call {n}")) for n, key in enumerate("11234")] + [call(9, "1", "cut")])
+    site.land(
+        "accounts_pdfs",
+        [{"company_number": key, "pdf_bytes": pdf} for key, pdf in (("1", b"x"), ("2", b"x"), ("3", None))],
+    )
+    site.land(
+        "model_calls", [call(n, key, reply(True, f"call {n}")) for n, key in enumerate("11234")] + [call(9, "1", "cut")]
+    )
     reading.extract_flags(site.book(), limit=1)
     assert rows_in(site.book()["extracted_flags"], "company_number", "going_concern_ev") == [("1", "call 1")]
     assert rows_in(site.book()["rejected_replies"]) == [(9, "1", "bad_json")]
 
     site.land("model_calls", [call(10, "1", reply(True, "call 10"))])
     reading.extract_flags(site.book())
-    assert rows_in(site.book()["extracted_flags"], "company_number", "going_concern_ev") == [("1", "call 10"), ("2", "call 2")]
+    assert rows_in(
+        site.book()["extracted_flags"], "company_number", "going_concern_ev"
+    ) == [("1", "call 10"), ("2", "call 2")]
 
 
 def test_a_model_is_asked_once_per_document_and_may_fail_on_some(site):
@@ -75,16 +82,24 @@ def test_a_model_is_asked_once_per_document_and_may_fail_on_some(site):
 
 
 def test_the_digest_model_sees_every_byte(spark, data_root):
-    pdfs = rows_in(run_sql(data_root / "sf0.01", "SELECT company_number, pdf_bytes FROM accounts_pdfs WHERE pdf_bytes IS NOT NULL"))
-    expected = [(key, hashlib.sha256(pdf).hexdigest() if b"%%EOF" in pdf else None, b"%%EOF" not in pdf) for key, pdf in pdfs]
-    assert rows_in(accounts.infer_documents(spark, str(data_root / "sf0.01")), "company_number", "response", "failed") == expected
+    pdfs = rows_in(
+        run_sql(data_root / "sf0.01", "SELECT company_number, pdf_bytes FROM accounts_pdfs WHERE pdf_bytes IS NOT NULL")
+    )
+    expected = [
+        (key, hashlib.sha256(pdf).hexdigest() if b"%%EOF" in pdf else None, b"%%EOF" not in pdf) for key, pdf in pdfs
+    ]
+    assert rows_in(
+        accounts.infer_documents(spark, str(data_root / "sf0.01")), "company_number", "response", "failed"
+    ) == expected
 
 
 def test_reading_the_text_layer_passes_the_gates(spark, data_root):
     folder = str(data_root / "sf0.1")
     book, readings = open_book(spark, folder), accounts.scanned_accounts_reading(spark, folder)
     assert readings.count() == book["accounts_pdfs"].where("pdf_bytes IS NOT NULL").count()
-    assert rows_in(extraction_metrics(readings, book["extraction_labels"]).where("flag = 'micro'"), "passed") == [(True,)]
+    assert rows_in(
+        extraction_metrics(readings, book["extraction_labels"]).where("flag = 'micro'"), "passed"
+    ) == [(True,)]
 
 
 def test_phrase_rules_respect_sentences_words_and_negations(spark):
@@ -102,20 +117,31 @@ def test_phrase_rules_respect_sentences_words_and_negations(spark):
     assert [(next((flag for flag in DISCLOSURES if row[flag]), None), row.accounts_kind) for row in found] == [
         case[1:] for case in cases
     ]
-    assert (found[0].going_concern_ev, found[0].related_party_ev) == ("A material\xa0uncertainty exists about going-concern!", "")
+    assert (found[0].going_concern_ev, found[0].related_party_ev) == (
+        "A material\xa0uncertainty exists about going-concern!", ""
+    )
 
 
 def test_grounding_ignores_case_spacing_and_punctuation(spark):
     quotes = {"found": "A loan, of 5", "not_found": "a loan of 6", "no_evidence": "...", "no_text": "a loan"}
-    calls = [call(n, key, reply(going_concern={"present": True, "evidence": quote})) for n, (key, quote) in enumerate(quotes.items())]
+    calls = [
+        call(n, key, reply(going_concern={"present": True, "evidence": quote}))
+        for n, (key, quote) in enumerate(quotes.items())
+    ]
     texts = [{"company_number": key, "doc_text": "There was a\nloan of \xa35."} for key in quotes if key != "no_text"]
-    verdicts = evidence_grounding(parse_extractions(frame(spark, "model_calls", calls)), frame(spark, "accounts_documents", texts))
+    verdicts = evidence_grounding(
+        parse_extractions(frame(spark, "model_calls", calls)), frame(spark, "accounts_documents", texts)
+    )
     assert rows_in(verdicts, "company_number", "verdict") == sorted(zip(quotes, quotes))
 
 
 def test_metrics_merge_labels_and_survive_empty_cells(spark):
     predicted = parse_extractions(frame(spark, "model_calls", [call(1, "1", reply(True)), call(2, "2", reply(None))]))
-    labels = frame(spark, "extraction_labels", [("1", False, False), ("1", True, None), ("2", True, None), (None, True), ("3", True)])
+    labels = frame(
+        spark,
+        "extraction_labels",
+        [("1", False, False), ("1", True, None), ("2", True, None), (None, True), ("3", True)],
+    )
     assert rows_in(extraction_metrics(predicted, labels).drop("f1")) == [
         ("auditor_resignation", 0, 0, 0, 0, 0.0, 0.0, False),
         ("going_concern", 1, 0, 1, 0, 1.0, 0.5, False),
@@ -145,7 +171,9 @@ def test_the_95th_percentile_is_a_cost_that_occurred(spark, step):
 
 
 def test_search_prefers_rare_words_and_short_texts(spark):
-    texts = {"a": "Loan loan.", "b": "loan " + "filler " * 9, "c": "an UNPAID-loan", "d": "loans", "e": "123", "f": None}
+    texts = {
+        "a": "Loan loan.", "b": "loan " + "filler " * 9, "c": "an UNPAID-loan", "d": "loans", "e": "123", "f": None
+    }
     documents = frame(spark, "company_number STRING, doc_text STRING", texts.items())
     found = search_accounts(documents, ["Unpaid loan?", "absent"])
     assert rows_in(found, "position", "company_number") == [(1, "c"), (2, "a"), (3, "b")]

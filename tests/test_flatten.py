@@ -48,7 +48,10 @@ def test_latest_accounts_need_a_link_and_undated_ones_win(spark):
     stored = [
         enriched("1", filings=[filing("2026-01-01", None), filing("2024-01-01", "a"), filing("2025-01-01", "b")]),
         enriched("2", filings=[filing("2026-01-01", "a"), filing(None, "b"), filing(None, "a", category="other")]),
-        enriched("3", filings=[filing("2026-01-01", "b"), filing("2026-01-01", "a"), filing("2026-01-01", "a", description="z")]),
+        enriched(
+            "3",
+            filings=[filing("2026-01-01", "b"), filing("2026-01-01", "a"), filing("2026-01-01", "a", description="z")],
+        ),
     ]
     assert rows_in(latest_accounts(frame(spark, "company_enrichment", stored))) == [
         ("1", date(2025, 1, 1), None, "b"),
@@ -58,7 +61,10 @@ def test_latest_accounts_need_a_link_and_undated_ones_win(spark):
 
 
 def test_cleaning_reports_what_it_lost(site):
-    site.land("companies_raw", [raw_company("1", incorporationdate="N/A"), raw_company("2"), raw_company("2"), raw_company(None)])
+    site.land(
+        "companies_raw",
+        [raw_company("1", incorporationdate="N/A"), raw_company("2"), raw_company("2"), raw_company(None)],
+    )
     site.land("company_enrichment", [enriched("1", {"has_charges": "maybe"}, [post("a", resigned_on="unknown")] * 2)])
     build.build_silver(site.book())
     assert rows_in(site.book()["cleaning_losses"]) == [

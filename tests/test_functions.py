@@ -28,7 +28,9 @@ def test_literals_survive_quotes_backslashes_and_variables(spark):
 
 
 def test_ratios_round_half_up_exactly(spark):
-    cases = {(23, 20): 1.2, (1, 20): 0.1, (1, 21): 0.0, (-23, 20): -1.2, (10**15 * 23 - 1, 10**15 * 20): 1.1, (1, 0): None}
+    cases = {
+        (23, 20): 1.2, (1, 20): 0.1, (1, 21): 0.0, (-23, 20): -1.2, (10**15 * 23 - 1, 10**15 * 20): 1.1, (1, 0): None
+    }
     ratios = (rounded_ratio(str(top), str(bottom), 1) for top, bottom in cases)
     assert list(spark.range(1).selectExpr(*ratios).first()) == list(cases.values())
 
@@ -67,11 +69,15 @@ def damaged_payloads():
     whole = '{"a": "x\\"y", "items": [{"n": 1, "s": {"t": true}}, {"n": null}], "z": [1.5, {}]}'
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole + tail for tail in (" ", "x", "}", "]", "]}", ",", whole, f",{whole}", ',"b":2')]
-    texts += ["null", "[]", f"[{whole}]", "7", '"{}"', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1,"a":2}', '{"a":"\t"}']
+    texts += [
+        "null", "[]", f"[{whole}]", "7", '"{}"', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1,"a":2}', '{"a":"\t"}'
+    ]
     chance = random.Random(1)
     for _ in range(1500):
         place = chance.randrange(len(whole))
-        texts.append(whole[:place] + chance.choice(['{', '}', '[', ']', '"', ",", ":", "x", "5", ""]) + whole[place + 1 :])
+        texts.append(
+            whole[:place] + chance.choice(['{', '}', '[', ']', '"', ",", ":", "x", "5", ""]) + whole[place + 1 :]
+        )
     return texts
 
 
@@ -103,12 +109,12 @@ def test_a_value_of_the_wrong_type_spares_its_neighbours(spark):
         (b'<p> a &amp; b </p><!-- c --><script>var t="</p>"</script><b>d</b>', "a & b d"),
         (b"<?xml version='1.0'?><!DOCTYPE html><STYLE>p > b {}</STYLE ><P>x\n y", "x\n y"),
         (b"<a title=\"a > b\" alt='c > d'>x</a><a b=it's>y", "x y"),
-        (b"<td>&#160;</td>&nbsp;&pound;5&#x20AC;&amp;lt;", "\xa35€&lt;"),
+        (b"<td>&#160;</td>&nbsp;&pound;5&#x20AC;&amp;lt;", "\xa35\u20ac&lt;"),
         (b"1 < 2 <3 <br/>4", "1 < 2 <3 4"),
         (b"<script src='a'/>kept<scripted>too<![CDATA[ a > b ]]>", "kept too"),
-        (b"caf\xe9<!-- never closed <p>x", "caf�"),
+        (b"caf\xe9<!-- never closed <p>x", "caf\ufffd"),
         (b"a<p class=", "a"),
-        (b"&#" + b"9" * 5000 + b";&#0000000000065;", "�A"),
+        (b"&#" + b"9" * 5000 + b";&#0000000000065;", "\ufffdA"),
         (None, ""),
     ],
 )
@@ -137,9 +143,14 @@ class TextRuns(HTMLParser):
 def test_landed_documents_read_as_an_html_parser_reads_them(spark, data_root):
     landed = run_sql(
         data_root / "sf0.1",
-        "SELECT DISTINCT response_id, doc_url, payload FROM document_responses WHERE media_type LIKE '%xhtml%' AND status = 200",
+        """SELECT DISTINCT response_id, doc_url, payload
+           FROM document_responses
+           WHERE media_type LIKE '%xhtml%' AND status = 200""",
     )
-    texts = [(*keys, " ".join(TextRuns((payload or b"").decode(errors="replace")).runs)) for *keys, payload in rows_in(landed)]
+    texts = [
+        (*keys, " ".join(TextRuns((payload or b"").decode(errors="replace")).runs))
+        for *keys, payload in rows_in(landed)
+    ]
     assert rows_in(document_text(spark, str(data_root / "sf0.1"))) == [(*row, len(row[-1])) for row in texts]
 
 

@@ -39,7 +39,9 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(strained):
     edges = [(f"chain{n:03d}", f"chain{n + 1:03d}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(150)]
     edges += [(f"n{chance.randrange(300)}", f"n{chance.randrange(300)}") for _ in range(170)] + [("alone", "alone")]
     found = defaultdict(list)
-    for node, component in rows_in(connected_components(frame(strained, "source STRING, target STRING", edges * 2), 40)):
+    for node, component in rows_in(
+        connected_components(frame(strained, "source STRING, target STRING", edges * 2), 40)
+    ):
         found[component].append(node)
     neighbours = neighbours_in(edges)
     assert set(map(tuple, found.values())) == {tuple(sorted(steps_from(node, neighbours))) for node in neighbours}
@@ -86,7 +88,8 @@ def network():
     return [*links, ("o1", None, "liquidation")], neighbours, [("company", "c3"), ("company", "c5")]
 
 
-def test_distances_to_the_nearest_insolvent_company(strained, network):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_distances_to_the_nearest_insolvent_company(request, session, network):
     links, neighbours, insolvent = network
     steps = {source[1]: steps_from(source, neighbours) for source in insolvent}
     expected = [
@@ -94,7 +97,7 @@ def test_distances_to_the_nearest_insolvent_company(strained, network):
         for node in sorted(neighbours)
         if node[0] == "company"
     ]
-    assert rows_in(insolvency_distance(frame(strained, LINKS, links))) == expected
+    assert rows_in(insolvency_distance(frame(request.getfixturevalue(session), LINKS, links))) == expected
 
 
 @pytest.mark.parametrize("iterations", [0, 3, 6])
@@ -118,7 +121,13 @@ def test_co_directors_match_comparing_every_two_posts(strained):
         return None if chance.random() < 0.15 else date(1960, 1, 1) + timedelta(days=1000 * chance.randrange(36))
 
     links = [
-        (f"o{chance.randrange(40)}", f"c{int(chance.expovariate(0.15))}", chance.choice([None, *["active"] * 20, "liquidation"]), day(), day())
+        (
+            f"o{chance.randrange(40)}",
+            f"c{int(chance.expovariate(0.15))}",
+            chance.choice([None, *["active"] * 20, "liquidation"]),
+            day(),
+            day(),
+        )
         for _ in range(400)
     ]
     insolvent = {company for _, company, status, *_ in links if status == "liquidation"}
@@ -135,10 +144,25 @@ def test_co_directors_match_comparing_every_two_posts(strained):
 @pytest.mark.parametrize("threshold", [0.8, 0.6])
 def test_similar_names_match_comparing_every_two_names(strained, threshold):
     chance = random.Random(5)
-    names = ["AB", "ABC", "abc ltd.", "ABCD", "ABCDEF", "ABCDEFG", "LTD PLC", "Stra\xdfe Ltd Ltd 7", "STRA E 7", "AAAAAA", "AAA", None]
+    names = [
+        "AB",
+        "ABC",
+        "abc ltd.",
+        "ABCD",
+        "ABCDEF",
+        "ABCDEFG",
+        "LTD PLC",
+        "Stra\xdfe Ltd Ltd 7",
+        "STRA E 7",
+        "AAAAAA",
+        "AAA",
+        None,
+    ]
     for length in (6, 12, 25, 38, 42, 46, 120, 190, 210, 240):
         stem = "".join(chance.choices("ABCDEFGHIJKLMNOP  ", k=length))
-        names += [stem[chance.randrange(length // 8 + 1) : length - chance.randrange(length // 5 + 1)] for _ in range(8)]
+        names += [
+            stem[chance.randrange(length // 8 + 1) : length - chance.randrange(length // 5 + 1)] for _ in range(8)
+        ]
 
     def trigrams(name):
         words = [word.upper() for word in re.findall("[A-Za-z0-9]+", name or "")]

@@ -69,10 +69,15 @@ def test_a_company_s_own_fate_is_no_input(site):
     links = []
     for key, (registered, live, insolvent) in fates.items():
         site.land("companies_raw", [raw_company(key, companystatus=registered, accounts_nextduedate="1/1/2026")])
-        site.land("company_enrichment", [enriched(key, {"company_status": live, "has_insolvency_history": insolvent}, [post(key)])])
+        site.land(
+            "company_enrichment",
+            [enriched(key, {"company_status": live, "has_insolvency_history": insolvent}, [post(key)])],
+        )
         links += [(key, key, live), (key, "elsewhere", "liquidation")]
     book = site.book()
-    examples = insolvency.insolvency_examples(signals_for(book), book["officers"], frame(site.spark, LINKS, links), AS_OF)
+    examples = insolvency.insolvency_examples(
+        signals_for(book), book["officers"], frame(site.spark, LINKS, links), AS_OF
+    )
     failed, sound = rows_in(examples.drop("held_out"))
     assert (failed[1], sound[1]) == (True, False)
     assert failed[2:] == sound[2:]

@@ -14,9 +14,29 @@ COUNTS = "total_companies BIGINT, insolvent_companies BIGINT, dissolved_companie
 
 
 def test_awkward_text_survives_the_files(spark, tmp_path):
-    texts = ["a,b", '"', '""', 'say "x"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", " pad\t", " ", "007", "\xe9中", "None", "NA", "#"]
+    texts = [
+        "a,b",
+        '"',
+        '""',
+        'say "x"',
+        "back\\",
+        '\\"',
+        "one\ntwo",
+        "one\r\ntwo",
+        "cr\r",
+        " pad\t",
+        " ",
+        "007",
+        "\xe9\u4e2d",
+        "None",
+        "NA",
+        "#",
+    ]
     schema = "text STRING, number INT, again STRING"
-    export_csv(frame(spark, schema, [(text, n, text) for n, text in enumerate([*texts, "", None])] + [()]), str(tmp_path / "out"))
+    export_csv(
+        frame(spark, schema, [(text, n, text) for n, text in enumerate([*texts, "", None])] + [()]),
+        str(tmp_path / "out"),
+    )
     assert rows_in(read_export(spark, str(tmp_path / "out"), schema), "number", "text", "again") == [
         (None, None, None),
         *((n, text, text) for n, text in enumerate([*texts, None, None])),
@@ -25,7 +45,9 @@ def test_awkward_text_survives_the_files(spark, tmp_path):
 
 def test_a_value_that_does_not_fit_its_type_becomes_null(spark, tmp_path):
     (tmp_path / "part.csv").write_text("name,score,day\nx,high,2026-02-30\ny,3,2026-02-03\n")
-    typed = read_export(spark, str(tmp_path), "name STRING, score INT, day DATE").selectExpr("name", "score", "day(day)")
+    typed = read_export(
+        spark, str(tmp_path), "name STRING, score INT, day DATE"
+    ).selectExpr("name", "score", "day(day)")
     assert rows_in(typed) == [("x", None, None), ("y", 3, 3)]
 
 
@@ -60,7 +82,9 @@ def test_a_release_hides_identities_and_an_unsafe_one_is_refused(site, monkeypat
     assert not any(secret in published for secret in ("secret-id", "PERSON", SALT))
 
     site.land("companies_raw", [raw_company("2")])
-    monkeypatch.setattr(masking, "mask_directors", lambda directors, salt: directors.selectExpr("officer_name AS director"))
+    monkeypatch.setattr(
+        masking, "mask_directors", lambda directors, salt: directors.selectExpr("officer_name AS director")
+    )
     with pytest.raises(publish.UnsafeExportError):
         publish.export_reports(site.book(), site.exports, SALT)
 

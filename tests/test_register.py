@@ -20,7 +20,7 @@ def write_files(root, files):
 def test_files_are_read_through_their_own_headers(spark, tmp_path):
     # Lines 6 to 8 of the first file are deliberately damaged.
     first = [
-        "﻿CompanyName, CompanyNumber,Extra.Field",
+        "\ufeffCompanyName, CompanyNumber,Extra.Field",
         '"A ""B"", C","00000001",x',
         "",
         ' NA ,00000002,"back\\"',
@@ -46,7 +46,9 @@ def test_files_are_read_through_their_own_headers(spark, tmp_path):
         ("00000003", None, None),
         ("00000007", "NA", None),
     ]
-    assert rows_in(rejects, "line_no", "reason") == [(6, "too_many_fields"), (7, "unbalanced_quotes"), (8, "too_many_fields")]
+    assert rows_in(rejects, "line_no", "reason") == [
+        (6, "too_many_fields"), (7, "unbalanced_quotes"), (8, "too_many_fields")
+    ]
     assert rows_in(read_register(spark, root, rows_per_file=2).rows, "companynumber") == [
         ("#8",),
         ("00000001",),
@@ -72,7 +74,8 @@ def test_a_file_without_a_header_line_is_rejected_whole(spark):
 
 def test_loading_files_replaces_the_table_and_a_missing_download_leaves_it(site, data_root):
     files = run_sql(
-        data_root / "sf0.001", "SELECT file_path, string_agg(line, chr(10) ORDER BY line_no) FROM register_lines GROUP BY 1"
+        data_root / "sf0.001",
+        "SELECT file_path, string_agg(line, chr(10) ORDER BY line_no) FROM register_lines GROUP BY 1",
     )
     download = write_files(site.root / "download", dict(rows_in(files)))
     ingest.load_register(site.book(), download)
@@ -114,14 +117,18 @@ def test_overdue_is_three_valued(spark):
         ("Liquidation", None, False),
         (None, "20/07/2026", None),
     ]
-    raw = [raw_company(str(n), companystatus=status, accounts_nextduedate=due) for n, (status, due, _) in enumerate(cases)]
+    raw = [
+        raw_company(str(n), companystatus=status, accounts_nextduedate=due) for n, (status, due, _) in enumerate(cases)
+    ]
     overdue = snapshot_overdue(clean_companies(frame(spark, "companies_raw", raw)), AS_OF)
     assert [flag for _, flag in rows_in(overdue, "company_number", "accounts_overdue")] == [case[2] for case in cases]
 
 
 def test_snapshots_treat_null_and_empty_text_alike(spark):
     old = [raw_company("1", regaddress_posttown=""), raw_company("2"), raw_company("3")]
-    new = [raw_company("1"), raw_company("2", companystatus="Liquidation", incorporationdate="1/1/2020"), raw_company("4")]
+    new = [
+        raw_company("1"), raw_company("2", companystatus="Liquidation", incorporationdate="1/1/2020"), raw_company("4")
+    ]
     changes = snapshot_changes(*(clean_companies(frame(spark, "companies_raw", rows)) for rows in (old, new)))
     assert rows_in(changes) == [
         ("2", "changed", "company_status,incorporation_date", "Active", "Liquidation"),

@@ -45,7 +45,10 @@ def test_companies_are_stored_whole_or_stay_pending(site):
     site.land("companies_raw", [raw_company(number) for number in "123456"])
     site.land("sample_targets", [(number,) for number in [*"112345", None, "9"]])
     statuses = {"1": 200, "2": 404, "3": 500, "4": 429, "6": 200, "9": 200}
-    site.land("api_responses", [row for key, status in statuses.items() for row in company_responses(10 * int(key), key, status)])
+    site.land(
+        "api_responses",
+        [row for key, status in statuses.items() for row in company_responses(10 * int(key), key, status)],
+    )
 
     ingest.enrich_companies(site.book(), limit=1)
     assert rows_in(site.book()["company_enrichment"], "company_number") == [("1",)]
@@ -74,7 +77,9 @@ def test_merging_replaces_only_strictly_older_rows_and_is_idempotent(site):
 
 def test_a_larger_sample_begins_with_the_smaller_one(spark):
     numbers = frame(spark, "number STRING", [(f"{n:08d}",) for n in [*range(1, 11), 5]] + [(None,)])
-    small, large = (rows_in(seeded_sample(numbers, "number", "test-seed", size), "position", "company_number") for size in (3, 99))
+    small, large = (
+        rows_in(seeded_sample(numbers, "number", "test-seed", size), "position", "company_number") for size in (3, 99)
+    )
     assert small == large[:3] == [(1, "00000005"), (2, "00000007"), (3, "00000003")]
     assert len(large) == 10
 
@@ -85,7 +90,9 @@ def test_chains_match_a_plain_walk(spark, block_offsets):
     pages, expected = [], []
     for officer in map(str, range(60)):
         offsets = [offset for offset in range(-2, 40) if chance.random() < 0.93]
-        following = {offset: None if chance.random() < 0.03 else offset + chance.choice([1, 1, 2, 3, 9]) for offset in offsets}
+        following = {
+            offset: None if chance.random() < 0.03 else offset + chance.choice([1, 1, 2, 3, 9]) for offset in offsets
+        }
         pages += [(officer, *step) for step in following.items()]
         walked, offset = [], 0
         while offset in following:
@@ -95,7 +102,9 @@ def test_chains_match_a_plain_walk(spark, block_offsets):
 
     chance.shuffle(pages)
     chains = follow_chains(frame(spark, "officer_id STRING, start_index INT, next_index BIGINT", pages), block_offsets)
-    ends = chains.selectExpr("officer_id", "start_index", "first_page.start_index AS first", "last_page.start_index AS last")
+    ends = chains.selectExpr(
+        "officer_id", "start_index", "first_page.start_index AS first", "last_page.start_index AS last"
+    )
     assert rows_in(ends) == sorted(expected)
 
 
@@ -118,13 +127,19 @@ def paged_log():
         ("unknown", None, None, 404),
         ("headless", 2, page("x", 3), 200),
     ]
-    return [response(n, key, "appointments", body, status, start) for n, (key, start, body, status) in enumerate(requests)]
+    return [
+        response(n, key, "appointments", body, status, start) for n, (key, start, body, status) in enumerate(requests)
+    ]
 
 
 def test_pages_are_stitched_up_to_the_first_gap(spark):
-    stitched = rows_in(stitch_pages(frame(spark, "api_responses", paged_log() * 2)), "officer_id", "position", "linked_company_number")
+    stitched = rows_in(
+        stitch_pages(frame(spark, "api_responses", paged_log() * 2)), "officer_id", "position", "linked_company_number"
+    )
     histories = {"gap": "ab", "no total": "a", "short": "abc", "whole": "abcde"}
-    assert stitched == [(key, place, company) for key, items in histories.items() for place, company in enumerate(items, 1)]
+    assert stitched == [
+        (key, place, company) for key, items in histories.items() for place, company in enumerate(items, 1)
+    ]
 
 
 def test_histories_are_stored_in_pages_and_problems_reported(site):
@@ -144,4 +159,6 @@ def test_histories_are_stored_in_pages_and_problems_reported(site):
     ]
     stored = rows_in(book["officer_appointments"].where("officer_id = 'whole'"), "start_index", "appointments")
     assert [json.loads(body) for _, body in stored] == [page("ab", 5), page("cd", "5"), page("e", 5)]
-    assert rows_in(book["history_problems"]) == [("headless", "not_landed", 0), ("short", "incomplete", 3), ("throttled", "retry", 2)]
+    assert rows_in(book["history_problems"]) == [
+        ("headless", "not_landed", 0), ("short", "incomplete", 3), ("throttled", "retry", 2)
+    ]

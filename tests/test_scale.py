@@ -65,4 +65,6 @@ def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, data_root)
 
 
 def test_the_riskiest_at_an_address_are_cut_down_before_the_shuffle(spark, data_root):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(reporting.shared_addresses(spark, str(data_root / "sf0.001"))))
+    assert re.search(
+        "WindowGroupLimit.*Partial", executed_plan(reporting.shared_addresses(spark, str(data_root / "sf0.001")))
+    )

@@ -11,11 +11,15 @@ from firmwatch.plans.book import signals_for
 from firmwatch.policy import RULE_NAMED, RULES
 from tests.support import AS_OF, LINKS, call, enriched, frame, history, post, raw_company, reply, rows_in
 
-PROFILE = "officer_id STRING, total_companies BIGINT, insolvent_companies BIGINT, dissolved_companies BIGINT, adverse_companies BIGINT"
+PROFILE = """
+    officer_id STRING, total_companies BIGINT, insolvent_companies BIGINT, dissolved_companies BIGINT,
+    adverse_companies BIGINT"""
 
 
 def officers_of(spark, **boards):
-    return flatten_officers(frame(spark, "company_enrichment", [enriched(key, posts=posts) for key, posts in boards.items()]))
+    return flatten_officers(
+        frame(spark, "company_enrichment", [enriched(key, posts=posts) for key, posts in boards.items()])
+    )
 
 
 def test_officers_are_classified_at_five_and_ten_insolvencies(spark):
@@ -30,7 +34,9 @@ def test_officers_are_classified_at_five_and_ten_insolvencies(spark):
 
 def test_a_company_counts_once_however_it_is_shown(spark):
     links = [("a", "1", "liquidation"), ("a", "1", "dissolved"), ("a", "2", "Liquidation"), ("b", None, "liquidation")]
-    assert rows_in(officer_portfolios(frame(spark, LINKS, links)).drop("officer_name")) == [("a", 2, 1, 1, 1), ("b", 0, 0, 0, 0)]
+    assert rows_in(
+        officer_portfolios(frame(spark, LINKS, links)).drop("officer_name")
+    ) == [("a", 2, 1, 1, 1), ("b", 0, 0, 0, 0)]
 
 
 def test_only_serving_humans_pass_on_risk(spark):
@@ -57,7 +63,9 @@ def test_turnover_counts_posts_from_365_days_back(spark):
 
 
 def test_the_backtest_marks_the_first_month_of_a_flag(spark):
-    officers = officers_of(spark, late=[post("a", appointed_on="2026-05-31")] * 3, early=[post("a", resigned_on="2023-08-01")] * 3)
+    officers = officers_of(
+        spark, late=[post("a", appointed_on="2026-05-31")] * 3, early=[post("a", resigned_on="2023-08-01")] * 3
+    )
     assert rows_in(turnover_backtest(officers, AS_OF)) == [
         ("early", date(2024, 7, 31), 3, False),
         ("late", date(2026, 5, 31), 3, True),
@@ -90,13 +98,20 @@ def test_every_point_has_its_source_and_evidence(site):
     }
     site.land(
         "companies_raw",
-        [raw_company("all", **watched), raw_company("filed", **overdue), raw_company("silent", **overdue), raw_company("new", **watched)],
+        [
+            raw_company("all", **watched),
+            raw_company("filed", **overdue),
+            raw_company("silent", **overdue),
+            raw_company("new", **watched),
+        ],
     )
     site.land(
         "company_enrichment",
         [
             enriched("all", everything, [post(key, appointed_on="2026-01-01") for key in "cba"]),
-            enriched("filed", {"accounts": {"next_accounts": {"overdue": False}, "last_accounts": {"type": "dormant"}}}),
+            enriched(
+                "filed", {"accounts": {"next_accounts": {"overdue": False}, "last_accounts": {"type": "dormant"}}}
+            ),
             enriched("silent"),
         ],
     )

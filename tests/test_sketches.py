@@ -27,7 +27,9 @@ def test_sector_reach_is_within_five_percent(spark, data_root):
 
 
 def test_a_sector_without_histories_reaches_nothing(spark):
-    companies = frame(spark, "company_number STRING, sic_code STRING", [("1", "x"), ("2", "y"), ("3", "z"), ("4", None)])
+    companies = frame(
+        spark, "company_number STRING, sic_code STRING", [("1", "x"), ("2", "y"), ("3", "z"), ("4", None)]
+    )
     stored = [enriched(number, posts=[post(officer)]) for number, officer in zip("1234", "aabc")]
     links = frame(spark, LINKS, [("a", "8"), ("a", "9"), ("a", "9"), ("b", None), ("c", "7")])
     assert rows_in(sector_reach(companies, flatten_officers(frame(spark, "company_enrichment", stored)), links)) == [

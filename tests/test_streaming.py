@@ -13,8 +13,12 @@ from tests.support import Site, assert_same_rows, enriched, raw_company, respons
 # Per statement: the log that is streamed, the job, and how to read its result.
 STREAMS = {
     "stream_rescore": ("api_responses", enrichment.maintain_scores, enrichment.moved_scores),
-    "stream_enrichment_upsert": ("api_responses", enrichment.maintain_enrichment, lambda book: book["company_enrichment"]),
-    "stream_history_progress": ("api_responses", tracking.track_history_progress, lambda book: book["history_progress"]),
+    "stream_enrichment_upsert": (
+        "api_responses", enrichment.maintain_enrichment, lambda book: book["company_enrichment"]
+    ),
+    "stream_history_progress": (
+        "api_responses", tracking.track_history_progress, lambda book: book["history_progress"]
+    ),
     "stream_status_alerts": ("api_responses", tracking.track_status_changes, tracking.current_alerts),
     "stream_api_rate_windows": ("api_responses", usage.watch_api_rate, lambda book: book["api_rate_windows"]),
     "stream_inference_spend": ("model_calls", usage.watch_inference_spend, lambda book: book["inference_spend"]),
@@ -44,7 +48,9 @@ def run_roughly(site, folder, name):
 def rough_runs(spark, data_root, tmp_path_factory):
     with ThreadPoolExecutor(max_workers=3) as pool:
         return {
-            name: pool.submit(run_roughly, Site(spark.newSession(), tmp_path_factory.mktemp(name)), data_root / "sf0.01", name)
+            name: pool.submit(
+                run_roughly, Site(spark.newSession(), tmp_path_factory.mktemp(name)), data_root / "sf0.01", name
+            )
             for name in STREAMS
         }
 
@@ -73,6 +79,10 @@ def test_a_score_that_moves_back_leaves_the_table(site):
 
     site.land("companies_raw", [raw_company("1")])
     failing = {"company_status": "active-proposal-to-strike-off", "has_insolvency_history": True}
-    first = [response(1, "1", "profile", failing), response(8, "1", "officers", "{}"), response(9, "1", "filing_history", status=404)]
+    first = [
+        response(1, "1", "profile", failing),
+        response(8, "1", "officers", "{}"),
+        response(9, "1", "filing_history", status=404),
+    ]
     assert rescore(*first) == [("1", 0, 6, "None", "High", True)]
     assert rescore(response(2, "1", "profile", "{}"), response(3, "1", "profile", status=500)) == []

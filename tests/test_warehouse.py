@@ -22,9 +22,13 @@ def test_a_failed_write_changes_no_table(site):
         warehouse.write_tables({"companies": flags(site.spark, b=2), "officers": failing})
     assert rows_in(site.book()["companies"]) == rows_in(site.book()["officers"]) == [("a", 1)]
 
-    warehouse.write_table("officers", warehouse.read_table("officers").selectExpr("company_number", "value + 1 AS value"))
+    warehouse.write_table(
+        "officers", warehouse.read_table("officers").selectExpr("company_number", "value + 1 AS value")
+    )
     assert rows_in(site.book()["officers"]) == [("a", 2)]
-    assert [path.rpartition("silver/")[2] for path in warehouse.superseded()] == ["officers/00000002.full", "officers/00000001.full"]
+    assert [path.rpartition("silver/")[2] for path in warehouse.superseded()] == [
+        "officers/00000002.full", "officers/00000001.full"
+    ]
 
 
 def test_appends_and_upserts_read_as_one_table_across_rewrites(site, monkeypatch):
@@ -57,7 +61,10 @@ def test_a_second_purge_removes_nothing(site):
     site.land("sample_targets", [("kept",), (None,)])
     site.land(
         "company_enrichment",
-        [enriched("kept", posts=[post("serves"), post("left", resigned_on="2020-01-01")]), enriched("old", posts=[post("other")])],
+        [
+            enriched("kept", posts=[post("serves"), post("left", resigned_on="2020-01-01")]),
+            enriched("old", posts=[post("other")]),
+        ],
     )
     site.land("officer_appointments", [history(key, 1) for key in ("serves", "left", "other")])
     upkeep.purge_stale_rows(site.book())
@@ -73,7 +80,9 @@ def test_a_second_purge_removes_nothing(site):
 
 def test_landed_tables_may_be_json_or_csv(spark, tmp_path):
     (tmp_path / "sample_targets.json").write_text(json.dumps({"company_number": "007"}))
-    (tmp_path / "extraction_labels.csv").write_text("related_party_true,company_number,going_concern_true\nTRUE,007,unsure\n")
+    (tmp_path / "extraction_labels.csv").write_text(
+        "related_party_true,company_number,going_concern_true\nTRUE,007,unsure\n"
+    )
     landing = Landing(spark, str(tmp_path))
     assert rows_in(landing.read("sample_targets")) == [("007",)]
     assert rows_in(landing.read("extraction_labels")) == [("007", None, True, None, None, None)]
