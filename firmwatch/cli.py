@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -168,6 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("firmwatch").setLevel(logging.INFO)
     spark = build_session()
     job = COMMANDS[options.pop("command")]
     book = Book(spark, options.pop("landing"), options.pop("warehouse"), options.pop("as_of"))

@@ -17,7 +17,7 @@ _REPLY_FIELDS = ", ".join([*(f"{flag} MAP<STRING, STRING>" for flag in DISCLOSUR
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
-    """Replace the ``response`` column with its ``outcome`` and, when that is ``accepted``, its findings.
+    """Add each ``response``'s ``outcome``; one that is ``accepted`` gives way to its findings.
 
     The other outcomes are ``no_reply``, ``bad_json`` and ``missing_field``. Code fences are tolerated.
     """
@@ -42,6 +42,7 @@ def read_replies(replies: DataFrame) -> DataFrame:
         .selectExpr(
             *(name for name in replies.columns if name != "response"),
             "outcome",
+            "if(outcome = 'accepted', NULL, response) AS response",
             *(f"if(outcome = 'accepted', {findings[name]}, NULL) AS {name}" for name in FINDINGS),
         )
     )
@@ -60,7 +61,13 @@ def parse_extractions(calls: DataFrame) -> DataFrame:
 
 def last_accepted(replies: DataFrame, key: list[str]) -> DataFrame:
     """The last accepted reply per key. A later rejected one never displaces it."""
-    return greatest_per_key(replies.where("outcome = 'accepted'").drop("outcome"), key, ["called_at", "call_id"])
+    accepted = replies.where("outcome = 'accepted'").drop("outcome", "response")
+    return greatest_per_key(accepted, key, ["called_at", "call_id"])
+
+
+def rejected_replies(replies: DataFrame) -> DataFrame:
+    """Each unusable reply once, with its text and the reason."""
+    return replies.where("outcome <> 'accepted'").select("call_id", "company_number", "outcome", "response").distinct()
 
 
 def companies_with_pdf(pdfs: DataFrame) -> DataFrame:

@@ -62,9 +62,8 @@ def fit_insolvency_model(examples: DataFrame) -> PipelineModel:
     """
     inputs = _inputs(examples)
     imagined = rows_of({"label": label, **dict.fromkeys(inputs, "0D")} for label in ("false", "true"))
-    training = examples.where("NOT held_out").select("label", *inputs).union(
-        examples.sparkSession.sql(f"SELECT {imagined}")
-    )
+    known = examples.where("NOT held_out").select("label", *inputs)
+    training = known.union(examples.sparkSession.sql(f"SELECT {imagined}"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LogisticRegression(labelCol="target", probabilityCol="chances", regParam=REGULARISATION, tol=1e-4)
     fitted = regression.fit(assembler.transform(training).selectExpr("features", "int(label) AS target"))

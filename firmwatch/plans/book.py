@@ -2,16 +2,32 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.operators import calibration, documents, extraction, flatten, network, officers, register, scoring, star
-from firmwatch.operators.merge import upsert
-from firmwatch.session import checkpoint_all
+from firmwatch.operators import (
+    calibration,
+    documents,
+    extraction,
+    flatten,
+    merge,
+    network,
+    officers,
+    register,
+    scoring,
+    star,
+)
+from firmwatch.session import checkpoint_all, concurrently
 from firmwatch.sources.catalog import KEYS, OPTIONAL_TABLES, empty_table
 from firmwatch.sources.landing import Landing
 from firmwatch.sources.warehouse import Check, Warehouse
 
+Tables = Mapping[str, DataFrame]
+
+# What the risk rules read, in the order in which scoring takes it.
+SIGNAL_TABLES = ("companies", "company_live", "officer_turnover", "company_network_flag", "extracted_flags")
+
 
 class Book:
     """``book[name]`` is the table as stored in the warehouse; failing that, as landed or as defined below.
@@ -34,9 +50,13 @@ class Book:
             frame = self._frames[name] = self._resolve(name)
         return frame
 
+    def is_computed(self, name: str) -> bool:
+        """Whether reading the table costs only a scan, because it is stored or pinned."""
+        return name in self._pinned or self.warehouse.has(name)
+
     def pin(self, *names: str) -> None:
         """Compute those of the tables that aren't stored, once, ahead of several actions that read them."""
-        due = [name for name in names if name not in self._pinned and not self.warehouse.has(name)]
+        due = [name for name in names if not self.is_computed(name)]
         if due:
             self._frames.update(zip(due, checkpoint_all(*(self[name] for name in due)), strict=True))
             self._pinned.update(due)
@@ -45,24 +65,32 @@ class Book:
         """Replace tables, none of which may depend on another, with their definitions."""
         self.replace({name: DEFINITIONS[name](self) for name in names}, check)
 
-    def replace(self, tables: Mapping[str, DataFrame], check: Check | None = None) -> None:
+    def replace(self, tables: Tables, check: Check | None = None) -> None:
         self.warehouse.write_tables(tables, check)
         self._forget()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows with new keys. The first change to a landed table moves it into the warehouse."""
         if self._only_landed(name):
-            rows = self[name].unionByName(rows)
-        self.warehouse.append_rows(name, rows)
+            self.warehouse.write_table(name, self[name].unionByName(rows))
+        else:
+            self.warehouse.append_rows(name, rows)
         self._forget()
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows by key. The first change to a landed table moves it into the warehouse."""
         if self._only_landed(name):
-            rows = upsert(self[name], rows, KEYS[name])
-        self.warehouse.upsert_rows(name, rows)
+            self.warehouse.write_table(name, merge.upsert(self[name], rows, KEYS[name]))
+        else:
+            self.warehouse.upsert_rows(name, rows)
         self._forget()
 
+    def write(self, append: Tables | None = None, upsert: Tables | None = None, replace: Tables | None = None) -> None:
+        """Change several different tables at the same time."""
+        changes = [partial(self.append, *table) for table in (append or {}).items()]
+        changes += [partial(self.upsert, *table) for table in (upsert or {}).items()]
+        concurrently(self.spark, [*changes, partial(self.replace, replace or {})])
+
     def baseline(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were the first time that this was asked, so that a restarted job sees the same."""
         if not self.warehouse.has(name):
@@ -86,23 +114,13 @@ class Book:
 
 
 def signals_for(book: Book, **stand_ins: DataFrame) -> DataFrame:
-    """The inputs of the risk rules, with any of the book's tables replaced by ``stand_ins``."""
-
-    def table(name: str) -> DataFrame:
-        return stand_ins[name] if name in stand_ins else book[name]
-
-    return scoring.risk_signals(
-        table("companies"),
-        table("company_live"),
-        officers.officer_turnover(table("officers"), book.as_of),
-        table("company_network_flag"),
-        table("extracted_flags"),
-        book.as_of,
-    )
+    """The inputs of the risk rules, with any of the ``SIGNAL_TABLES`` replaced by ``stand_ins``."""
+    tables = (stand_ins[name] if name in stand_ins else book[name] for name in SIGNAL_TABLES)
+    return scoring.risk_signals(*tables, book.as_of)
 
 
 def score_companies(book: Book, **stand_ins: DataFrame) -> DataFrame:
-    """The risk fact, with any of the book's tables replaced by ``stand_ins``."""
+    """The risk fact, with any of the ``SIGNAL_TABLES`` replaced by ``stand_ins``."""
     return scoring.risk_score(scoring.risk_flags(signals_for(book, **stand_ins)))
 
 
@@ -111,6 +129,7 @@ DEFINITIONS: dict[str, Callable[[Book], DataFrame]] = {
     "company_live": lambda book: flatten.flatten_profiles(book["company_enrichment"]),
     "officers": lambda book: flatten.flatten_officers(book["company_enrichment"]),
     "filings": lambda book: flatten.flatten_filings(book["company_enrichment"]),
+    "officer_turnover": lambda book: officers.officer_turnover(book["officers"], book.as_of),
     "latest_accounts": lambda book: documents.latest_accounts(book["company_enrichment"]),
     "appointment_links": lambda book: flatten.flatten_appointments(book["officer_appointments"]),
     "director_network_risk": lambda book: network.director_network_risk(book["appointment_links"]),

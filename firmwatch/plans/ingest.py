@@ -4,14 +4,12 @@ Each of the four enrichment jobs works on what is not stored yet and commits its
 can be stopped at any point and run again. Whatever it skips is listed, with the reason, in a report table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import documents, histories, responses, worklists
 from firmwatch.operators.register_files import parse_register
 from firmwatch.plans.book import Book
-from firmwatch.session import checkpoint, checkpoint_all, concurrently
+from firmwatch.session import checkpoint, checkpoint_all
 from firmwatch.sources.catalog import empty_table
 from firmwatch.sources.downloads import read_accounts_pdfs, read_register_lines
 
@@ -55,9 +53,10 @@ def store_histories(book: Book, limit: int | None = None) -> None:
         worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"], limit),
         histories.page_chains(log),
     )
-    store = partial(book.append, "officer_appointments", histories.history_rows(chains, targets, log))
-    report = partial(book.replace, {"history_problems": histories.history_problems(chains, targets)})
-    concurrently(book.spark, [store, report])
+    book.write(
+        append={"officer_appointments": histories.history_rows(chains, targets, log)},
+        replace={"history_problems": histories.history_problems(chains, targets)},
+    )
 
 
 def store_accounts_text(book: Book, company: str | None = None, limit: int | None = None) -> None:
@@ -89,7 +88,4 @@ def _with_declared_columns(rows: DataFrame) -> DataFrame:
 def _store_candidates(book: Book, candidates: DataFrame, table: str, report: str) -> None:
     candidates = checkpoint(candidates)
     skipped = candidates.where("problem IS NOT NULL").select("company_number", "problem")
-    concurrently(
-        book.spark,
-        [partial(book.append, table, responses.storable(candidates)), partial(book.replace, {report: skipped})],
-    )
+    book.write(append={table: responses.storable(candidates)}, replace={report: skipped})

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import masking, quality, reports
-from firmwatch.plans.book import Book
+from firmwatch.plans.book import SIGNAL_TABLES, Book
 from firmwatch.session import concurrently
 from firmwatch.sources.exports import Exports
 
@@ -26,7 +26,8 @@ class UnsafeExportError(ValueError):
 
 def company_report(book: Book) -> DataFrame:
     """The wide report table, one row per company."""
-    book.pin("companies", "company_live")
+    if not book.is_computed("fact_risk_flag"):
+        book.pin(*SIGNAL_TABLES)
     return reports.company_risk(book["fact_risk_flag"], book["dim_company"], book["dim_sic"])
 
 

@@ -1,17 +1,16 @@
 """Jobs that get accounts read: by a model, from its logged replies, or from the PDFs' own text."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.operators import extraction
 from firmwatch.operators.disclosures import BROAD_RUBRIC, extract_disclosures
 from firmwatch.operators.inference import TEXT_LAYER, DocumentModel, infer_documents
+from firmwatch.operators.merge import union_all
 from firmwatch.operators.ranking import first_rows
 from firmwatch.operators.worklists import only_company
 from firmwatch.plans.book import Book
-from firmwatch.session import checkpoint, concurrently
+from firmwatch.session import checkpoint
 
 
 def ask_model(
@@ -32,9 +31,8 @@ def ask_model(
     pending = only_company(book["accounts_pdfs"], company).where("pdf_bytes IS NOT NULL")
     pending = pending.join(answered, "company_number", "left_anti")
     if limit is not None:
-        pending = pending.join(
-            first_rows(pending.select("company_number"), ["company_number"], limit), "company_number"
-        )
+        chosen = first_rows(pending.select("company_number"), ["company_number"], limit)
+        pending = book["accounts_pdfs"].join(chosen, "company_number")
     for number in range(commits):
         answers = infer_documents(pending.where(f"pmod(xxhash64(company_number), {commits}) = {number}"), model)
         book.upsert("model_answers", checkpoint(answers.withColumn("answered_at", F.current_timestamp())))
@@ -63,11 +61,7 @@ def extract_flags(
 
     with_pdf = only_company(extraction.companies_with_pdf(book["accounts_pdfs"]), company)
     flags = extraction.extracted_flags(replies, first_rows(with_pdf, ["company_number"], limit))
-    rejects = replies.where("outcome <> 'accepted'").select("call_id", "company_number", "outcome").distinct()
-    concurrently(
-        book.spark,
-        [partial(book.upsert, "extracted_flags", flags), partial(book.replace, {"rejected_replies": rejects})],
-    )
+    book.write(upsert={"extracted_flags": flags}, replace={"rejected_replies": extraction.rejected_replies(replies)})
 
 
 def read_accounts(book: Book, model: DocumentModel | None = None) -> DataFrame:
@@ -76,13 +70,12 @@ def read_accounts(book: Book, model: DocumentModel | None = None) -> DataFrame:
     A ``model`` is expected to reply as :data:`firmwatch.operators.inference.READING_BRIEF` asks. Without
     one, the PDFs' own text layer is transcribed and judged by the broad phrase rubric.
     """
-    ask_model(book, model or TEXT_LAYER)
-    answers = stored_answers(book, (model or TEXT_LAYER).name).select("company_number", "model", "error", "response")
+    reader = model or TEXT_LAYER
+    ask_model(book, reader)
+    kept = ["company_number", "model", "error"]
+    answers = stored_answers(book, reader.name).select(*kept, "response")
     if model is None:
-        transcripts = answers.withColumnRenamed("response", "doc_text")
-        unread = answers.where("response IS NULL").drop("response")
-        return extract_disclosures(transcripts, BROAD_RUBRIC, ["company_number", "model", "error"]).unionByName(
-            unread, allowMissingColumns=True
-        )
-    judged = extraction.read_replies(answers)
-    return judged.withColumn("error", F.expr("coalesce(error, nullif(outcome, 'accepted'))")).drop("outcome")
+        judged = extract_disclosures(answers.withColumnRenamed("response", "doc_text"), BROAD_RUBRIC, kept)
+        return union_all([judged, answers.where("response IS NULL").select(kept)])
+    judged = extraction.read_replies(answers).withColumn("error", F.expr("nvl(error, nullif(outcome, 'accepted'))"))
+    return judged.select(*kept, *extraction.FINDINGS)

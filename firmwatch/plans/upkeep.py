@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import worklists
+from firmwatch.operators.extraction import companies_with_pdf
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.skew import salted_join
 from firmwatch.plans.book import Book
@@ -35,9 +36,7 @@ def purge_stale_rows(book: Book) -> None:
 def pending_work(book: Book) -> DataFrame:
     """Everything that the fetcher or the model still owes for the sample, as ``kind`` and ``work_key``."""
     sample = book["sample_targets"]
-    unread = book["accounts_pdfs"].where("pdf_bytes IS NOT NULL").join(
-        book["extracted_flags"], "company_number", "left_anti"
-    )
+    unread = companies_with_pdf(book["accounts_pdfs"]).join(book["extracted_flags"], "company_number", "left_anti")
     pending = {
         "company": worklists.pending_companies(book["companies_raw"], book["company_enrichment"], sample),
         "officer": worklists.pending_officers(book["officers"], book["officer_appointments"], sample),

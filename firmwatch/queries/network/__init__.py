@@ -10,8 +10,7 @@ from firmwatch.queries.settings import open_book
 
 def officer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's recent appointments and resignations of human officers."""
-    book = open_book(spark, data_dir)
-    return officers.officer_turnover(book["officers"], book.as_of)
+    return open_book(spark, data_dir)["officer_turnover"]
 
 
 def turnover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

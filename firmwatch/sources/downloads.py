@@ -1,10 +1,12 @@
 """Files as they were downloaded: the register's CSV parts and accounts PDFs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.functions.pdf import is_pdf
 from firmwatch.operators.register_files import FILE_PATTERN, RegisterLoad, parse_register
+from firmwatch.operators.skew import lookup_join
+from firmwatch.session import checkpoint
 
 
 def read_register(spark: SparkSession, root: str, rows_per_file: int | None = None) -> RegisterLoad:
@@ -16,21 +18,24 @@ def read_register_lines(spark: SparkSession, root: str) -> DataFrame:
     """The numbered lines of the register files at any depth below ``root``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines
-    of the file's earlier blocks, so only one summary row per block is ever grouped by file.
+    of the file's earlier blocks, so only one summary row per block is ever grouped by file. The lines are
+    checkpointed because a second scan could cut other blocks once the cluster has grown or shrunk.
     """
-    lines = spark.read.text(str(root), recursiveFileLookup=True, pathGlobFilter=FILE_PATTERN).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS slot",
-        "value AS line",
+    lines = checkpoint(
+        spark.read.text(str(root), recursiveFileLookup=True, pathGlobFilter=FILE_PATTERN).selectExpr(
+            "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+            "monotonically_increasing_id() AS slot",
+            "value AS line",
+        )
     )
-    earlier = Window.partitionBy("file_path").orderBy("block")
+    lines_so_far = "sum(lines) OVER (PARTITION BY block.file_path ORDER BY block.file_block_start)"
     shifts = (
-        lines.groupBy("file_path", "block")
+        lines.groupBy("block")
         .agg(F.expr("count(*) AS lines"), F.expr("max(slot) AS last_slot"))
-        .select("file_path", "block", (F.sum("lines").over(earlier) - F.col("last_slot")).alias("shift"))
+        .selectExpr("block", f"{lines_so_far} - last_slot AS shift")
     )
-    return lines.join(shifts, ["file_path", "block"]).selectExpr("file_path", "slot + shift AS line_no", "line")
+    numbered = lookup_join(lines, shifts, "block", spread_by="slot")
+    return numbered.selectExpr("block.file_path", "slot + shift AS line_no", "line")
 
 
 def read_accounts_pdfs(spark: SparkSession, root: str, filings: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Folders on whatever file system Spark can reach, and numbered versions within them."""
 
+import logging
 import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_LOG = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"(\d+)\.[a-z]+")
 _MARKER = "_COMMITTED"
 
@@ -58,6 +61,7 @@ class Versions:
 
     def commit(self, version: str) -> None:
         self._root.touch(f"{self._name}/{version}/{_MARKER}")
+        _LOG.info("committed %s", self.locate(version))
 
     def committed(self) -> Iterator[str]:
         """The committed versions, newest first."""

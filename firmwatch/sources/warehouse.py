@@ -73,7 +73,8 @@ class Warehouse:
         if sum(version.endswith(UPSERT) for version in in_force) >= MAX_UPSERTS:
             self._write(name, upsert(self.read_table(name), rows, KEYS[name]), FULL)
         else:
-            self._write(name, rows, UPSERT if in_force else FULL)
+            # A few changed rows would otherwise be scattered over one file per partition.
+            self._write(name, rows.hint("rebalance"), UPSERT if in_force else FULL)
 
     def superseded(self) -> list[str]:
         """The version folders that no table uses any more, for the owner's retention policy to clear."""

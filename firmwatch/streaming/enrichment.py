@@ -3,14 +3,13 @@
 Both jobs write the enrichment table, so run one or the other on a warehouse.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.operators import flatten, network, responses
+from firmwatch.operators.officers import officer_turnover
 from firmwatch.plans.book import Book, score_companies
-from firmwatch.session import concurrently
+from firmwatch.session import checkpoint
 from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
 
@@ -38,23 +37,20 @@ def maintain_scores(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     baseline = _enrichment_baseline(book)
 
     def apply(batch: DataFrame) -> None:
-        updates = responses.newer_than_stored(batch, baseline)
+        updates = checkpoint(responses.newer_than_stored(batch, baseline))
         officers = flatten.flatten_officers(updates)
         fact = score_companies(
             book,
             companies=companies.join(updates, "company_number", "left_semi"),
             company_live=flatten.flatten_profiles(updates),
-            officers=officers,
+            officer_turnover=officer_turnover(officers, book.as_of),
             company_network_flag=network.company_network_flag(officers, directors),
             extracted_flags=extracted,
         )
         scores = fact.join(old_scores, "company_number").selectExpr(
             "company_number", "old_score", "risk_score AS new_score", "old_tier", "risk_tier AS new_tier"
         )
-        concurrently(
-            book.spark,
-            [partial(book.upsert, "company_enrichment", updates), partial(book.upsert, "rescored_companies", scores)],
-        )
+        book.write(upsert={"company_enrichment": updates, "rescored_companies": scores})
 
     return start(book, "scores", _assembled_companies(book, pace), apply, pace)
 

@@ -1,6 +1,6 @@
 """Starting a stream whose batches are written to the warehouse."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,7 @@ from firmwatch.plans.book import Book
 from firmwatch.session import checkpoint
 
 # Without watermarks the state only grows, so it belongs on disk rather than on the executors' heaps.
+# These apply where the session sets nothing else; a stream copies them when it starts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,14 +37,22 @@ def start(book: Book, name: str, updates: DataFrame, apply: Callable[[DataFrame]
 
     A batch is checkpointed first, so that ``apply`` may read it often while the state advances only once.
     """
+
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        rows = checkpoint(batch)
+        # A stream switches adaptive execution off for its state's sake. From here on this is plain batch work.
+        with _configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(rows)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply(checkpoint(batch)))
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", book.warehouse.root.locate(f"streams/{name}"))
         .trigger(**trigger)
     )
-    with _state_settings(book.spark):
+    state_settings = {key: book.spark.conf.get(key, preferred) for key, preferred in _STATE_SETTINGS.items()}
+    with _configured(book.spark, state_settings):
         return writer.start()
 
 
@@ -62,13 +71,16 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

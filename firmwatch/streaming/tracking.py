@@ -5,15 +5,12 @@ narrow rows in a table instead of in per-key state, and recompute the keys that
 batch operators, which spread a hot key over many tasks.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.operators import histories, statuses
 from firmwatch.operators.skew import salted_join
 from firmwatch.plans.book import Book
-from firmwatch.session import concurrently
 from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
 
@@ -22,10 +19,7 @@ def track_history_progress(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     def apply(batch: DataFrame) -> None:
         progress = histories.history_progress(_with_earlier_rows(book, "history_pages", batch, "officer_id"))
-        concurrently(
-            book.spark,
-            [partial(book.append, "history_pages", batch), partial(book.upsert, "history_progress", progress)],
-        )
+        book.write(append={"history_pages": batch}, upsert={"history_progress": progress})
 
     headers = histories.page_headers(book.landing.stream("api_responses", pace.files_per_batch))
     return start(book, "history_progress", headers.where("outcome = 'ok'").drop("outcome"), apply, pace)

@@ -48,7 +48,7 @@ def test_the_last_accepted_reply_is_upserted(site):
     )
     reading.extract_flags(site.book(), limit=1)
     assert rows_in(site.book()["extracted_flags"], "company_number", "going_concern_ev") == [("1", "call 1")]
-    assert rows_in(site.book()["rejected_replies"]) == [(9, "1", "bad_json")]
+    assert rows_in(site.book()["rejected_replies"]) == [(9, "1", "bad_json", "cut")]
 
     site.land("model_calls", [call(10, "1", reply(True, "call 10"))])
     reading.extract_flags(site.book())

@@ -7,6 +7,7 @@ import pytest
 
 from firmwatch.queries import accounts, ingestion, modelling, monitoring, network, quality, reporting
 from firmwatch.queries.statements import statement_files
+from tests.damage import write_damaged_copy
 from tests.support import assert_same_rows, stated_result
 
 QUERIES = {
@@ -16,6 +17,25 @@ QUERIES = {
     if name in statement_files()
 }
 
+CLOSE_TO_THE_INPUTS = (
+    "clean_companies",
+    "flatten_profiles",
+    "flatten_officers",
+    "flatten_filings",
+    "flatten_appointments",
+    "triage_responses",
+    "enrichment_upsert",
+    "stitch_pages",
+    "choose_document_format",
+    "parse_extractions",
+    "extraction_flag_rates",
+    "inference_cost",
+    "result_set_diff",
+    "key_violations",
+    "flag_evidence_trail",
+    "stream_history_progress",
+)
+
 # Between them, these reach every salted join and the distributed ranking.
 SALTED = (
     "register_bulk_load",
@@ -27,26 +47,39 @@ SALTED = (
     "stream_status_alerts",
 )
 
-CASES = [*((name, "spark") for name in QUERIES), *((name, "strained") for name in SALTED)]
+# Each case is a query, the session to run it in, and whether its input is damaged.
+CASES = [
+    *((name, "spark", "clean") for name in QUERIES),
+    *((name, "spark", "damaged") for name in CLOSE_TO_THE_INPUTS),
+    *((name, "strained", "damaged") for name in SALTED),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, tmp_path_factory):
+    damaged = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(data_root / "sf0.01", damaged)
+    return {"clean": data_root / "sf0.01", "damaged": damaged}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, strained, data_root):
+def results(request, spark, strained, folders):
     """The selected cases, started several at a time because each alone leaves most cores idle."""
     sessions = {"spark": spark, "strained": strained}
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
 
-    def run(name, session):
-        return QUERIES[name](sessions[session], str(data_root / "sf0.01")).toArrow()
+    def run(name, session, data):
+        return QUERIES[name](sessions[session], str(folders[data])).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_its_statement(case, results, data_root):
-    expected = stated_result(data_root / "sf0.01", case[0])
+def test_query_matches_its_statement(case, results, folders):
+    name, _, data = case
+    expected = stated_result(folders[data], name)
     actual = results[case].result()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
