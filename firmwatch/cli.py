@@ -78,9 +78,9 @@ def show_table(book: Book, table: str, limit: int = SHOWN_ROWS) -> None:
     book[table].show(limit, truncate=60)
 
 
-def show_superseded(book: Book) -> None:
-    """List the warehouse's version folders that no table uses any more."""
-    for path in book.warehouse.superseded():
+def show_superseded(book: Book, exports: Exports | None = None) -> None:
+    """List the folders of table versions and releases that are no longer in force."""
+    for path in book.warehouse.superseded() + (exports.superseded() if exports else []):
         print(path)
 
 
@@ -136,6 +136,7 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "folder": ("--folder", {"help": "folder of files named <company number>.pdf"}),
     "model": ("--model", {"type": pkgutil.resolve_name, "help": "a DocumentModel, as package.module:NAME"}),
     "commits": ("--commits", {"type": int, "help": "store the answers in this many slices"}),
+    "tasks": ("--tasks", {"type": int, "help": "make at most this many calls at once"}),
     "retry_failed": ("--retry-failed", {"action": "store_true", "help": "ask again where the model failed"}),
     "model_name": ("--model-name", {"help": "use this model's stored answers instead of the call log"}),
     "exports": ("--exports", {"help": "folder of the CSV releases"}),
@@ -157,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmwatch", description="Explainable company-risk screening on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
-        summary = inspect.getdoc(job).splitlines()[0]
+        summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, parents=[common], help=summary, description=summary)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             flag, details = _OPTIONS[parameter.name]

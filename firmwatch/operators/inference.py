@@ -71,14 +71,19 @@ def _attempt(read: Reader, pdf: bytes) -> tuple[str | None, str | None]:
         return None, ascii(error)
 
 
-def _digest(pdf: bytes) -> str:
+def _whole(pdf: bytes) -> bytes:
+    """Refuse part of a document: finding no warning in it would prove nothing."""
     if _END_OF_FILE not in pdf:
         raise ValueError("the PDF is cut off")
-    return hashlib.sha256(pdf).hexdigest()
+    return pdf
+
+
+def _digest(pdf: bytes) -> str:
+    return hashlib.sha256(_whole(pdf)).hexdigest()
 
 
 def _transcript(pdf: bytes) -> str:
-    text = text_layer(pdf)
+    text = text_layer(_whole(pdf))
     if not text.strip():
         raise ValueError("the PDF has no text layer")
     return text

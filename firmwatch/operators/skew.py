@@ -55,8 +55,20 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how:
 def lookup_join(many: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join a table that is normally tiny: broadcast it if it measures small enough, else salt the join."""
     lookup = checkpoint(lookup)
-    limit = int(many.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
+    if _fits_broadcast(lookup):
         return many.join(F.broadcast(lookup), key, how)
     return salted_join(many, lookup, key, spread_by, how)
+
+
+def narrowed_to(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """``log`` without the rows of other ``keys`` if those are few enough to broadcast, and otherwise all of it.
+
+    This only saves work ahead of a join with the same keys: a small run then neither parses nor shuffles
+    the payloads of a huge log. ``keys`` is read twice.
+    """
+    return log.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else log
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit

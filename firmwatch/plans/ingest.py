@@ -7,9 +7,11 @@ can be stopped at any point and run again. Whatever it skips is listed, with the
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import documents, histories, responses, worklists
+from firmwatch.operators.ranking import first_rows
 from firmwatch.operators.register_files import parse_register
+from firmwatch.operators.skew import narrowed_to
 from firmwatch.plans.book import Book
-from firmwatch.session import checkpoint, checkpoint_all
+from firmwatch.session import checkpoint
 from firmwatch.sources.catalog import empty_table
 from firmwatch.sources.downloads import read_accounts_pdfs, read_register_lines
 
@@ -33,10 +35,11 @@ def draw_sample(book: Book, seed: str, size: int = worklists.SAMPLE_SIZE) -> Non
 
 def enrich_companies(book: Book, limit: int | None = None) -> None:
     """Store the three payloads of each pending sampled company, all of them or none."""
-    targets = worklists.pending_companies(
-        book["companies_raw"], book["company_enrichment"], book["sample_targets"], limit
+    targets = checkpoint(
+        worklists.pending_companies(book["companies_raw"], book["company_enrichment"], book["sample_targets"], limit)
     )
-    landed = targets.join(responses.latest_company_responses(book["api_responses"]), "company_number", "left")
+    log = narrowed_to(book["api_responses"], targets.toDF("request_key"))
+    landed = targets.join(responses.latest_company_responses(log), "company_number", "left")
     _store_candidates(book, responses.company_payloads(landed), "company_enrichment", "skipped_companies")
 
 
@@ -48,11 +51,11 @@ def merge_enrichment(book: Book) -> None:
 
 def store_histories(book: Book, limit: int | None = None) -> None:
     """Store the appointment history of each pending officer, unless a page of it was throttled or failed."""
-    log = book["api_responses"]
-    targets, chains = checkpoint_all(
-        worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"], limit),
-        histories.page_chains(log),
+    targets = checkpoint(
+        worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"], limit)
     )
+    log = narrowed_to(book["api_responses"], targets.selectExpr("officer_id AS request_key"))
+    chains = checkpoint(histories.page_chains(log))
     book.write(
         append={"officer_appointments": histories.history_rows(chains, targets, log)},
         replace={"history_problems": histories.history_problems(chains, targets)},
@@ -61,18 +64,26 @@ def store_histories(book: Book, limit: int | None = None) -> None:
 
 def store_accounts_text(book: Book, company: str | None = None, limit: int | None = None) -> None:
     """Store the text of the latest accounts of each company that has none, or the fact that there is no text."""
-    targets = worklists.pending_documents(book["latest_accounts"], book["accounts_documents"], None, company, limit)
-    candidates = documents.text_candidates(checkpoint(targets), book["document_responses"])
-    _store_candidates(book, candidates, "accounts_documents", "skipped_texts")
+    targets = checkpoint(document_targets(book, "accounts_documents", company=company, limit=limit))
+    log = narrowed_to(book["document_responses"], targets.select("doc_url"))
+    _store_candidates(book, documents.text_candidates(targets, log), "accounts_documents", "skipped_texts")
 
 
 def store_accounts_pdfs(book: Book, company: str | None = None, limit: int | None = None) -> None:
     """Store the latest accounts PDF of each sampled company that has none."""
-    targets = worklists.pending_documents(
-        book["latest_accounts"], book["accounts_pdfs"], book["sample_targets"], company, limit
-    )
-    candidates = documents.pdf_candidates(checkpoint(targets), book["document_responses"])
-    _store_candidates(book, candidates, "accounts_pdfs", "refused_pdfs")
+    targets = checkpoint(document_targets(book, "accounts_pdfs", book["sample_targets"], company, limit))
+    log = narrowed_to(book["document_responses"], targets.select("doc_url"))
+    _store_candidates(book, documents.pdf_candidates(targets, log), "accounts_pdfs", "refused_pdfs")
+
+
+def document_targets(
+    book: Book, table: str, sample: DataFrame | None = None, company: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """The latest accounts that ``table`` lacks. Only the waiting companies' filings are parsed, if they are few."""
+    enrichment = book["company_enrichment"]
+    waiting = checkpoint(worklists.pending_documents(enrichment.select("company_number"), book[table], sample, company))
+    latest = documents.latest_accounts(narrowed_to(enrichment, waiting)).join(waiting, "company_number")
+    return first_rows(latest, worklists.newest_first(), limit)
 
 
 def import_accounts_pdfs(book: Book, folder: str) -> None:

@@ -19,11 +19,13 @@ def ask_model(
     company: str | None = None,
     limit: int | None = None,
     commits: int = 1,
+    tasks: int | None = None,
     retry_failed: bool = False,
 ) -> None:
     """Store the model's raw answer for every PDF that it has not answered yet.
 
     The work is committed in ``commits`` slices of companies, so a stop wastes at most one slice of calls.
+    ``tasks`` sets how many calls can be under way at once, for a service with a rate limit.
     """
     answered = stored_answers(book, model.name)
     if retry_failed:
@@ -34,7 +36,8 @@ def ask_model(
         chosen = first_rows(pending.select("company_number"), ["company_number"], limit)
         pending = book["accounts_pdfs"].join(chosen, "company_number")
     for number in range(commits):
-        answers = infer_documents(pending.where(f"pmod(xxhash64(company_number), {commits}) = {number}"), model)
+        share = pending.where(f"pmod(xxhash64(company_number), {commits}) = {number}")
+        answers = infer_documents(share if tasks is None else share.repartition(tasks, "company_number"), model)
         book.upsert("model_answers", checkpoint(answers.withColumn("answered_at", F.current_timestamp())))
 
 

@@ -7,6 +7,7 @@ from firmwatch.operators.extraction import companies_with_pdf
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.skew import salted_join
 from firmwatch.plans.book import Book
+from firmwatch.plans.ingest import document_targets
 from firmwatch.session import checkpoint_all
 
 _COMPANY_TABLES = ("company_enrichment", "accounts_documents", "accounts_pdfs", "extracted_flags")
@@ -40,7 +41,7 @@ def pending_work(book: Book) -> DataFrame:
     pending = {
         "company": worklists.pending_companies(book["companies_raw"], book["company_enrichment"], sample),
         "officer": worklists.pending_officers(book["officers"], book["officer_appointments"], sample),
-        "pdf": worklists.pending_documents(book["latest_accounts"], book["accounts_pdfs"], sample),
+        "pdf": document_targets(book, "accounts_pdfs", sample),
         "extraction": unread,
     }
     return union_all(

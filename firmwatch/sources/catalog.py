@@ -138,6 +138,11 @@ KEYS = {
     "inference_spend": ("call_date", "query_type"),
 }
 
+# The rebuilt tables that meet on the company number, and are bucketed by it when bucketing is on.
+BUCKETED_TABLES = frozenset(
+    {"companies", "company_live", "officers", "company_network_flag", "fact_risk_flag", "dim_company"}
+)
+
 # Keys that the star schema enforces.
 DIMENSION_KEYS = {"dim_company": "company_number", "dim_officer": "officer_id", "dim_sic": "sic_code"}
 

@@ -69,3 +69,8 @@ class Exports:
 
     def read(self, name: str) -> DataFrame:
         return read_export(self.spark, f"{self._releases.latest()}/{name}", EXPORT_SCHEMAS[name])
+
+    def superseded(self) -> list[str]:
+        """The folders of the earlier releases, for the owner's retention policy to clear."""
+        in_force = next(self._releases.committed(), None)
+        return self._releases.before(in_force) if in_force else []

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 _LOG = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"(\d+)\.[a-z]+")
+_VERSION = re.compile(r"(\d+)\.[\w.-]+")
 _MARKER = "_COMMITTED"
 
 
@@ -16,9 +16,10 @@ class Folder:
     """A path seen through Hadoop's file system layer, so local, HDFS and object-store paths work alike."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._to_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(given).toString().rstrip("/")
 
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -76,9 +77,9 @@ class Versions:
         raise FileNotFoundError(f"nothing has been committed under {self._root.locate(self._name)}")
 
     def before(self, version: str) -> list[str]:
-        """Every version older than ``version``, committed or not."""
+        """The paths of all versions older than ``version``, committed or not."""
         listed = [name for _, name in self._newest_first()]
-        return listed[listed.index(version) + 1 :]
+        return [self.locate(name) for name in listed[listed.index(version) + 1 :]]
 
     def _newest_first(self) -> list[tuple[int, str]]:
         matches = filter(None, map(_VERSION.fullmatch, self._root.entries(self._name)))

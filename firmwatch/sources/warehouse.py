@@ -1,5 +1,6 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from firmwatch.operators.merge import greatest_per_key, upsert
 from firmwatch.session import concurrently
-from firmwatch.sources.catalog import KEYS, LAYER_OF
+from firmwatch.sources.buckets import BUCKETS_SETTING, read_bucketed, write_bucketed
+from firmwatch.sources.catalog import BUCKETED_TABLES, KEYS, LAYER_OF
 from firmwatch.sources.folders import Folder, Versions
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
@@ -16,6 +18,8 @@ FULL, APPEND, UPSERT = "full", "append", "upsert"
 # Upserts are resolved when the table is read. After this many, the next one rewrites the table instead.
 MAX_UPSERTS = 16
 
+_BUCKETED_VERSION = re.compile(r"\.(\d+)-buckets\.\w+$")
+
 Check = Callable[[str, DataFrame], None]
 
 
@@ -78,11 +82,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The version folders that no table uses any more, for the owner's retention policy to clear."""
-        paths = []
-        for name in filter(self.has, LAYER_OF):
-            versions = self._versions(name)
-            paths += map(versions.locate, versions.before(self._in_force(name)[0]))
-        return paths
+        stored = filter(self.has, LAYER_OF)
+        return [path for name in stored for path in self._versions(name).before(self._in_force(name)[0])]
 
     def _versions(self, name: str) -> Versions:
         return Versions(self.root, f"{LAYER_OF[name]}/{name}")
@@ -100,16 +101,22 @@ class Warehouse:
         self._versions(name).commit(self._stage(name, rows, kind))
 
     def _stage(self, name: str, rows: DataFrame, kind: str, check: Check | None = None) -> str:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if name in BUCKETED_TABLES else 0
         versions = self._versions(name)
-        version = versions.unused(kind)
+        version = versions.unused(f"{buckets}-buckets.{kind}" if buckets else kind)
         path = versions.locate(version)
-        rows.write.parquet(path)
+        if buckets:
+            write_bucketed(rows, path, buckets)
+        else:
+            rows.write.parquet(path)
         self._written_schemas[path] = rows.schema
         if check:
             check(name, self._scan([path]))
         return version
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = self._written_schemas.get(paths[0])
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        schema = self._written_schemas.get(paths[0]) or self.spark.read.parquet(paths[0]).schema
+        bucketed = _BUCKETED_VERSION.search(paths[0])
+        if bucketed and len(paths) == 1:
+            return read_bucketed(self.spark, paths[0], schema, int(bucketed[1]))
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -9,9 +9,12 @@ from tests.support import Site
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

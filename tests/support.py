@@ -77,7 +77,7 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
             path = folder / f"{name}.parquet"
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated_result(folder: Path, name: str) -> pa.Table:

@@ -68,7 +68,7 @@ def test_a_model_is_asked_once_per_document_and_may_fail_on_some(site):
 
     model = DocumentModel("stub", lambda: read)
     site.land("accounts_pdfs", [{"company_number": key, "pdf_bytes": key.encode()} for key in "abcd"] + [("e",)])
-    reading.ask_model(site.book(), model, limit=3, commits=2)
+    reading.ask_model(site.book(), model, limit=3, commits=2, tasks=2)
     judged = rows_in(reading.read_accounts(site.book(), model), "company_number", "going_concern", "error")
 
     assert bytes(sorted(asked.read_bytes())) == b"abcd"

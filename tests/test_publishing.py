@@ -76,7 +76,7 @@ def test_officers_who_share_an_alias_and_label_merge_in_the_summary(spark):
 def test_a_release_hides_identities_and_an_unsafe_one_is_refused(site, monkeypatch):
     site.land("companies_raw", [raw_company("1", accounts_nextduedate="1/1/2020")])
     site.land("officer_appointments", [history("secret-id", 10)])
-    release = Path(publish.export_reports(site.book(), site.exports, SALT))
+    release = Path(publish.export_reports(site.book(), site.exports, SALT).removeprefix("file:"))
     published = "".join(path.read_text() for path in release.glob("*/*.csv"))
     assert "DIR-" in published
     assert not any(secret in published for secret in ("secret-id", "PERSON", SALT))
@@ -94,3 +94,13 @@ def test_a_release_hides_identities_and_an_unsafe_one_is_refused(site, monkeypat
     assert rows_in(book["flag_volume"]) == [("Accounts overdue", 1, "High", 1)]
     assert rows_in(book["watchlist"], "company_number", "position", "score_band") == [("1", 1, "3-5")]
     assert rows_in(book["director_summary"], "risk_label", "insolvent_companies") == [("High", 10)]
+
+
+def test_a_new_release_takes_the_place_of_the_earlier_one(site):
+    def release(*aliases):
+        return site.exports.publish({"director_risk": frame(site.spark, f"director STRING, {COUNTS}", zip(aliases))})
+
+    first = release("A", "B")
+    release()
+    assert rows_in(site.exports.read("director_risk")) == []
+    assert site.exports.superseded() == [first]

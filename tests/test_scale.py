@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmwatch.operators import ranking
-from firmwatch.operators.skew import SLICE_ROWS_SETTING, lookup_join, salted_join
+from firmwatch.operators.skew import SLICE_ROWS_SETTING, lookup_join, narrowed_to, salted_join
+from firmwatch.plans import build
 from firmwatch.queries import reporting
 from firmwatch.queries.settings import open_book
-from tests.support import executed_plan, rows_in
+from firmwatch.sources.buckets import BUCKETS_SETTING
+from tests.support import Site, assert_same_rows, executed_plan, rows_in, stated_result
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,24 @@ def test_the_riskiest_at_an_address_are_cut_down_before_the_shuffle(spark, data_
     assert re.search(
         "WindowGroupLimit.*Partial", executed_plan(reporting.shared_addresses(spark, str(data_root / "sf0.001")))
     )
+
+
+def test_bucketed_tables_are_scored_without_a_shuffle(strained, data_root, tmp_path):
+    writer = strained.newSession()
+    writer.conf.set(BUCKETS_SETTING, "4")
+    site = Site(writer, tmp_path / "with space")
+    site.land_copy(data_root / "sf0.001", "model_calls")
+    site.land("model_calls", [])
+    build.build_silver(site.book())
+    site.book().rebuild("company_network_flag", "extracted_flags")
+
+    fact = Site(strained, site.root).book()["fact_risk_flag"]
+    plan = executed_plan(fact)
+    assert plan.count("Bucketed: true") == 4
+    assert "Exchange" not in plan
+    assert_same_rows(fact, stated_result(site.landing, "risk_fact_build"))
+
+
+def test_a_log_is_only_narrowed_to_keys_that_measure_small(spark, strained):
+    sizes = [narrowed_to(session.range(100), session.range(5)).count() for session in (spark, strained)]
+    assert sizes == [5, 100]
