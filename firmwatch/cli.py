@@ -11,7 +11,7 @@ from pathlib import Path
 from firmwatch.operators.register_files import TRIAL_ROWS
 from firmwatch.operators.reports import watchlist
 from firmwatch.operators.search import search_accounts
-from firmwatch.plans import assess, build, ingest, publish, reading, refresh, upkeep
+from firmwatch.plans import assess, build, ingest, pending, publish, purge, reading, refresh
 from firmwatch.plans.book import Book
 from firmwatch.session import build_session
 from firmwatch.sources.exports import Exports
@@ -89,6 +89,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "refresh": run_refresh,
     "load-register": ingest.load_register,
     "draw-sample": ingest.draw_sample,
+    "work-lists": pending.write_work_lists,
     "enrich-companies": ingest.enrich_companies,
     "merge-enrichment": ingest.merge_enrichment,
     "store-histories": ingest.store_histories,
@@ -109,7 +110,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "train-warnings": assess.train_warning_classifier,
     "train-kinds": assess.train_kind_classifier,
     "train-insolvency": assess.train_insolvency_model,
-    "purge": upkeep.purge_stale_rows,
+    "purge": purge.purge_stale_rows,
     "stream": run_stream,
     "watchlist": show_watchlist,
     "search": show_matches,

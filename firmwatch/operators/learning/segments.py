@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ SEGMENTS = 5
 # k-means only finds a local optimum, so the best of several starts is kept.
 STARTS = 4
 
+_MAX_ITERATIONS = 50
+_MEAN_COPIES = 20
+
 _COORDINATES = {
     "log_companies": "log10(total_companies)",
     "insolvent_share": "insolvent_companies / total_companies",
@@ -32,20 +35,28 @@ def director_segments(directors: DataFrame, segments: int = SEGMENTS, starts: in
             "officer_id", *(f"{value} AS {name}" for name, value in _COORDINATES.items())
         )
     )
-    assembler = VectorAssembler(inputCols=list(_COORDINATES), outputCol="features")
-    weighted = checkpoint(
-        assembler.transform(points.groupBy(*_COORDINATES).count().sortWithinPartitions(*_COORDINATES))
+    coordinates = list(_COORDINATES)
+    distinct = checkpoint(
+        points.groupBy(coordinates).agg(F.expr("count(*) AS officers")).sortWithinPartitions(coordinates)
     )
-    if weighted.count() <= segments:
-        alone = top_ranked(weighted, list(_COORDINATES), segments).selectExpr(
-            *_COORDINATES, "int(position) - 1 AS segment"
-        )
-        return points.join(F.broadcast(alone), list(_COORDINATES)).select(*points.columns, "segment")
+    size, officers = distinct.selectExpr("count(*)", "sum(officers)").first()
+    if size <= segments:
+        alone = top_ranked(distinct, coordinates, segments).selectExpr(*coordinates, "int(position) - 1 AS segment")
+        return points.join(F.broadcast(alone), coordinates).select(*points.columns, "segment")
+
+    # Spark's seeding ignores weights, so a heavy point is entered as several rows that share its weight.
+    weighted = distinct.withColumn(
+        "copies", F.expr(f"ceil({_MEAN_COPIES * size} * (officers / {officers}))")
+    ).selectExpr(
+        *coordinates, "officers / copies AS weight", "explode(sequence(1, copies)) AS copy"
+    )
+    assembler = VectorAssembler(inputCols=coordinates, outputCol="features")
+    model = _best_fit(assembler.transform(weighted), segments, starts)
+    return model.transform(assembler.transform(points)).drop("features")
 
+
+def _best_fit(weighted: DataFrame, segments: int, starts: int) -> KMeansModel:
     # Every seeding step finds at least one more centre, so this many cannot come up short on few points.
-    k_means = partial(
-        KMeans, k=segments, initSteps=segments - 1, maxIter=50, weightCol="count", predictionCol="segment"
-    )
-    fits = (partial(k_means(seed=seed).fit, weighted) for seed in range(starts))
-    best = min(concurrently(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(assembler.transform(points)).drop("features")
+    k_means = partial(KMeans, k=segments, initSteps=segments - 1, weightCol="weight", predictionCol="segment")
+    fits = (partial(k_means(seed=seed, maxIter=_MAX_ITERATIONS).fit, weighted) for seed in range(starts))
+    return min(concurrently(weighted.sparkSession, fits), key=lambda model: model.summary.trainingCost)

@@ -20,7 +20,7 @@ from firmwatch.functions.text import words
 from firmwatch.operators.evaluation import company_labels
 from firmwatch.operators.learning.holdout import HELD_OUT
 from firmwatch.policy import ACCOUNTS_KINDS, DISCLOSURES
-from firmwatch.session import checkpoint, concurrently
+from firmwatch.session import checkpoint, concurrently, on_all_cores
 
 TERMS_PER_TARGET = 100
 REGULARISATION = 0.01
@@ -89,22 +89,27 @@ def _documents(texts: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame, targets: Mapping[str, str], prior: tuple[float, ...]) -> PipelineModel:
     """Fit one classifier per target; each target is an expression for the class number, or null."""
+    spark = examples.sparkSession
     tokenizer = SQLTransformer(statement=_TERMS)
-    labelled = examples.where("NOT held_out").selectExpr(
-        "doc_text", *(f"{number} AS {name}" for name, number in targets.items())
-    )
-    training = checkpoint(tokenizer.transform(labelled.dropna("all", subset=list(targets))).drop("doc_text"))
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        _telling_terms(training, list(targets), len(prior)) or [""], "terms", "features", binary=True
+    labelled = (
+        examples.where("NOT held_out")
+        .selectExpr("company_number", "doc_text", *(f"{number} AS {name}" for name, number in targets.items()))
+        .dropna("all", subset=list(targets))
     )
+    training = checkpoint(tokenizer.transform(on_all_cores(labelled, "company_number")).select("terms", *targets))
+    vocabulary = _telling_terms(training, list(targets), len(prior))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "features", binary=True)
 
     imagined = rows_of(
         {"terms": "CAST(array() AS ARRAY<STRING>)", **dict.fromkeys(targets, str(number)), "weight": literal(weight)}
         for number, weight in enumerate(prior)
     )
-    weighted = training.selectExpr("*", "1D AS weight").unionByName(examples.sparkSession.sql(f"SELECT {imagined}"))
-    vectors = vectorizer.transform(weighted)
-    classifiers = concurrently(examples.sparkSession, [partial(_fit_target, vectors, name) for name in targets])
+    weighted = training.selectExpr("*", "1D AS weight").unionByName(spark.sql(f"SELECT {imagined}"))
+    # Most documents look alike in so small a vocabulary, so the fits run on distinct rows with weights.
+    patterns = checkpoint(
+        vectorizer.transform(weighted).groupBy("features", *targets).agg(F.expr("sum(weight) AS weight"))
+    )
+    classifiers = concurrently(spark, [partial(_fit_target, patterns, name) for name in targets])
     return PipelineModel([tokenizer, vectorizer, *classifiers])
 
 

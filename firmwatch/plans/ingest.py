@@ -7,10 +7,10 @@ can be stopped at any point and run again. Whatever it skips is listed, with the
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import documents, histories, responses, worklists
-from firmwatch.operators.ranking import first_rows
 from firmwatch.operators.register_files import parse_register
 from firmwatch.operators.skew import narrowed_to
 from firmwatch.plans.book import Book
+from firmwatch.plans.pending import company_targets, document_targets, officer_targets
 from firmwatch.session import checkpoint
 from firmwatch.sources.catalog import empty_table
 from firmwatch.sources.downloads import read_accounts_pdfs, read_register_lines
@@ -35,9 +35,7 @@ def draw_sample(book: Book, seed: str, size: int = worklists.SAMPLE_SIZE) -> Non
 
 def enrich_companies(book: Book, limit: int | None = None) -> None:
     """Store the three payloads of each pending sampled company, all of them or none."""
-    targets = checkpoint(
-        worklists.pending_companies(book["companies_raw"], book["company_enrichment"], book["sample_targets"], limit)
-    )
+    targets = checkpoint(company_targets(book, limit))
     log = narrowed_to(book["api_responses"], targets.toDF("request_key"))
     landed = targets.join(responses.latest_company_responses(log), "company_number", "left")
     _store_candidates(book, responses.company_payloads(landed), "company_enrichment", "skipped_companies")
@@ -51,9 +49,7 @@ def merge_enrichment(book: Book) -> None:
 
 def store_histories(book: Book, limit: int | None = None) -> None:
     """Store the appointment history of each pending officer, unless a page of it was throttled or failed."""
-    targets = checkpoint(
-        worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"], limit)
-    )
+    targets = checkpoint(officer_targets(book, limit))
     log = narrowed_to(book["api_responses"], targets.selectExpr("officer_id AS request_key"))
     chains = checkpoint(histories.page_chains(log))
     book.write(
@@ -76,16 +72,6 @@ def store_accounts_pdfs(book: Book, company: str | None = None, limit: int | Non
     _store_candidates(book, documents.pdf_candidates(targets, log), "accounts_pdfs", "refused_pdfs")
 
 
-def document_targets(
-    book: Book, table: str, sample: DataFrame | None = None, company: str | None = None, limit: int | None = None
-) -> DataFrame:
-    """The latest accounts that ``table`` lacks. Only the waiting companies' filings are parsed, if they are few."""
-    enrichment = book["company_enrichment"]
-    waiting = checkpoint(worklists.pending_documents(enrichment.select("company_number"), book[table], sample, company))
-    latest = documents.latest_accounts(narrowed_to(enrichment, waiting)).join(waiting, "company_number")
-    return first_rows(latest, worklists.newest_first(), limit)
-
-
 def import_accounts_pdfs(book: Book, folder: str) -> None:
     """Upsert the PDFs that lie in ``folder`` as files, each taken to be its company's latest accounts."""
     book.upsert("accounts_pdfs", checkpoint(read_accounts_pdfs(book.spark, folder, book["latest_accounts"])))

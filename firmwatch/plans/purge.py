@@ -1,13 +1,11 @@
-"""Jobs that keep the warehouse in step with the sample."""
+"""The job that clears out what was stored for companies that have left the sample."""
 
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import worklists
-from firmwatch.operators.extraction import companies_with_pdf
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.skew import salted_join
 from firmwatch.plans.book import Book
-from firmwatch.plans.ingest import document_targets
 from firmwatch.session import checkpoint_all
 
 _COMPANY_TABLES = ("company_enrichment", "accounts_documents", "accounts_pdfs", "extracted_flags")
@@ -32,18 +30,3 @@ def purge_stale_rows(book: Book) -> None:
 
     purged = union_all([*(stale(name, companies) for name in _COMPANY_TABLES), stale(_HISTORIES, officers)])
     book.replace({"purged_rows": purged, **kept})
-
-
-def pending_work(book: Book) -> DataFrame:
-    """Everything that the fetcher or the model still owes for the sample, as ``kind`` and ``work_key``."""
-    sample = book["sample_targets"]
-    unread = companies_with_pdf(book["accounts_pdfs"]).join(book["extracted_flags"], "company_number", "left_anti")
-    pending = {
-        "company": worklists.pending_companies(book["companies_raw"], book["company_enrichment"], sample),
-        "officer": worklists.pending_officers(book["officers"], book["officer_appointments"], sample),
-        "pdf": document_targets(book, "accounts_pdfs", sample),
-        "extraction": unread,
-    }
-    return union_all(
-        rows.selectExpr(f"'{kind}' AS kind", f"{rows.columns[0]} AS work_key") for kind, rows in pending.items()
-    )

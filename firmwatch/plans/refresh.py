@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.reports import watchlist
-from firmwatch.plans import build, ingest, publish, reading, upkeep
+from firmwatch.plans import build, ingest, pending, publish, reading
 from firmwatch.plans.book import Book
 from firmwatch.session import concurrently
 from firmwatch.sources.exports import Exports
@@ -59,4 +59,4 @@ def _read_accounts(book: Book) -> None:
 
 
 def _report_pending(book: Book) -> None:
-    book.replace({"pending_work": upkeep.pending_work(book)})
+    book.replace({"pending_work": pending.pending_work(book)})

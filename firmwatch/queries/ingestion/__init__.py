@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.operators import documents, histories, responses, worklists
-from firmwatch.operators.merge import union_all
-from firmwatch.operators.ranking import with_position_in_group
+from firmwatch.operators import documents, histories, responses
 from firmwatch.operators.register_files import parse_register
-from firmwatch.plans import ingest, upkeep
+from firmwatch.plans import ingest, pending, purge
 from firmwatch.queries.settings import SAMPLE_SEED, open_book
 from firmwatch.sources.catalog import empty_table
 
@@ -32,16 +30,12 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampled companies still to be enriched, in fetch order and in batches."""
-    book = open_book(spark, data_dir)
-    pending = worklists.pending_companies(book["companies_raw"], book["company_enrichment"], book["sample_targets"])
-    return worklists.in_batches(pending, ["company_number"], worklists.COMPANY_BATCH)
+    return pending.company_list(open_book(spark, data_dir))
 
 
 def pending_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample's officers whose history is still to be fetched, in fetch order and in batches."""
-    book = open_book(spark, data_dir)
-    pending = worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"])
-    return worklists.in_batches(pending, ["officer_id"], worklists.OFFICER_BATCH)
+    return pending.officer_list(open_book(spark, data_dir))
 
 
 def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +45,12 @@ def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts still to be fetched as text and as PDF, newest first within each kind."""
-    book = open_book(spark, data_dir)
-    lists = {
-        "text": worklists.pending_documents(book["latest_accounts"], book["accounts_documents"]),
-        "pdf": worklists.pending_documents(book["latest_accounts"], book["accounts_pdfs"], book["sample_targets"]),
-    }
-    both = union_all(pending.selectExpr(f"'{kind}' AS kind", "*") for kind, pending in lists.items())
-    return with_position_in_group(both, "kind", worklists.newest_first()).select(
-        "kind", "company_number", "position", "filing_date", "description", "doc_url"
-    )
+    return pending.document_list(open_book(spark, data_dir))
 
 
 def pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company, officer, PDF and extraction that is still owed."""
-    return upkeep.pending_work(open_book(spark, data_dir))
+    return pending.pending_work(open_book(spark, data_dir))
 
 
 def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +142,7 @@ def outdated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_rows_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a purge removed because their company or officer has left the sample."""
     book = open_book(spark, data_dir)
-    upkeep.purge_stale_rows(book)
+    purge.purge_stale_rows(book)
     return book["purged_rows"]
 
 

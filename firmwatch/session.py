@@ -65,6 +65,13 @@ def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, [partial(checkpoint, frame) for frame in frames])
 
 
+def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` for work that is heavy per byte, which adaptive execution would merge into few tasks."""
+    spark = frame.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return frame.repartition(partitions, key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's stragglers don't idle the cluster.
 

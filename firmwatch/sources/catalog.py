@@ -90,6 +90,7 @@ LAYERS = {
         "dim_sic",
         "fact_filing",
     ),
+    "work_lists": ("pending_companies", "pending_officers", "pending_documents"),
     "dashboard": (
         "portfolio_kpis",
         "tier_distribution",

@@ -3,7 +3,7 @@ import pytest
 from firmwatch import cli
 from firmwatch.operators.reports import watchlist
 from firmwatch.plans import build
-from tests.support import assert_same_rows, call, reply, stated_result
+from tests.support import assert_same_rows, call, enriched, filing, post, raw_company, reply, rows_in, stated_result
 
 
 def run(site, *arguments):
@@ -31,6 +31,16 @@ def test_a_refresh_that_was_stopped_ends_like_one_that_was_not(site, data_root,
     assert_same_rows(published, stated_result(data_root / "sf0.001", "warehouse_refresh"))
 
 
+def test_a_drawn_sample_becomes_the_fetcher_s_work_list(site):
+    site.land("companies_raw", [raw_company(f"{number:08d}") for number in range(1, 11)])
+    site.land("company_enrichment", [enriched("00000005", posts=[post("a")], filings=[filing("2026-01-01", "link")])])
+    assert run(site, "draw-sample", "--seed", "test-seed", "--size", 3) == run(site, "work-lists") == 0
+    book = site.book()
+    assert rows_in(book["pending_companies"]) == [("00000003", 1, 1), ("00000007", 2, 1)]
+    assert rows_in(book["pending_officers"], "officer_id") == [("a",)]
+    assert rows_in(book["pending_documents"], "kind", "doc_url") == [("pdf", "link"), ("text", "link")]
+
+
 def test_evaluation_fails_when_the_pooled_gate_does(site):
     site.land("accounts_pdfs", [{"company_number": "1", "pdf_bytes": b"%PDF"}])
     site.land("extraction_labels", [("1", True, True, True)])

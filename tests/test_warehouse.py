@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from firmwatch.plans import build, upkeep
+from firmwatch.plans import build, purge
 from firmwatch.sources import warehouse as storage
 from firmwatch.sources.landing import Landing
 from tests.support import enriched, frame, history, post, raw_company, rows_in
@@ -67,13 +67,13 @@ def test_a_second_purge_removes_nothing(site):
         ],
     )
     site.land("officer_appointments", [history(key, 1) for key in ("serves", "left", "other")])
-    upkeep.purge_stale_rows(site.book())
+    purge.purge_stale_rows(site.book())
     assert rows_in(site.book()["purged_rows"]) == [
         ("company_enrichment", "old"),
         ("officer_appointments", "left"),
         ("officer_appointments", "other"),
     ]
-    upkeep.purge_stale_rows(site.book())
+    purge.purge_stale_rows(site.book())
     assert rows_in(site.book()["purged_rows"]) == []
     assert rows_in(site.book()["officer_appointments"], "officer_id") == [("serves",)]
 
