@@ -1,11 +1,14 @@
 """How far extracted warnings can be trusted: against labels, across prompts and against the source text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.functions.sql import literal, one_of, rows_of
 from firmwatch.functions.text import letters_and_digits
 from firmwatch.operators.extraction import last_accepted
+from firmwatch.operators.shares import count_companies
 from firmwatch.policy import DISCLOSURES, MIN_PRECISION, MIN_RECALL
 
 # The row that pools the three flags.
@@ -49,25 +52,26 @@ def extraction_metrics(
     )
 
 
-def extraction_flag_rates(replies: DataFrame, compared: tuple[str, str] = ("v1", "v2")) -> DataFrame:
-    """How often each flag fires under each prompt version, overall and on companies read under both ``compared``."""
+def extraction_flag_rates(extracted: DataFrame, by: Sequence[str] = (), subset: str | None = None) -> DataFrame:
+    """On how many of the extracted companies each flag fires, overall or per group of the columns ``by``.
+
+    ``subset`` names a boolean column; the companies for which it is true are then also counted on their own.
+    """
+    counts = ["count_if(fired) AS flagged", "count_if(fired) / count(*) AS flag_rate"]
+    if subset:
+        counts += [f"count_if({subset}) AS {subset}_companies", f"count_if({subset} AND fired) AS {subset}_flagged"]
+    flags = extracted.selectExpr("*", rows_of({"flag": literal(flag), "fired": flag} for flag in DISCLOSURES))
+    return count_companies(flags, [*by, "flag"], *counts)
+
+
+def prompt_comparison(replies: DataFrame, compared: tuple[str, str] = ("v1", "v2")) -> DataFrame:
+    """The flag rates under each prompt version, overall and on the companies read under both ``compared`` ones."""
     versioned = replies.where("company_number IS NOT NULL AND prompt_version IS NOT NULL").select(
         "company_number", "prompt_version", "called_at", "call_id", "outcome", *DISCLOSURES
     )
     paired = f"count_if({one_of('prompt_version', compared)}) OVER (PARTITION BY company_number) = 2"
-    return (
-        last_accepted(versioned, ["company_number", "prompt_version"])
-        .withColumn("paired", F.expr(paired))
-        .unpivot(["prompt_version", "paired"], list(DISCLOSURES), "flag", "fired")
-        .groupBy("prompt_version", "flag")
-        .agg(
-            F.expr("count(*) AS companies"),
-            F.expr("count_if(fired) AS flagged"),
-            F.expr("count_if(fired) / count(*) AS flag_rate"),
-            F.expr("count_if(paired) AS paired_companies"),
-            F.expr("count_if(paired AND fired) AS paired_flagged"),
-        )
-    )
+    kept = last_accepted(versioned, ["company_number", "prompt_version"]).withColumn("paired", F.expr(paired))
+    return extraction_flag_rates(kept, by=["prompt_version"], subset="paired")
 
 
 def evidence_grounding(extracted: DataFrame, texts: DataFrame) -> DataFrame:

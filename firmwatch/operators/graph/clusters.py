@@ -45,10 +45,9 @@ def officer_identity_clusters(officers: DataFrame, links: DataFrame) -> DataFram
     )
     ids = _nodes_of(connected_components(edges), OFFICER, "officer_id")
     people = ids.groupBy("component").agg(F.expr("min(officer_id) AS person_id"), F.expr("count(*) AS person_ids"))
+    insolvent = links.where(SHOWN_INSOLVENT).select("officer_id", "linked_company_number").dropna().distinct()
     failures = (
-        links.where(SHOWN_INSOLVENT)
-        .select("officer_id", "linked_company_number")
-        .join(ids, "officer_id")
+        salted_join(insolvent, ids, "officer_id", spread_by="linked_company_number")
         .groupBy("component")
         .agg(F.expr("count(DISTINCT linked_company_number) AS failures"))
     )

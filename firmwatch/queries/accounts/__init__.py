@@ -55,7 +55,12 @@ def disclosure_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each flag fires under each prompt version, overall and on the same companies."""
-    return evaluation.extraction_flag_rates(extraction.extraction_replies(open_book(spark, data_dir)["model_calls"]))
+    return evaluation.prompt_comparison(extraction.extraction_replies(open_book(spark, data_dir)["model_calls"]))
+
+
+def flag_rates_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each extracted flag fires in each kind of accounts."""
+    return evaluation.extraction_flag_rates(open_book(spark, data_dir)["extracted_flags"], by=["accounts_kind"])
 
 
 def evidence_grounding(spark: SparkSession, data_dir: str) -> DataFrame:

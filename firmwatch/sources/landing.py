@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmwatch.operators.register_files import normalize_headers
 from firmwatch.sources.catalog import INPUT_SCHEMAS
 from firmwatch.sources.folders import Folder
 
@@ -50,7 +51,9 @@ class Landing:
         return FileNotFoundError(f"no readable table {name} in {self.folder.path}")
 
     def _read_csv(self, path: str, schema: StructType) -> DataFrame:
-        """Columns are matched by their header, since hand-kept files don't keep to one order."""
-        text = self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+        """Columns are matched by their header, since hand-kept files don't keep to one order or spelling."""
+        text = normalize_headers(
+            self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+        )
         values = {name: F.col(name) if name in text.columns else F.lit(None) for name in schema.names}
         return text.select(*(values[field.name].try_cast(field.dataType).alias(field.name) for field in schema))

@@ -18,6 +18,9 @@ FULL, APPEND, UPSERT = "full", "append", "upsert"
 # Upserts are resolved when the table is read. After this many, the next one rewrites the table instead.
 MAX_UPSERTS = 16
 
+# Appends only add folders to list, so many more may pile up before a rewrite.
+MAX_APPENDS = 200
+
 _BUCKETED_VERSION = re.compile(r"\.(\d+)-buckets\.\w+$")
 
 Check = Callable[[str, DataFrame], None]
@@ -69,7 +72,11 @@ class Warehouse:
 
     def append_rows(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table doesn't hold yet, creating it if need be."""
-        self._write(name, rows, APPEND if self.has(name) else FULL)
+        in_force = self._in_force(name)
+        if len(in_force) > MAX_APPENDS:
+            self._write(name, self.read_table(name).unionByName(rows), FULL)
+        else:
+            self._write(name, rows, APPEND if in_force else FULL)
 
     def upsert_rows(self, name: str, rows: DataFrame) -> None:
         """Insert or replace whole rows, at most one per key, creating the table if need be."""

@@ -49,6 +49,15 @@ def test_appends_and_upserts_read_as_one_table_across_rewrites(site, monkeypatch
     assert len(warehouse.superseded()) == 5
 
 
+def test_piled_up_appends_are_rewritten_as_one_version(site, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_APPENDS", 1)
+    warehouse = site.book().warehouse
+    for key in "abc":
+        warehouse.append_rows("accounts_pdfs", flags(site.spark, **{key: 1}))
+    assert rows_in(warehouse.read_table("accounts_pdfs")) == [(key, 1) for key in "abc"]
+    assert len(warehouse.superseded()) == 2
+
+
 def test_a_repeated_dimension_key_stops_the_whole_star_schema(site):
     site.land("companies_raw", [raw_company("1")])
     site.land("company_enrichment", [enriched("1"), enriched("1")])
@@ -81,7 +90,7 @@ def test_a_second_purge_removes_nothing(site):
 def test_landed_tables_may_be_json_or_csv(spark, tmp_path):
     (tmp_path / "sample_targets.json").write_text(json.dumps({"company_number": "007"}))
     (tmp_path / "extraction_labels.csv").write_text(
-        "related_party_true,company_number,going_concern_true\nTRUE,007,unsure\n"
+        "Related Party True, Company.Number,going_concern_true\nTRUE,007,unsure\n"
     )
     landing = Landing(spark, str(tmp_path))
     assert rows_in(landing.read("sample_targets")) == [("007",)]
