@@ -79,6 +79,6 @@ def extracted_flags(replies: DataFrame, companies: DataFrame) -> DataFrame:
     """The findings of the last accepted reply for each of ``companies`` that has one."""
     return (
         last_accepted(replies.drop("prompt_version"), ["company_number"])
-        .join(companies, "company_number")
+        .join(companies, "company_number", "left_semi")
         .selectExpr("company_number", *FINDINGS, "model", "called_at AS extracted_at")
     )

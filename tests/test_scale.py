@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmwatch.operators import ranking
 from firmwatch.operators.skew import SLICE_ROWS_SETTING, lookup_join, narrowed_to, salted_join
 from firmwatch.plans import build
-from firmwatch.queries import reporting
+from firmwatch.queries import quality, reporting
 from firmwatch.queries.settings import open_book
 from firmwatch.sources.buckets import BUCKETS_SETTING
 from tests.support import Site, assert_same_rows, executed_plan, rows_in, stated_result
@@ -66,6 +66,10 @@ def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, data_root)
     assert not any("filing_history" in scan for scan in scans)
 
 
+def test_a_question_about_one_flag_reads_only_that_flag_s_sources(spark, data_root):
+    assert executed_plan(quality.cohort_bias(spark, str(data_root / "sf0.001"))).count("FileScan") == 2
+
+
 def test_the_riskiest_at_an_address_are_cut_down_before_the_shuffle(spark, data_root):
     assert re.search(
         "WindowGroupLimit.*Partial", executed_plan(reporting.shared_addresses(spark, str(data_root / "sf0.001")))
