@@ -9,8 +9,6 @@ chain is then walked over those block summaries alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.session import checkpoint
-
 # Offsets are distinct 32-bit integers, so a block has at most 2^15 pages and an officer 2^16 blocks.
 BLOCK_OFFSETS = 2**15
 
@@ -20,8 +18,8 @@ def follow_chains(pages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataF
 
     ``pages`` has one narrow row per ``officer_id`` and ``start_index``. Its ``next_index`` is the greater
     offset at which the chain goes on, or null where it ends. A chain also ends before a missing page.
+    The pages are read several times, so they should be stored or checkpointed.
     """
-    pages = checkpoint(pages)
     page = f"struct({', '.join(name for name in pages.columns if name != 'officer_id')})"
     # Most histories are a single page, which needs no walk.
     alone = "start_index = 0 AND next_index IS NULL"

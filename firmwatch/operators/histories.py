@@ -10,6 +10,7 @@ from firmwatch.operators.chains import follow_chains
 from firmwatch.operators.merge import greatest_per_key
 from firmwatch.operators.responses import RECENCY, outcome
 from firmwatch.operators.skew import salted_join
+from firmwatch.session import checkpoint
 
 PAGE = ["officer_id", "start_index"]
 
@@ -45,9 +46,8 @@ def page_chains(responses: DataFrame) -> DataFrame:
     """
     pages = greatest_per_key(page_headers(responses), PAGE, RECENCY)
     reach = "start_index + item_count"
-    return follow_chains(
-        pages.selectExpr("*", f"if(item_count > 0 AND {reach} < total_results, {reach}, NULL) AS next_index")
-    )
+    next_index = f"if(item_count > 0 AND {reach} < total_results, {reach}, NULL)"
+    return follow_chains(checkpoint(pages.withColumn("next_index", F.expr(next_index))))
 
 
 def stitch_pages(responses: DataFrame) -> DataFrame:
@@ -123,9 +123,8 @@ def page_completeness(histories: DataFrame) -> DataFrame:
 
 def history_progress(headers: DataFrame) -> DataFrame:
     """Per officer, how much has arrived in usable page ``headers`` and the offset at which to continue."""
-    pages = greatest_per_key(headers, PAGE, RECENCY).selectExpr(
-        *PAGE, "item_count", "total_results", "if(item_count > 0, start_index + item_count, NULL) AS next_index"
-    )
+    latest = greatest_per_key(headers, PAGE, RECENCY).select(*PAGE, "item_count", "total_results")
+    pages = checkpoint(latest.withColumn("next_index", F.expr("if(item_count > 0, start_index + item_count, NULL)")))
     arrived = pages.groupBy("officer_id").agg(
         F.expr("count(*) AS page_count"), F.expr("sum(item_count) AS item_count")
     )

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.sql import evaluated_once, literal, rows_of
+from firmwatch.functions.sql import evaluated_once, literal
 from firmwatch.functions.text import words
+from firmwatch.operators.merge import union_all
+from firmwatch.operators.ranking import top_ranked
 from firmwatch.session import checkpoint
 
 # BM25's usual constants: how fast repeats of a word stop counting, and how much length is held against a text.
 K1 = 1.2
 B = 0.75
 
+# Scores are ranked at this precision, so that the order of additions cannot break a tie.
+_RANKED_DECIMALS = 9
+
 
 def search_accounts(texts: DataFrame, questions: Sequence[str], count: int = 20) -> DataFrame:
     """The ``count`` best documents for each question.
@@ -26,36 +31,35 @@ def search_accounts(texts: DataFrame, questions: Sequence[str], count: int = 20)
         raise ValueError("every question needs at least one word")
     terms = sorted(set().union(*asked.values()))
 
-    counted = checkpoint(
+    counted = checkpoint(_term_counts(texts, terms))
+    weighed = counted.withColumn("corpus", _corpus_statistics(counted, terms).scalar())
+
+    def best_for(question: str) -> DataFrame:
+        scores = weighed.selectExpr("company_number", f"{_score(asked[question])} AS score").where("score > 0")
+        best = top_ranked(scores, [F.round("score", _RANKED_DECIMALS).desc(), "company_number"], count)
+        return best.selectExpr(
+            f"{literal(question)} AS question", "company_number", "int(position) AS position", "score"
+        )
+
+    return union_all(map(best_for, asked))
+
+
+def _term_counts(texts: DataFrame, terms: list[str]) -> DataFrame:
+    counts = (f"size(words) - size(array_remove(words, '{term}')) AS tf_{term}" for term in terms)
+    return (
         texts.selectExpr("company_number", f"{evaluated_once(words('doc_text'))} AS words")
         .where("size(words) > 0")
-        .selectExpr(
-            "company_number",
-            "size(words) AS length",
-            *(f"size(words) - size(array_remove(words, '{term}')) AS tf_{term}" for term in terms),
-        )
+        .selectExpr("company_number", "size(words) AS length", *counts)
     )
+
+
+def _corpus_statistics(counted: DataFrame, terms: list[str]) -> DataFrame:
     rarities = (
         f"ln(1 + (count_if(tf_{term} = 0) + 0.5D) / (count_if(tf_{term} > 0) + 0.5D)) AS idf_{term}" for term in terms
     )
-    corpus = counted.selectExpr(f"struct(avg(length) AS mean_length, {', '.join(rarities)})").scalar()
+    return counted.selectExpr(f"struct(avg(length) AS mean_length, {', '.join(rarities)})")
 
-    def score(question_terms: list[str]) -> str:
-        return " + ".join(
-            f"corpus.idf_{term} * tf_{term} * {literal(K1 + 1)} / (tf_{term} + damping)" for term in question_terms
-        )
 
-    position = "row_number() OVER (PARTITION BY question ORDER BY round(score, 9) DESC, company_number)"
-    return (
-        counted.withColumn("corpus", corpus)
-        .withColumn(
-            "damping", F.expr(f"{literal(K1)} * ({literal(1 - B)} + {literal(B)} * length / corpus.mean_length)")
-        )
-        .selectExpr(
-            "company_number",
-            rows_of({"question": literal(question), "score": score(own)} for question, own in asked.items()),
-        )
-        .where("score > 0")
-        .selectExpr("question", "company_number", f"{position} AS position", "score")
-        .where(f"position <= {count}")
-    )
+def _score(terms: list[str]) -> str:
+    damping = f"{literal(K1)} * ({literal(1 - B)} + {literal(B)} * length / corpus.mean_length)"
+    return " + ".join(f"corpus.idf_{term} * tf_{term} * {literal(K1 + 1)} / (tf_{term} + {damping})" for term in terms)

@@ -59,7 +59,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities; with the old ones, a join back to ``frame`` may not resolve.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:

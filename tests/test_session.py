@@ -6,7 +6,7 @@ import pytest
 from pyspark import cloudpickle
 
 from firmwatch.functions.markup import strip_markup
-from firmwatch.session import CHECKPOINT_SETTING, concurrently, shared_folder
+from firmwatch.session import CHECKPOINT_SETTING, checkpoint, concurrently, shared_folder
 
 
 def session_on(master, settings):
@@ -25,6 +25,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(session_on(master, {}))
 
 
+def test_a_checkpoint_can_be_joined_back_to_its_source(spark):
+    numbers = spark.range(3)
+    kept = checkpoint(numbers)
+    assert numbers.join(kept, numbers.id < kept.id).count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_the_job_group(spark):
     def job_group():
         return spark.sparkContext.getLocalProperty("spark.jobGroup.id")
