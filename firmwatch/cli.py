@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from firmwatch.operators.register_files import TRIAL_ROWS
 from firmwatch.operators.reports import watchlist
 from firmwatch.operators.search import search_accounts
@@ -109,6 +111,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "evaluate": run_evaluation,
     "train-warnings": assess.train_warning_classifier,
     "train-kinds": assess.train_kind_classifier,
+    "classify": assess.classify_accounts,
     "train-insolvency": assess.train_insolvency_model,
     "purge": purge.purge_stale_rows,
     "stream": run_stream,
@@ -181,4 +184,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     outcome = job(book, **options)
     if isinstance(outcome, str):
         print(outcome)
+    elif isinstance(outcome, DataFrame):
+        outcome.show(SHOWN_ROWS)
     return 1 if outcome is False else 0

@@ -33,7 +33,8 @@ def co_director_pairs(links: DataFrame, crowded_posts: int = CROWDED_POSTS) -> D
     """
     seats = checkpoint(_seats(links))
     busiest = seats.groupBy("officer_id").agg(F.expr("max(struct(posts, company)) AS busiest"))
-    quieter = salted_join(seats, busiest, "officer_id", spread_by="company").where("company <> busiest.company")
+    ranked = salted_join(seats, busiest, "officer_id", spread_by="company, began, ended")
+    quieter = ranked.where("company <> busiest.company")
     met = checkpoint(_meetings(quieter, crowded_posts))
 
     def seats_of(officer: str) -> DataFrame:
@@ -73,7 +74,8 @@ def _seats(links: DataFrame) -> DataFrame:
         .distinct()
     )
     boards = posts.groupBy("company").agg(F.expr("count(*) AS posts"), F.expr("bool_or(shown_insolvent) AS insolvent"))
-    return salted_join(posts.drop("shown_insolvent"), boards.where("posts > 1"), "company", spread_by="officer_id")
+    shared = boards.where("posts > 1")
+    return salted_join(posts.drop("shown_insolvent"), shared, "company", spread_by="officer_id, began, ended")
 
 
 def _meetings(seats: DataFrame, crowded_posts: int) -> DataFrame:

@@ -41,7 +41,7 @@ def every_slice(slices: str = "slices") -> str:
 def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join on a ``key`` that may be hot in ``many``; ``how`` is inner, left, left_semi or left_anti.
 
-    Rows of a hot key are spread over slices by the expression ``spread_by``, and only that key's rows of
+    Rows of a hot key are spread over slices by the columns ``spread_by``, and only that key's rows of
     ``few`` are repeated. Null keys match nothing and are scattered freely. ``many`` is read twice, so it
     should be stored or follow a shuffle.
     """

@@ -66,6 +66,14 @@ def train_kind_classifier(book: Book) -> DataFrame:
     return text.classify_kinds(model, examples).drop("doc_text")
 
 
+def classify_accounts(book: Book) -> None:
+    """Apply the two saved text models to all stored accounts, as ``predicted_warnings`` and ``predicted_kinds``."""
+    documents = book["accounts_documents"].where("doc_text <> ''").select("company_number", "doc_text")
+    warnings = text.score_warnings(load_model(book, WARNING_MODEL), documents)
+    kinds = text.classify_kinds(load_model(book, KIND_MODEL), documents)
+    book.replace({"predicted_warnings": warnings.drop("doc_text"), "predicted_kinds": kinds.drop("doc_text")})
+
+
 def train_insolvency_model(book: Book) -> DataFrame:
     """Fit the insolvency model, write the ``insolvency_weights`` report and return each company's probability."""
     examples = checkpoint(

@@ -89,6 +89,8 @@ LAYERS = {
         "dim_officer",
         "dim_sic",
         "fact_filing",
+        "predicted_warnings",
+        "predicted_kinds",
     ),
     "work_lists": ("pending_companies", "pending_officers", "pending_documents"),
     "dashboard": (

@@ -16,7 +16,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = Folder(spark, folder)
+        self._folder = Folder(spark, folder)
 
     def has(self, name: str) -> bool:
         return name in INPUT_SCHEMAS and self._format_of(name) is not None
@@ -26,11 +26,11 @@ class Landing:
         file_format = self._format_of(name)
         if file_format is None:
             raise self._missing(name)
-        schema = INPUT_SCHEMAS[name]
-        path = self.folder.locate(f"{name}.{file_format}")
+        schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+        path = self._folder.locate(f"{name}.{file_format}")
         if file_format == "csv":
-            return self._read_csv(path, StructType.fromDDL(schema))
-        return self.spark.read.load(path, file_format, schema)
+            return self._read_csv(path, schema)
+        return _declared_only(self.spark.read.load(path, file_format, schema), schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet or JSON table as a stream of the files that land in it."""
@@ -38,17 +38,19 @@ class Landing:
         if file_format in (None, "csv"):
             raise self._missing(name)
         entry = f"{name}.{file_format}"
-        reader = self.spark.readStream.format(file_format).schema(INPUT_SCHEMAS[name])
+        schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+        reader = self.spark.readStream.format(file_format).schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream wants a folder or a pattern, so a single file is named by a pattern that only it fits.
-        return reader.load(self.folder.locate(entry if self.folder.has_folder(entry) else f"{{{entry}}}"))
+        path = self._folder.locate(entry if self._folder.has_folder(entry) else f"{{{entry}}}")
+        return _declared_only(reader.load(path), schema)
 
     def _format_of(self, name: str) -> str | None:
-        return next((suffix for suffix in FORMATS if self.folder.has(f"{name}.{suffix}")), None)
+        return next((suffix for suffix in FORMATS if self._folder.has(f"{name}.{suffix}")), None)
 
     def _missing(self, name: str) -> FileNotFoundError:
-        return FileNotFoundError(f"no readable table {name} in {self.folder.path}")
+        return FileNotFoundError(f"no readable table {name} in {self._folder.path}")
 
     def _read_csv(self, path: str, schema: StructType) -> DataFrame:
         """Columns are matched by their header, since hand-kept files don't keep to one order or spelling."""
@@ -57,3 +59,8 @@ class Landing:
         )
         values = {name: F.col(name) if name in text.columns else F.lit(None) for name in schema.names}
         return text.select(*(values[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _declared_only(table: DataFrame, schema: StructType) -> DataFrame:
+    """Undo what partition folders add to a table's columns or change in their order."""
+    return table if table.columns == schema.names else table.select(schema.names)

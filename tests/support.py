@@ -105,7 +105,9 @@ class Site:
         folder = self.landing / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(table, folder / "_landing")
+        (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
     def land_copy(self, folder: Path, *left_out: str) -> None:
         for name in INPUT_SCHEMAS:

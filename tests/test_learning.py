@@ -37,20 +37,23 @@ def test_the_kind_classifier_is_accurate(spark, data_root):
     assert (judged.label == judged.predicted_kind).mean() >= 0.85
 
 
-def test_held_out_labels_teach_nothing(spark):
+def test_held_out_labels_teach_the_saved_models_nothing(site):
     # The hash of "6" holds it out; "1" is a training company, but has no usable label.
-    texts = frame(spark, "company_number STRING, doc_text STRING", [("6", "dormant"), ("1", "dormant"), ("2", "123")])
-    labels = [("6", True, True, True, " Dormant "), ("1", None, None, None, "micro"), ("1", None, None, None, "full")]
-    labels = frame(spark, "extraction_labels", labels)
-
-    kinds = text.kind_examples(texts, labels)
-    assert rows_in(text.classify_kinds(text.fit_kind_model(kinds), kinds).drop("doc_text")) == [
+    texts = {"6": "dormant", "1": "dormant", "2": "123"}
+    site.land("accounts_documents", [{"company_number": key, "doc_text": words} for key, words in texts.items()])
+    site.land(
+        "extraction_labels",
+        [("6", True, True, True, " Dormant "), ("1", None, None, None, "micro"), ("1", None, None, None, "full")],
+    )
+    assess.train_warning_classifier(site.book())
+    assert rows_in(assess.train_kind_classifier(site.book())) == [
         ("1", False, None, "unknown"),
         ("2", False, None, "unknown"),
         ("6", True, "dormant", "unknown"),
     ]
-    warnings = text.warning_examples(texts, labels)
-    assert rows_in(text.score_warnings(text.fit_warning_model(warnings), warnings), "predicted") == [(False,)] * 9
+    assess.classify_accounts(site.book())
+    assert rows_in(site.book()["predicted_warnings"], "predicted") == [(False,)] * 9
+    assert rows_in(site.book()["predicted_kinds"], "predicted_kind") == [("unknown",)] * 3
 
 
 def test_the_insolvency_model_ranks_and_is_calibrated(spark, data_root):

@@ -8,7 +8,7 @@ import pytest
 
 from firmwatch.streaming import enrichment, tracking, usage
 from firmwatch.streaming.runner import Pace
-from tests.support import Site, assert_same_rows, enriched, raw_company, response, rows_in, stated_result
+from tests.support import Site, assert_same_rows, call, enriched, raw_company, response, rows_in, stated_result
 
 # Per statement: the log that is streamed, the job, and how to read its result.
 STREAMS = {
@@ -86,3 +86,17 @@ def test_a_score_that_moves_back_leaves_the_table(site):
     ]
     assert rescore(*first) == [("1", 0, 6, "None", "High", True)]
     assert rescore(response(2, "1", "profile", "{}"), response(3, "1", "profile", status=500)) == []
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(site):
+    settings = site.spark.conf.getAll
+    site.land("model_calls", [call(1, "1", None)])
+    stream = usage.watch_inference_spend(site.book(), Pace(every="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        site.land("model_calls", [call(1, "1", None), call(2, "1", None)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_in(site.book()["inference_spend"], "calls") == [(2,)]
+    assert site.spark.conf.getAll == settings

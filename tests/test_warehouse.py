@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from firmwatch.plans import build, purge
 from firmwatch.sources import warehouse as storage
 from firmwatch.sources.landing import Landing
-from tests.support import enriched, frame, history, post, raw_company, rows_in
+from tests.support import enriched, frame, history, post, raw_company, response, rows_in
 
 
 def flags(spark, **values):
@@ -97,3 +97,11 @@ def test_landed_tables_may_be_json_or_csv(spark, tmp_path):
     assert rows_in(landing.read("extraction_labels")) == [("007", None, True, None, None, None)]
     with pytest.raises(FileNotFoundError, match="companies_raw"):
         landing.read("companies_raw")
+
+
+def test_partition_folders_do_not_change_a_landed_table_s_columns(spark, tmp_path):
+    log = frame(spark, "api_responses", [response(1, "007", "profile", "{}")])
+    log.selectExpr("*", "'monday' AS day").write.partitionBy("day", "endpoint").parquet(
+        str(tmp_path / "api_responses.parquet")
+    )
+    assert rows_in(Landing(spark, str(tmp_path)).read("api_responses")) == rows_in(log)
