@@ -65,6 +65,16 @@ def run_stream(book: Book, stream: str, every: str | None = None, files_per_batc
     STREAMS[stream](book, Pace(every, files_per_batch)).awaitTermination()
 
 
+def run_operator(book: Book, operator: Callable[..., DataFrame], tables: list[str], output: str | None = None) -> None:
+    """Apply any operator to named tables, and show the result or write it to a new Parquet folder."""
+    dated = {"as_of": book.as_of} if "as_of" in inspect.signature(operator).parameters else {}
+    result = operator(*(book[name] for name in tables), **dated)
+    if output is None:
+        result.show(SHOWN_ROWS)
+    else:
+        result.write.parquet(output)
+
+
 def show_watchlist(book: Book, limit: int = SHOWN_ROWS) -> None:
     """Show the riskiest companies."""
     watchlist(publish.company_report(book), limit).orderBy("position").show(limit, truncate=False)
@@ -115,6 +125,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "train-insolvency": assess.train_insolvency_model,
     "purge": purge.purge_stale_rows,
     "stream": run_stream,
+    "apply": run_operator,
     "watchlist": show_watchlist,
     "search": show_matches,
     "show": show_table,
@@ -148,6 +159,9 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "stream": ("--name", {"choices": STREAMS}),
     "every": ("--every", {"help": "keep polling at this interval, such as '1 minute'"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "take at most this many files at a time"}),
+    "operator": ("--operator", {"type": pkgutil.resolve_name, "help": "a function, as package.module:name"}),
+    "tables": ("--tables", {"nargs": "+", "help": "the operator's input tables, in order"}),
+    "output": ("--output", {"help": "new folder for the result"}),
     "question": ("--question", {"help": "the words to look for"}),
     "table": ("--table", {"help": "the table's name"}),
 }

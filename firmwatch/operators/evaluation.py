@@ -28,22 +28,28 @@ def company_labels(labels: DataFrame) -> DataFrame:
 
 
 def extraction_metrics(
-    predicted: DataFrame, labels: DataFrame, min_recall: float = MIN_RECALL, min_precision: float = MIN_PRECISION
+    predicted: DataFrame,
+    labels: DataFrame,
+    by: Sequence[str] = (),
+    min_recall: float = MIN_RECALL,
+    min_precision: float = MIN_PRECISION,
 ) -> DataFrame:
-    """Confusion counts, precision, recall and F1 per flag and pooled, and whether each row passes the gates."""
-    counted = predicted.join(company_labels(labels), "company_number").selectExpr(
-        *(
-            f"count_if(coalesce({flag}, false) = {said} AND {flag}_true = {truth}) AS {flag}_{cell}"
-            for flag in DISCLOSURES
-            for cell, (said, truth) in _CELLS.items()
-        )
+    """Confusion counts, precision, recall and F1 per flag and pooled, and whether each row passes the gates.
+
+    There are four rows in all, or four for each group of the columns ``by``.
+    """
+    cells = (
+        f"count_if(coalesce({flag}, false) = {said} AND {flag}_true = {truth}) AS {flag}_{cell}"
+        for flag in DISCLOSURES
+        for cell, (said, truth) in _CELLS.items()
     )
+    counted = predicted.join(company_labels(labels), "company_number").groupBy(*by).agg(*map(F.expr, cells))
     groups = {**{flag: [flag] for flag in DISCLOSURES}, POOLED: list(DISCLOSURES)}
     matrix = rows_of(
         {"flag": literal(name), **{cell: " + ".join(f"{flag}_{cell}" for flag in flags) for cell in _CELLS}}
         for name, flags in groups.items()
     )
-    return counted.selectExpr(matrix).selectExpr(
+    return counted.selectExpr(*by, matrix).selectExpr(
         "*",
         "coalesce(try_divide(tp, tp + fp), 0) AS precision",
         "coalesce(try_divide(tp, tp + fn), 0) AS recall",
@@ -64,14 +70,17 @@ def extraction_flag_rates(extracted: DataFrame, by: Sequence[str] = (), subset:
     return count_companies(flags, [*by, "flag"], *counts)
 
 
+def readings_by_prompt(replies: DataFrame) -> DataFrame:
+    """The flags of each company's last accepted reply under each prompt version."""
+    key = ["company_number", "prompt_version"]
+    return last_accepted(replies.dropna(subset=key).select(*key, "called_at", "call_id", "outcome", *DISCLOSURES), key)
+
+
 def prompt_comparison(replies: DataFrame, compared: tuple[str, str] = ("v1", "v2")) -> DataFrame:
     """The flag rates under each prompt version, overall and on the companies read under both ``compared`` ones."""
-    versioned = replies.where("company_number IS NOT NULL AND prompt_version IS NOT NULL").select(
-        "company_number", "prompt_version", "called_at", "call_id", "outcome", *DISCLOSURES
-    )
     paired = f"count_if({one_of('prompt_version', compared)}) OVER (PARTITION BY company_number) = 2"
-    kept = last_accepted(versioned, ["company_number", "prompt_version"]).withColumn("paired", F.expr(paired))
-    return extraction_flag_rates(kept, by=["prompt_version"], subset="paired")
+    readings = readings_by_prompt(replies).withColumn("paired", F.expr(paired))
+    return extraction_flag_rates(readings, by=["prompt_version"], subset="paired")
 
 
 def evidence_grounding(extracted: DataFrame, texts: DataFrame) -> DataFrame:

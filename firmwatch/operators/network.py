@@ -58,19 +58,21 @@ def with_serving_officers(officers: DataFrame, per_officer: DataFrame) -> DataFr
 
 def company_network_flag(officers: DataFrame, directors: DataFrame) -> DataFrame:
     """Per company with an assessed serving officer: the worst level (3, 2 or 0), count and officer."""
-    levels = directors.selectExpr(
-        "officer_id",
-        "insolvent_companies",
-        f"CASE classification WHEN '{HIGH_CLASS}' THEN 3 WHEN '{MEDIUM_CLASS}' THEN 2 ELSE 0 END AS level",
-    )
+    return _worst_on_board(serving_posts(officers), directors)
+
+
+def unflagged_exposure(links: DataFrame, directors: DataFrame, companies: DataFrame, flags: DataFrame) -> DataFrame:
+    """Register companies that a risky officer's own history shows them serving, beyond what their flag says.
+
+    The flag only sees stored officer lists, so it misses unenriched companies and truncated lists.
+    """
+    posts = links.where("resigned_on IS NULL").selectExpr("linked_company_number AS company_number", "officer_id")
+    flagged = flags.selectExpr("company_number", "network_risk_level AS flagged_level")
     return (
-        with_serving_officers(officers, levels)
-        .groupBy("company_number")
-        .agg(
-            F.expr("max(level) AS network_risk_level"),
-            F.expr("max(insolvent_companies) AS worst_director_insolvencies"),
-            F.expr("min_by(officer_id, struct(-insolvent_companies, officer_id)) AS worst_officer_id"),
-        )
+        _worst_on_board(posts.dropna().distinct(), directors.where(f"classification <> '{NO_CLASS}'"))
+        .join(companies, "company_number", "left_semi")
+        .join(flagged, "company_number", "left")
+        .where("network_risk_level > coalesce(flagged_level, 0)")
     )
 
 
@@ -94,3 +96,20 @@ def volume_adjusted_directors(directors: DataFrame) -> DataFrame:
             f"classification <> '{NO_CLASS}' AND coalesce(z_score < {UNUSUAL_Z_SCORE}, false) AS volume_only",
         )
     )
+
+
+def _worst_on_board(posts: DataFrame, directors: DataFrame) -> DataFrame:
+    levels = directors.selectExpr(
+        "officer_id",
+        "insolvent_companies",
+        f"CASE classification WHEN '{HIGH_CLASS}' THEN 3 WHEN '{MEDIUM_CLASS}' THEN 2 ELSE 0 END AS level",
+    )
+    return (
+        salted_join(posts, levels, "officer_id", spread_by="company_number")
+        .groupBy("company_number")
+        .agg(
+            F.expr("max(level) AS network_risk_level"),
+            F.expr("max(insolvent_companies) AS worst_director_insolvencies"),
+            F.expr("min_by(officer_id, struct(-insolvent_companies, officer_id)) AS worst_officer_id"),
+        )
+    )

@@ -58,6 +58,7 @@ def turnover_backtest(
     )
     return (
         officers.where(HUMAN)
+        # As generated columns the two dates are read once, not again in each of the counts.
         .selectExpr("company_number", "inline(array(struct(appointed_effective, resigned_on)))")
         .where(f"greatest(appointed_effective, resigned_on) >= {literal(lookback_start(ends[0]))}")
         .groupBy("company_number")

@@ -58,6 +58,13 @@ def extraction_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prompt_comparison(extraction.extraction_replies(open_book(spark, data_dir)["model_calls"]))
 
 
+def prompt_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prompt version's precision and recall against the hand labels, to show whether a change helped."""
+    book = open_book(spark, data_dir)
+    readings = evaluation.readings_by_prompt(extraction.extraction_replies(book["model_calls"]))
+    return evaluation.extraction_metrics(readings, book["extraction_labels"], by=["prompt_version"])
+
+
 def flag_rates_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each extracted flag fires in each kind of accounts."""
     return evaluation.extraction_flag_rates(open_book(spark, data_dir)["extracted_flags"], by=["accounts_kind"])

@@ -1,2 +1,2 @@
-WITH predictions AS (SELECT * FROM flag_extraction_run)
-SELECT * FROM {metrics_of_predictions}
+WITH readers AS (SELECT 'model' AS reader), predictions AS (SELECT 'model' AS reader, * FROM flag_extraction_run)
+SELECT * EXCLUDE (reader) FROM {metrics_of_predictions}

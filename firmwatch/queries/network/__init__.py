@@ -31,6 +31,14 @@ def network_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return book["company_network_flag"].drop("worst_officer_id")
 
 
+def unflagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that a risky officer serves according to their history, but whose network flag doesn't show it."""
+    book = open_book(spark, data_dir)
+    return network.unflagged_exposure(
+        book["appointment_links"], book["director_network_risk"], book["companies"], book["company_network_flag"]
+    )
+
+
 def volume_adjusted_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each officer's insolvencies against what their number of companies would predict."""
     return network.volume_adjusted_directors(open_book(spark, data_dir)["director_network_risk"])

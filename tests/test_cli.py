@@ -41,6 +41,13 @@ def test_a_drawn_sample_becomes_the_fetcher_s_work_list(site):
     assert rows_in(book["pending_documents"], "kind", "doc_url") == [("pdf", "link"), ("text", "link")]
 
 
+def test_any_operator_can_be_applied_to_named_tables(site):
+    site.land("companies_raw", [raw_company("1", accounts_nextduedate="11/07/2026")])
+    operator, output = "firmwatch.operators.sketches:overdue_quantiles", str(site.root / "result")
+    assert run(site, "apply", "--operator", operator, "--tables", "companies", "--output", output) == 0
+    assert rows_in(site.spark.read.parquet(output), "sic_code", "max_days") == [("(all)", 10), ("(none)", 10)]
+
+
 def test_evaluation_fails_when_the_pooled_gate_does(site):
     site.land("accounts_pdfs", [{"company_number": "1", "pdf_bytes": b"%PDF"}])
     site.land("extraction_labels", [("1", True, True, True)])
