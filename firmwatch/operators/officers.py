@@ -14,6 +14,13 @@ IDENTIFIED = f"{HUMAN} AND officer_id IS NOT NULL"
 SERVING = f"{IDENTIFIED} AND is_active_officer"
 
 
+def human_posts(officers: DataFrame) -> DataFrame:
+    """The human officer rows, cut down to the columns that turnover and the network rule read."""
+    return officers.where(HUMAN).select(
+        "company_number", "officer_id", "is_corporate", "is_active_officer", "appointed_effective", "resigned_on"
+    )
+
+
 def serving_posts(officers: DataFrame) -> DataFrame:
     """The distinct pairs of a company and an identified human who serves it now, secretaries included."""
     return officers.where(f"{SERVING} AND company_number IS NOT NULL").select("company_number", "officer_id").distinct()

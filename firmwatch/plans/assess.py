@@ -5,12 +5,11 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from firmwatch.operators import calibration, evaluation, network
+from firmwatch.operators import calibration, evaluation
 from firmwatch.operators.learning import insolvency, text
-from firmwatch.operators.officers import SERVING
 from firmwatch.plans.book import Book, signals_for
 from firmwatch.policy import DISCLOSURES
-from firmwatch.session import checkpoint, checkpoint_all
+from firmwatch.session import checkpoint
 from firmwatch.sources.folders import Versions
 
 WARNING_MODEL = "warnings"
@@ -28,13 +27,10 @@ def recalibrate_network(book: Book) -> Recalibration:
 
     No stored table changes.
     """
-    officers, portfolios = checkpoint_all(
-        book["officers"].where(SERVING).select("company_number", "officer_id", "is_corporate", "is_active_officer"),
-        network.officer_portfolios(book["appointment_links"]).drop("officer_name"),
-    )
-    profile = checkpoint(calibration.calibration_profile(officers, portfolios))
+    book.pin("human_posts", "officer_portfolios")
+    profile = checkpoint(book["calibration_profile"])
     return Recalibration(
-        calibration.rule_comparison(officers, portfolios, profile),
+        calibration.rule_comparison(book["human_posts"], book["officer_portfolios"], profile),
         calibration.top_linked_directors(profile),
         calibration.top_inflated_directors(profile),
     )
@@ -76,8 +72,9 @@ def classify_accounts(book: Book) -> None:
 
 def train_insolvency_model(book: Book) -> DataFrame:
     """Fit the insolvency model, write the ``insolvency_weights`` report and return each company's probability."""
+    book.pin("human_posts")
     examples = checkpoint(
-        insolvency.insolvency_examples(signals_for(book), book["officers"], book["appointment_links"], book.as_of)
+        insolvency.insolvency_examples(signals_for(book), book["human_posts"], book["appointment_links"], book.as_of)
     )
     model = insolvency.fit_insolvency_model(examples)
     book.replace({"insolvency_weights": insolvency.input_weights(model, examples)})

@@ -28,6 +28,12 @@ Tables = Mapping[str, DataFrame]
 # What the risk rules read, in the order in which scoring takes it.
 SIGNAL_TABLES = ("companies", "company_live", "officer_turnover", "company_network_flag", "extracted_flags")
 
+# One parse of each input gives these, and all of scoring and reporting follows from them.
+PARSED_TABLES = ("companies", "company_live", "human_posts", "director_network_risk", "extracted_flags")
+
+# Tables that are a mere selection from another, and so as cheap to read as that one once it is stored.
+_SELECTED_FROM = {"human_posts": "officers"}
+
 
 class Book:
     """``book[name]`` is the table as stored in the warehouse; failing that, as landed or as defined below.
@@ -42,7 +48,7 @@ class Book:
         self.landing = Landing(spark, landing)
         self.warehouse = Warehouse(spark, warehouse)
         self._frames: dict[str, DataFrame] = {}
-        self._pinned: set[str] = set()
+        self._pinned: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         frame = self._frames.get(name)
@@ -52,14 +58,16 @@ class Book:
 
     def is_computed(self, name: str) -> bool:
         """Whether reading the table costs only a scan, because it is stored or pinned."""
-        return name in self._pinned or self.warehouse.has(name)
+        return name in self._pinned or self.warehouse.has(_SELECTED_FROM.get(name, name))
 
     def pin(self, *names: str) -> None:
         """Compute those of the tables that aren't stored, once, ahead of several actions that read them."""
         due = [name for name in names if not self.is_computed(name)]
         if due:
-            self._frames.update(zip(due, checkpoint_all(*(self[name] for name in due)), strict=True))
-            self._pinned.update(due)
+            computed = dict(zip(due, checkpoint_all(*(self[name] for name in due)), strict=True))
+            self._pinned = {**self._pinned, **computed}
+            # Plans built before now still lead back to the inputs.
+            self._frames = dict(self._pinned)
 
     def rebuild(self, *names: str, check: Check | None = None) -> None:
         """Replace tables, none of which may depend on another, with their definitions."""
@@ -110,7 +118,7 @@ class Book:
         return self.landing.has(name) and not self.warehouse.has(name)
 
     def _forget(self) -> None:
-        self._frames, self._pinned = {}, set()
+        self._frames, self._pinned = {}, {}
 
 
 def signals_for(book: Book, **stand_ins: DataFrame) -> DataFrame:
@@ -129,13 +137,18 @@ DEFINITIONS: dict[str, Callable[[Book], DataFrame]] = {
     "company_live": lambda book: flatten.flatten_profiles(book["company_enrichment"]),
     "officers": lambda book: flatten.flatten_officers(book["company_enrichment"]),
     "filings": lambda book: flatten.flatten_filings(book["company_enrichment"]),
-    "officer_turnover": lambda book: officers.officer_turnover(book["officers"], book.as_of),
+    "human_posts": lambda book: officers.human_posts(book["officers"]),
+    "officer_turnover": lambda book: officers.officer_turnover(book["human_posts"], book.as_of),
     "latest_accounts": lambda book: documents.latest_accounts(book["company_enrichment"]),
     "appointment_links": lambda book: flatten.flatten_appointments(book["officer_appointments"]),
     "director_network_risk": lambda book: network.director_network_risk(book["appointment_links"]),
     "officer_portfolios": lambda book: network.officer_portfolios(book["appointment_links"]),
-    "calibration_profile": lambda book: calibration.calibration_profile(book["officers"], book["officer_portfolios"]),
-    "company_network_flag": lambda book: network.company_network_flag(book["officers"], book["director_network_risk"]),
+    "calibration_profile": lambda book: calibration.calibration_profile(
+        book["human_posts"], book["officer_portfolios"]
+    ),
+    "company_network_flag": lambda book: network.company_network_flag(
+        book["human_posts"], book["director_network_risk"]
+    ),
     "extracted_flags": lambda book: extraction.extracted_flags(
         extraction.extraction_replies(book["model_calls"]), extraction.companies_with_pdf(book["accounts_pdfs"])
     ),

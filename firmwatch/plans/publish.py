@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import masking, quality, reports
-from firmwatch.plans.book import SIGNAL_TABLES, Book
+from firmwatch.plans.book import PARSED_TABLES, Book
 from firmwatch.session import concurrently
 from firmwatch.sources.exports import Exports
 
@@ -27,13 +27,13 @@ class UnsafeExportError(ValueError):
 def company_report(book: Book) -> DataFrame:
     """The wide report table, one row per company."""
     if not book.is_computed("fact_risk_flag"):
-        book.pin(*SIGNAL_TABLES)
+        book.pin(*PARSED_TABLES)
     return reports.company_risk(book["fact_risk_flag"], book["dim_company"], book["dim_sic"])
 
 
 def export_reports(book: Book, exports: Exports, salt: str) -> str:
     """Publish the company, flag and masked director tables as one release, and return its folder."""
-    book.pin("companies", "company_live", "director_network_risk")
+    book.pin(*PARSED_TABLES)
     masked = masking.mask_directors(book["director_network_risk"], salt)
     if not masking.malformed_aliases(masked).isEmpty():
         raise UnsafeExportError("some directors are not well-formed aliases; nothing was published")

@@ -34,6 +34,7 @@ def network_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def unflagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that a risky officer serves according to their history, but whose network flag doesn't show it."""
     book = open_book(spark, data_dir)
+    book.pin("human_posts", "appointment_links")
     return network.unflagged_exposure(
         book["appointment_links"], book["director_network_risk"], book["companies"], book["company_network_flag"]
     )
@@ -52,8 +53,8 @@ def calibration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the calibration base, which expose stale histories."""
     book = open_book(spark, data_dir)
-    book.pin("officer_portfolios")
-    return calibration.calibration_sanity(book["officers"], book["officer_portfolios"], book["calibration_profile"])
+    book.pin("human_posts", "officer_portfolios")
+    return calibration.calibration_sanity(book["human_posts"], book["officer_portfolios"], book["calibration_profile"])
 
 
 def naive_rule_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def final_rule_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that the naive and the final rule flag, on one base."""
     book = open_book(spark, data_dir)
-    return calibration.company_rule_comparison(book["officers"], book["calibration_profile"])
+    book.pin("human_posts", "officer_portfolios")
+    return calibration.company_rule_comparison(book["human_posts"], book["calibration_profile"])
 
 
 def network_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def top_inflated_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The officers and companies that each of 160 candidate network rules would flag."""
     book = open_book(spark, data_dir)
-    return calibration.threshold_sweep(book["officers"], book["calibration_profile"])
+    book.pin("human_posts", "officer_portfolios")
+    return calibration.threshold_sweep(book["human_posts"], book["calibration_profile"])
 
 
 def co_director_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.operators import masking, names, officers, portfolio, register, reports, scoring, sketches
 from firmwatch.plans import build, ingest, publish, refresh
-from firmwatch.plans.book import SIGNAL_TABLES, Book, score_companies, signals_for
+from firmwatch.plans.book import PARSED_TABLES, Book, score_companies, signals_for
 from firmwatch.queries.settings import EXAMPLE_SALT, open_book
 from firmwatch.session import scratch_folder
 from firmwatch.sources.exports import Exports
@@ -102,7 +102,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How companies would move between tiers if the new download replaced the stored register."""
     book = open_book(spark, data_dir)
-    book.pin(*SIGNAL_TABLES)
+    book.pin(*PARSED_TABLES)
     companies = register.snapshot_overdue(register.clean_companies(ingest.next_register(book)), book.as_of)
     return portfolio.tier_migration(book["fact_risk_flag"], score_companies(book, companies=companies))
 

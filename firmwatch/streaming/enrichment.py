@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.operators import flatten, network, responses
 from firmwatch.operators.officers import officer_turnover
-from firmwatch.plans.book import Book, score_companies
+from firmwatch.plans.book import PARSED_TABLES, Book, score_companies
 from firmwatch.session import checkpoint
 from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
@@ -28,7 +28,7 @@ def maintain_scores(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     The register, the officers' classes and the extractions stay as they were when the job started.
     """
-    book.pin("companies", "director_network_risk", "extracted_flags")
+    book.pin(*PARSED_TABLES)
     companies, directors, extracted = book["companies"], book["director_network_risk"], book["extracted_flags"]
     old_scores = book.baseline(
         "score_baseline",
