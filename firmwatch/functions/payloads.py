@@ -1,9 +1,10 @@
 """Strict reading of JSON payloads.
 
 On its own ``from_json`` ignores whatever follows the first value and can hand back part of a broken
-document. Here the text is embedded in a small envelope, whose closing field is only reached when the text
-is exactly one well-formed value. A payload of the declared shape is parsed once; only one that raises an
-error is looked at again, to tell broken JSON from a value of an unexpected type.
+document. Here the text is put into an array, followed by a seal that holds the text's own hash. The seal
+comes out as the second of two elements only if the text is exactly one well-formed value. A payload of the
+declared shape is parsed once; only one that raises an error is looked at again, to tell broken JSON from a
+value of an unexpected type.
 """
 
 from firmwatch.functions.sql import literal
@@ -14,6 +15,7 @@ _OPTIONS = (
 
 # A shape that every object fits and that makes the parser skip over all content.
 _ANY_FIELDS = "_ STRING"
+_SEAL_FIELD = "_seal STRING"
 
 
 def is_json_object(text: str) -> str:
@@ -26,7 +28,7 @@ def parse_object(text: str, fields: str) -> str:
 
     A field of the wrong type is null and leaves the others intact.
     """
-    lenient = f"from_json({text}, {literal(fields)})"
+    lenient = f"from_json({text}, {literal(f'{fields}, {_SEAL_FIELD}')})"
     return _enveloped(text, fields, path="", on_error=f"if({is_json_object(text)}, {lenient}, NULL)")
 
 
@@ -42,12 +44,14 @@ def parse_items(text: str, item_fields: str = _ANY_FIELDS) -> str:
 
 
 def _enveloped(text: str, fields: str, path: str, on_error: str) -> str:
-    envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
-    schema = literal(f"content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, error STRING")
+    seal = f"string(xxhash64({text}))"
+    envelope = f"""concat('{{"content":[', {text}, ',{{"_seal":', {seal}, '}}]}}')"""
+    schema = literal(f"content ARRAY<STRUCT<{fields}, {_SEAL_FIELD}>>, error STRING")
     return f"""transform(
         array(from_json({envelope}, {schema}, {_OPTIONS})),
         envelope -> CASE
             WHEN envelope.error IS NOT NULL THEN {on_error}
-            WHEN envelope.closed AND size(envelope.content) = 1 THEN get(envelope.content, 0){path}
+            WHEN size(envelope.content) = 2 AND get(envelope.content, 1)._seal = {seal}
+                THEN get(envelope.content, 0){path}
         END
     )[0]"""

@@ -72,6 +72,7 @@ def damaged_payloads():
     texts += [
         "null", "[]", f"[{whole}]", "7", '"{}"', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1,"a":2}', '{"a":"\t"}'
     ]
+    texts += ['{"a":1}],"b":[{"c":2}', '{},{"_seal":0}]}', '{}],"closed":true}', '{"_seal":[1],"error":"x"}']
     chance = random.Random(1)
     for _ in range(1500):
         place = chance.randrange(len(whole))
