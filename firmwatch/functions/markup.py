@@ -13,7 +13,7 @@ from firmwatch.functions.text import UNICODE_SPACE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 # Everything that is not text. A piece left open runs to the end of the document.
-_NOT_TEXT = re.compile(
+NOT_TEXT = re.compile(
     rf"""<(?:
         script(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</script(?=[\s/>])[^>]*+>?|\Z)
       | style(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</style(?=[\s/>])[^>]*+>?|\Z)
@@ -29,10 +29,15 @@ _NOT_TEXT = re.compile(
 _LONG_NUMERAL = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+def decoded(run: str) -> str:
+    """A run of text with its character references resolved."""
+    return html.unescape(_LONG_NUMERAL.sub(r"&#\1", run)) if "&" in run else run
+
+
 def strip_markup(payload: bytes | None) -> str:
     """The text runs of one UTF-8 document, decoded, stripped and joined with single spaces."""
-    markup = _LONG_NUMERAL.sub(r"&#\1", (payload or b"").decode("utf-8", "replace"))
-    runs = (html.unescape(run).strip(UNICODE_SPACE) for run in _NOT_TEXT.split(markup) if run)
+    markup = (payload or b"").decode("utf-8", "replace")
+    runs = (decoded(run).strip(UNICODE_SPACE) for run in NOT_TEXT.split(markup) if run)
     return " ".join(filter(None, runs))
 
 

@@ -69,6 +69,11 @@ def narrowed_to(log: DataFrame, keys: DataFrame) -> DataFrame:
     return log.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else log
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it measures small enough. Measuring reads it, so it should be stored."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
