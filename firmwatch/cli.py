@@ -10,10 +10,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from firmwatch.operators.register_files import TRIAL_ROWS
+from firmwatch.operators.register_files import COMMON_NULL_TOKENS, TRIAL_ROWS
 from firmwatch.operators.reports import watchlist
 from firmwatch.operators.search import search_accounts
-from firmwatch.plans import assess, build, ingest, pending, publish, purge, reading, refresh
+from firmwatch.plans import assess, build, ingest, pending, publish, purge, reading, refresh, rotation
 from firmwatch.plans.book import Book
 from firmwatch.session import build_session
 from firmwatch.sources.exports import Exports
@@ -75,6 +75,13 @@ def run_operator(book: Book, operator: Callable[..., DataFrame], tables: list[st
         result.write.parquet(output)
 
 
+def show_register_profile(
+    book: Book, download: str | None = None, null_tokens: Sequence[str] = COMMON_NULL_TOKENS
+) -> None:
+    """Show each column of the new download beside the stored register, and what null tokens would erase."""
+    ingest.profile_register(book, download, null_tokens).orderBy("column_name", "snapshot").show(100, truncate=40)
+
+
 def show_watchlist(book: Book, limit: int = SHOWN_ROWS) -> None:
     """Show the riskiest companies."""
     watchlist(publish.company_report(book), limit).orderBy("position").show(limit, truncate=False)
@@ -100,7 +107,9 @@ def show_superseded(book: Book, exports: Exports | None = None) -> None:
 COMMANDS: dict[str, Callable[..., object]] = {
     "refresh": run_refresh,
     "load-register": ingest.load_register,
+    "profile-register": show_register_profile,
     "draw-sample": ingest.draw_sample,
+    "rotate-sample": rotation.rotate_sample,
     "work-lists": pending.write_work_lists,
     "enrich-companies": ingest.enrich_companies,
     "merge-enrichment": ingest.merge_enrichment,
@@ -110,6 +119,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "import-pdfs": ingest.import_accounts_pdfs,
     "ask-model": reading.ask_model,
     "extract-flags": reading.extract_flags,
+    "reread-accounts": reading.reread_accounts,
     "build-silver": build.build_silver,
     "build-network": build.build_network_risk,
     "build-fact": build.build_risk_fact,
@@ -144,6 +154,7 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "rows_per_file": (
         "--trial", {"action": "store_const", "const": TRIAL_ROWS, "help": f"load only {TRIAL_ROWS} rows per file"}
     ),
+    "null_tokens": ("--null-tokens", {"nargs": "*", "help": "values that stand for a missing one, such as NA"}),
     "seed": ("--seed", {"help": "text that fixes the draw"}),
     "size": ("--size", {"type": int, "help": "companies to draw"}),
     "limit": ("--limit", {"type": int, "help": "take at most this many"}),
@@ -153,6 +164,7 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "commits": ("--commits", {"type": int, "help": "store the answers in this many slices"}),
     "tasks": ("--tasks", {"type": int, "help": "make at most this many calls at once"}),
     "retry_failed": ("--retry-failed", {"action": "store_true", "help": "ask again where the model failed"}),
+    "refresh": ("--refresh", {"action": "store_true", "help": "read every PDF again, as for a new prompt"}),
     "model_name": ("--model-name", {"help": "use this model's stored answers instead of the call log"}),
     "exports": ("--exports", {"help": "folder of the CSV releases"}),
     "salt": ("--salt-file", {"type": _salt_in, "metavar": "FILE", "help": "file holding the secret alias salt"}),

@@ -7,6 +7,8 @@ declared shape is parsed once; only one that raises an error is looked at again,
 value of an unexpected type.
 """
 
+from collections.abc import Iterable
+
 from firmwatch.functions.sql import literal
 
 _OPTIONS = (
@@ -18,6 +20,16 @@ _ANY_FIELDS = "_ STRING"
 _SEAL_FIELD = "_seal STRING"
 
 
+def text_fields(paths: Iterable[str]) -> str:
+    """The declaration of nested fields with a text leaf at each dotted path."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        below.setdefault(name, []).extend([rest] if rest else [])
+    declared = (f"{name} STRUCT<{text_fields(rests)}>" if rests else f"{name} STRING" for name, rests in below.items())
+    return ", ".join(declared) or _ANY_FIELDS
+
+
 def is_json_object(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON object. Never null."""
     return f"({_enveloped(text, _ANY_FIELDS, path='', on_error='NULL')} IS NOT NULL)"

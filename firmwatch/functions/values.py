@@ -38,6 +38,7 @@ def read_columns(frame: DataFrame, readers: Mapping[str, Callable[[str], str]],
 
     With ``audit``, a last column ``unreadable`` names the columns in which the row lost a non-empty value.
     """
+    readers = {name: read for name, read in readers.items() if name in frame.columns}
     columns = [f"{readers[name](name)} AS {name}" if name in readers else name for name in frame.columns]
     if audit:
         losses = (f"if({name} <> '' AND {read(name)} IS NULL, '{name}', NULL)" for name, read in readers.items())

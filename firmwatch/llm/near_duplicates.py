@@ -4,9 +4,9 @@ Documents with equal shingle sets are first folded into one. The rest meet in bu
 signature. Comparisons happen inside tasks, in *tiles* of a bounded number of a bucket's documents, and a tile returns
 only enough links to connect what belongs together, never all similar pairs.
 
-Most buckets are one tile. A crowded one is dealt into blocks, which are first searched one by one. As each band
-deals differently, that connects a mass of near copies with work in proportion to its size. Documents that are then
-still outside their bucket's largest group are compared with every block of it, so no link is given up.
+Most buckets are one tile. The documents of the crowded ones are first dealt into blocks at random, twice over,
+which connects a mass of near copies with work in proportion to its size. Those that are then still outside their
+bucket's largest group are compared with every block of it, so no link is given up.
 """
 
 from collections.abc import Iterator
@@ -38,6 +38,9 @@ from firmwatch.llm.stars import star_components
 # A document takes one more place in a block for each this many shingles, which bounds a tile's memory.
 _SHINGLES_PER_PLACE = 2**13
 
+# How often a crowd is dealt into blocks. The blocks of the second deal tie those of the first together.
+_DEALS = 2
+
 # The pairs of signatures that a task compares at once.
 _PAIRS_AT_ONCE = 2**13
 
@@ -72,10 +75,13 @@ def near_duplicate_groups(
     suspects = pinned(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
     signed = pinned(with_text_fields(suspects, search.sketch, fields).select("doc_id", "signature"))
 
-    groups = star_components(copies.drop("digest").union(search.links(_block_tiles(members), signed, suspects)))
-    crowded = members.where("blocks > 1")
-    if crowded.count():
-        late_links = pinned(search.links(_stray_tiles(crowded, groups, block_places), signed, suspects))
+    crowded, tiles = members.where("crowd IS NOT NULL"), _bucket_tiles(members.where("crowd IS NULL"))
+    any_crowded = crowded.count() > 0
+    if any_crowded:
+        tiles = tiles.unionByName(_crowd_tiles(crowded, block_places))
+    groups = star_components(copies.drop("digest").union(search.links(tiles, signed, suspects)))
+    if any_crowded:
+        late_links = search.links(_stray_tiles(crowded, groups, block_places), signed, suspects)
         groups = star_components(groups.union(late_links)) if late_links.count() else groups
 
     placed = sketches.withColumn("node", F.coalesce("doc_id", F.xxhash64("digest"))).join(groups, "node", "left")
@@ -99,56 +105,75 @@ def without_near_duplicates(documents: DataFrame, **settings: float) -> DataFram
 
 
 def _shared_bucket_members(originals: DataFrame, block_places: int) -> DataFrame:
-    """A row for each document and band in which it is not alone, with the number of ``blocks`` of that ``bucket``."""
+    """A row for each document and ``band`` in whose ``bucket`` it is not alone.
+
+    Where the bucket is too large for one tile, its least id is the row's ``crowd``.
+    """
     bands = originals.selectExpr(
         "doc_id", f"CAST(1 + n_shingles div {_SHINGLES_PER_PLACE} AS INT) AS places", "posexplode(signature)"
     )
     members = bands.selectExpr("xxhash64(pos, col) AS bucket", "pos AS band", "doc_id", "places")
-    sizes = members.groupBy("bucket").agg(F.expr("count(*) AS documents"), F.expr("sum(places) AS places"))
-    shared = sizes.where("documents > 1").selectExpr("bucket", f"ceil(places / {block_places}) AS blocks")
-    return members.join(pinned(shared), "bucket")
+    buckets = members.groupBy("bucket").agg(
+        F.expr("count(*) > 1 AS shared"), F.expr(f"if(sum(places) > {block_places}, min(doc_id), NULL) AS crowd")
+    )
+    return members.join(pinned(buckets.where("shared").drop("shared")), "bucket")
 
 
-def _block_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each block of each bucket. A set of documents that several bands bring together gets only one."""
+def _bucket_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each small bucket. A set of documents that several bands bring together gets only one."""
     return (
-        members.groupBy("bucket", "band", F.expr("pmod(xxhash64(bucket, doc_id), blocks)"))
+        members.groupBy("bucket", "band")
         .agg(F.expr("sort_array(collect_set(doc_id)) AS doc_ids"))
         .groupBy("doc_ids")
-        .agg(F.expr("min(band) AS band"))
-        .selectExpr("xxhash64(doc_ids) AS tile", "band", "explode(doc_ids) AS doc_id")
+        .agg(F.expr("collect_set(band) AS bands"))
+        .selectExpr("xxhash64(doc_ids) AS tile", "bands", "explode(doc_ids) AS doc_id")
         .selectExpr("*", "doc_id AS side", "doc_id AS component")
     )
 
 
+def _crowd_tiles(crowded: DataFrame, block_places: int) -> DataFrame:
+    """A tile for each block of each deal. A document joins only the least of its crowds, whatever the bands."""
+    documents = crowded.groupBy("doc_id", "places").agg(
+        F.expr("min(crowd) AS crowd"), F.expr("collect_set(band) AS bands")
+    )
+    documents = pinned(documents)
+    blocks = documents.groupBy("crowd").agg(F.expr(f"ceil(sum(places) / {block_places}) AS blocks"))
+    dealt = documents.join(pinned(blocks), "crowd").withColumn("deal", F.expr(f"explode(sequence(1, {_DEALS}))"))
+    tile = "xxhash64(crowd, deal, pmod(xxhash64(deal, doc_id), blocks)) AS tile"
+    return dealt.selectExpr(tile, "bands", "doc_id", "doc_id AS side", "doc_id AS component")
+
+
 def _stray_tiles(crowded: DataFrame, groups: DataFrame, block_places: int) -> DataFrame:
     """Tiles in which each document outside its bucket's largest group meets all others of that bucket.
 
-    The strays fill the first blocks and the largest group the rest. There is a tile for each block of strays
-    with itself and with every later block.
+    Buckets with the same largest group hold mostly the same documents, so they are searched as one. Its strays fill
+    the first blocks and that group the rest, and each block of strays has a tile with itself and every later block.
     """
     labelled = crowded.join(groups.toDF("doc_id", "parent"), "doc_id", "left")
-    labelled = pinned(labelled.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent", "blocks"))
-    layout = (
+    labelled = pinned(labelled.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent", "crowd"))
+    divided = (
         labelled.groupBy("bucket", "component")
-        .agg(F.expr("sum(places) AS places"))
+        .count()
         .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(places, component)).component AS largest"),
-            F.expr(f"ceil((sum(places) - max(places)) / {block_places}) AS stray_blocks"),
-            F.expr(f"ceil(max(places) / {block_places}) AS other_blocks"),
-        )
-        .where("stray_blocks > 0")
+        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS components"))
+        .where("components > 1")
+    )
+    documents = labelled.join(pinned(divided), "bucket").groupBy("largest", "doc_id", "component", "places")
+    documents = pinned(documents.agg(F.expr("collect_set(band) AS bands")))
+    layout = documents.groupBy("largest").agg(
+        F.expr(f"ceil(sum(places) FILTER (WHERE component <> largest) / {block_places}) AS stray_blocks"),
+        F.expr(f"ceil(sum(places) FILTER (WHERE component = largest) / {block_places}) AS other_blocks"),
     )
+
     draw = "xxhash64(doc_id)"
     block = f"if(component = largest, stray_blocks + pmod({draw}, other_blocks), pmod({draw}, stray_blocks))"
     facing = "sequence(0, stray_blocks + if(component = largest, 0, other_blocks) - 1)"
     return (
-        labelled.join(pinned(layout), "bucket")
-        .selectExpr("bucket", "band", "doc_id", "component", f"{block} AS block", f"explode({facing}) AS facing")
+        documents.join(pinned(layout), "largest")
+        .selectExpr("largest", "bands", "doc_id", "component", f"{block} AS block", f"explode({facing}) AS facing")
         .selectExpr(
-            "xxhash64(bucket, least(block, facing), greatest(block, facing)) AS tile",
-            "band",
+            "xxhash64(largest, least(block, facing), greatest(block, facing)) AS tile",
+            "bands",
             "doc_id",
             "if(block = facing, doc_id, block) AS side",
             "component",
@@ -180,7 +205,7 @@ class _Search:
         proposed = _by_tile(tiles.join(signed, "doc_id")).mapInArrow(
             self._propose, "tile BIGINT, doc_id BIGINT, component BIGINT, partners ARRAY<BIGINT>"
         )
-        return _by_tile(proposed.join(texts, "doc_id")).mapInArrow(self._confirm, "one BIGINT, other BIGINT")
+        return pinned(_by_tile(proposed.join(texts, "doc_id")).mapInArrow(self._confirm, "one BIGINT, other BIGINT"))
 
     def _propose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The documents of the pairs whose signatures agree well enough, each with its later ``partners``."""
@@ -192,17 +217,22 @@ class _Search:
             yield rows.select(["tile", "doc_id", "component"]).append_column("partners", partners).filter(needed)
 
     def _agreeing_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A pair belongs to the first band that it shares, so that the others need not repeat it."""
-        band, side, component = (rows[name].to_numpy() for name in ("band", "side", "component"))
+        """A pair belongs to the first band that it shares, so only a tile that stands for that band tests it."""
+        side, component = rows["side"].to_numpy(), rows["component"].to_numpy()
         signature = list_parts(rows["signature"])[0].reshape(len(rows), -1)
         tiles, row = run_offsets(rows["tile"].to_numpy()), np.arange(len(rows))
+        bands, offsets = list_parts(rows["bands"])
+        stands_for = np.zeros(signature.shape, bool)
+        stands_for[np.repeat(row, np.diff(offsets)), bands] = True
+
         followers = np.repeat(tiles[1:], np.diff(tiles)) - row - 1
         for span in spans_within(followers, _PAIRS_AT_ONCE):
             earlier, later = np.repeat(row[span], followers[span]), ranges(row[span] + 1, followers[span])
             apart = (side[earlier] != side[later]) & (component[earlier] != component[later])
             earlier, later = earlier[apart], later[apart]
             differences = signature[earlier] ^ signature[later]
-            own = np.flatnonzero((differences == 0).argmax(axis=1) == band[earlier])
+            shared = differences == 0
+            own = np.flatnonzero(shared.any(axis=1) & stands_for[earlier, shared.argmax(axis=1)])
             own = own[(differences[own].view(np.uint8) == 0).sum(axis=1) >= self.banding.least_agreement]
             yield earlier[own], later[own]
 

@@ -41,31 +41,38 @@ STANDARD_RUBRIC: Rubric = {
     "related_party": [Cue(_CONNECTED_PARTIES, _DEALINGS, unless=_NO_DEALING)],
 }
 
-# Also knows common paraphrases, and more of the sentences that only look like a warning.
+_NEGATIONS = ("no", "not", "nor", "neither", "never", "none", "nothing", "without")
+_SURVIVAL = (
+    "going concern", "keep trading", "keep going", "carry on", "continue", "stay in business", "remain in business",
+    "survive", "survival", "pay its debts", "meet its liabilities", "meet its obligations", "future",
+)
+_DOUBTS = ("material uncertainty", "material uncertainties", "uncertain", "doubt", "doubts", "doubtful", "unable")
+_CLOSURE = ("wind", "wound up", "liquidate", "liquidation", "cease trading", "cease to trade", "stop trading")
+_DEPARTURES = (
+    "resigned", "resignation", "removed", "removal", "dismissed", "stepped down", "stood down", "withdrew", "quit",
+    "ceased to hold office", "ceased to act", "left office", "gave up", "terminated",
+)
+_RELATIVES = ("spouse", "wife", "husband", "son", "daughter", "brother", "sister", "father", "mother", "relative")
+_OTHER_DEALINGS = ("loans", "advanced", "borrowed", "bought", "rent", "rented", "rents", "fees", "owed", "owes")
+
+# Adds the everyday words for the same events. Its only vetoes are plain negation and what the definition of a
+# related party itself leaves out: balances within a group, and a claimed exemption.
 BROAD_RUBRIC: Rubric = {
     "going_concern": [
-        Cue(
-            ["going concern", "keep trading", "continue trading", "continue to trade"],
-            [*_GOING_CONCERN_SIGNS, "serious doubt", "significant doubt", "substantial doubt"],
-            unless=["no material uncertainty", "no serious", "no significant", "no substantial", "been resolved"],
-        ),
-        Cue(["break up", "liquidation"], ["basis", "value"], unless=["no", "not"]),
-        Cue(["intends", "intend", "decided"], ["wind", "liquidate", "cease trading"], unless=["no", "not"]),
-    ],
-    "auditor_resignation": [
-        Cue(
-            ["auditor", "auditors", "the audit"],
-            ["resigned", "removed", "dismissed", "stepped down", "stood down", "ceased to hold office"],
-            unless=["not", "noted that", "reported that"],
-        )
+        Cue(["going concern"], _GOING_CONCERN_SIGNS, unless=_NEGATIONS),
+        Cue(_SURVIVAL, _DOUBTS, unless=_NEGATIONS),
+        Cue(_SURVIVAL, ["may not", "might not", "cannot"]),
+        Cue(["going concern"], ["not a going", "no longer", "not appropriate", "not prepared", "not been prepared"]),
+        Cue(["break up", "liquidation"], ["basis", "value", "values"], unless=_NEGATIONS),
+        Cue(["intends", "intend", "decided", "resolved", "plans", "plan"], _CLOSURE, unless=_NEGATIONS),
     ],
+    "auditor_resignation": [Cue(["auditor", "auditors", "audit"], _DEPARTURES, unless=_NEGATIONS)],
     "related_party": [
-        Cue(_CONNECTED_PARTIES, _DEALINGS, unless=[*_NO_DEALING, "bank loan"]),
         Cue(
-            ["spouse", "wife", "husband", "son", "daughter", "brother", "sister"],
-            [*_DEALINGS, "fees", "rent"],
-            unless=_NO_DEALING,
-        ),
+            [*_CONNECTED_PARTIES, "board member", "chairman", *_RELATIVES],
+            [*_DEALINGS, *_OTHER_DEALINGS],
+            unless=[*_NEGATIONS, "group", "exemption"],
+        )
     ],
 }
 
@@ -86,7 +93,20 @@ def extract_disclosures(
     Everything runs inside the JVM with no shuffle. A document is only cut into sentences for a warning
     whose phrases occur somewhere in it.
     """
-    documents = texts.where("doc_text <> ''").selectExpr(*keep, "doc_text", "lower(doc_text) AS lowered")
+    return _judged(texts.where("doc_text <> ''"), rubric, keep)
+
+
+def replies_to_transcripts(answers: DataFrame) -> DataFrame:
+    """Turn each ``response`` that is a document's text into a model's reply about it, by the broad rubric."""
+    keep = [name for name in answers.columns if name != "response"]
+    texts = answers.selectExpr(*keep, "response AS doc_text", "response IS NOT NULL AS transcribed")
+    verdicts = (f"struct({flag} AS present, {quote} AS evidence) AS {flag}" for flag, quote in DISCLOSURES.items())
+    reply = f"if(transcribed, to_json(struct({', '.join(verdicts)}, accounts_kind)), NULL) AS response"
+    return _judged(texts, BROAD_RUBRIC, [*keep, "transcribed"]).selectExpr(*keep, reply)
+
+
+def _judged(texts: DataFrame, rubric: Rubric, keep: Sequence[str]) -> DataFrame:
+    documents = texts.selectExpr(*keep, "doc_text", "lower(doc_text) AS lowered")
     quoted = documents.selectExpr(
         *keep,
         *(f"{_first_sentence(rubric[flag])} AS {evidence}" for flag, evidence in DISCLOSURES.items()),

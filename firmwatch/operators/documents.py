@@ -8,8 +8,9 @@ from firmwatch.functions.payloads import parse_items, parse_object
 from firmwatch.functions.pdf import is_pdf
 from firmwatch.functions.sql import evaluated_once, one_of
 from firmwatch.functions.values import iso_date
+from firmwatch.operators.merge import greatest_per_key
 from firmwatch.operators.responses import RECENCY
-from firmwatch.operators.skew import salted_join
+from firmwatch.operators.skew import rows_with_keys, salted_join
 
 METADATA = "application/json"
 XHTML = "application/xhtml+xml"
@@ -132,6 +133,44 @@ def pdf_candidates(targets: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def pdf_problems(left_out: DataFrame, responses: DataFrame) -> DataFrame:
+    """Why each target that :func:`pdf_candidates` gave no PDF is still waiting, without reading any payload again."""
+    return pdf_candidates(left_out, responses.withColumn("payload", F.lit(b""))).select("company_number", "problem")
+
+
+def pdf_digests(pdfs: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+    """The SHA-256 of each company's PDF, if it has one; for all companies or for the given ones."""
+    chosen = pdfs if companies is None else rows_with_keys(pdfs, companies)
+    return chosen.where("pdf_bytes IS NOT NULL").selectExpr("company_number", "sha2(pdf_bytes, 256) AS pdf_sha256")
+
+
+def new_deliveries(scans: DataFrame, pdfs: DataFrame) -> DataFrame:
+    """Each company's last delivered PDF, by ``scan_id``, if it is to be ``inserted`` or ``updated`` among ``pdfs``."""
+    delivered = scans.where(is_pdf("pdf_bytes")).select("company_number", "fetched_at", "scan_id")
+    return (
+        greatest_per_key(delivered, ["company_number"])
+        .join(pdfs.selectExpr("company_number", "fetched_at AS stored_at"), "company_number", "left")
+        .where("stored_at IS NULL OR fetched_at > stored_at")
+        .selectExpr("company_number", "scan_id", "if(stored_at IS NULL, 'inserted', 'updated') AS action")
+    )
+
+
+def delivered_pdfs(scans: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The chosen ``deliveries`` as rows for the PDF table, their bytes unchanged."""
+    return (
+        rows_with_keys(scans, deliveries.select("scan_id"))
+        .dropDuplicates(["scan_id"])
+        .withColumn("size_bytes", F.octet_length("pdf_bytes"))
+        .select("company_number", "filing_date", "accounts_type", "pdf_bytes", "size_bytes", "fetched_at")
+    )
+
+
+def refused_scans(scans: DataFrame) -> DataFrame:
+    """Each delivery that is no PDF, once, with the ``problem``."""
+    problem = "if(octet_length(pdf_bytes) > 0, 'not_a_pdf', 'empty') AS problem"
+    return scans.where(f"NOT {is_pdf('pdf_bytes')}").selectExpr("scan_id", "company_number", problem).distinct()
+
+
 def _last_downloads(responses: DataFrame, **media_types: str) -> DataFrame:
     """One row per document link, with the last download of each named media type as a struct, or null."""
     download = f"struct({', '.join(RECENCY)}, status, payload)"

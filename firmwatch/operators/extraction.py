@@ -70,11 +70,6 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
     return replies.where("outcome <> 'accepted'").select("call_id", "company_number", "outcome", "response").distinct()
 
 
-def companies_with_pdf(pdfs: DataFrame) -> DataFrame:
-    """The numbers of the companies that have a document for a model to read."""
-    return pdfs.where("pdf_bytes IS NOT NULL").select("company_number")
-
-
 def extracted_flags(replies: DataFrame, companies: DataFrame) -> DataFrame:
     """The findings of the last accepted reply for each of ``companies`` that has one."""
     return (

@@ -2,117 +2,140 @@
 
 Every JSON leaf is declared as text and typed afterwards, so quoted numbers and booleans are understood and
 one unreadable value never costs the rest of its row. ``audit`` adds a column that names such values.
+
+Strict parsing hides a payload's fields from the optimizer. A caller that needs only some ``columns`` therefore
+names them, and no other field is parsed.
 """
 
+import re
+from collections.abc import Collection, Iterable, Mapping
+
 from pyspark.sql import DataFrame
 
-from firmwatch.functions.payloads import parse_items, parse_object
+from firmwatch.functions.payloads import parse_items, parse_object, text_fields
 from firmwatch.functions.values import boolean, integer, iso_date, read_columns
 
-PROFILE_FIELDS = """
-    company_name STRING, company_status STRING, type STRING, date_of_creation STRING,
-    accounts STRUCT<next_accounts STRUCT<due_on STRING, overdue STRING>, last_accounts STRUCT<type STRING>>,
-    confirmation_statement STRUCT<next_due STRING, overdue STRING>,
-    has_insolvency_history STRING, has_charges STRING, has_been_liquidated STRING"""
-
-OFFICER_LIST_FIELDS = "active_count STRING, resigned_count STRING, total_results STRING, items_per_page STRING"
-
-OFFICER_FIELDS = """
-    name STRING, officer_role STRING, person_number STRING, links STRUCT<officer STRUCT<appointments STRING>>,
-    appointed_on STRING, appointed_before STRING, resigned_on STRING, is_pre_1992_appointment STRING,
-    date_of_birth STRUCT<month STRING, year STRING>, nationality STRING, country_of_residence STRING,
-    address STRUCT<postal_code STRING>"""
-
-FILING_FIELDS = "date STRING, type STRING, category STRING, subcategory STRING, description STRING"
-
-APPOINTMENT_FIELDS = """
-    appointed_to STRUCT<company_number STRING, company_name STRING, company_status STRING>,
-    officer_role STRING, appointed_on STRING, resigned_on STRING"""
-
-
-def flatten_profiles(enrichment: DataFrame, audit: bool = False) -> DataFrame:
+Columns = Collection[str] | None
+
+# Each table's columns, as expressions over its parsed payloads, and the readers that type some of them.
+PROFILE_COLUMNS = {
+    "company_name": "live.company_name",
+    "live_status": "live.company_status",
+    "company_type": "live.type",
+    "accounts_due_on": "live.accounts.next_accounts.due_on",
+    "accounts_overdue": "live.accounts.next_accounts.overdue",
+    "last_accounts_type": "live.accounts.last_accounts.type",
+    "conf_stmt_due": "live.confirmation_statement.next_due",
+    "conf_stmt_overdue": "live.confirmation_statement.overdue",
+    "has_insolvency_history": "live.has_insolvency_history",
+    "has_charges": "live.has_charges",
+    "has_been_liquidated": "live.has_been_liquidated",
+    "date_of_creation": "live.date_of_creation",
+    "active_officer_count": "board.active_count",
+    "resigned_officer_count": "board.resigned_count",
+    "total_officer_count": "board.total_results",
+    "officers_truncated": f"{integer('board.total_results')} > {integer('board.items_per_page')}",
+    "fetched_at": "fetched_at",
+}
+_PROFILE_READERS = {
+    **dict.fromkeys(["accounts_due_on", "conf_stmt_due", "date_of_creation"], iso_date),
+    **dict.fromkeys(["accounts_overdue", "conf_stmt_overdue"], boolean),
+    **dict.fromkeys(["has_insolvency_history", "has_charges", "has_been_liquidated"], boolean),
+    **dict.fromkeys(["active_officer_count", "resigned_officer_count", "total_officer_count"], integer),
+}
+
+_IS_CORPORATE = "startswith(item.officer_role, 'corporate-')"
+_STILL_SERVES = "item.resigned_on IS NULL"
+
+_OFFICER_COLUMNS = {
+    "officer_name": "item.name",
+    "officer_role": "item.officer_role",
+    "person_number": "item.person_number",
+    "officer_id": "nullif(split_part(item.links.officer.appointments, '/', 3), '')",
+    "is_corporate": _IS_CORPORATE,
+    "appointed_on": "item.appointed_on",
+    "appointed_before": "item.appointed_before",
+    "appointed_effective": f"coalesce({iso_date('item.appointed_on')}, {iso_date('item.appointed_before')})",
+    "resigned_on": "item.resigned_on",
+    "is_active_officer": _STILL_SERVES,
+    "is_pre_1992": "item.is_pre_1992_appointment <=> 'true'",
+    "dob_month": "item.date_of_birth.month",
+    "dob_year": "item.date_of_birth.year",
+    "nationality": "item.nationality",
+    "country_of_residence": "item.country_of_residence",
+    "officer_postcode": "item.address.postal_code",
+}
+_OFFICER_READERS = {
+    **dict.fromkeys(["appointed_on", "appointed_before", "resigned_on"], iso_date),
+    **dict.fromkeys(["dob_month", "dob_year"], integer),
+}
+
+_FILING_COLUMNS = {
+    f"filing_{name}": f"item.{name}" for name in ("date", "type", "category", "subcategory", "description")
+}
+
+_LINK_COLUMNS = {
+    "linked_company_number": "item.appointed_to.company_number",
+    "linked_company_name": "item.appointed_to.company_name",
+    "linked_company_status": "item.appointed_to.company_status",
+    "officer_role": "item.officer_role",
+    "appointed_on": iso_date("item.appointed_on"),
+    "resigned_on": iso_date("item.resigned_on"),
+}
+
+
+def flatten_profiles(enrichment: DataFrame, columns: Columns = None, audit: bool = False) -> DataFrame:
     """One row per stored profile, with the officer counts. A company that the API didn't know is all nulls."""
+    chosen = _chosen(PROFILE_COLUMNS, columns)
     parsed = enrichment.where("profile IS NOT NULL").selectExpr(
         "company_number",
         "fetched_at",
-        f"{parse_object('profile', PROFILE_FIELDS)} AS live",
-        f"{parse_object('officers', OFFICER_LIST_FIELDS)} AS board",
-    )
-    text = parsed.selectExpr(
-        "company_number",
-        "live.company_name",
-        "live.company_status AS live_status",
-        "live.type AS company_type",
-        "live.accounts.next_accounts.due_on AS accounts_due_on",
-        "live.accounts.next_accounts.overdue AS accounts_overdue",
-        "live.accounts.last_accounts.type AS last_accounts_type",
-        "live.confirmation_statement.next_due AS conf_stmt_due",
-        "live.confirmation_statement.overdue AS conf_stmt_overdue",
-        "live.has_insolvency_history",
-        "live.has_charges",
-        "live.has_been_liquidated",
-        "live.date_of_creation",
-        "board.active_count AS active_officer_count",
-        "board.resigned_count AS resigned_officer_count",
-        "board.total_results AS total_officer_count",
-        f"{integer('board.total_results')} > {integer('board.items_per_page')} AS officers_truncated",
-        "fetched_at",
+        f"{parse_object('profile', _fields_of('live', chosen))} AS live",
+        f"{parse_object('officers', _fields_of('board', chosen))} AS board",
     )
-    readers = {
-        **dict.fromkeys(["accounts_due_on", "conf_stmt_due", "date_of_creation"], iso_date),
-        **dict.fromkeys(["accounts_overdue", "conf_stmt_overdue"], boolean),
-        **dict.fromkeys(["has_insolvency_history", "has_charges", "has_been_liquidated"], boolean),
-        **dict.fromkeys(["active_officer_count", "resigned_officer_count", "total_officer_count"], integer),
-    }
-    return read_columns(text, readers, audit)
+    return read_columns(parsed.selectExpr("company_number", *_named(chosen)), _PROFILE_READERS, audit)
 
 
-def flatten_officers(enrichment: DataFrame, audit: bool = False) -> DataFrame:
+def flatten_officers(enrichment: DataFrame, columns: Columns = None, audit: bool = False) -> DataFrame:
     """One row per listed appointment. An unreadable resignation date still means that the officer left."""
-    posts = enrichment.selectExpr("company_number", f"inline({parse_items('officers', OFFICER_FIELDS)})")
-    text = posts.selectExpr(
-        "company_number",
-        "name AS officer_name",
-        "officer_role",
-        "person_number",
-        "nullif(split_part(links.officer.appointments, '/', 3), '') AS officer_id",
-        "startswith(officer_role, 'corporate-') AS is_corporate",
-        "appointed_on",
-        "appointed_before",
-        f"coalesce({iso_date('appointed_on')}, {iso_date('appointed_before')}) AS appointed_effective",
-        "resigned_on",
-        "resigned_on IS NULL AS is_active_officer",
-        "is_pre_1992_appointment <=> 'true' AS is_pre_1992",
-        "date_of_birth.month AS dob_month",
-        "date_of_birth.year AS dob_year",
-        "nationality",
-        "country_of_residence",
-        "address.postal_code AS officer_postcode",
-    )
-    readers = {
-        **dict.fromkeys(["appointed_on", "appointed_before", "resigned_on"], iso_date),
-        **dict.fromkeys(["dob_month", "dob_year"], integer),
-    }
-    return read_columns(text, readers, audit)
+    posts = _items(enrichment, ["company_number"], "officers", _chosen(_OFFICER_COLUMNS, columns))
+    return read_columns(posts, _OFFICER_READERS, audit)
 
 
 def flatten_filings(enrichment: DataFrame, audit: bool = False) -> DataFrame:
     """One row per listed filing, undated ones included."""
-    items = enrichment.selectExpr("company_number", f"inline({parse_items('filing_history', FILING_FIELDS)})")
-    text = items.selectExpr("company_number", *(f"{name} AS filing_{name}" for name in items.columns[1:]))
-    return read_columns(text, {"filing_date": iso_date}, audit)
+    filings = _items(enrichment, ["company_number"], "filing_history", _FILING_COLUMNS)
+    return read_columns(filings, {"filing_date": iso_date}, audit)
 
 
-def flatten_appointments(histories: DataFrame) -> DataFrame:
+def flatten_appointments(histories: DataFrame, columns: Columns = None) -> DataFrame:
     """One officer-to-company link per item of each history; repeats and resigned posts are kept."""
-    items = parse_items("appointments", APPOINTMENT_FIELDS)
-    return histories.selectExpr("officer_id", "officer_name", f"inline({items})").selectExpr(
-        "officer_id",
-        "officer_name",
-        "appointed_to.company_number AS linked_company_number",
-        "appointed_to.company_name AS linked_company_name",
-        "appointed_to.company_status AS linked_company_status",
-        "officer_role",
-        f"{iso_date('appointed_on')} AS appointed_on",
-        f"{iso_date('resigned_on')} AS resigned_on",
-    )
+    return _items(histories, ["officer_id", "officer_name"], "appointments", _chosen(_LINK_COLUMNS, columns))
+
+
+def history_posts(histories: DataFrame) -> DataFrame:
+    """The posts in officers' own histories, judged as :func:`flatten_officers` judges those in a company's list."""
+    columns = {
+        "company_number": _LINK_COLUMNS["linked_company_number"],
+        "is_corporate": _IS_CORPORATE,
+        "is_active_officer": _STILL_SERVES,
+    }
+    return _items(histories, ["officer_id"], "appointments", columns)
+
+
+def _items(table: DataFrame, kept: list[str], payload: str, columns: Mapping[str, str]) -> DataFrame:
+    items = table.selectExpr(*kept, f"explode({parse_items(payload, _fields_of('item', columns))}) AS item")
+    return items.selectExpr(*kept, *_named(columns))
+
+
+def _chosen(expressions: Mapping[str, str], columns: Columns) -> dict[str, str]:
+    return {name: value for name, value in expressions.items() if columns is None or name in columns}
+
+
+def _named(expressions: Mapping[str, str]) -> Iterable[str]:
+    return (f"{value} AS {name}" for name, value in expressions.items())
+
+
+def _fields_of(payload: str, expressions: Mapping[str, str]) -> str:
+    """The fields of one parsed payload that the expressions read."""
+    return text_fields(re.findall(rf"\b{payload}\.([\w.]+)", " ".join(expressions.values())))

@@ -1,7 +1,5 @@
 """Officers who keep sitting on the same boards."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +7,10 @@ from firmwatch.operators.network import SHOWN_INSOLVENT
 from firmwatch.operators.skew import every_slice, one_slice, salted_join
 from firmwatch.session import checkpoint
 
-# Posts at a company with more than this many are matched within periods, so that only those near in time meet.
+# A board with at most this many posts is cheap to pair in full.
 CROWDED_POSTS = 64
 
-# The periods: their length, and the span outside which all days fall into the first or last of them.
-_PERIOD_DAYS = 180
-_LAST_PERIOD = (date(2050, 1, 1) - date(1970, 1, 1)).days // _PERIOD_DAYS
-
-# A company's posts are matched in one task for every this many.
+# Posts that may meet are matched in one task for every this many.
 _POSTS_PER_TASK = 5000
 
 _OPEN_END = 10**9
@@ -26,91 +20,148 @@ _PAIR = ["officer_a", "officer_b"]
 def co_director_pairs(links: DataFrame, crowded_posts: int = CROWDED_POSTS) -> DataFrame:
     """Pairs of officers with overlapping posts at two or more companies, and how many of those failed.
 
-    Pairing everyone on each board would be quadratic in a crowded company. But of two shared companies,
-    the less crowded is neither officer's most crowded one. So pairs are only looked for away from each
-    officer's most crowded company, and just the pairs found are then checked at the one company that can
-    have been left out. The result is exact.
+    Pairing everyone on a board is quadratic in a crowded company, and pairing all of an officer's companies is
+    quadratic in a busy officer. Each post therefore takes the cheaper way (Chiba and Nishizeki, 1985). It is *crowded*
+    if its board has more posts than its officer and than ``crowded_posts``. Any other post meets its whole board, and
+    only the pairs found that way are looked up on crowded boards. Crowded posts are joined on two companies at once,
+    so two officers who share a single crowded board are never paired. The result is exact.
     """
-    seats = checkpoint(_seats(links))
-    busiest = seats.groupBy("officer_id").agg(F.expr("max(struct(posts, company)) AS busiest"))
-    ranked = salted_join(seats, busiest, "officer_id", spread_by="company, began, ended")
-    quieter = ranked.where("company <> busiest.company")
-    met = checkpoint(_meetings(quieter, crowded_posts))
-
-    def seats_of(officer: str) -> DataFrame:
-        return seats.selectExpr(
-            f"officer_id AS {officer}", "company", f"struct(began, ended, insolvent) AS {officer}_post"
-        )
-
-    also_met = (
-        met.selectExpr(*_PAIR, "left_out AS company")
-        .distinct()
-        .join(seats_of("officer_a"), ["officer_a", "company"])
-        .join(seats_of("officer_b"), ["officer_b", "company"])
-        .where(_overlap("officer_a_post", "officer_b_post"))
-        .select(*_PAIR, "company", "officer_a_post.insolvent")
-        .distinct()
-    )
+    seats = checkpoint(_seats(links, crowded_posts))
+    crowded = seats.where("crowded")
+    met = checkpoint(_meetings(seats.where("NOT crowded"), seats))
+    shared = met.unionByName(_also_met(met, crowded)).unionByName(_met_twice(crowded))
     return (
-        met.drop("left_out")
-        .unionByName(also_met)
+        shared.selectExpr("least(one, other) AS officer_a", "greatest(one, other) AS officer_b", "company", "insolvent")
+        .distinct()
         .groupBy(_PAIR)
         .agg(F.expr("count(*) AS shared_companies"), F.expr("count_if(insolvent) AS shared_insolvent"))
         .where("shared_companies >= 2")
     )
 
 
-def _seats(links: DataFrame) -> DataFrame:
-    """The distinct posts at companies that have several, each with its company's size and insolvency."""
+def _seats(links: DataFrame, crowded_posts: int) -> DataFrame:
+    """The distinct posts whose company and officer both have several, with what is known of the two.
+
+    A board's time from its first to its last arrival is cut into ``periods`` as long as its average post, so that a
+    post touches only a few of them.
+    """
     posts = checkpoint(
         links.where("linked_company_number IS NOT NULL")
         .selectExpr(
             "officer_id",
             "linked_company_number AS company",
-            f"coalesce(unix_date(appointed_on), -{_OPEN_END}) AS began",
-            f"coalesce(unix_date(resigned_on), {_OPEN_END}) AS ended",
+            "unix_date(appointed_on) AS began",
+            "unix_date(resigned_on) AS ended",
             f"{SHOWN_INSOLVENT} AS shown_insolvent",
         )
         .distinct()
     )
-    boards = posts.groupBy("company").agg(F.expr("count(*) AS posts"), F.expr("bool_or(shown_insolvent) AS insolvent"))
-    shared = boards.where("posts > 1")
-    return salted_join(posts.drop("shown_insolvent"), shared, "company", spread_by="officer_id, began, ended")
-
-
-def _meetings(seats: DataFrame, crowded_posts: int) -> DataFrame:
-    """The distinct pairs and companies with overlapping posts, found where one begins during the other."""
-
-    def period(day: str) -> str:
-        return f"if(posts > {crowded_posts}, least(greatest({day} div {_PERIOD_DAYS}, 0), {_LAST_PERIOD}), 0)"
-
-    post = "struct(officer_id, began, ended, busiest)"
-    slices = f"int(ceil(posts / {_POSTS_PER_TASK}))"
-    arrivals = seats.selectExpr(
-        "company", f"{period('began')} AS period", f"{one_slice('officer_id', slices)} AS salt", f"{post} AS arriving"
+    first, last = "coalesce(min(began), 0)", "coalesce(max(began), 0)"
+    ends = f"coalesce(sum(ended), 0) + count_if(ended IS NULL) * {last}"
+    beginnings = f"coalesce(sum(began), 0) + count_if(began IS NULL) * {first}"
+    boards = posts.groupBy("company").agg(
+        F.expr("count(*) AS posts"),
+        F.expr("bool_or(shown_insolvent) AS insolvent"),
+        F.expr(f"{first} AS first_day"),
+        F.expr(f"{last} AS last_day"),
+        F.expr(f"greatest((({ends}) - ({beginnings})) div count(*), 1) AS period_days"),
     )
-    sitting = seats.withColumn("salt", F.expr(every_slice(slices))).selectExpr(
+    careers = posts.groupBy("officer_id").agg(F.expr("count(*) AS career"))
+    seated = checkpoint(salted_join(posts, careers.where("career > 1"), "officer_id", "company, began, ended"))
+    return salted_join(seated, boards.where("posts > 1"), "company", "officer_id, began, ended").selectExpr(
+        "officer_id",
+        "career",
         "company",
-        f"explode(sequence({period('began')}, {period('greatest(began, ended)')})) AS period",
-        "salt",
-        f"{post} AS sitting",
+        "posts",
         "insolvent",
+        f"coalesce(began, -{_OPEN_END}) AS began",
+        f"coalesce(ended, {_OPEN_END}) AS ended",
+        "first_day",
+        "period_days",
+        "(last_day - first_day) div period_days + 1 AS periods",
+        f"posts > greatest(career, {crowded_posts}) AS crowded",
     )
+
+
+def _meetings(visitors: DataFrame, seats: DataFrame) -> DataFrame:
+    """Whom the ``visitors`` overlap with on their boards. Of each pair, ``one`` has the shorter career."""
+    slices = f"int(ceil(posts / {_POSTS_PER_TASK}))"
+    post = "struct(career, officer_id, began, ended)"
+    visiting = visitors.selectExpr("company", f"{every_slice(slices)} AS salt", f"{post} AS visiting")
+    own_slice = one_slice("officer_id", slices)
+    sitting = seats.selectExpr("company", f"{own_slice} AS salt", f"{post} AS sitting", "insolvent")
     return (
-        arrivals.hint("merge")
-        .join(sitting, ["company", "period", "salt"])
-        .where("arriving.officer_id <> sitting.officer_id AND sitting.began <= arriving.began")
-        .where(_overlap("arriving", "sitting"))
+        visiting.hint("merge")
+        .join(sitting, ["company", "salt"])
+        .where(f"visiting.officer_id <> sitting.officer_id AND {_overlap('visiting', 'sitting')}")
         .selectExpr(
-            "least(arriving.officer_id, sitting.officer_id) AS officer_a",
-            "greatest(arriving.officer_id, sitting.officer_id) AS officer_b",
+            "least(visiting, sitting).officer_id AS one",
+            "greatest(visiting, sitting).officer_id AS other",
             "company",
             "insolvent",
-            "least(arriving.busiest, sitting.busiest).company AS left_out",
         )
         .distinct()
     )
 
 
+def _also_met(met: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The crowded boards on which pairs that have met overlap too, looked up from the shorter career."""
+
+    def seats_of(officer: str) -> DataFrame:
+        return crowded.selectExpr(
+            f"officer_id AS {officer}", "company", f"struct(began, ended, insolvent) AS {officer}_post"
+        )
+
+    return (
+        met.select("one", "other")
+        .distinct()
+        .join(seats_of("one"), "one")
+        .join(seats_of("other"), ["other", "company"])
+        .where(_overlap("one_post", "other_post"))
+        .select("one", "other", "company", "one_post.insolvent")
+    )
+
+
+def _met_twice(crowded: DataFrame) -> DataFrame:
+    """Both companies of every two officers whose crowded posts overlap at two.
+
+    They are matched within the periods of whichever board has more of them, where one begins during the other.
+    """
+    posts = crowded.selectExpr("officer_id", "struct(*) AS post")
+    doubles = (
+        posts.toDF("officer_id", "timed")
+        .join(posts.toDF("officer_id", "second"), "officer_id")
+        .where("(timed.periods, timed.company) > (second.periods, second.company)")
+    )
+
+    def period(day: str) -> str:
+        return f"least(greatest(({day} - timed.first_day) div timed.period_days, 0), timed.periods - 1)"
+
+    def keyed(rows: DataFrame, periods: str, salt: str, name: str) -> DataFrame:
+        return rows.withColumn("period", F.expr(periods)).selectExpr(
+            "array(timed.company, second.company) AS companies",
+            "period",
+            f"{salt} AS salt",
+            f"struct(officer_id, timed, second) AS {name}",
+        )
+
+    slices = f"int(ceil(timed.posts / timed.periods / {_POSTS_PER_TASK}))"
+    spanned = f"explode(sequence({period('timed.began')}, {period('greatest(timed.began, timed.ended)')}))"
+    arriving = keyed(doubles, period("timed.began"), one_slice("officer_id", slices), "arriving")
+    return (
+        arriving.hint("merge")
+        .join(keyed(doubles, spanned, every_slice(slices), "sitting"), ["companies", "period", "salt"])
+        .where("(sitting.timed.began, sitting.officer_id) < (arriving.timed.began, arriving.officer_id)")
+        .where("arriving.officer_id <> sitting.officer_id")
+        .where(f"{_overlap('arriving.timed', 'sitting.timed')} AND {_overlap('arriving.second', 'sitting.second')}")
+        .selectExpr(
+            "arriving.officer_id AS one",
+            "sitting.officer_id AS other",
+            "explode(array(sitting.timed, sitting.second)) AS post",
+        )
+        .select("one", "other", "post.company", "post.insolvent")
+    )
+
+
 def _overlap(one: str, other: str) -> str:
     return f"{one}.began <= {other}.ended AND {other}.began <= {one}.ended"

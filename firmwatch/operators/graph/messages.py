@@ -25,7 +25,9 @@ class LinkGraph:
             .agg(F.expr(f"count_if({SHOWN_INSOLVENT}) > 0 AS insolvent"))
         )
         hubs = {side: hot_keys(edges, side) for side in (OFFICER, COMPANY)}
-        self._salted = not hubs[OFFICER].union(hubs[COMPANY]).isEmpty()
+        self._salted = any(found is not None for found in hubs.values())
+        for side, found in hubs.items():
+            hubs[side] = edges.selectExpr(side, "1 AS slices").limit(0) if found is None else found
         self._key = ["node", "salt"] if self._salted else ["node"]
         # Adaptive execution has already fitted the checkpoint's partitions to its size.
         self._partitions = max(edges.rdd.getNumPartitions(), 2)
@@ -55,9 +57,9 @@ class LinkGraph:
     def _lay_out(self, edges: DataFrame, sender: str, receiver: str, hubs: dict[str, DataFrame]) -> DataFrame:
         if self._salted:
             edges = (
-                edges.join(F.broadcast(hubs[sender]), sender, "left")
+                edges.join(hubs[sender], sender, "left")
                 .selectExpr(*edges.columns, f"{one_slice(receiver)} AS salt")
-                .join(F.broadcast(hubs[receiver].toDF(receiver, "receiver_slices")), receiver, "left")
+                .join(hubs[receiver].toDF(receiver, "receiver_slices"), receiver, "left")
             )
         arcs = edges.withColumnsRenamed({sender: "node", receiver: "receiver"})
         return arcs.repartition(self._partitions, *self._key).sortWithinPartitions(self._key)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from firmwatch.functions.pdf import text_layer
 from firmwatch.functions.sql import literal
+from firmwatch.operators.disclosures import replies_to_transcripts
 
 Reader = Callable[[bytes], str]
 
@@ -33,16 +34,22 @@ _END_OF_FILE = b"%%EOF"
 
 @dataclass(frozen=True)
 class DocumentModel:
-    """A named model. ``load`` runs once per task and returns the function that answers for one document."""
+    """A named model. ``load`` runs once per task and returns the function that answers for one document.
+
+    ``finish`` is for a model that does part of its work in Spark: it rewrites the ``response`` column of a frame.
+    """
 
     name: str
     load: Callable[[], Reader]
+    prompt_version: str = "v1"
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
 
 def infer_documents(pdfs: DataFrame, model: DocumentModel) -> DataFrame:
     """The model's raw ``response`` to every non-null PDF, or the ``error`` with which it failed on that one.
 
-    Every evaluation of the result calls the model again, so store it before using it.
+    Each row names its model, its prompt and the digest of its PDF. Every evaluation of the result calls the model
+    again, so store it before using it.
     """
     load = model.load
 
@@ -51,15 +58,21 @@ def infer_documents(pdfs: DataFrame, model: DocumentModel) -> DataFrame:
         for batch in batches:
             read = read or load()
             answers = [_attempt(read, pdf) for pdf in batch["pdf_bytes"]]
-            yield pd.DataFrame(answers, columns=["response", "error"]).assign(company_number=batch["company_number"])
+            yield batch.drop(columns="pdf_bytes").join(pd.DataFrame(answers, columns=["response", "error"]))
 
-    return (
+    answers = (
         pdfs.where("pdf_bytes IS NOT NULL")
-        .select("company_number", "pdf_bytes")
-        .mapInPandas(answer_batches, "company_number STRING, response STRING, error STRING")
-        .selectExpr(
-            "company_number", f"{literal(model.name)} AS model", "response", "error IS NOT NULL AS failed", "error"
-        )
+        .selectExpr("company_number", "sha2(pdf_bytes, 256) AS pdf_sha256", "pdf_bytes")
+        .mapInPandas(answer_batches, "company_number STRING, pdf_sha256 STRING, response STRING, error STRING")
+    )
+    return (model.finish(answers) if model.finish else answers).selectExpr(
+        "company_number",
+        f"{literal(model.name)} AS model",
+        "response",
+        "error IS NOT NULL AS failed",
+        "error",
+        "pdf_sha256",
+        f"{literal(model.prompt_version)} AS prompt_version",
     )
 
 
@@ -83,12 +96,10 @@ def _digest(pdf: bytes) -> str:
 
 
 def _transcript(pdf: bytes) -> str:
-    text = text_layer(_whole(pdf))
-    if not text.strip():
-        raise ValueError("the PDF has no text layer")
-    return text
+    return text_layer(_whole(pdf))
 
 
-# Two models that need no service: one fingerprints whole documents, one transcribes their text layer.
+# Two models that need no service. One fingerprints whole documents. The other transcribes those that are all
+# plain text, judges them in Spark by phrase rules and replies as the brief asks; it fails on every other PDF.
 DIGEST = DocumentModel("digest", lambda: _digest)
-TEXT_LAYER = DocumentModel("text-layer", lambda: _transcript)
+PHRASE_READER = DocumentModel("phrase-reader", lambda: _transcript, finish=replies_to_transcripts)

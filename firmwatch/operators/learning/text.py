@@ -1,8 +1,8 @@
 """Learning the three warnings and the kind of accounts from hand-labelled text.
 
-Both models are logistic regressions on whether a document contains certain words and word pairs. The
-vocabulary is cut to the terms most associated with a label before fitting, so the gradients that tasks
-exchange stay small however large the corpus is. Each is a plain ``PipelineModel`` that needs only ``doc_text``.
+Both models are logistic regressions on which words and word pairs a document contains. All terms are hashed
+into a fixed number of features, so the gradients that tasks exchange have one size however large the corpus is,
+and regularisation chooses among them. Each is a plain ``PipelineModel`` that needs only ``doc_text``.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from firmwatch.operators.learning.holdout import HELD_OUT
 from firmwatch.policy import ACCOUNTS_KINDS, DISCLOSURES
 from firmwatch.session import checkpoint, concurrently, on_all_cores
 
-TERMS_PER_TARGET = 100
-REGULARISATION = 0.01
+HASHED_FEATURES = 2**16
+REGULARISATION = 0.003
 
 # Below one half, because a missed warning costs more than a false alarm.
 WARNING_CUT_OFF = 0.35
@@ -96,20 +96,16 @@ def _fit(examples: DataFrame, targets: Mapping[str, str], prior: tuple[float, ..
         .selectExpr("company_number", "doc_text", *(f"{number} AS {name}" for name, number in targets.items()))
         .dropna("all", subset=list(targets))
     )
-    training = checkpoint(tokenizer.transform(on_all_cores(labelled, "company_number")).select("terms", *targets))
-    vocabulary = _telling_terms(training, list(targets), len(prior))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "features", binary=True)
+    training = tokenizer.transform(on_all_cores(labelled, "company_number")).select("terms", *targets)
+    vectorizer = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
     imagined = rows_of(
         {"terms": "CAST(array() AS ARRAY<STRING>)", **dict.fromkeys(targets, str(number)), "weight": literal(weight)}
         for number, weight in enumerate(prior)
     )
     weighted = training.selectExpr("*", "1D AS weight").unionByName(spark.sql(f"SELECT {imagined}"))
-    # Most documents look alike in so small a vocabulary, so the fits run on distinct rows with weights.
-    patterns = checkpoint(
-        vectorizer.transform(weighted).groupBy("features", *targets).agg(F.expr("sum(weight) AS weight"))
-    )
-    classifiers = concurrently(spark, [partial(_fit_target, patterns, name) for name in targets])
+    vectors = checkpoint(vectorizer.transform(weighted).drop("terms").hint("rebalance"))
+    classifiers = concurrently(spark, [partial(_fit_target, vectors, name) for name in targets])
     return PipelineModel([tokenizer, vectorizer, *classifiers])
 
 
@@ -121,30 +117,8 @@ def _fit_target(vectors: DataFrame, target: str) -> LogisticRegressionModel:
         probabilityCol=f"{target}_probability",
         rawPredictionCol=f"{target}_margin",
         regParam=REGULARISATION,
+        # Standardising would lift the penalty from rare terms, such as names, and let them fit wrong labels.
+        standardization=False,
         tol=1e-3,
     )
     return regression.fit(vectors.where(f"{target} IS NOT NULL"))
-
-
-def _telling_terms(training: DataFrame, targets: list[str], classes: int) -> list[str]:
-    """For each class of each target, the terms with the highest chi-squared statistic against the rest."""
-    # With two classes the second says the same as the first.
-    splits = [(target, number) for target in targets for number in range(classes if classes > 2 else 1)]
-    tallies = ", ".join(
-        f"struct(double(count_if({target} = {number})) AS inside, double(count_if({target} <> {number})) AS outside)"
-        for target, number in splits
-    )
-    chi_squared = """try_divide(
-        pow(own.inside * total.outside - own.outside * total.inside, 2),
-        (own.inside + own.outside) * (total.inside + total.outside - own.inside - own.outside))"""
-    best = (
-        training.selectExpr("explode(terms) AS term", *targets)
-        .groupBy("term")
-        .agg(F.expr(f"array({tallies}) AS tallies"))
-        .withColumn("totals", training.selectExpr(f"array({tallies})").scalar())
-        .selectExpr("term", "totals", "posexplode(tallies) AS (split, own)")
-        .withColumn("total", F.expr("totals[split]"))
-        .withColumn("place", F.expr(f"row_number() OVER (PARTITION BY split ORDER BY {chi_squared} DESC, term)"))
-        .where(f"place <= {TERMS_PER_TARGET}")
-    )
-    return sorted({row.term for row in best.select("term").collect()})

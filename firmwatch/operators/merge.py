@@ -23,6 +23,13 @@ def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFr
     return kept.select(*current.columns).unionByName(updates)
 
 
+def not_older(updates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``updates`` without those that come before the ``stored`` row of their key in ``order``."""
+    place = f"struct({', '.join(order)})"
+    compared = updates.join(stored.selectExpr(*key, f"{place} AS stored_place"), list(key), "left")
+    return compared.where(f"stored_place IS NULL OR {place} >= stored_place").select(updates.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

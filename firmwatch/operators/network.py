@@ -21,6 +21,9 @@ from firmwatch.session import checkpoint
 SHOWN_INSOLVENT = one_of("linked_company_status", INSOLVENT_STATUSES)
 SHOWN_DISSOLVED = f"linked_company_status = {literal(DISSOLVED_STATUS)}"
 
+# What the network rule and the walks through the network read of a link.
+LINK_COLUMNS = ("officer_id", "officer_name", "linked_company_number", "linked_company_status")
+
 # Standard deviations above the expected number of insolvencies from which a record is unusual.
 UNUSUAL_Z_SCORE = 2
 
@@ -61,15 +64,15 @@ def company_network_flag(officers: DataFrame, directors: DataFrame) -> DataFrame
     return _worst_on_board(serving_posts(officers), directors)
 
 
-def unflagged_exposure(links: DataFrame, directors: DataFrame, companies: DataFrame, flags: DataFrame) -> DataFrame:
+def unflagged_exposure(posts: DataFrame, directors: DataFrame, companies: DataFrame, flags: DataFrame) -> DataFrame:
     """Register companies that a risky officer's own history shows them serving, beyond what their flag says.
 
     The flag only sees stored officer lists, so it misses unenriched companies and truncated lists.
+    ``posts`` come from :func:`firmwatch.operators.flatten.history_posts`, and count as they would in such a list.
     """
-    posts = links.where("resigned_on IS NULL").selectExpr("linked_company_number AS company_number", "officer_id")
     flagged = flags.selectExpr("company_number", "network_risk_level AS flagged_level")
     return (
-        _worst_on_board(posts.dropna().distinct(), directors.where(f"classification <> '{NO_CLASS}'"))
+        _worst_on_board(checkpoint(serving_posts(posts)), directors.where(f"classification <> '{NO_CLASS}'"))
         .join(companies, "company_number", "left_semi")
         .join(flagged, "company_number", "left")
         .where("network_risk_level > coalesce(flagged_level, 0)")

@@ -13,12 +13,15 @@ HUMAN = "NOT is_corporate"
 IDENTIFIED = f"{HUMAN} AND officer_id IS NOT NULL"
 SERVING = f"{IDENTIFIED} AND is_active_officer"
 
+# What turnover and the network rule read of an officer row.
+POST_COLUMNS = (
+    "company_number", "officer_id", "is_corporate", "is_active_officer", "appointed_effective", "resigned_on"
+)
+
 
 def human_posts(officers: DataFrame) -> DataFrame:
     """The human officer rows, cut down to the columns that turnover and the network rule read."""
-    return officers.where(HUMAN).select(
-        "company_number", "officer_id", "is_corporate", "is_active_officer", "appointed_effective", "resigned_on"
-    )
+    return officers.where(HUMAN).select(*POST_COLUMNS)
 
 
 def serving_posts(officers: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Checks on the data itself: keys, known gaps, coverage, bias and control counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from firmwatch.functions.sql import array_of, literal, rows_of
+from firmwatch.functions.sql import array_of, literal, one_of, rows_of
 from firmwatch.functions.values import UNREADABLE
 from firmwatch.operators.histories import FIRST_ROW
 from firmwatch.operators.merge import side_by_side, union_all
@@ -67,27 +67,67 @@ def source_quality_audit(
     return union_all(audits).selectExpr("*", "try_divide(affected, base) AS share")
 
 
-def cleaning_losses(raw: DataFrame, audited: Mapping[str, DataFrame]) -> DataFrame:
+def counting_losses(audited: DataFrame) -> tuple[DataFrame, Observation]:
+    """A frame that was built with ``audit``, without that column, and what its first action will have counted.
+
+    The counts are those of all ``rows`` and, under each column's name, of its unreadable values.
+    """
+    counts, columns = Observation(), [name for name in audited.columns if name != UNREADABLE]
+    typed = [name for name, kind in audited.dtypes if name in columns and kind != "string"]
+    losses = (F.expr(f"count_if(array_contains({UNREADABLE}, '{name}')) AS {name}") for name in typed)
+    return audited.observe(counts, F.expr("count(*) AS rows"), *losses).select(columns), counts
+
+
+def cleaning_losses(raw: DataFrame, counted: Mapping[str, Mapping[str, int]]) -> DataFrame:
     """The register rows that cleaning dropped, and the values that it could not read, counted by cause.
 
-    ``audited`` maps table names, ``companies`` among them, to frames that were built with ``audit``.
+    ``counted`` maps table names, ``companies`` among them, to the counts of :func:`counting_losses`.
     """
-    sizes = side_by_side(
-        raw.selectExpr("count(*) AS given", "count(companynumber) AS numbered"),
-        audited["companies"].selectExpr("count(*) AS kept"),
-    )
-    dropped = rows_of(
-        {"table_name": "'companies'", "column_name": "'company_number'", "problem": problem, "row_count": rows}
-        for problem, rows in (("'null_key'", "given - numbered"), ("'repeated_key'", "numbered - kept"))
-    )
-    losses = union_all(
-        frame.selectExpr(f"{literal(name)} AS table_name", f"explode({UNREADABLE}) AS column_name")
-        for name, frame in audited.items()
+    losses = [
+        ("companies", "company_number", "null_key", "given - numbered"),
+        ("companies", "company_number", "repeated_key", f"numbered - {counted['companies'].get('rows', 0)}"),
+    ]
+    for table, counts in counted.items():
+        unreadable = {name: count for name, count in counts.items() if count and name != "rows"}
+        losses += [(table, name, "unreadable_value", f"{count}L") for name, count in unreadable.items()]
+    rows = rows_of(
+        {"table_name": literal(table), "column_name": literal(name), "problem": literal(problem), "row_count": count}
+        for table, name, problem, count in losses
     )
-    unreadable = losses.groupBy("table_name", "column_name").agg(
-        F.expr("'unreadable_value' AS problem"), F.expr("count(*) AS row_count")
+    return raw.selectExpr("count(*) AS given", "count(companynumber) AS numbered").selectExpr(rows)
+
+
+def column_profile(tables: Mapping[str, DataFrame], columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
+    """Per named ``snapshot`` and text column: its gaps, the values that ``null_tokens`` would erase, and the rest.
+
+    The distinct count, the greatest length and the most frequent value cover only the rest; a tie goes to the least
+    value. Values are counted before they are shuffled, so a very common one skews nothing.
+    """
+    cells = rows_of({"column_name": literal(name), "value": name} for name in columns)
+    # A weightless cell per column gives an empty table its rows too.
+    blanks = rows_of({"column_name": literal(name), "value": "string(NULL)"} for name in columns)
+    parts = []
+    for name, table in tables.items():
+        parts.append(table.selectExpr(f"{literal(name)} AS snapshot", cells, "1L AS rows"))
+        parts.append(table.sparkSession.sql(f"SELECT {literal(name)} AS snapshot, {blanks}, 0L AS rows"))
+
+    token = f"value <> '' AND {one_of('value', null_tokens)}"
+    ordinary = f"FILTER (WHERE value <> '' AND NOT {one_of('value', null_tokens)})"
+    return (
+        union_all(parts)
+        .groupBy("snapshot", "column_name", "value")
+        .agg(F.expr("sum(rows) AS rows"))
+        .groupBy("snapshot", "column_name")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(value <> '', 0, rows)) AS missing_values"),
+            F.expr(f"sum(if({token}, rows, 0)) AS token_values"),
+            F.expr(f"count(*) {ordinary} AS distinct_values"),
+            F.expr(f"max(length(value)) {ordinary} AS max_length"),
+            F.expr(f"min_by(value, struct(-rows, value)) {ordinary} AS top_value"),
+            F.expr(f"coalesce(max(rows) {ordinary}, 0) AS top_count"),
+        )
     )
-    return sizes.selectExpr(dropped).unionByName(unreadable)
 
 
 def network_coverage(live: DataFrame, officers: DataFrame, network: DataFrame) -> DataFrame:
@@ -106,11 +146,11 @@ def network_coverage(live: DataFrame, officers: DataFrame, network: DataFrame) -
 
 
 def extraction_coverage(
-    companies: DataFrame, live: DataFrame, latest: DataFrame, pdfs: DataFrame, extracted: DataFrame
+    companies: DataFrame, live: DataFrame, latest: DataFrame, with_pdf: DataFrame, extracted: DataFrame
 ) -> DataFrame:
     """Which enriched companies have extracted flags and why the others don't, by year of incorporation."""
     taken = companies.join(live, "company_number", "left_semi")
-    for name, frame in (("linked", latest), ("fetched", pdfs.where("pdf_bytes IS NOT NULL")), ("read", extracted)):
+    for name, frame in (("linked", latest), ("fetched", with_pdf), ("read", extracted)):
         taken = taken.join(frame.selectExpr("company_number", f"true AS {name}"), "company_number", "left")
     explained = taken.selectExpr(
         """CASE

@@ -24,11 +24,10 @@ def with_position(frame: DataFrame, order: Order) -> DataFrame:
 
     A range sort puts the rows in order across partitions, however many share the leading sort value.
     Each row then adds its place in its partition to the sizes of the partitions before it. Only those
-    sizes are collected, and the second checkpoint keeps them true if an executor is lost.
+    sizes are collected, and the checkpoint keeps them true if an executor is lost. To sample its
+    boundaries, the sort repeats whatever ``frame`` does after its last shuffle.
     """
-    # A range sort reads its input twice, first to sample the boundaries.
-    rows = checkpoint(frame)
-    ordered = checkpoint(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS slot"))
+    ordered = checkpoint(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS slot"))
     part = f"CAST(shiftright(slot, {_ROW_BITS}) AS INT)"
     sizes = dict(ordered.groupBy(F.expr(part)).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

@@ -5,12 +5,13 @@ line. The parts of a download differ in header spelling and column order, so eac
 and read through the header of its file.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.sql import literal
+from firmwatch.functions.sql import literal, one_of
 from firmwatch.functions.text import UNICODE_SPACE, occurrences, stripped
 from firmwatch.operators.ranking import with_position_in_group
 from firmwatch.operators.skew import lookup_join
@@ -22,6 +23,12 @@ FILE_PATTERN = "BasicCompanyData*.csv"
 # Rows per file in a trial load.
 TRIAL_ROWS = 10_000
 
+# What spreadsheets and data frame libraries commonly write for a missing value.
+COMMON_NULL_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # More distinct header names than this means that the files have no headers at all.
 MAX_COLUMNS = 2000
 
@@ -41,12 +48,12 @@ def normalize_headers(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(name.replace(".", "_").replace(" ", "_") for name in names))
 
 
-def parse_register(lines: DataFrame, rows_per_file: int | None = None) -> RegisterLoad:
+def parse_register(lines: DataFrame, rows_per_file: int | None = None, null_tokens: Sequence[str] = ()) -> RegisterLoad:
     """Split ``(file_path, line_no, line)`` rows into register rows and rejected lines.
 
-    Every header column of every register file is kept, as untrimmed text in which only an empty field is
-    null. Short lines are padded with nulls and empty ones skipped. A line with unbalanced quotes or more
-    fields than its header is rejected with its file, number and reason.
+    Every header column of every register file is kept, as untrimmed text in which only an empty field or
+    one of ``null_tokens`` is null. Short lines are padded with nulls and empty ones skipped. A line with
+    unbalanced quotes or more fields than its header is rejected with its file, number and reason.
 
     Raises ``FileNotFoundError`` if no file has a register file's name.
     """
@@ -65,7 +72,7 @@ def parse_register(lines: DataFrame, rows_per_file: int | None = None) -> Regist
     if rows_per_file is not None:
         accepted = with_position_in_group(accepted, "file_path", ["line_no"]).where(f"position <= {rows_per_file}")
     return RegisterLoad(
-        rows=_split(accepted, columns, widest),
+        rows=_split(accepted, columns, widest, null_tokens),
         rejects=judged.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
     )
 
@@ -102,12 +109,13 @@ def _rejection(line: str, width: str) -> str:
     END"""
 
 
-def _split(accepted: DataFrame, columns: list[str], widest: int) -> DataFrame:
+def _split(accepted: DataFrame, columns: list[str], widest: int, null_tokens: Sequence[str]) -> DataFrame:
     slots = [f"field_{index}" for index in range(widest)]
     record = F.from_csv("line", ", ".join(f"{slot} STRING" for slot in slots), {"escape": '"'})
+    values = (f"get(fields, places[{index}])" for index in range(len(columns)))
     return (
         accepted.select("places", record.alias("record"))
         .selectExpr("places", f"array({', '.join(f'record.{slot}' for slot in slots)}) AS fields")
-        .selectExpr(*(f"get(fields, places[{index}])" for index in range(len(columns))))
+        .selectExpr(*(f"if({one_of(value, null_tokens)}, NULL, {value})" for value in values))
         .toDF(*columns)
     )

@@ -9,10 +9,25 @@ from firmwatch.functions.sql import band, literal, one_of, rows_of
 from firmwatch.operators.ranking import ranked
 from firmwatch.operators.shares import count_companies, with_share
 from firmwatch.operators.skew import lookup_join
+from firmwatch.operators.star import CREATION_DATE, CURRENT_STATUS
 from firmwatch.policy import DISCLOSURES, HIGH_CLASS, MEDIUM_CLASS, RULES, SCORE_BANDS, Rule
 
 RISK_LABELS = {HIGH_CLASS: "High", MEDIUM_CLASS: "Medium", "network_risk_low": "Low"}
 
+# What the wide report shows of a company, straight from the signals that scoring has already joined.
+REPORTED_SIGNALS = (
+    "company_number",
+    "company_name",
+    CURRENT_STATUS,
+    "company_type",
+    "post_town",
+    CREATION_DATE,
+    "sic_code",
+    "is_enriched",
+    "is_ai_extracted",
+)
+
+_ATTRIBUTES = ("company_name", "company_status", "company_type", "post_town", "date_of_creation")
 _PORTFOLIO_COUNTS = ("total_companies", "insolvent_companies", "dissolved_companies")
 
 
@@ -20,11 +35,17 @@ def company_risk(
     fact: DataFrame, companies: DataFrame, sectors: DataFrame, rules: Sequence[Rule] = RULES, all_flags: bool = False
 ) -> DataFrame:
     """The wide report table from the fact and the company and sector dimensions, with flags as 1 or 0."""
-    attributes = ["company_name", "company_status", "company_type", "post_town", "date_of_creation"]
-    described = fact.drop(*attributes).join(companies.select("company_number", *attributes), "company_number", "left")
+    described = fact.drop(*_ATTRIBUTES).join(companies.select("company_number", *_ATTRIBUTES), "company_number", "left")
+    return wide_report(described, sectors, rules, all_flags)
+
+
+def wide_report(
+    described: DataFrame, sectors: DataFrame, rules: Sequence[Rule] = RULES, all_flags: bool = False
+) -> DataFrame:
+    """The same table from scores that kept the ``REPORTED_SIGNALS``, which saves joining the companies again."""
     return lookup_join(described, sectors, "sic_code", spread_by="company_number").selectExpr(
         "company_number",
-        *attributes,
+        *_ATTRIBUTES,
         "sic_description",
         "risk_score",
         "risk_tier",

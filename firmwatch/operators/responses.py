@@ -9,6 +9,7 @@ from firmwatch.operators.merge import greatest_per_key
 
 COMPANY_ENDPOINTS = ("profile", "officers", "filing_history")
 REQUEST = ["request_key", "endpoint", "start_index"]
+COMPANY_REQUEST = f"{one_of('endpoint', COMPANY_ENDPOINTS)} AND coalesce(start_index, 0) = 0"
 
 # Of several responses to one request, the last in this order decides.
 RECENCY = ["fetched_at", "response_id"]
@@ -57,13 +58,10 @@ def triage_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_company_responses(responses: DataFrame) -> DataFrame:
-    """One row per company, holding the last response of each company endpoint as a struct, or null.
-
-    A single aggregate, so it also runs on a stream and keeps incomplete companies as its state.
-    """
+    """One row per company, holding the last response of each company endpoint as a struct, or null."""
     response = f"struct({', '.join(RECENCY)}, status, body)"
     return (
-        responses.where(f"{one_of('endpoint', COMPANY_ENDPOINTS)} AND coalesce(start_index, 0) = 0")
+        responses.where(COMPANY_REQUEST)
         .groupBy(F.expr("request_key AS company_number"))
         .agg(*(F.expr(f"max(if(endpoint = '{name}', {response}, NULL)) AS {name}") for name in COMPANY_ENDPOINTS))
     )
@@ -89,6 +87,17 @@ def company_payloads(latest: DataFrame) -> DataFrame:
     )
 
 
+def company_problems(left_out: DataFrame, responses: DataFrame) -> DataFrame:
+    """Why each company that could not be stored is still waiting, judged without reading any body again.
+
+    Where all three requests look settled, one of the bodies must have been broken.
+    """
+    statuses = latest_company_responses(responses.withColumn("body", F.lit("{}")))
+    return company_payloads(left_out.join(statuses, "company_number", "left")).selectExpr(
+        "company_number", "coalesce(problem, 'unreadable_payload') AS problem"
+    )
+
+
 def storable(candidates: DataFrame) -> DataFrame:
     """The candidate rows without a ``problem``."""
     return candidates.where("problem IS NULL").drop("problem")

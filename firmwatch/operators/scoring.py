@@ -1,6 +1,6 @@
 """Flags, the additive score and the evidence behind every point."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,21 @@ from pyspark.sql import DataFrame
 from firmwatch.functions.sql import band, literal, rows_of
 from firmwatch.policy import RULES, TIERS, Rule, lookback_start
 
+# The signals that the risk fact shows beside its flags.
+IDENTITY = ("company_number", "company_name", "company_status", "sic_code", "is_enriched", "is_ai_extracted")
+
+# The columns of a live profile that decide whether the standard rules fire.
+PROFILE_SIGNALS = (
+    "company_number",
+    "live_status",
+    "company_type",
+    "accounts_overdue",
+    "conf_stmt_overdue",
+    "has_insolvency_history",
+    "has_been_liquidated",
+    "date_of_creation",
+)
+
 
 def risk_signals(
     companies: DataFrame, live: DataFrame, turnover: DataFrame, network: DataFrame, extracted: DataFrame, as_of: date
@@ -36,17 +51,9 @@ def risk_signals(
     )
 
 
-def risk_flags(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One boolean per rule for every company. What is unknown never raises a flag."""
-    return signals.selectExpr(
-        "company_number",
-        "company_name",
-        "company_status",
-        "sic_code",
-        "is_enriched",
-        "is_ai_extracted",
-        *(f"{_fired(rule)} AS {rule.name}" for rule in rules),
-    )
+def risk_flags(signals: DataFrame, rules: Sequence[Rule] = RULES, kept: Collection[str] = IDENTITY) -> DataFrame:
+    """The ``kept`` signals and one boolean per rule for every company. What is unknown never raises a flag."""
+    return signals.selectExpr(*kept, *(f"{_fired(rule)} AS {rule.name}" for rule in rules))
 
 
 def risk_score(flags: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

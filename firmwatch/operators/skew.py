@@ -2,30 +2,36 @@
 
 Adaptive execution only splits a skewed partition when both sides of the join come straight from a
 shuffle, which is not so when one side is an aggregate by the join key. These helpers salt explicitly.
+Sizes choose their plans, never their rows, and nothing is broadcast before it has been measured.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmwatch.functions.sql import one_of
 from firmwatch.session import checkpoint
 
 # Rows of one key that a single task takes; a busier key is split into slices of this size.
 SLICE_ROWS_SETTING = "spark.firmwatch.sliceRows"
 SLICE_ROWS = 100_000
 
-# Only the busiest keys are split, which bounds their broadcast. Any other holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1000
-
-# The most text that a lookup table may hold and still be broadcast.
+# The most text that a table may hold and still be broadcast.
 BROADCAST_BYTES_SETTING = "spark.firmwatch.broadcastBytes"
 BROADCAST_BYTES = 16 * 2**20
 
+# Up to this many keys are written into a filter, which lets Parquet skip the files and pages that lack them.
+LISTED_KEYS = 1000
+
 
-def hot_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The keys of ``frame`` that need more than one task, with their number of ``slices``; few enough to broadcast."""
+def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
+    """Every key of ``frame`` that needs more than one task, with its number of ``slices``; None if no key does.
+
+    The list is stored, so where it is too long to broadcast, adaptive execution can split the join with it.
+    """
     slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     sized = frame.groupBy(key).agg(F.expr(f"CAST(ceil(count(*) / {slice_rows}) AS INT) AS slices"))
-    return sized.where("slices > 1").orderBy(F.desc("slices"), key).limit(MAX_HOT_KEYS)
+    hot = sized.where("slices > 1")
+    return broadcast_if_small(checkpoint(hot)) if hot.limit(1).collect() else None
 
 
 def one_slice(spread_by: str, slices: str = "slices") -> str:
@@ -42,10 +48,12 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how:
     """Join on a ``key`` that may be hot in ``many``; ``how`` is inner, left, left_semi or left_anti.
 
     Rows of a hot key are spread over slices by the columns ``spread_by``, and only that key's rows of
-    ``few`` are repeated. Null keys match nothing and are scattered freely. ``many`` is read twice, so it
-    should be stored or follow a shuffle.
+    ``few`` are repeated. Null keys match nothing and are scattered freely. The keys of ``many`` are counted
+    first, so it should be stored or cheap to compute.
     """
-    hot = F.broadcast(hot_keys(many, key))
+    hot = hot_keys(many, key)
+    if hot is None:
+        return many.join(few, key, how)
     salt = f"if({key} IS NULL, hash({spread_by}), {one_slice(spread_by)})"
     spread = many.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("slices")
     repeated = few.join(hot, key, "left").withColumn("salt", F.expr(every_slice())).drop("slices")
@@ -53,20 +61,26 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how:
 
 
 def lookup_join(many: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join a table that is normally tiny: broadcast it if it measures small enough, else salt the join."""
-    lookup = checkpoint(lookup)
+    """Join a table that is normally tiny: broadcast it if it measures small enough, else salt the join.
+
+    ``lookup`` is read twice, so it should be stored or cheap to compute.
+    """
     if _fits_broadcast(lookup):
         return many.join(F.broadcast(lookup), key, how)
     return salted_join(many, lookup, key, spread_by, how)
 
 
-def narrowed_to(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """``log`` without the rows of other ``keys`` if those are few enough to broadcast, and otherwise all of it.
+def rows_with_keys(table: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The rows of ``table`` that have one of the distinct ``keys``, a single column that is read more than once.
 
-    This only saves work ahead of a join with the same keys: a small run then neither parses nor shuffles
-    the payloads of a huge log. ``keys`` is read twice.
+    Few keys reach the scan as a filter and more are broadcast, so a small run neither parses nor shuffles the rest
+    of a huge table. Give ``spread_by`` if a key can be hot.
     """
-    return log.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else log
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.dropna().limit(LISTED_KEYS + 1).collect()]
+    if len(listed) <= LISTED_KEYS and len(repr(listed)) <= _broadcast_limit(keys):
+        return table.where(one_of(key, listed))
+    return lookup_join(table, keys, key, spread_by or key, "left_semi").select(table.columns)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -75,5 +89,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.values import UNREADABLE
 from firmwatch.operators.officers import IDENTIFIED
 
 _PERSON_ATTRIBUTES = ("officer_name", "nationality", "dob_year", "dob_month")
 
+# What the officer dimension reads of an officer row.
+PERSON_COLUMNS = ("company_number", "officer_id", "is_corporate", *_PERSON_ATTRIBUTES)
+
+# Where the live profile and the register both describe a company, the live value wins.
+CURRENT_STATUS = "coalesce(live_status, company_status) AS company_status"
+CREATION_DATE = "coalesce(date_of_creation, incorporation_date) AS date_of_creation"
+
 
 def dim_company(companies: DataFrame, live: DataFrame) -> DataFrame:
     """One row per register company. The live status and creation date win; the name stays the register's."""
@@ -15,10 +21,10 @@ def dim_company(companies: DataFrame, live: DataFrame) -> DataFrame:
     return companies.join(profiles, "company_number", "left").selectExpr(
         "company_number",
         "company_name",
-        "coalesce(live_status, company_status) AS company_status",
+        CURRENT_STATUS,
         "company_type",
         "incorporation_date",
-        "coalesce(date_of_creation, incorporation_date) AS date_of_creation",
+        CREATION_DATE,
         "postcode_key",
         "post_town",
         "sic_code",
@@ -51,4 +57,4 @@ def dim_sic(companies: DataFrame) -> DataFrame:
 
 def fact_filing(filings: DataFrame) -> DataFrame:
     """The filings that can be placed on a time axis."""
-    return filings.where("filing_date IS NOT NULL").drop(UNREADABLE)
+    return filings.where("filing_date IS NOT NULL")

@@ -13,6 +13,9 @@ SAMPLE_SIZE = 300
 COMPANY_BATCH = 300
 OFFICER_BATCH = 500
 
+# What choosing officers reads of an officer row.
+OFFICER_COLUMNS = ("company_number", "officer_id", "officer_name", "is_corporate", "is_active_officer")
+
 
 def seeded_sample(frame: DataFrame, key: str, seed: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """A reproducible random sample of the distinct values of ``key``, as ``company_number``.

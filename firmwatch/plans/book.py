@@ -1,6 +1,8 @@
 """The book: every table of a screening run by name, wherever it currently comes from."""
 
-from collections.abc import Callable, Mapping
+import hashlib
+import logging
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -19,27 +21,48 @@ from firmwatch.operators import (
     star,
 )
 from firmwatch.session import checkpoint_all, concurrently
-from firmwatch.sources.catalog import KEYS, OPTIONAL_TABLES, empty_table
+from firmwatch.sources.catalog import LOOKUP_KEYS, OPTIONAL_TABLES, empty_table
 from firmwatch.sources.landing import Landing
 from firmwatch.sources.warehouse import Check, Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 # What the risk rules read, in the order in which scoring takes it.
 SIGNAL_TABLES = ("companies", "company_live", "officer_turnover", "company_network_flag", "extracted_flags")
 
 # One parse of each input gives these, and all of scoring and reporting follows from them.
-PARSED_TABLES = ("companies", "company_live", "human_posts", "director_network_risk", "extracted_flags")
+PARSED_TABLES = ("companies", "scoring_profiles", "human_posts", "director_network_risk", "extracted_flags")
 
 # Tables that are a mere selection from another, and so as cheap to read as that one once it is stored.
-_SELECTED_FROM = {"human_posts": "officers"}
+_SELECTED_FROM = {"human_posts": "officers", "scoring_profiles": "company_live", "link_statuses": "appointment_links"}
+
+# The inputs behind each table that jobs rebuild. A stored copy counts only while these are as they were.
+_AS_OF = "as_of"
+_BUILT_FROM = {
+    "companies": ("companies_raw", _AS_OF),
+    "dim_sic": ("companies_raw",),
+    "dim_company": ("companies_raw", "company_enrichment"),
+    **dict.fromkeys(["company_live", "officers", "filings", "fact_filing"], ("company_enrichment",)),
+    **dict.fromkeys(["appointment_links", "director_network_risk"], ("officer_appointments",)),
+    **dict.fromkeys(["company_network_flag", "dim_officer"], ("company_enrichment", "officer_appointments")),
+    "pdf_digests": ("accounts_pdfs",),
+    "fact_risk_flag": ("companies_raw", "company_enrichment", "officer_appointments", "extracted_flags", _AS_OF),
+}
+
+
+def origin_of(*parts: object) -> str:
+    """A short word that stands for these values, to record with a table that was made from them."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 class Book:
     """``book[name]`` is the table as stored in the warehouse; failing that, as landed or as defined below.
 
     The same job therefore reads the output of earlier jobs in a full refresh, and runs as one plan from
-    the raw inputs when nothing has been stored.
+    the raw inputs when nothing has been stored. A derived table whose inputs have changed since it was built
+    is derived again, so jobs give the same answers in whatever order they run.
     """
 
     def __init__(self, spark: SparkSession, landing: str, warehouse: str, as_of: date):
@@ -51,21 +74,28 @@ class Book:
         self._pinned: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        frame = self._frames.get(name)
-        if frame is None:
-            frame = self._frames[name] = self._resolve(name)
-        return frame
+        frames = self._frames
+        if name not in frames:
+            frames[name] = self._resolve(name)
+        return frames[name]
+
+    def is_stored(self, name: str) -> bool:
+        """Whether the warehouse holds the table, and holds it up to date."""
+        if not self.warehouse.has(name):
+            return False
+        return name not in _BUILT_FROM or self.warehouse.origin(name) == self._origin(name)
 
     def is_computed(self, name: str) -> bool:
         """Whether reading the table costs only a scan, because it is stored or pinned."""
-        return name in self._pinned or self.warehouse.has(_SELECTED_FROM.get(name, name))
+        whole = _SELECTED_FROM.get(name, name)
+        return name in self._pinned or whole in self._pinned or self.is_stored(whole)
 
     def pin(self, *names: str) -> None:
         """Compute those of the tables that aren't stored, once, ahead of several actions that read them."""
+        pinned = self._pinned
         due = [name for name in names if not self.is_computed(name)]
         if due:
-            computed = dict(zip(due, checkpoint_all(*(self[name] for name in due)), strict=True))
-            self._pinned = {**self._pinned, **computed}
+            pinned.update(zip(due, checkpoint_all(*(self[name] for name in due)), strict=True))
             # Plans built before now still lead back to the inputs.
             self._frames = dict(self._pinned)
 
@@ -73,8 +103,10 @@ class Book:
         """Replace tables, none of which may depend on another, with their definitions."""
         self.replace({name: DEFINITIONS[name](self) for name in names}, check)
 
-    def replace(self, tables: Tables, check: Check | None = None) -> None:
-        self.warehouse.write_tables(tables, check)
+    def replace(self, tables: Tables, check: Check | None = None, origin: str | None = None) -> None:
+        """Replace tables at one moment. A derived one records its inputs, and any other ``origin``, if given."""
+        origins = {name: self._origin(name) if name in _BUILT_FROM else origin for name in tables}
+        self.warehouse.write_tables(tables, check, {name: word for name, word in origins.items() if word})
         self._forget()
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -88,9 +120,8 @@ class Book:
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows by key. The first change to a landed table moves it into the warehouse."""
         if self._only_landed(name):
-            self.warehouse.write_table(name, merge.upsert(self[name], rows, KEYS[name]))
-        else:
-            self.warehouse.upsert_rows(name, rows)
+            self.warehouse.write_table(name, self[name])
+        self.warehouse.upsert_rows(name, rows)
         self._forget()
 
     def write(self, append: Tables | None = None, upsert: Tables | None = None, replace: Tables | None = None) -> None:
@@ -99,21 +130,43 @@ class Book:
         changes += [partial(self.upsert, *table) for table in (upsert or {}).items()]
         concurrently(self.spark, [*changes, partial(self.replace, replace or {})])
 
-    def baseline(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were the first time that this was asked, so that a restarted job sees the same."""
-        if not self.warehouse.has(name):
-            self.warehouse.write_table(name, rows)
-        return self.warehouse.read_table(name)
+    def store_pdfs(self, write: Callable[[str, DataFrame], None], pdfs: DataFrame, companies: DataFrame) -> None:
+        """Append or upsert PDFs of some of ``companies``, and update ``pdf_digests`` without reading the others."""
+        before = self["pdf_digests"] if self.is_stored("pdf_digests") else None
+        write("accounts_pdfs", pdfs)
+        if before is None:
+            self.rebuild("pdf_digests")
+        else:
+            changed = documents.pdf_digests(self["accounts_pdfs"], companies)
+            self.replace({"pdf_digests": merge.upsert(before, changed, ["company_number"])})
+
+    def freeze(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Store the tables together the first time that this is asked, so that a restarted job sees the same."""
+        if not all(map(self.warehouse.has, tables)):
+            self.replace({name: compute().orderBy(LOOKUP_KEYS[name]) for name, compute in tables.items()})
 
     def _resolve(self, name: str) -> DataFrame:
-        if self.warehouse.has(name):
+        if self.is_stored(name):
             return self.warehouse.read_table(name)
         if name in DEFINITIONS:
+            if self.warehouse.has(name):
+                _LOG.info("the stored %s is out of date, so it is derived again until a job rebuilds it", name)
             return DEFINITIONS[name](self)
         if name in OPTIONAL_TABLES and not self.landing.has(name):
             return empty_table(self.spark, name)
         return self.landing.read(name)
 
+    def _origin(self, name: str) -> str:
+        return origin_of(*map(self._state, _BUILT_FROM[name]))
+
+    def _state(self, name: str) -> object:
+        """A value that changes whenever an input does."""
+        if name == _AS_OF:
+            return self.as_of
+        if name == "extracted_flags" and not self.warehouse.has(name):
+            return self._state("model_calls"), self._state("accounts_pdfs")
+        return self.warehouse.latest_version(name) or self.landing.state(name)
+
     def _only_landed(self, name: str) -> bool:
         return self.landing.has(name) and not self.warehouse.has(name)
 
@@ -123,38 +176,60 @@ class Book:
 
 def signals_for(book: Book, **stand_ins: DataFrame) -> DataFrame:
     """The inputs of the risk rules, with any of the ``SIGNAL_TABLES`` replaced by ``stand_ins``."""
+    if "company_network_flag" not in stand_ins:
+        # Turnover and the network rule both read the posts.
+        book.pin("human_posts")
     tables = (stand_ins[name] if name in stand_ins else book[name] for name in SIGNAL_TABLES)
     return scoring.risk_signals(*tables, book.as_of)
 
 
-def score_companies(book: Book, **stand_ins: DataFrame) -> DataFrame:
-    """The risk fact, with any of the ``SIGNAL_TABLES`` replaced by ``stand_ins``."""
-    return scoring.risk_score(scoring.risk_flags(signals_for(book, **stand_ins)))
+def score_companies(book: Book, kept: Collection[str] = scoring.IDENTITY, **stand_ins: DataFrame) -> DataFrame:
+    """The ``kept`` signals, flags and score of each company, with any ``SIGNAL_TABLES`` replaced by ``stand_ins``."""
+    if "company_live" not in stand_ins:
+        stand_ins["company_live"] = book["scoring_profiles"]
+    return scoring.risk_score(scoring.risk_flags(signals_for(book, **stand_ins), kept=kept))
+
 
+def flattened(book: Book, name: str, columns: Collection[str]) -> DataFrame:
+    """Some columns of a flattened table. If it isn't stored, only their JSON fields are parsed."""
+    flatten_rows, source = _FLATTENED[name]
+    return (book[name] if book.is_computed(name) else flatten_rows(book[source], columns)).select(*columns)
+
+
+_FLATTENED = {
+    "company_live": (flatten.flatten_profiles, "company_enrichment"),
+    "officers": (flatten.flatten_officers, "company_enrichment"),
+    "appointment_links": (flatten.flatten_appointments, "officer_appointments"),
+}
 
 DEFINITIONS: dict[str, Callable[[Book], DataFrame]] = {
     "companies": lambda book: register.snapshot_overdue(register.clean_companies(book["companies_raw"]), book.as_of),
     "company_live": lambda book: flatten.flatten_profiles(book["company_enrichment"]),
+    "scoring_profiles": lambda book: flattened(book, "company_live", scoring.PROFILE_SIGNALS),
     "officers": lambda book: flatten.flatten_officers(book["company_enrichment"]),
     "filings": lambda book: flatten.flatten_filings(book["company_enrichment"]),
-    "human_posts": lambda book: officers.human_posts(book["officers"]),
+    "human_posts": lambda book: officers.human_posts(flattened(book, "officers", officers.POST_COLUMNS)),
     "officer_turnover": lambda book: officers.officer_turnover(book["human_posts"], book.as_of),
     "latest_accounts": lambda book: documents.latest_accounts(book["company_enrichment"]),
     "appointment_links": lambda book: flatten.flatten_appointments(book["officer_appointments"]),
-    "director_network_risk": lambda book: network.director_network_risk(book["appointment_links"]),
-    "officer_portfolios": lambda book: network.officer_portfolios(book["appointment_links"]),
+    "link_statuses": lambda book: flattened(book, "appointment_links", network.LINK_COLUMNS),
+    "director_network_risk": lambda book: network.director_network_risk(book["link_statuses"]),
+    "officer_portfolios": lambda book: network.officer_portfolios(book["link_statuses"]),
     "calibration_profile": lambda book: calibration.calibration_profile(
         book["human_posts"], book["officer_portfolios"]
     ),
     "company_network_flag": lambda book: network.company_network_flag(
         book["human_posts"], book["director_network_risk"]
     ),
+    "pdf_digests": lambda book: documents.pdf_digests(book["accounts_pdfs"]),
     "extracted_flags": lambda book: extraction.extracted_flags(
-        extraction.extraction_replies(book["model_calls"]), extraction.companies_with_pdf(book["accounts_pdfs"])
+        extraction.extraction_replies(book["model_calls"]), book["pdf_digests"]
     ),
     "fact_risk_flag": score_companies,
-    "dim_company": lambda book: star.dim_company(book["companies"], book["company_live"]),
-    "dim_officer": lambda book: star.dim_officer(book["officers"], book["director_network_risk"]),
+    "dim_company": lambda book: star.dim_company(book["companies"], book["scoring_profiles"]),
+    "dim_officer": lambda book: star.dim_officer(
+        flattened(book, "officers", star.PERSON_COLUMNS), book["director_network_risk"]
+    ),
     "dim_sic": lambda book: star.dim_sic(book["companies"]),
     "fact_filing": lambda book: star.fact_filing(book["filings"]),
 }

@@ -14,18 +14,19 @@ class KeyViolationError(ValueError):
 def build_silver(book: Book) -> None:
     """Rebuild the four cleaned tables and count what cleaning dropped or could not read.
 
-    Every stored row names its unreadable values in a column, so the count needs no second pass over the JSON.
+    The values are counted while the tables are written, so that needs no second pass over the JSON.
     """
     enrichment = book["company_enrichment"]
-    tables = {
+    audited = {
         "companies": register.snapshot_overdue(register.clean_companies(book["companies_raw"], audit=True), book.as_of),
         "company_live": flatten.flatten_profiles(enrichment, audit=True),
         "officers": flatten.flatten_officers(enrichment, audit=True),
         "filings": flatten.flatten_filings(enrichment, audit=True),
     }
-    book.replace(tables)
-    losses = quality.cleaning_losses(book["companies_raw"], {name: book[name] for name in tables})
-    book.replace({"cleaning_losses": losses})
+    watched = {name: quality.counting_losses(rows) for name, rows in audited.items()}
+    book.replace({name: rows for name, (rows, _) in watched.items()})
+    counted = {name: counts.get for name, (_, counts) in watched.items()}
+    book.replace({"cleaning_losses": quality.cleaning_losses(book["companies_raw"], counted)})
 
 
 def build_network_risk(book: Book) -> None:

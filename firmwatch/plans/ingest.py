@@ -4,11 +4,13 @@ Each of the four enrichment jobs works on what is not stored yet and commits its
 can be stopped at any point and run again. Whatever it skips is listed, with the reason, in a report table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from firmwatch.operators import documents, histories, responses, worklists
-from firmwatch.operators.register_files import parse_register
-from firmwatch.operators.skew import narrowed_to
+from firmwatch.operators import documents, histories, quality, responses, worklists
+from firmwatch.operators.register_files import COMMON_NULL_TOKENS, parse_register
+from firmwatch.operators.skew import rows_with_keys
 from firmwatch.plans.book import Book
 from firmwatch.plans.pending import company_targets, document_targets, officer_targets
 from firmwatch.session import checkpoint
@@ -16,16 +18,28 @@ from firmwatch.sources.catalog import empty_table
 from firmwatch.sources.downloads import read_accounts_pdfs, read_register_lines
 
 
-def load_register(book: Book, download: str | None = None, rows_per_file: int | None = None) -> None:
-    """Replace the raw register with the CSV files below ``download``, or else with their landed lines."""
-    lines = book["register_lines"] if download is None else read_register_lines(book.spark, download)
-    rows, rejects = parse_register(lines, rows_per_file)
+def load_register(
+    book: Book, download: str | None = None, rows_per_file: int | None = None, null_tokens: Sequence[str] = ()
+) -> None:
+    """Replace the raw register with the CSV files below ``download``, or else with their landed lines.
+
+    A value that is one of ``null_tokens`` is stored as null. By default there are none, so a company may be named NA.
+    """
+    rows, rejects = parse_register(_register_lines(book, download), rows_per_file, null_tokens)
     book.replace({"companies_raw": _with_declared_columns(rows), "rejected_lines": rejects})
 
 
-def next_register(book: Book) -> DataFrame:
-    """What :func:`load_register` would store from the landed lines, leaving the warehouse as it is."""
-    return _with_declared_columns(parse_register(book["register_lines"]).rows)
+def next_register(book: Book, download: str | None = None) -> DataFrame:
+    """What :func:`load_register` would store, leaving the warehouse as it is."""
+    return _with_declared_columns(parse_register(_register_lines(book, download)).rows)
+
+
+def profile_register(
+    book: Book, download: str | None = None, null_tokens: Sequence[str] = COMMON_NULL_TOKENS
+) -> DataFrame:
+    """Profile each column of the new download beside the stored register, and show what null tokens would erase."""
+    snapshots = {"stored": book["companies_raw"], "download": next_register(book, download)}
+    return quality.column_profile(snapshots, empty_table(book.spark, "companies_raw").columns, null_tokens)
 
 
 def draw_sample(book: Book, seed: str, size: int = worklists.SAMPLE_SIZE) -> None:
@@ -36,21 +50,23 @@ def draw_sample(book: Book, seed: str, size: int = worklists.SAMPLE_SIZE) -> Non
 def enrich_companies(book: Book, limit: int | None = None) -> None:
     """Store the three payloads of each pending sampled company, all of them or none."""
     targets = checkpoint(company_targets(book, limit))
-    log = narrowed_to(book["api_responses"], targets.toDF("request_key"))
-    landed = targets.join(responses.latest_company_responses(log), "company_number", "left")
-    _store_candidates(book, responses.company_payloads(landed), "company_enrichment", "skipped_companies")
+    log = rows_with_keys(book["api_responses"], targets.toDF("request_key"), spread_by="response_id")
+    book.append("company_enrichment", responses.assemble_enrichment(log))
+    left_out = targets.join(book["company_enrichment"], "company_number", "left_anti")
+    book.replace({"skipped_companies": responses.company_problems(left_out, log)})
 
 
 def merge_enrichment(book: Book) -> None:
     """Upsert every company with three settled responses that are newer than its stored row, sampled or not."""
     updates = responses.assemble_enrichment(book["api_responses"])
-    book.upsert("company_enrichment", checkpoint(responses.newer_than_stored(updates, book["company_enrichment"])))
+    book.upsert("company_enrichment", responses.newer_than_stored(updates, book["company_enrichment"]))
 
 
 def store_histories(book: Book, limit: int | None = None) -> None:
     """Store the appointment history of each pending officer, unless a page of it was throttled or failed."""
     targets = checkpoint(officer_targets(book, limit))
-    log = narrowed_to(book["api_responses"], targets.selectExpr("officer_id AS request_key"))
+    requests = targets.selectExpr("officer_id AS request_key")
+    log = rows_with_keys(book["api_responses"], requests, spread_by="response_id")
     chains = checkpoint(histories.page_chains(log))
     book.write(
         append={"officer_appointments": histories.history_rows(chains, targets, log)},
@@ -61,20 +77,29 @@ def store_histories(book: Book, limit: int | None = None) -> None:
 def store_accounts_text(book: Book, company: str | None = None, limit: int | None = None) -> None:
     """Store the text of the latest accounts of each company that has none, or the fact that there is no text."""
     targets = checkpoint(document_targets(book, "accounts_documents", company=company, limit=limit))
-    log = narrowed_to(book["document_responses"], targets.select("doc_url"))
-    _store_candidates(book, documents.text_candidates(targets, log), "accounts_documents", "skipped_texts")
+    candidates = checkpoint(documents.text_candidates(targets, _downloads_for(book, targets)))
+    skipped = candidates.where("problem IS NOT NULL").select("company_number", "problem")
+    book.write(append={"accounts_documents": responses.storable(candidates)}, replace={"skipped_texts": skipped})
 
 
 def store_accounts_pdfs(book: Book, company: str | None = None, limit: int | None = None) -> None:
     """Store the latest accounts PDF of each sampled company that has none."""
     targets = checkpoint(document_targets(book, "accounts_pdfs", book["sample_targets"], company, limit))
-    log = narrowed_to(book["document_responses"], targets.select("doc_url"))
-    _store_candidates(book, documents.pdf_candidates(targets, log), "accounts_pdfs", "refused_pdfs")
+    log = _downloads_for(book, targets)
+    pdfs = responses.storable(documents.pdf_candidates(targets, log))
+    book.store_pdfs(book.append, pdfs, targets.select("company_number"))
+    left_out = targets.join(book["pdf_digests"], "company_number", "left_anti")
+    book.replace({"refused_pdfs": documents.pdf_problems(left_out, log)})
 
 
 def import_accounts_pdfs(book: Book, folder: str) -> None:
     """Upsert the PDFs that lie in ``folder`` as files, each taken to be its company's latest accounts."""
-    book.upsert("accounts_pdfs", checkpoint(read_accounts_pdfs(book.spark, folder, book["latest_accounts"])))
+    pdfs = read_accounts_pdfs(book.spark, folder, book["latest_accounts"])
+    book.store_pdfs(book.upsert, pdfs, checkpoint(pdfs.select("company_number")))
+
+
+def _register_lines(book: Book, download: str | None) -> DataFrame:
+    return book["register_lines"] if download is None else read_register_lines(book.spark, download)
 
 
 def _with_declared_columns(rows: DataFrame) -> DataFrame:
@@ -82,7 +107,5 @@ def _with_declared_columns(rows: DataFrame) -> DataFrame:
     return empty_table(rows.sparkSession, "companies_raw").unionByName(rows, allowMissingColumns=True)
 
 
-def _store_candidates(book: Book, candidates: DataFrame, table: str, report: str) -> None:
-    candidates = checkpoint(candidates)
-    skipped = candidates.where("problem IS NOT NULL").select("company_number", "problem")
-    book.write(append={table: responses.storable(candidates)}, replace={report: skipped})
+def _downloads_for(book: Book, targets: DataFrame) -> DataFrame:
+    return rows_with_keys(book["document_responses"], targets.select("doc_url").distinct(), spread_by="response_id")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from firmwatch.operators import worklists
 from firmwatch.operators.documents import latest_accounts
-from firmwatch.operators.extraction import companies_with_pdf
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.ranking import first_rows, with_position_in_group
-from firmwatch.operators.skew import narrowed_to
-from firmwatch.plans.book import Book
+from firmwatch.operators.skew import rows_with_keys
+from firmwatch.plans.book import Book, flattened
 from firmwatch.session import checkpoint, concurrently
 
 
@@ -21,17 +20,17 @@ def company_targets(book: Book, limit: int | None = None) -> DataFrame:
 
 def officer_targets(book: Book, limit: int | None = None) -> DataFrame:
     """The sample's serving officers with no stored history."""
-    return worklists.pending_officers(book["officers"], book["officer_appointments"], book["sample_targets"], limit)
+    posts = flattened(book, "officers", worklists.OFFICER_COLUMNS)
+    return worklists.pending_officers(posts, book["officer_appointments"], book["sample_targets"], limit)
 
 
 def document_targets(
     book: Book, table: str, sample: DataFrame | None = None, company: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """The latest accounts that ``table`` lacks. Only the waiting companies' filings are parsed, if they are few."""
+    """The latest accounts that ``table`` lacks. Only the waiting companies' filings are parsed."""
     enrichment = book["company_enrichment"]
     waiting = checkpoint(worklists.pending_documents(enrichment.select("company_number"), book[table], sample, company))
-    latest = latest_accounts(narrowed_to(enrichment, waiting)).join(waiting, "company_number")
-    return first_rows(latest, worklists.newest_first(), limit)
+    return first_rows(latest_accounts(rows_with_keys(enrichment, waiting)), worklists.newest_first(), limit)
 
 
 def company_list(book: Book) -> DataFrame:
@@ -65,7 +64,7 @@ def write_work_lists(book: Book) -> None:
 
 def pending_work(book: Book) -> DataFrame:
     """Everything that the fetcher or the model still owes before the scores are whole, as ``kind`` and ``work_key``."""
-    unread = companies_with_pdf(book["accounts_pdfs"]).join(book["extracted_flags"], "company_number", "left_anti")
+    unread = book["pdf_digests"].select("company_number").join(book["extracted_flags"], "company_number", "left_anti")
     owed = {
         "company": company_targets(book),
         "officer": officer_targets(book).select("officer_id"),

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from firmwatch.operators import masking, quality, reports
-from firmwatch.plans.book import PARSED_TABLES, Book
-from firmwatch.session import concurrently
+from firmwatch.plans.book import Book, score_companies
+from firmwatch.session import checkpoint, concurrently
 from firmwatch.sources.exports import Exports
 
 # Each dashboard table: the query behind it and the export that the query reads.
@@ -26,25 +26,23 @@ class UnsafeExportError(ValueError):
 
 def company_report(book: Book) -> DataFrame:
     """The wide report table, one row per company."""
-    if not book.is_computed("fact_risk_flag"):
-        book.pin(*PARSED_TABLES)
-    return reports.company_risk(book["fact_risk_flag"], book["dim_company"], book["dim_sic"])
+    if book.is_computed("fact_risk_flag"):
+        return reports.company_risk(book["fact_risk_flag"], book["dim_company"], book["dim_sic"])
+    return reports.wide_report(_described_scores(book), book["dim_sic"])
 
 
 def export_reports(book: Book, exports: Exports, salt: str) -> str:
     """Publish the company, flag and masked director tables as one release, and return its folder."""
-    book.pin(*PARSED_TABLES)
+    book.pin("director_network_risk")
     masked = masking.mask_directors(book["director_network_risk"], salt)
     if not masking.malformed_aliases(masked).isEmpty():
         raise UnsafeExportError("some directors are not well-formed aliases; nothing was published")
-    book.pin("fact_risk_flag")
-    return exports.publish(
-        {
-            "company_risk": company_report(book),
-            "flags_long": reports.flags_long(book["fact_risk_flag"]),
-            "director_risk": masked,
-        }
-    )
+    if book.is_computed("fact_risk_flag"):
+        scores, wide = book["fact_risk_flag"], company_report(book)
+    else:
+        scores = checkpoint(_described_scores(book))
+        wide = reports.wide_report(scores, book["dim_sic"])
+    return exports.publish({"company_risk": wide, "flags_long": reports.flags_long(scores), "director_risk": masked})
 
 
 def refresh_dashboard(book: Book, exports: Exports) -> None:
@@ -61,3 +59,9 @@ def reconcile(book: Book, exports: Exports) -> DataFrame:
         exports.read("company_risk"),
         exports.read("director_risk"),
     )
+
+
+def _described_scores(book: Book) -> DataFrame:
+    """Scores with the report's columns from one join. The sector lookup reads the companies a second time."""
+    book.pin("companies", "human_posts")
+    return score_companies(book, reports.REPORTED_SIGNALS)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from firmwatch.operators import worklists
 from firmwatch.operators.merge import union_all
 from firmwatch.operators.skew import salted_join
-from firmwatch.plans.book import Book
+from firmwatch.plans.book import Book, flattened
 from firmwatch.session import checkpoint_all
 
 _COMPANY_TABLES = ("company_enrichment", "accounts_documents", "accounts_pdfs", "extracted_flags")
@@ -17,9 +17,14 @@ def purge_stale_rows(book: Book) -> None:
 
     Everything is judged on the tables as they were before, and the ``purged_rows`` report lists what went.
     """
-    sample = book["sample_targets"]
+    replace_with_kept_rows(book)
+
+
+def replace_with_kept_rows(book: Book, origin: str | None = None) -> None:
+    """Purge in a single commit, which records ``origin`` so that a longer job can tell that it has happened."""
+    sample, posts = book["sample_targets"], flattened(book, "officers", worklists.OFFICER_COLUMNS)
     companies, officers = checkpoint_all(
-        worklists.sample_keys(sample), worklists.sampled_officers(book["officers"], sample).select("officer_id")
+        worklists.sample_keys(sample), worklists.sampled_officers(posts, sample).select("officer_id")
     )
     kept = {name: book[name].join(companies, "company_number", "left_semi") for name in _COMPANY_TABLES}
     kept[_HISTORIES] = salted_join(book[_HISTORIES], officers, "officer_id", spread_by="start_index", how="left_semi")
@@ -29,4 +34,6 @@ def purge_stale_rows(book: Book) -> None:
         return unwanted.toDF("row_key").selectExpr(f"'{name}' AS table_name", "row_key")
 
     purged = union_all([*(stale(name, companies) for name in _COMPANY_TABLES), stale(_HISTORIES, officers)])
-    book.replace({"purged_rows": purged, **kept})
+    digests = book["pdf_digests"].join(companies, "company_number", "left_semi")
+    book.replace({"purged_rows": purged, **kept}, origin=origin)
+    book.replace({"pdf_digests": digests})

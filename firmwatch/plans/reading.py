@@ -1,16 +1,23 @@
-"""Jobs that get accounts read: by a model, from its logged replies, or from the PDFs' own text."""
+"""Jobs that get accounts read by a model, and that turn its answers or its logged replies into warnings."""
+
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.operators import extraction
-from firmwatch.operators.disclosures import BROAD_RUBRIC, extract_disclosures
-from firmwatch.operators.inference import TEXT_LAYER, DocumentModel, infer_documents
-from firmwatch.operators.merge import union_all
+from firmwatch.operators import documents, extraction
+from firmwatch.operators.inference import PHRASE_READER, DocumentModel, infer_documents
+from firmwatch.operators.merge import greatest_per_key, not_older
 from firmwatch.operators.ranking import first_rows
+from firmwatch.operators.skew import rows_with_keys
 from firmwatch.operators.worklists import only_company
 from firmwatch.plans.book import Book
-from firmwatch.session import checkpoint
+from firmwatch.session import checkpoint, scratch_folder
+
+# Unless told otherwise, a run commits after about this many documents, and at most this often.
+DOCUMENTS_PER_COMMIT = 1500
+MAX_COMMITS = 100
 
 
 def ask_model(
@@ -18,32 +25,39 @@ def ask_model(
     model: DocumentModel,
     company: str | None = None,
     limit: int | None = None,
-    commits: int = 1,
+    commits: int | None = None,
     tasks: int | None = None,
     retry_failed: bool = False,
+    refresh: bool = False,
 ) -> None:
-    """Store the model's raw answer for every PDF that it has not answered yet.
+    """Store the model's raw answer for every PDF that it has not answered yet, or with ``refresh`` for all.
 
-    The work is committed in ``commits`` slices of companies, so a stop wastes at most one slice of calls.
-    ``tasks`` sets how many calls can be under way at once, for a service with a rate limit.
+    An answer records the digest of its PDF, so a replaced document is read again. The work is committed in
+    ``commits`` slices, so a stop wastes at most one slice of calls, and a refresh under a new prompt version
+    resumes too. ``tasks`` sets how many calls can be under way at once, for a service with a rate limit.
     """
-    answered = stored_answers(book, model.name)
+    answered = last_answers(book, model.name)
     if retry_failed:
         answered = answered.where("NOT failed")
-    pending = only_company(book["accounts_pdfs"], company).where("pdf_bytes IS NOT NULL")
-    pending = pending.join(answered, "company_number", "left_anti")
-    if limit is not None:
-        chosen = first_rows(pending.select("company_number"), ["company_number"], limit)
-        pending = book["accounts_pdfs"].join(chosen, "company_number")
-    for number in range(commits):
-        share = pending.where(f"pmod(xxhash64(company_number), {commits}) = {number}")
+    wanted = only_company(book["pdf_digests"], company)
+    if refresh:
+        with_this_prompt = answered.where(F.col("prompt_version") == model.prompt_version)
+        left = _unanswered(wanted, with_this_prompt)
+        pending = wanted.select("company_number") if left.isEmpty() else left
+    else:
+        pending = _unanswered(wanted, answered)
+
+    pending = checkpoint(first_rows(pending, ["company_number"], limit))
+    count = pending.count()
+    slices = min(commits or min(math.ceil(count / DOCUMENTS_PER_COMMIT), MAX_COMMITS), count)
+    for share in _in_slices(rows_with_keys(book["accounts_pdfs"], pending), slices):
         answers = infer_documents(share if tasks is None else share.repartition(tasks, "company_number"), model)
-        book.upsert("model_answers", checkpoint(answers.withColumn("answered_at", F.current_timestamp())))
+        book.append("model_answers", answers.withColumn("answered_at", F.current_timestamp()))
 
 
-def stored_answers(book: Book, model_name: str) -> DataFrame:
-    """What :func:`ask_model` has stored for one model."""
-    return book["model_answers"].where(F.col("model") == model_name)
+def last_answers(book: Book, model_name: str) -> DataFrame:
+    """The last answer that :func:`ask_model` has stored from one model for each company."""
+    return greatest_per_key(_answers(book, model_name), ["company_number"], ["answered_at"])
 
 
 def extract_flags(
@@ -52,33 +66,97 @@ def extract_flags(
     """Upsert each company's warnings from its last accepted reply, and set the rejected replies aside.
 
     The replies are those in the landed call log or, given ``model_name``, that model's stored answers.
+    Wherever it comes from, a reply never replaces warnings from a later one.
     """
     if model_name is None:
         replies = extraction.extraction_replies(book["model_calls"])
     else:
-        answers = stored_answers(book, model_name).selectExpr(
+        answers = _answers(book, model_name).selectExpr(
             "bigint(NULL) AS call_id", "company_number", "model", "response", "answered_at AS called_at"
         )
         replies = extraction.read_replies(answers)
     replies = checkpoint(only_company(replies, company))
 
-    with_pdf = only_company(extraction.companies_with_pdf(book["accounts_pdfs"]), company)
+    with_pdf = only_company(book["pdf_digests"].select("company_number"), company)
     flags = extraction.extracted_flags(replies, first_rows(with_pdf, ["company_number"], limit))
+    if book.is_stored("extracted_flags"):
+        flags = not_older(flags, book["extracted_flags"], ["company_number"], ["extracted_at"])
     book.write(upsert={"extracted_flags": flags}, replace={"rejected_replies": extraction.rejected_replies(replies)})
 
 
-def read_accounts(book: Book, model: DocumentModel | None = None) -> DataFrame:
+def read_accounts(book: Book, model: DocumentModel = PHRASE_READER) -> DataFrame:
     """Have every stored PDF read and judged: one row each, with the findings or the ``error`` that prevented them.
 
-    A ``model`` is expected to reply as :data:`firmwatch.operators.inference.READING_BRIEF` asks. Without
-    one, the PDFs' own text layer is transcribed and judged by the broad phrase rubric.
+    The ``model`` is expected to reply as :data:`firmwatch.operators.inference.READING_BRIEF` asks. Findings are
+    null, never false, where it could not read a whole document or its reply is unusable.
     """
-    reader = model or TEXT_LAYER
-    ask_model(book, reader)
+    ask_model(book, model)
     kept = ["company_number", "model", "error"]
-    answers = stored_answers(book, reader.name).select(*kept, "response")
-    if model is None:
-        judged = extract_disclosures(answers.withColumnRenamed("response", "doc_text"), BROAD_RUBRIC, kept)
-        return union_all([judged, answers.where("response IS NULL").select(kept)])
-    judged = extraction.read_replies(answers).withColumn("error", F.expr("nvl(error, nullif(outcome, 'accepted'))"))
-    return judged.select(*kept, *extraction.FINDINGS)
+    answers = last_answers(book, model.name).join(book["pdf_digests"], "company_number", "left_semi")
+    judged = extraction.read_replies(answers.select(*kept, "response"))
+    return judged.withColumn("error", F.expr("nvl(error, nullif(outcome, 'accepted'))")).select(
+        *kept, *extraction.FINDINGS
+    )
+
+
+def reread_accounts(book: Book, model: DocumentModel = PHRASE_READER, refresh: bool = False) -> DataFrame:
+    """Replace stored PDFs with newly delivered ones and read those that changed, so that warnings follow them.
+
+    Returns each company's PDF, what became of it, and its warnings with the digest of the PDF behind them. A
+    reading that fails leaves the earlier warnings in place; the report ``outdated_readings`` lists those companies,
+    and ``refused_scans`` the deliveries that are no PDFs.
+    """
+    if not book.is_stored("pdf_digests"):
+        book.rebuild("pdf_digests")
+    ask_model(book, model)
+
+    scans = book["accounts_scans"]
+    before = book["pdf_digests"].withColumnRenamed("pdf_sha256", "replaced_sha256")
+    deliveries = checkpoint(documents.new_deliveries(scans, book["accounts_pdfs"]))
+    book.store_pdfs(book.upsert, documents.delivered_pdfs(scans, deliveries), deliveries.select("company_number"))
+    ask_model(book, model, refresh=refresh)
+    extract_flags(book, model_name=model.name)
+
+    read = _answers(book, model.name).selectExpr(
+        "company_number", "model", "answered_at AS extracted_at", "pdf_sha256 AS read_sha256"
+    )
+    verdicts = book["extracted_flags"].join(read, ["company_number", "model", "extracted_at"], "left")
+    state = book["accounts_pdfs"].select("company_number", "filing_date")
+    for table in (deliveries, before, book["pdf_digests"], verdicts):
+        state = state.join(table, "company_number", "left")
+    changed = "true" if refresh else "NOT pdf_sha256 <=> replaced_sha256"
+    state = checkpoint(
+        state.selectExpr(
+            "company_number",
+            "coalesce(action, 'kept') AS action",
+            "filing_date",
+            "pdf_sha256",
+            f"pdf_sha256 IS NOT NULL AND {changed} AS reread",
+            "read_sha256",
+            *extraction.FINDINGS,
+        )
+    )
+    outdated = state.where("read_sha256 <> pdf_sha256").select("company_number", "pdf_sha256", "read_sha256")
+    book.replace({"refused_scans": documents.refused_scans(scans), "outdated_readings": outdated})
+    return state
+
+
+def _answers(book: Book, model_name: str) -> DataFrame:
+    return book["model_answers"].where(F.col("model") == model_name)
+
+
+def _unanswered(digests: DataFrame, answers: DataFrame) -> DataFrame:
+    return digests.join(answers, ["company_number", "pdf_sha256"], "left_anti").select("company_number")
+
+
+def _in_slices(pdfs: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The PDFs in so many shares. They are staged once, so that each share reads only its own bytes."""
+    pdfs = pdfs.select("company_number", "pdf_bytes")
+    if slices > 1:
+        folder = scratch_folder(pdfs.sparkSession)
+        dealt = pdfs.withColumn("slice", F.expr(f"pmod(xxhash64(company_number), {slices})"))
+        dealt.write.partitionBy("slice").parquet(folder)
+        staged = pdfs.sparkSession.read.schema(dealt.schema).parquet(folder)
+        yield from (staged.where(f"slice = {number}") for number in range(slices))
+    elif slices:
+        yield pdfs

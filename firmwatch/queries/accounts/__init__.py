@@ -15,14 +15,19 @@ def infer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw answer, or the error, of the local digest model for every PDF."""
     book = open_book(spark, data_dir)
     reading.ask_model(book, DIGEST)
-    return reading.stored_answers(book, DIGEST.name).drop("answered_at")
+    return reading.last_answers(book, DIGEST.name).select("company_number", "model", "response", "failed", "error")
 
 
 def scanned_accounts_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three warnings with their evidence for every stored PDF, read from its text layer."""
+    """The three warnings with their evidence for every stored PDF, or why the local reader cannot judge it."""
     return reading.read_accounts(open_book(spark, data_dir))
 
 
+def accounts_reread_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's PDF and warnings once the newly delivered PDFs have been stored and read."""
+    return reading.reread_accounts(open_book(spark, data_dir))
+
+
 def parse_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged extraction reply as flags and evidence, or the reason why it is rejected."""
     return extraction.parse_extractions(open_book(spark, data_dir)["model_calls"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.operators import calibration, network, officers, sketches
+from firmwatch.operators import calibration, flatten, network, officers, sketches
 from firmwatch.operators.graph import boards, clusters, spread
 from firmwatch.plans import assess, build
 from firmwatch.queries.settings import open_book
@@ -34,9 +34,10 @@ def network_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def unflagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that a risky officer serves according to their history, but whose network flag doesn't show it."""
     book = open_book(spark, data_dir)
-    book.pin("human_posts", "appointment_links")
+    book.pin("human_posts", "director_network_risk")
+    posts = flatten.history_posts(book["officer_appointments"])
     return network.unflagged_exposure(
-        book["appointment_links"], book["director_network_risk"], book["companies"], book["company_network_flag"]
+        posts, book["director_network_risk"], book["companies"], book["company_network_flag"]
     )
 
 
@@ -125,12 +126,12 @@ def officer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insolvency_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared-officer steps separate each company from the nearest insolvent one."""
-    return spread.insolvency_distance(open_book(spark, data_dir)["appointment_links"])
+    return spread.insolvency_distance(open_book(spark, data_dir)["link_statuses"])
 
 
 def insolvency_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each officer's and company's exposure to insolvency after spreading it through the network."""
-    return spread.insolvency_propagation(open_book(spark, data_dir)["appointment_links"])
+    return spread.insolvency_propagation(open_book(spark, data_dir)["link_statuses"])
 
 
 def approx_sector_reach(spark: SparkSession, data_dir: str) -> DataFrame:

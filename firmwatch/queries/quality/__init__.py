@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.operators import quality, rule_review
 from firmwatch.operators.merge import union_all
+from firmwatch.plans import ingest
 from firmwatch.plans.book import signals_for
 from firmwatch.queries.settings import open_book
 
@@ -24,6 +25,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def register_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the new register download beside the stored one, and what common null tokens would erase."""
+    return ingest.profile_register(open_book(spark, data_dir))
+
+
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of ten known gaps in the enriched data."""
     book = open_book(spark, data_dir)
@@ -47,7 +53,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which enriched companies have extracted flags and why the others don't, by year of incorporation."""
     book = open_book(spark, data_dir)
     return quality.extraction_coverage(
-        book["companies"], book["company_live"], book["latest_accounts"], book["accounts_pdfs"], book["extracted_flags"]
+        book["companies"], book["company_live"], book["latest_accounts"], book["pdf_digests"], book["extracted_flags"]
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.operators import masking, names, officers, portfolio, register, reports, scoring, sketches
-from firmwatch.plans import build, ingest, publish, refresh
+from firmwatch.operators.worklists import sample_keys
+from firmwatch.plans import build, ingest, publish, refresh, rotation
 from firmwatch.plans.book import PARSED_TABLES, Book, score_companies, signals_for
-from firmwatch.queries.settings import EXAMPLE_SALT, open_book
+from firmwatch.queries.settings import EXAMPLE_SALT, SAMPLE_SEED, open_book
 from firmwatch.session import scratch_folder
 from firmwatch.sources.exports import Exports
 
@@ -91,6 +92,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four control counts in a new export against the same counts at its source."""
     book = open_book(spark, data_dir)
+    book.pin(*PARSED_TABLES)
     return publish.reconcile(book, _exported(book))
 
 
@@ -99,6 +101,13 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(open_book(spark, data_dir), Exports(spark, scratch_folder(spark)), EXAMPLE_SALT)
 
 
+def sample_rotation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's score before and after the sample is replaced with a new draw of the same size."""
+    book = open_book(spark, data_dir)
+    size = sample_keys(book["sample_targets"]).count()
+    return rotation.rotate_sample(book, Exports(spark, scratch_folder(spark)), EXAMPLE_SALT, SAMPLE_SEED, size)
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How companies would move between tiers if the new download replaced the stored register."""
     book = open_book(spark, data_dir)

@@ -28,12 +28,15 @@ INPUT_SCHEMAS = {
     "accounts_pdfs": """
         company_number STRING, filing_date DATE, accounts_type STRING, pdf_bytes BINARY, size_bytes INT,
         fetched_at TIMESTAMP""",
+    "accounts_scans": """
+        scan_id BIGINT, company_number STRING, filing_date DATE, accounts_type STRING, pdf_bytes BINARY,
+        fetched_at TIMESTAMP""",
     "model_calls": """
         call_id BIGINT, company_number STRING, query_type STRING, prompt_version STRING, model STRING,
         response STRING, in_tokens BIGINT, out_tokens BIGINT, called_at TIMESTAMP""",
     "model_answers": """
         company_number STRING, model STRING, response STRING, failed BOOLEAN, error STRING,
-        answered_at TIMESTAMP""",
+        pdf_sha256 STRING, prompt_version STRING, answered_at TIMESTAMP""",
     "extraction_labels": """
         company_number STRING, going_concern_true BOOLEAN, related_party_true BOOLEAN,
         auditor_resignation_true BOOLEAN, accounts_kind_true STRING, notes STRING""",
@@ -41,6 +44,9 @@ INPUT_SCHEMAS = {
 
 # Tables that the streaming jobs keep.
 STREAMED_SCHEMAS = {
+    "company_responses": """
+        request_key STRING, endpoint STRING, start_index INT, fetched_at TIMESTAMP, response_id BIGINT, status INT,
+        body STRING""",
     "rescored_companies": "company_number STRING, old_score INT, new_score INT, old_tier STRING, new_tier STRING",
     "history_pages": """
         officer_id STRING, start_index INT, fetched_at TIMESTAMP, response_id BIGINT, item_count BIGINT,
@@ -64,6 +70,7 @@ OPTIONAL_TABLES = frozenset(
         "officer_appointments",
         "accounts_documents",
         "accounts_pdfs",
+        "accounts_scans",
         "model_calls",
         "model_answers",
     }
@@ -79,7 +86,7 @@ LAYERS = {
         "accounts_pdfs",
         "model_answers",
     ),
-    "silver": ("companies", "company_live", "officers", "filings", "appointment_links"),
+    "silver": ("companies", "company_live", "officers", "filings", "appointment_links", "pdf_digests"),
     "gold": (
         "director_network_risk",
         "company_network_flag",
@@ -105,6 +112,10 @@ LAYERS = {
         "enrichment_baseline",
         "status_baseline",
         "score_baseline",
+        "company_baseline",
+        "director_baseline",
+        "extraction_baseline",
+        "company_responses",
         "rescored_companies",
         "history_pages",
         "history_progress",
@@ -118,10 +129,13 @@ LAYERS = {
         "history_problems",
         "skipped_texts",
         "refused_pdfs",
+        "refused_scans",
+        "outdated_readings",
         "rejected_replies",
         "cleaning_losses",
         "pending_work",
         "purged_rows",
+        "rotation_baseline",
         "extraction_metrics",
         "insolvency_weights",
     ),
@@ -132,15 +146,25 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 KEYS = {
     "company_enrichment": ("company_number",),
     "accounts_pdfs": ("company_number",),
-    "model_answers": ("company_number", "model"),
     "extracted_flags": ("company_number",),
+    "company_responses": ("request_key", "endpoint"),
     "rescored_companies": ("company_number",),
     "history_progress": ("officer_id",),
-    "status_observations": ("response_id",),
+    "status_observations": ("company_number", "response_id"),
     "api_rate_windows": ("window_start",),
     "inference_spend": ("call_date", "query_type"),
 }
 
+# Tables in which streams look up a batch's keys. They are kept sorted, so that Parquet skips the other rows.
+LOOKUP_KEYS = {
+    "company_enrichment": "company_number",
+    "company_responses": "request_key",
+    "history_pages": "officer_id",
+    "status_observations": "company_number",
+    "director_baseline": "officer_id",
+    **{f"{name}_baseline": "company_number" for name in ("enrichment", "status", "score", "company", "extraction")},
+}
+
 # The rebuilt tables that meet on the company number, and are bucketed by it when bucketing is on.
 BUCKETED_TABLES = frozenset(
     {"companies", "company_live", "officers", "company_network_flag", "fact_risk_flag", "dim_company"}

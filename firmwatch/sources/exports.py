@@ -33,6 +33,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The one file of fixed name, from which a dashboard finds the release in force.
+CURRENT = "current.csv"
+
 # A file with line breaks inside values cannot be split for reading, so no file may grow large.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -53,11 +56,16 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class Exports:
-    """Releases of the report tables, as ``releases/<version>/<table>``. The newest whole one is in force."""
+    """Releases of the report tables, as ``releases/<version>/<table>``. The newest whole one is in force.
+
+    ``current.csv`` beside them has a ``table`` and a ``file``, relative to itself, for each CSV file of that release.
+    Rewriting this one small file moves all tables on together, and takes no file away from a reader under way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._releases = Versions(Folder(spark, folder), "releases")
+        self._root = Folder(spark, folder)
+        self._releases = Versions(self._root, "releases")
 
     def publish(self, tables: Mapping[str, DataFrame]) -> str:
         """Write a release that takes the place of the earlier one, and return its folder."""
@@ -65,6 +73,12 @@ class Exports:
         folder = self._releases.locate(version)
         concurrently(self.spark, [partial(export_csv, rows, f"{folder}/{name}") for name, rows in tables.items()])
         self._releases.commit(version)
+
+        lines = ["table,file\n"]
+        for name in tables:
+            parts = f"releases/{version}/{name}"
+            lines += (f"{name},{parts}/{part}\n" for part in sorted(self._root.entries(parts)) if part.endswith(".csv"))
+        self._root.write_text(CURRENT, "".join(lines))
         return folder
 
     def read(self, name: str) -> DataFrame:

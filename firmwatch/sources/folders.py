@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ _LOG = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"(\d+)\.[\w.-]+")
 _MARKER = "_COMMITTED"
+_JOINT_MARKERS = "_commits"
+_JOINT_TAG = re.compile(r"\.(with-\w+)\.")
 
 
 class Folder:
@@ -36,9 +39,38 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._to_path(self.locate(name)))]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a sub-folder."""
+        return self._system.getContentSummary(self._to_path(self.locate(name))).getLength()
+
+    def modified(self, name: str) -> int:
+        """When an entry last changed. Object stores keep no such time for a folder, so a folder's is always 0."""
+        status = self._system.getFileStatus(self._to_path(self.locate(name)))
+        return 0 if status.isDirectory() else status.getModificationTime()
+
     def touch(self, name: str) -> None:
         self._system.create(self._to_path(self.locate(name)), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the contents of a small file, new or not."""
+        stream = self._system.create(self._to_path(self.locate(name)), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+class JointCommit:
+    """Brings versions of several datasets into force with one marker file. Their names must contain its ``tag``."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+        self.tag = f"with-{uuid.uuid4().hex[:16]}"
+
+    def commit(self) -> None:
+        self._root.touch(f"{_JOINT_MARKERS}/{self.tag}")
+        _LOG.info("committed the versions %s under %s", self.tag, self._root.path)
+
 
 class Versions:
     """The successive versions of one dataset, as sub-folders named ``<number>.<kind>``.
@@ -55,6 +87,9 @@ class Versions:
     def locate(self, version: str) -> str:
         return self._root.locate(f"{self._name}/{version}")
 
+    def size(self, version: str) -> int:
+        return self._root.size(f"{self._name}/{version}")
+
     def unused(self, kind: str) -> str:
         """A version name after all existing ones, abandoned ones included."""
         newest = next((number for number, _ in self._newest_first()), 0)
@@ -67,7 +102,8 @@ class Versions:
     def committed(self) -> Iterator[str]:
         """The committed versions, newest first."""
         for _, version in self._newest_first():
-            if self._root.has(f"{self._name}/{version}/{_MARKER}"):
+            joint = _JOINT_TAG.search(version)
+            if self._root.has(f"{_JOINT_MARKERS}/{joint[1]}" if joint else f"{self._name}/{version}/{_MARKER}"):
                 yield version
 
     def latest(self) -> str:

@@ -21,6 +21,13 @@ class Landing:
     def has(self, name: str) -> bool:
         return name in INPUT_SCHEMAS and self._format_of(name) is not None
 
+    def state(self, name: str) -> tuple | None:
+        """A value that changes when files land in the table or replace it; None if it hasn't landed."""
+        entry = f"{name}.{self._format_of(name)}"
+        if not self._folder.has(entry):
+            return None
+        return self._folder.size(entry), self._folder.modified(entry), sorted(self._folder.entries(entry))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
         file_format = self._format_of(name)

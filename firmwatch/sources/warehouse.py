@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,21 @@ from pyspark.sql.types import StructType
 from firmwatch.operators.merge import greatest_per_key, upsert
 from firmwatch.session import concurrently
 from firmwatch.sources.buckets import BUCKETS_SETTING, read_bucketed, write_bucketed
-from firmwatch.sources.catalog import BUCKETED_TABLES, KEYS, LAYER_OF
-from firmwatch.sources.folders import Folder, Versions
+from firmwatch.sources.catalog import BUCKETED_TABLES, KEYS, LAYER_OF, LOOKUP_KEYS
+from firmwatch.sources.folders import Folder, JointCommit, Versions
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
-# Upserts are resolved when the table is read. After this many, the next one rewrites the table instead.
-MAX_UPSERTS = 16
+# Changes are resolved when a table is read. Once more than this many are in force, the newest are merged.
+MAX_CHANGES = 16
 
-# Appends only add folders to list, so many more may pile up before a rewrite.
-MAX_APPENDS = 200
+# An older version joins a merge only if it is at most this many times the size of all newer ones.
+_MERGE_RATIO = 3
 
-_BUCKETED_VERSION = re.compile(r"\.(\d+)-buckets\.\w+$")
+# What a version's name can say about it, between its number and its kind.
+_BUCKETS = re.compile(r"\.(\d+)-buckets\.\w+$")
+_ORIGIN = re.compile(r"\.from-(\w+)\.")
+_COVERS = re.compile(r"\.covers-(\d+)\.")
 
 Check = Callable[[str, DataFrame], None]
 
@@ -39,78 +42,115 @@ class Warehouse:
         self._written_schemas: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
-        return name in LAYER_OF and bool(self._in_force(name))
+        return self.latest_version(name) is not None
+
+    def latest_version(self, name: str) -> str | None:
+        """A name that changes whenever the table does; None if it isn't stored."""
+        return next(self._versions(name).committed(), None) if name in LAYER_OF else None
+
+    def origin(self, name: str) -> str | None:
+        """What :meth:`write_tables` was told that the table came from, unless it has changed since."""
+        recorded = _ORIGIN.search(self.latest_version(name) or "")
+        return recorded[1] if recorded else None
 
     def read_table(self, name: str) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned frame."""
-        versions = self._versions(name)
-        paths = [versions.locate(version) for version in self._in_force(name)]
-        if not paths:
+        in_force = self._in_force(name)
+        if not in_force:
             raise FileNotFoundError(f"table {name} has not been written under {self.root.path}")
-        first_upsert = next((index for index, path in enumerate(paths) if path.endswith(UPSERT)), len(paths))
-        settled, changes = paths[:first_upsert], paths[first_upsert:]
-        if not changes:
-            return self._scan(settled)
-        updates = self._scan(changes)
-        if len(changes) > 1:
-            versioned = updates.selectExpr("*", "_metadata.file_path AS version")
-            updates = greatest_per_key(versioned, KEYS[name], ["version"]).drop("version")
-        return upsert(self._scan(settled), updates, KEYS[name])
+        return self._read(name, in_force)
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Replace the table."""
         self._write(name, rows, FULL)
 
-    def write_tables(self, tables: Mapping[str, DataFrame], check: Check | None = None) -> None:
-        """Replace several tables, committing them only once all are written.
+    def write_tables(
+        self, tables: Mapping[str, DataFrame], check: Check | None = None, origins: Mapping[str, str] | None = None
+    ) -> None:
+        """Replace several tables at one moment, once all are written.
 
         ``check`` sees each table's name and written rows first, and vetoes the whole change by raising.
+        ``origins`` gives any of them a word that :meth:`origin` returns.
         """
-        stages = [partial(self._stage, name, rows, FULL, check) for name, rows in tables.items()]
-        for name, version in zip(tables, concurrently(self.spark, stages), strict=True):
-            self._versions(name).commit(version)
+        joint = JointCommit(self.root)
+        tags = {name: [f"from-{origin}"] for name, origin in (origins or {}).items()}
+        stages = [
+            partial(self._stage, name, rows, FULL, [*tags.get(name, ()), joint.tag], check)
+            for name, rows in tables.items()
+        ]
+        if concurrently(self.spark, stages):
+            joint.commit()
 
     def append_rows(self, name: str, rows: DataFrame) -> None:
-        """Add rows whose keys the table doesn't hold yet, creating it if need be."""
-        in_force = self._in_force(name)
-        if len(in_force) > MAX_APPENDS:
-            self._write(name, self.read_table(name).unionByName(rows), FULL)
-        else:
-            self._write(name, rows, APPEND if in_force else FULL)
+        """Add rows whose keys the table doesn't hold yet, creating it if need be. ``rows`` is read once."""
+        self._change(name, rows, APPEND)
 
     def upsert_rows(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace whole rows, at most one per key, creating the table if need be."""
-        in_force = self._in_force(name)
-        if sum(version.endswith(UPSERT) for version in in_force) >= MAX_UPSERTS:
-            self._write(name, upsert(self.read_table(name), rows, KEYS[name]), FULL)
-        else:
-            # A few changed rows would otherwise be scattered over one file per partition.
-            self._write(name, rows.hint("rebalance"), UPSERT if in_force else FULL)
+        """Insert or replace whole rows, at most one per key, creating the table if need be. ``rows`` is read once."""
+        # A few changed rows would otherwise be scattered over one file per partition.
+        self._change(name, rows.hint("rebalance"), UPSERT)
 
     def superseded(self) -> list[str]:
         """The version folders that no table uses any more, for the owner's retention policy to clear."""
-        stored = filter(self.has, LAYER_OF)
-        return [path for name in stored for path in self._versions(name).before(self._in_force(name)[0])]
+        unused = []
+        for name in filter(self.has, LAYER_OF):
+            versions, in_force = self._versions(name), self._in_force(name)
+            unused += [path for path in versions.before(in_force[-1]) if path not in map(versions.locate, in_force)]
+        return unused
 
     def _versions(self, name: str) -> Versions:
         return Versions(self.root, f"{LAYER_OF[name]}/{name}")
 
     def _in_force(self, name: str) -> list[str]:
-        """The newest full version and everything committed after it, oldest first."""
+        """The newest full version and the changes after it that no merged one covers, oldest first."""
         later: list[str] = []
         for version in self._versions(name).committed():
-            later.insert(0, version)
+            if not later or version < _first_covered(later[0]):
+                later.insert(0, version)
             if version.endswith(FULL):
                 return later
         return []
 
-    def _write(self, name: str, rows: DataFrame, kind: str) -> None:
-        self._versions(name).commit(self._stage(name, rows, kind))
+    def _read(self, name: str, versions: list[str]) -> DataFrame:
+        paths = list(map(self._versions(name).locate, versions))
+        first_upsert = next((index for index, path in enumerate(paths) if index and path.endswith(UPSERT)), len(paths))
+        settled, changes = paths[:first_upsert], paths[first_upsert:]
+        if not changes:
+            return self._scan(settled)
+        updates = self._scan(changes)
+        if len(changes) > 1:
+            versioned = updates.selectExpr("*", "_metadata.file_path AS version")
+            updates = greatest_per_key(versioned, KEYS[name], ["version"]).drop("version")
+        return upsert(self._scan(settled), updates, KEYS[name])
 
-    def _stage(self, name: str, rows: DataFrame, kind: str, check: Check | None = None) -> str:
+    def _change(self, name: str, rows: DataFrame, kind: str) -> None:
+        in_force = self._in_force(name)
+        if name in LOOKUP_KEYS:
+            rows = rows.sortWithinPartitions(LOOKUP_KEYS[name])
+        self._write(name, rows, kind if in_force else FULL)
+        if len(in_force) > MAX_CHANGES:
+            self._merge_newest(name)
+
+    def _merge_newest(self, name: str) -> None:
+        """Rewrite the newest versions as one. A large version waits until changes of comparable size have piled up."""
+        in_force = self._in_force(name)
+        sizes = list(map(self._versions(name).size, in_force))
+        first = len(in_force) - 2
+        while first and sizes[first - 1] <= _MERGE_RATIO * sum(sizes[first:]):
+            first -= 1
+        merged = in_force[first:]
+        rows = self._read(name, merged)
+        rows = rows.orderBy(LOOKUP_KEYS[name]) if name in LOOKUP_KEYS else rows.hint("rebalance")
+        kind = UPSERT if any(version.endswith(UPSERT) for version in merged) else APPEND
+        self._write(name, rows, kind if first else FULL, [f"covers-{_first_covered(merged[0])}"])
+
+    def _write(self, name: str, rows: DataFrame, kind: str, tags: Sequence[str] = ()) -> None:
+        self._versions(name).commit(self._stage(name, rows, kind, tags))
+
+    def _stage(self, name: str, rows: DataFrame, kind: str, tags: Sequence[str], check: Check | None = None) -> str:
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if name in BUCKETED_TABLES else 0
         versions = self._versions(name)
-        version = versions.unused(f"{buckets}-buckets.{kind}" if buckets else kind)
+        version = versions.unused(".".join([*tags, f"{buckets}-buckets.{kind}" if buckets else kind]))
         path = versions.locate(version)
         if buckets:
             write_bucketed(rows, path, buckets)
@@ -123,7 +163,13 @@ class Warehouse:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self._written_schemas.get(paths[0]) or self.spark.read.parquet(paths[0]).schema
-        bucketed = _BUCKETED_VERSION.search(paths[0])
+        bucketed = _BUCKETS.search(paths[0])
         if bucketed and len(paths) == 1:
             return read_bucketed(self.spark, paths[0], schema, int(bucketed[1]))
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _first_covered(version: str) -> str:
+    """The number of the oldest version whose rows this one holds."""
+    covers = _COVERS.search(version)
+    return covers[1] if covers else version.partition(".")[0]

@@ -1,58 +1,76 @@
 """Keeping company payloads, and the scores that depend on them, current.
 
+The streams hold no state of their own. The last settled response to each request lies in the table
+``company_responses``, from which a batch reads just the companies that it touches.
+
 Both jobs write the enrichment table, so run one or the other on a warehouse.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmwatch.operators import flatten, network, responses
-from firmwatch.operators.officers import officer_turnover
-from firmwatch.plans.book import PARSED_TABLES, Book, score_companies
+from firmwatch.operators import flatten, network, officers, responses, scoring
+from firmwatch.operators.merge import greatest_per_key, not_older
+from firmwatch.operators.skew import rows_with_keys
+from firmwatch.plans.book import Book
 from firmwatch.session import checkpoint
+from firmwatch.sources.catalog import KEYS
 from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
+_RESPONSES = "company_responses"
+
+# The tables that rescoring holds fixed, by the names of their frozen copies.
+_FROZEN = {
+    "company_baseline": "companies",
+    "director_baseline": "director_network_risk",
+    "extraction_baseline": "extracted_flags",
+}
+
 
 def maintain_enrichment(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Upsert each company once all three of its payloads have arrived, and again whenever one is refreshed."""
-    baseline = _enrichment_baseline(book)
+    _freeze_fetch_times(book)
 
     def apply(batch: DataFrame) -> None:
-        book.upsert("company_enrichment", responses.newer_than_stored(batch, baseline))
+        book.upsert("company_enrichment", _assembled(book, batch, _touched(batch)))
 
-    return start(book, "enrichment", _assembled_companies(book, pace), apply, pace)
+    return start(book, "enrichment", _company_requests(book, pace), apply, pace, stage_batches=False)
 
 
 def maintain_scores(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Maintain the enrichment and score every touched company again, into ``rescored_companies``.
 
-    The register, the officers' classes and the extractions stay as they were when the job started.
+    The register, the officers' classes, the extractions and the as-of date stay as they were when the job first
+    started, so a score moves only for a new payload, and never because of a restart.
     """
-    book.pin(*PARSED_TABLES)
-    companies, directors, extracted = book["companies"], book["director_network_risk"], book["extracted_flags"]
-    old_scores = book.baseline(
-        "score_baseline",
-        book["fact_risk_flag"].selectExpr("company_number", "risk_score AS old_score", "risk_tier AS old_tier"),
-    )
-    baseline = _enrichment_baseline(book)
+    _freeze_fetch_times(book)
+    _freeze_scoring(book)
+    first_scored = book["score_baseline"].select("as_of").first()
+    as_of = first_scored.as_of if first_scored else book.as_of
 
     def apply(batch: DataFrame) -> None:
-        updates = checkpoint(responses.newer_than_stored(batch, baseline))
-        officers = flatten.flatten_officers(updates)
-        fact = score_companies(
-            book,
-            companies=companies.join(updates, "company_number", "left_semi"),
-            company_live=flatten.flatten_profiles(updates),
-            officer_turnover=officer_turnover(officers, book.as_of),
-            company_network_flag=network.company_network_flag(officers, directors),
-            extracted_flags=extracted,
+        touched = _touched(batch)
+        book.upsert("company_enrichment", _assembled(book, batch, touched))
+        enrichment, companies, extracted, old_scores = (
+            rows_with_keys(book[name], touched)
+            for name in ("company_enrichment", "company_baseline", "extraction_baseline", "score_baseline")
         )
-        scores = fact.join(old_scores, "company_number").selectExpr(
-            "company_number", "old_score", "risk_score AS new_score", "old_tier", "risk_tier AS new_tier"
+        posts = checkpoint(officers.human_posts(flatten.flatten_officers(enrichment, officers.POST_COLUMNS)))
+        directors = rows_with_keys(book["director_baseline"], posts.select("officer_id").distinct())
+        signals = scoring.risk_signals(
+            companies,
+            flatten.flatten_profiles(enrichment, scoring.PROFILE_SIGNALS),
+            officers.officer_turnover(posts, as_of),
+            network.company_network_flag(posts, directors),
+            extracted,
+            as_of,
         )
-        book.write(upsert={"company_enrichment": updates, "rescored_companies": scores})
+        scores = scoring.risk_score(scoring.risk_flags(signals)).join(old_scores, "company_number")
+        columns = ("company_number", "old_score", "risk_score AS new_score", "old_tier", "risk_tier AS new_tier")
+        book.upsert("rescored_companies", scores.selectExpr(*columns))
 
-    return start(book, "scores", _assembled_companies(book, pace), apply, pace)
+    return start(book, "scores", _company_requests(book, pace), apply, pace, stage_batches=False)
 
 
 def moved_scores(book: Book) -> DataFrame:
@@ -61,17 +79,40 @@ def moved_scores(book: Book) -> DataFrame:
     return moved.selectExpr("*", "new_tier = 'High' AND old_tier <> 'High' AS entered_high")
 
 
-def _assembled_companies(book: Book, pace: Pace) -> DataFrame:
-    """A stream of whole companies. The aggregate's state holds those that still lack a payload."""
-    settled = responses.settled_responses(book.landing.stream("api_responses", pace.files_per_batch))
-    complete = responses.latest_company_responses(settled).dropna()
-    return responses.company_payloads(complete).drop("problem")
+def _company_requests(book: Book, pace: Pace) -> DataFrame:
+    return book.landing.stream("api_responses", pace.files_per_batch).where(responses.COMPANY_REQUEST)
+
+
+def _touched(batch: DataFrame) -> DataFrame:
+    return checkpoint(batch.selectExpr("request_key AS company_number").distinct())
+
 
+def _assembled(book: Book, batch: DataFrame, touched: DataFrame) -> DataFrame:
+    """Store a batch's settled responses, and return the new enrichment rows of the companies that it touched."""
+    key, requests = list(KEYS[_RESPONSES]), touched.toDF("request_key")
+    settled = responses.settled_responses(batch).select(book[_RESPONSES].columns)
+    latest = greatest_per_key(settled, key, responses.RECENCY)
+    book.upsert(_RESPONSES, not_older(latest, rows_with_keys(book[_RESPONSES], requests), key, responses.RECENCY))
 
-def _enrichment_baseline(book: Book) -> DataFrame:
-    """The fetch times from before the stream.
+    complete = responses.latest_company_responses(rows_with_keys(book[_RESPONSES], requests)).dropna()
+    baseline = rows_with_keys(book["enrichment_baseline"], touched)
+    return responses.newer_than_stored(responses.company_payloads(complete).drop("problem"), baseline)
+
+
+def _freeze_fetch_times(book: Book) -> None:
+    """Keep the fetch times from before the stream.
 
     Updates are compared with these rather than with the table, because a late payload can change a
     company without changing its latest fetch time.
     """
-    return book.baseline("enrichment_baseline", book["company_enrichment"].select("company_number", "fetched_at"))
+    book.freeze({"enrichment_baseline": lambda: book["company_enrichment"].select("company_number", "fetched_at")})
+
+
+def _freeze_scoring(book: Book) -> None:
+    def scores() -> DataFrame:
+        book.pin(*_FROZEN.values(), "scoring_profiles", "human_posts")
+        fact = book["fact_risk_flag"].withColumn("as_of", F.lit(book.as_of))
+        return fact.selectExpr("company_number", "risk_score AS old_score", "risk_tier AS old_tier", "as_of")
+
+    copies = {frozen: lambda name=name: book[name] for frozen, name in _FROZEN.items()}
+    book.freeze({"score_baseline": scores, **copies})

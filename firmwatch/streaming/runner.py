@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,14 +31,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(book: Book, name: str, updates: DataFrame, apply: Callable[[DataFrame], None], pace: Pace) -> StreamingQuery:
+def start(
+    book: Book,
+    name: str,
+    updates: DataFrame,
+    apply: Callable[[DataFrame], None],
+    pace: Pace,
+    stage_batches: bool = True,
+) -> StreamingQuery:
     """Call ``apply`` with the changed rows of each batch. Progress is kept in the warehouse under ``name``.
 
     A batch is checkpointed first, so that ``apply`` may read it often while the state advances only once.
+    A stream that merely filters its files can do without: reading them again costs less than a copy.
     """
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
-        rows = checkpoint(batch)
+        rows = checkpoint(batch) if stage_batches else batch
         # A stream switches adaptive execution off for its state's sake. From here on this is plain batch work.
         with _configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(rows)
@@ -56,20 +63,6 @@ def start(book: Book, name: str, updates: DataFrame, apply: Callable[[DataFrame]
         return writer.start()
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the identical rows within each Arrow batch, with no shuffle and no state.
-
-    A stream's ``dropDuplicates`` has no partial step, so a row delivered millions of times would otherwise
-    reach a single task that many times.
-    """
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_batches, rows.schema)
-
-
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a block."""

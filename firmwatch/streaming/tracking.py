@@ -1,15 +1,15 @@
 """Tracking what depends on the order of a key's rows: history pages and status changes.
 
 A late row can change everything after it, and one key can own a large share of the log. So these jobs keep
-narrow rows in a table instead of in per-key state, and recompute the keys that a batch touches with the
-batch operators, which spread a hot key over many tasks.
+narrow rows in a table instead of in per-key state. The table is sorted by key, so a batch reads little more than
+the keys that it touches, and recomputes those with the batch operators, which spread a hot key over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.operators import histories, statuses
-from firmwatch.operators.skew import salted_join
+from firmwatch.operators.skew import rows_with_keys
 from firmwatch.plans.book import Book
 from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
@@ -27,10 +27,11 @@ def track_history_progress(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
 
 def track_status_changes(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``status_observations``: every fresh profile's status with the one before it."""
-    stored = book.baseline("status_baseline", statuses.stored_statuses(book["company_enrichment"]))
+    book.freeze({"status_baseline": lambda: statuses.stored_statuses(book["company_enrichment"])})
 
     def apply(batch: DataFrame) -> None:
         observed = _with_earlier_rows(book, "status_observations", batch, "company_number")
+        stored = rows_with_keys(book["status_baseline"], batch.select("company_number").distinct())
         book.upsert("status_observations", statuses.with_previous_status(observed, stored))
 
     observations = statuses.status_observations(book.landing.stream("api_responses", pace.files_per_batch))
@@ -45,5 +46,5 @@ def current_alerts(book: Book) -> DataFrame:
 def _with_earlier_rows(book: Book, table: str, batch: DataFrame, key: str) -> DataFrame:
     """The batch together with the rows that ``table`` already holds for its keys."""
     touched = batch.select(key).distinct()
-    earlier = salted_join(book[table].select(batch.columns), touched, key, spread_by="response_id", how="left_semi")
+    earlier = rows_with_keys(book[table].select(batch.columns), touched, spread_by="response_id")
     return earlier.unionByName(batch)

@@ -6,18 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.operators import usage
 from firmwatch.plans.book import Book
-from firmwatch.streaming.runner import CATCH_UP, Pace, start, thin_copies
+from firmwatch.streaming.runner import CATCH_UP, Pace, start
 
 
 def watch_api_rate(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``api_rate_windows``: calls, throttling and failures in every sliding window."""
-    responses = book.landing.stream("api_responses", pace.files_per_batch).select(*usage.RATE_COLUMNS)
-    windows = usage.api_rate_windows(thin_copies(responses))
+    responses = book.landing.stream("api_responses", pace.files_per_batch)
+    windows = usage.api_rate_windows(responses)
     return start(book, "api_rate", windows, partial(book.upsert, "api_rate_windows"), pace)
 
 
 def watch_inference_spend(book: Book, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``inference_spend``: what each query type cost on each day, and whether that broke the budget."""
-    calls = book.landing.stream("model_calls", pace.files_per_batch).select(*usage.SPEND_COLUMNS)
-    totals = usage.daily_spend(thin_copies(calls))
+    calls = book.landing.stream("model_calls", pace.files_per_batch)
+    totals = usage.daily_spend(calls)
     return start(book, "inference_spend", totals, partial(book.upsert, "inference_spend"), pace)

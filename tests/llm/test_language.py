@@ -18,7 +18,8 @@ ALPHABETS = {"aa": "abcdeo", "bb": "defghi", "ru": "абвгде"}
 def model(spark):
     names = list(ALPHABETS) * 60
     rows = [(number, prose(number, 40, ALPHABETS[name]), name) for number, name in enumerate(names)]
-    return train_languages(documents(spark, [*rows, rows[0], (None, "abc", "aa"), (900, None, "bb"), (901, "x", None)]))
+    odd = [rows[0], (None, "abc", "aa"), (900, None, "bb"), (901, "x", None)]
+    return train_languages(documents(spark, rows + odd))
 
 
 def test_odd_rows_get_a_language_or_none(spark, model):

@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -90,6 +91,17 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that all stages read from files and checkpoints while ``job`` runs; nothing else may be running."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 class Site:
     """A landing folder, a warehouse and an export folder of a test's own."""
 
@@ -114,9 +126,9 @@ class Site:
             if name not in left_out and (folder / f"{name}.parquet").exists():
                 self.land(name, pq.read_table(folder / f"{name}.parquet"))
 
-    def book(self) -> Book:
+    def book(self, as_of: date = AS_OF) -> Book:
         """A newly opened book, as a restarted job would have."""
-        return Book(self.spark, str(self.landing), str(self.warehouse), AS_OF)
+        return Book(self.spark, str(self.landing), str(self.warehouse), as_of)
 
 
 def raw_company(number: str | None, **columns) -> dict:
@@ -183,3 +195,14 @@ def call(number: int, company: str, text: str | None) -> dict:
         "response": text,
         "called_at": minute(number),
     }
+
+
+def pdf(*pages: bytes, dictionary: bytes = b"") -> bytes:
+    """A bare PDF with these content streams."""
+    objects = (b"1 0 obj\n<<%b>>\nstream\n%b\nendstream\nendobj\n" % (dictionary, page) for page in pages)
+    return b"%PDF-1.4\n" + b"".join(objects) + b"%%EOF\n"
+
+
+def saying(sentence: str) -> bytes:
+    """A PDF that shows one sentence."""
+    return pdf(b"BT (%b) Tj ET" % sentence.encode())

@@ -1,3 +1,4 @@
+import base64
 import json
 import random
 import zlib
@@ -14,7 +15,7 @@ from firmwatch.functions.pdf import text_layer
 from firmwatch.functions.sql import literal, rounded_ratio
 from firmwatch.functions.values import boolean, day_first_date, integer, iso_date
 from firmwatch.queries.ingestion import document_text
-from tests.support import frame, rows_in, run_sql
+from tests.support import frame, pdf, rows_in, run_sql, saying
 
 
 def evaluate(spark, expression, texts):
@@ -155,9 +156,28 @@ def test_landed_documents_read_as_an_html_parser_reads_them(spark, data_root):
     assert rows_in(document_text(spark, str(data_root / "sf0.1"))) == [(*row, len(row[-1])) for row in texts]
 
 
-def test_the_text_layer_is_read_from_plain_deflated_and_cut_off_streams():
-    content = rb"BT (A \(1\) \243) Tj [(ke) -20 (rn]ed)] TJ (nested (x)) ' (not shown) ET"
-    expected = "A (1) \xa3 kern]ed nested (x)"
-    assert text_layer(b"%PDF stream\n" + content + b"\nendstream") == expected
-    assert text_layer(b"%PDF stream\r\n" + zlib.compress(content) + b"\nendstream") == expected
-    assert text_layer(b"%PDF stream\n" + content[:30]) == "A (1) \xa3"
+def test_the_text_layer_is_read_from_plain_and_encoded_streams():
+    content = rb"BT (A \(1\) \243) Tj 0 -400 Td [(ke) -20 (rn]ed) -278 <68 6578>] TJ (nested (x)) ' (not shown) ET"
+    deflated, expected = zlib.compress(content), "A (1) \xa3 kern]ed hex nested (x)"
+    assert text_layer(pdf(content, b"BT (ne) Tj (xt) Tj ET")) == f"{expected} next"
+    assert text_layer(pdf(deflated, dictionary=b"/Filter/FlateDecode")) == expected
+    armoured = base64.a85encode(deflated) + b"~>"
+    assert text_layer(pdf(armoured, dictionary=b"/Filter[/ASCII85Decode/FlateDecode]")) == expected
+
+
+# Damaged and unusual pages, made up for the test.
+@pytest.mark.parametrize(
+    "page, dictionary",
+    [
+        (b"q /Im1 Do Q", b""),
+        (b"BI /W 1 ID x EI", b""),
+        (b"pixels", b"/Subtype/Image"),
+        (b"BT <002B0048> Tj ET", b"/Subtype/Type0"),
+        (b"BT (cut off", b""),
+        (b"packed", b"/Filter/LZWDecode"),
+        (zlib.compress(b"BT (some words) Tj ET")[:-6], b"/Filter/FlateDecode"),
+    ],
+)
+def test_a_pdf_is_refused_rather_than_read_in_part(page, dictionary):
+    with pytest.raises((ValueError, zlib.error)):
+        text_layer(saying("This page is fine.") + pdf(page, dictionary=dictionary))

@@ -9,6 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from firmwatch.operators.flatten import flatten_officers
+from firmwatch.operators.graph import boards
 from firmwatch.operators.graph.boards import co_director_pairs
 from firmwatch.operators.graph.clusters import network_components, officer_identity_clusters
 from firmwatch.operators.graph.components import connected_components
@@ -181,3 +182,21 @@ def test_similar_names_match_comparing_every_two_names(strained, threshold):
     ]
     schema = "company_number STRING, company_name STRING, company_status STRING, is_active BOOLEAN"
     assert rows_in(similar_company_names(frame(strained, schema, companies), threshold)) == sorted(expected)
+
+
+def test_officers_who_share_one_crowded_board_are_never_paired(spark, monkeypatch):
+    def in_turn(number):
+        day = date(2000, 1, 1) + timedelta(days=2 * number)
+        return day, day + timedelta(days=2 if number == 0 else 1)
+
+    links = [(f"{number:04}", "together", "liquidation", date(2000, 1, 1), None) for number in range(2000)]
+    links += [(f"{number:04}", "in turn", "active", *in_turn(number)) for number in range(2001)]
+    stored = []
+
+    def recording(rows, original=boards.checkpoint):
+        stored.append(original(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(boards, "checkpoint", recording)
+    assert rows_in(co_director_pairs(frame(spark, LINKS, links))) == [("0000", "0001", 2, 1)]
+    assert max(rows.count() for rows in stored) <= len(links)

@@ -1,13 +1,14 @@
 """Properties that only matter on large data: balance, pruning, and work done once."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from firmwatch.operators import ranking
-from firmwatch.operators.skew import SLICE_ROWS_SETTING, lookup_join, narrowed_to, salted_join
-from firmwatch.plans import build
+from firmwatch.operators import ranking, skew
+from firmwatch.operators.skew import SLICE_ROWS_SETTING, hot_keys, lookup_join, rows_with_keys, salted_join
+from firmwatch.plans import build, ingest
 from firmwatch.queries import quality, reporting
 from firmwatch.queries.settings import open_book
 from firmwatch.sources.buckets import BUCKETS_SETTING
@@ -92,6 +93,41 @@ def test_bucketed_tables_are_scored_without_a_shuffle(strained, data_root, tmp_p
     assert_same_rows(fact, stated_result(site.landing, "risk_fact_build"))
 
 
-def test_a_log_is_only_narrowed_to_keys_that_measure_small(spark, strained):
-    sizes = [narrowed_to(session.range(100), session.range(5)).count() for session in (spark, strained)]
-    assert sizes == [5, 100]
+def test_rows_are_chosen_by_key_alike_whichever_plan_their_size_picks(spark, strained, monkeypatch):
+    def chosen(session):
+        table = session.range(100).selectExpr("id", "id % 10 AS key")
+        rows = rows_with_keys(table, session.range(2).toDF("key"), spread_by="id")
+        return re.findall(r"\w+Join", executed_plan(rows))[:1], rows_in(rows)
+
+    expected = [(number, number % 10) for number in range(100) if number % 10 < 2]
+    assert (chosen(spark), chosen(strained)) == (([], expected), (["SortMergeJoin"], expected))
+    monkeypatch.setattr(skew, "LISTED_KEYS", 1)
+    assert chosen(spark) == (["BroadcastHashJoin"], expected)
+
+
+def test_each_of_over_a_thousand_hot_keys_is_split(strained):
+    many = strained.range(1500 * 90).selectExpr("id", "id % 1500 AS key")
+    assert rows_in(hot_keys(many, "key")) == [(key, 30) for key in range(1500)]
+    joined = salted_join(many, strained.range(1500).toDF("key"), "key", "id")
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").toPandas().groupby("key").task
+    assert len(tasks) == 1500 and tasks.size().min() == 90 and tasks.nunique().min() > 1
+
+
+def test_the_watchlist_parses_few_fields_once_and_checkpoints_little(spark, data_root):
+    frame_class, plans = type(spark.range(0)), []
+
+    def recording(frame, original=frame_class.checkpoint):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toJSON())
+        return original(frame)
+
+    with mock.patch.object(frame_class, "checkpoint", recording):
+        reporting.watchlist(spark, str(data_root / "sf0.001")).collect()
+    assert len(plans) == 3
+    assert sum("appointed_before" in plan for plan in plans) == 1
+    assert not re.search("nationality|person_number|has_charges|last_accounts|items_per_page", "".join(plans))
+
+
+def test_scoring_reads_no_pdf_once_they_have_been_stored(site, data_root):
+    site.land_copy(data_root / "sf0.001")
+    ingest.store_accounts_pdfs(site.book())
+    assert "pdf_bytes" not in executed_plan(site.book()["fact_risk_flag"])

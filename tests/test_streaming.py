@@ -2,13 +2,27 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from firmwatch.streaming import enrichment, tracking, usage
 from firmwatch.streaming.runner import Pace
-from tests.support import Site, assert_same_rows, call, enriched, raw_company, response, rows_in, stated_result
+from tests.support import (
+    AS_OF,
+    Site,
+    assert_same_rows,
+    call,
+    enriched,
+    history,
+    post,
+    raw_company,
+    response,
+    rows_in,
+    rows_scanned,
+    stated_result,
+)
 
 # Per statement: the log that is streamed, the job, and how to read its result.
 STREAMS = {
@@ -88,6 +102,46 @@ def test_a_score_that_moves_back_leaves_the_table(site):
     assert rescore(response(2, "1", "profile", "{}"), response(3, "1", "profile", status=500)) == []
 
 
+def test_a_restart_on_another_day_with_other_tables_moves_no_score(site):
+    def refetch(first, as_of):
+        bodies = {"profile": {}, "officers": {"items": [post("a")]}, "filing_history": {}}
+        site.land("api_responses", [response(n, "1", *request) for n, request in enumerate(bodies.items(), first)])
+        enrichment.maintain_scores(site.book(as_of)).awaitTermination()
+        return rows_in(site.book()["rescored_companies"], "old_score", "new_score")
+
+    site.land("companies_raw", [raw_company("1", accounts_nextduedate=f"{AS_OF + timedelta(days=3):%d/%m/%Y}")])
+    assert refetch(1, AS_OF) == [(0, 0)]
+    site.land("officer_appointments", [history("a", 12)])
+    assert refetch(4, AS_OF + timedelta(days=7)) == [(0, 0)]
+    assert not list(site.warehouse.glob("streams/*/state"))
+
+
+def test_a_one_key_batch_reads_a_sliver_of_the_table_across_compaction_and_restarts(site):
+    def run():
+        enrichment.maintain_enrichment(site.book(), Pace(files_per_batch=1)).awaitTermination()
+
+    companies = 400_000
+    site.spark.range(3 * companies, numPartitions=1).selectExpr(
+        "-1 - id AS response_id",
+        "lpad(string(id div 3), 8, '0') AS request_key",
+        "array('profile', 'officers', 'filing_history')[id % 3] AS endpoint",
+        "404 AS status",
+        "TIMESTAMP'2026-01-01' AS fetched_at",
+    ).write.parquet(str(site.landing / "api_responses.parquet"))
+    run()
+    for number in range(19):
+        site.land("api_responses", [response(number, f"{number % 10:08}", "profile", {"batch": number})])
+    run()
+    site.land("api_responses", [response(19, "00000009", "profile", {"batch": 19})])
+    assert rows_scanned(site.spark, run) < 3 * companies / 4
+
+    book = site.book()
+    refreshed = rows_in(book["company_enrichment"].where("profile <> 'null'"), "company_number", "profile")
+    assert refreshed == [(f"{number:08}", f'{{"batch": {10 + number}}}') for number in range(10)]
+    assert book["company_enrichment"].count() == companies
+    assert book.warehouse.superseded() and not any(path.endswith("full") for path in book.warehouse.superseded())
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(site):
     settings = site.spark.conf.getAll
     site.land("model_calls", [call(1, "1", None)])

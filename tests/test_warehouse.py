@@ -26,13 +26,13 @@ def test_a_failed_write_changes_no_table(site):
         "officers", warehouse.read_table("officers").selectExpr("company_number", "value + 1 AS value")
     )
     assert rows_in(site.book()["officers"]) == [("a", 2)]
-    assert [path.rpartition("silver/")[2] for path in warehouse.superseded()] == [
-        "officers/00000002.full", "officers/00000001.full"
+    assert [path.rpartition("silver/")[2].partition(".")[0] for path in warehouse.superseded()] == [
+        "officers/00000002", "officers/00000001"
     ]
 
 
 def test_appends_and_upserts_read_as_one_table_across_rewrites(site, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(storage, "MAX_CHANGES", 4)
     warehouse, expected = site.book().warehouse, {}
     changes = [
         (warehouse.append_rows, {"a": 1}),
@@ -46,16 +46,28 @@ def test_appends_and_upserts_read_as_one_table_across_rewrites(site, monkeypatch
         write("extracted_flags", flags(site.spark, **values))
         expected.update(values)
         assert rows_in(site.book()["extracted_flags"]) == sorted(expected.items())
-    assert len(warehouse.superseded()) == 5
+    assert len(warehouse.superseded()) == 6
 
 
 def test_piled_up_appends_are_rewritten_as_one_version(site, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_APPENDS", 1)
+    monkeypatch.setattr(storage, "MAX_CHANGES", 1)
     warehouse = site.book().warehouse
     for key in "abc":
         warehouse.append_rows("accounts_pdfs", flags(site.spark, **{key: 1}))
     assert rows_in(warehouse.read_table("accounts_pdfs")) == [(key, 1) for key in "abc"]
-    assert len(warehouse.superseded()) == 2
+    assert len(warehouse.superseded()) == 3
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(site, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_CHANGES", 2)
+    warehouse = site.book().warehouse
+    large = site.spark.range(20_000).selectExpr("md5(string(id)) AS company_number", "0 AS value")
+    warehouse.write_table("extracted_flags", large.union(flags(site.spark, a=0)))
+    for value, key in enumerate("abacaba", 1):
+        warehouse.upsert_rows("extracted_flags", flags(site.spark, **{key: value}))
+    table = warehouse.read_table("extracted_flags")
+    assert (table.count(), rows_in(table.where("value > 0"))) == (20_003, [("a", 7), ("b", 6), ("c", 4)])
+    assert warehouse.superseded() and not any(path.endswith("full") for path in warehouse.superseded())
 
 
 def test_a_repeated_dimension_key_stops_the_whole_star_schema(site):
