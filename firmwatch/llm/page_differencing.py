@@ -6,9 +6,10 @@ the markup covers where there is any: adverts, teasers and comments differ betwe
 articles may share a paragraph that is content all the same.
 
 Neighbours come from one distributed sort of the distinct addresses, so no host is gathered in a task. They are
-passed around as line hashes, and each page's text is shuffled once.
+passed around as line hashes. Only the lines that may be content are shuffled as text, once and compressed.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
@@ -46,10 +47,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     neighbours = pinned(_neighbours(placed.where("host <> ''")))
 
     # Parsing again costs less than keeping a second copy of all texts while the neighbours are found.
-    parsed = with_text_fields(placed, _parse, "lines ARRAY<STRING>, marks BINARY", "html")
+    parsed = with_text_fields(placed, _parse, "hashes BINARY, marks BINARY, content BINARY", "html")
     scattered = F.when(F.col("host") != "", F.col("address")).otherwise(F.concat(F.lit("/"), F.xxhash64("html")))
     paired = parsed.withColumn("address", scattered).drop("html", "host").join(neighbours, "address", "left")
-    extracted = F.arrow_udf(_extract, _EXTRACTED)(F.struct("address", "lines", "marks", "neighbours"))
+    extracted = F.arrow_udf(_extract, _EXTRACTED)(F.struct("address", "hashes", "marks", "content", "neighbours"))
     return paired.select("page_id", "url", F.inline(F.array(extracted)))
 
 
@@ -80,8 +81,21 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
 
 def _parse(pages: pa.Array) -> pa.StructArray:
-    texts, marks = zip(*map(page_lines, pages.to_pylist()))
-    return struct_array(lines=pa.array(texts, pa.list_(pa.string())), marks=pa.array(marks, pa.binary()))
+    """Per page, the hashes and marks of all lines, and the deflated text of those that may be content."""
+    parsed = [page_lines(html) for html in pages.to_pylist()]
+    contents = ("\n".join(page.texts[place] for place in _possible_content(page.marks)) for page in parsed)
+    return struct_array(
+        hashes=pa.array([_line_hashes(page.texts) for page in parsed], pa.binary()),
+        marks=pa.array([page.marks for page in parsed], pa.binary()),
+        content=pa.array([zlib.compress(content.encode()) for content in contents], pa.binary()),
+    )
+
+
+def _possible_content(marks: bytes) -> list[int]:
+    """The lines of the article, else of the main region, else all that are not mostly links; never furniture."""
+    region = next((bit for bit in (ARTICLE, MAIN) if any(mark & (bit | FURNITURE) == bit for mark in marks)), 0)
+    excluded = FURNITURE if region else FURNITURE | LINKS
+    return [place for place, mark in enumerate(marks) if mark & (region | excluded) == region]
 
 
 def _parse_to_hashes(pages: pa.Array) -> pa.StructArray:
@@ -100,28 +114,31 @@ def _extract(pages: pa.Array) -> pa.Array:
     )
 
 
-def _main_text(address: str, lines: list[str], marks: bytes, neighbours: list | None) -> tuple[str, str | None, int]:
+def _main_text(
+    address: str, hashes: bytes, marks: bytes, content: bytes, neighbours: list | None
+) -> tuple[str, str | None, int]:
     """A page's text, its partner's address and the number of lines that they share."""
-    region = next((bit for bit in (ARTICLE, MAIN) if any(mark & (bit | FURNITURE) == bit for mark in marks)), 0)
-    excluded = FURNITURE if region else FURNITURE | LINKS
-    possible = [place for place, mark in enumerate(marks) if mark & (region | excluded) == region]
-
-    own = memoryview(_line_hashes(lines)).cast("Q").tolist()
+    lines = dict(zip(_possible_content(marks), zlib.decompress(content).decode().split("\n")))
+    own = memoryview(hashes).cast("Q").tolist()
     partner, shared = None, set()
     for neighbour in sorted(neighbours or (), key=lambda other: -len(commonprefix([address, other["address"]]))):
         theirs = memoryview(neighbour["hashes"]).cast("Q").tolist()
         aligned = set(common_subsequence(own, theirs))
-        if theirs and not _is_copy(lines, possible, aligned):
+        if theirs and not _is_copy(lines, aligned):
             partner, shared = neighbour["address"], aligned
             break
 
-    kept = (lines[place] for place in possible if place not in shared or (region and marks[place] & PROSE))
+    kept = (line for place, line in lines.items() if place not in shared or _is_marked_prose(marks[place]))
     return "\n".join(kept), partner, len(shared)
 
 
-def _is_copy(lines: list[str], possible: list[int], aligned: set[int]) -> bool:
-    shared = sum(len(lines[place]) for place in possible if place in aligned)
-    return shared > COPY_SHARE * sum(len(lines[place]) for place in possible)
+def _is_marked_prose(mark: int) -> bool:
+    return bool(mark & (ARTICLE | MAIN) and mark & PROSE)
+
+
+def _is_copy(lines: dict[int, str], aligned: set[int]) -> bool:
+    shared = sum(len(line) for place, line in lines.items() if place in aligned)
+    return shared > COPY_SHARE * sum(map(len, lines.values()))
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
