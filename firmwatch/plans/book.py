@@ -83,7 +83,12 @@ class Book:
         """Whether the warehouse holds the table, and holds it up to date."""
         if not self.warehouse.has(name):
             return False
-        return name not in _BUILT_FROM or self.warehouse.origin(name) == self._origin(name)
+        if name not in _BUILT_FROM:
+            return True
+        if recorded := self.warehouse.origin(name):
+            return recorded == self._origin(name)
+        # Written straight to the warehouse, it stands until there is an input that it could be behind.
+        return not any(self.warehouse.has(source) or self._only_landed(source) for source in _BUILT_FROM[name])
 
     def is_computed(self, name: str) -> bool:
         """Whether reading the table costs only a scan, because it is stored or pinned."""
