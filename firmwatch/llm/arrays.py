@@ -84,6 +84,12 @@ def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
 
 
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo a split by a mask: the next of ``first`` wherever it is true, and the next of ``second`` elsewhere."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,4 +1,4 @@
-"""Encoding many texts with a ``tokenizers`` file, where each distinct word goes through the library only once."""
+"""Encoding many texts with a ``tokenizers`` file, where a repeated word seldom goes through the library again."""
 
 import json
 import os
@@ -9,19 +9,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from firmwatch.functions.text import UNICODE_SPACE
-from firmwatch.llm.arrays import byte_class, bytes_in, offsets_of, ranges, spans_within, text_bytes
+from firmwatch.llm.arrays import (
+    byte_class,
+    bytes_in,
+    interleaved,
+    list_array,
+    list_parts,
+    offsets_of,
+    text_bytes,
+    text_spans,
+)
+from firmwatch.llm.piece_cache import PieceCache
 
 # Larger slices hold more repeats of each word.
 ENCODER_SLICE_BYTES = 2**22
 
-# The most pieces that a worker remembers, and the longest piece worth it.
-_KNOWN_PIECES = 600_000
-_KNOWN_PIECE_CHARS = 40
-
 # The library needs some hundred bytes per token, so it is given little text at a time.
-_CALL_CHARS = 2**14
+_CALL_BYTES = 2**16
+
+_ID_LISTS = pa.list_(pa.uint32())
 
 # The one custom split pattern that is known never to join a word to the white space or the stop after it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -50,8 +59,10 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.by_word = _treats_words_independently(json.loads(tokenizer.to_str()))
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        config = json.loads(tokenizer.to_str())
+        self.by_word = _treats_words_independently(config)
+        token_bytes = _token_bytes(config) if self.by_word else None
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, PieceCache()))
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -60,18 +71,16 @@ class Encoder:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         encoded, choices, offsets = self._pieces(texts)
-        sizes = _id_counts(encoded)
-        counts = sizes[choices]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(sizes)[choices], counts)]
-        return ids, offsets_of(counts)[offsets]
+        ids, piece_offsets = list_parts(encoded.take(choices))
+        return ids, piece_offsets[offsets]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         encoded, choices, offsets = self._pieces(texts)
-        return np.diff(offsets_of(_id_counts(encoded)[choices])[offsets])
+        return np.diff(offsets_of(encoded.value_lengths().to_numpy()[choices])[offsets])
 
-    def _pieces(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The packed ids of the distinct pieces, which of them each piece is, and the texts' offsets in pieces."""
+    def _pieces(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of the distinct pieces, which of them each piece is, and the texts' offsets in pieces."""
         data, bounds = text_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self.by_word:
@@ -81,28 +90,56 @@ class Encoder:
         edges = np.flatnonzero(cuts)
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        return self._recalled(pieces.dictionary.to_pylist()), pieces.indices.to_numpy(), np.searchsorted(edges, bounds)
-
-    def _recalled(self, pieces: list[str]) -> list[bytes]:
-        tokenizer, known = self._shared.value
-        encoded = list(map(known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(known) + len(missing) > _KNOWN_PIECES:
-            known.clear()
-        for span in spans_within(np.array([len(pieces[place]) for place in missing], int), _CALL_CHARS):
-            places = missing[span]
-            encoding = tokenizer.encode([pieces[place] for place in places], None, True, add_special_tokens=False)
-            packed = np.array(encoding.ids, np.uint32).tobytes()
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
-            for place, start, end in zip(places, edges, edges[1:]):
-                encoded[place] = packed[start:end]
-                if len(pieces[place]) <= _KNOWN_PIECE_CHARS:
-                    known[pieces[place]] = encoded[place]
-        return encoded
-
-
-def _id_counts(encoded: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        *_, cache = self._shared.value
+        return cache.ids(pieces.dictionary, self._encoded), pieces.indices.to_numpy(), np.searchsorted(edges, bounds)
+
+    def _encoded(self, pieces: pa.Array) -> pa.ListArray:
+        """Each piece's ids from the library, which is twice as fast on one text as on that text's pieces.
+
+        Pieces are joined only if the text that they make would be cut into the same pieces again.
+        """
+        tokenizer, token_bytes, _ = self._shared.value
+        if token_bytes is None:
+            return _encoded_apart(tokenizer, pieces)
+        data, edges = text_bytes(pieces)
+        joinable = bytes_in(data, _GAP_BYTES)[edges[:-1]] & bytes_in(data, _NEVER_ENDS_A_SPACE)[edges[1:] - 1]
+        joined = _encoded_joined(tokenizer, pieces.filter(joinable), token_bytes)
+        return interleaved(joinable, joined, _encoded_apart(tokenizer, pieces.filter(~joinable)))
+
+
+def _encoded_apart(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
+    lists = [pa.array([], _ID_LISTS)]
+    for span in text_spans(pieces, _CALL_BYTES):
+        words = pieces[span].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        lists.append(list_array(offsets, np.array(encoding.ids, np.uint32)))
+    return pa.concat_arrays(lists)
+
+
+def _encoded_joined(tokenizer: Tokenizer, pieces: pa.Array, token_bytes: np.ndarray) -> pa.ListArray:
+    """Encode the pieces as one text, and part the ids again by the bytes that they stand for."""
+    lists = [pa.array([], _ID_LISTS)]
+    for span in text_spans(pieces, _CALL_BYTES):
+        data, edges = text_bytes(pieces[span])
+        ids = np.array(tokenizer.encode_batch_fast([data.decode()], add_special_tokens=False)[0].ids, np.uint32)
+        lists.append(list_array(np.searchsorted(offsets_of(token_bytes[ids]), edges), ids))
+    return pa.concat_arrays(lists)
+
+
+def _token_bytes(config: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless the tokens spell out every byte of a text as it is."""
+    model = config["model"]
+    keeps_bytes = not config["normalizer"] and config["pre_tokenizer"]["type"] == "ByteLevel"
+    plain_bpe = model["type"] == "BPE" and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+    if not (keeps_bytes and plain_bpe and model["vocab"].keys() >= set(ByteLevel.alphabet())):
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    for token in config["added_tokens"]:
+        size = len(token["content"].encode())
+        if lengths.setdefault(token["id"], size) != size:
+            return None
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
 
 
 def _treats_words_independently(config: dict) -> bool:
