@@ -14,6 +14,9 @@ UNICODE_SPACE = (
 # The only other characters whose lower case holds an ASCII letter: dotted capital I and the kelvin sign.
 _LOWERED_TO_ASCII = "\u0130\u212a"
 
+# Phrases that lie further apart than this are not taken for parts of one clause.
+_CLAUSE_CHARS = 200
+
 
 def stripped(text: str, characters: str = UNICODE_SPACE) -> str:
     """``text`` without leading and trailing ``characters``."""
@@ -39,8 +42,18 @@ def sentences(text: str) -> str:
 
 def has_phrase(text: str, phrases: Iterable[str]) -> str:
     """Whether ``text`` has any of ``phrases`` as consecutive whole words, whatever their case."""
-    choices = "|".join("[^a-z]++".join(phrase.split()) for phrase in phrases)
-    return f"{text} RLIKE {literal(f'(?i)(?<![a-z])(?:{choices})(?![a-z])')}"
+    return f"{text} RLIKE {literal(f'(?i){_any_of(phrases)}')}"
+
+
+def leads_to_phrase(
+    text: str, firsts: Iterable[str], seconds: Iterable[str], breaks: Iterable[str], marks: str = ";"
+) -> str:
+    """Whether one of ``seconds`` soon follows one of ``firsts``, with none of ``breaks`` or ``marks`` between them.
+
+    A mark counts only before white space, so the comma in an amount does not.
+    """
+    between = rf"(?:(?![{marks}]\s|{_any_of(breaks)}).){{0,{_CLAUSE_CHARS}}}?"
+    return f"({text} RLIKE {literal(f'(?is){_any_of(firsts)}{between}{_any_of(seconds)}')})"
 
 
 def may_have_phrase(lowered: str, phrases: Iterable[str]) -> str:
@@ -52,3 +65,8 @@ def may_have_phrase(lowered: str, phrases: Iterable[str]) -> str:
 def letters_and_digits(text: str) -> str:
     """Only the ASCII letters and digits of ``text``, lower-cased; empty for null."""
     return f"lower(regexp_replace(coalesce({text}, ''), '[^A-Za-z0-9]+', ''))"
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    choices = "|".join("[^a-z]++".join(phrase.split()) for phrase in phrases)
+    return f"(?<![a-z])(?:{choices})(?![a-z])"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from firmwatch.functions.text import ASCII_SPACE, has_phrase, may_have_phrase, sentences, stripped
+from firmwatch.functions.text import ASCII_SPACE, has_phrase, leads_to_phrase, may_have_phrase, sentences, stripped
 from firmwatch.policy import DISCLOSURES
 
 Phrases = Sequence[str]
@@ -27,6 +27,33 @@ class Cue:
         return f"({has_phrase(sentence, self.signs)} AND {has_phrase(sentence, self.subjects)} AND NOT {vetoed})"
 
 
+_NEGATIONS = ("no", "not", "nor", "neither", "never", "none", "nothing", "nobody")
+
+# Words that end the reach of a negation, and words that open a clause about someone else.
+_CONJUNCTIONS = ("and", "but", "so", "because", "although", "though", "unless", "which", "however")
+_SUBORDINATORS = ("that", "while", "whereas", "when", "after", "before", "because")
+
+
+@dataclass(frozen=True)
+class Assertion(Cue):
+    """A cue that does not count where it is denied, after NegEx (Chapman et al., 2001).
+
+    A negation reaches forward to the end of its clause: "no loan was made to a director" denies a loan, and "a loan
+    to a director bears no interest" does not. With ``one_clause``, no subordinate clause may begin between the subject
+    and the sign, so that the sign is said of that subject.
+    """
+
+    one_clause: bool = False
+
+    def met_by(self, sentence: str) -> str:
+        denied = leads_to_phrase(sentence, _NEGATIONS, [*self.signs, *self.subjects], _CONJUNCTIONS, marks=",;:")
+        tests = [super().met_by(sentence), f"NOT {denied}"]
+        if self.one_clause:
+            orders = (self.subjects, self.signs), (self.signs, self.subjects)
+            tests.append(f"({' OR '.join(leads_to_phrase(sentence, *order, _SUBORDINATORS) for order in orders)})")
+        return f"({' AND '.join(tests)})"
+
+
 Rubric = Mapping[str, Sequence[Cue]]
 
 _CONNECTED_PARTIES = ("director", "directors", "close family", "key management")
@@ -41,39 +68,74 @@ STANDARD_RUBRIC: Rubric = {
     "related_party": [Cue(_CONNECTED_PARTIES, _DEALINGS, unless=_NO_DEALING)],
 }
 
-_NEGATIONS = ("no", "not", "nor", "neither", "never", "none", "nothing", "without")
+# Everyday words for staying in business, for doubting it, for giving up, and for a danger that is over.
 _SURVIVAL = (
-    "going concern", "keep trading", "keep going", "carry on", "continue", "stay in business", "remain in business",
-    "survive", "survival", "pay its debts", "meet its liabilities", "meet its obligations", "future",
+    "going concern", "keep going", "carry on", "go on", "continue", "continued", "continuing", "in business", "trading",
+    "survive", "survival", "viable", "viability", "solvent", "afloat", "stay open", "existence", "future",
+    "its debts", "its bills", "its liabilities", "its obligations", "its creditors", "its way", "fall due",
+)
+_DOUBTS = (
+    "uncertainty", "uncertainties", "uncertain", "doubt", "doubts", "doubtful", "unable", "unsure", "unclear",
+    "unlikely", "question", "threat", "threaten", "threatens", "threatened", "jeopardy", "at risk", "danger",
+    "depends", "dependent", "hinges", "only if",
+)
+_INABILITY = (
+    "may not", "might not", "will not", "would not", "could not", "cannot", "not certain", "not clear", "not sure",
+    "not know", "not known", "no certainty", "no assurance", "no guarantee",
+)
+_CLOSURE = (
+    "wind", "winding up", "wound up", "wound down", "liquidate", "liquidated", "liquidation", "liquidator",
+    "into administration", "administrator", "administrators", "insolvent", "insolvency", "cease", "stop trading",
+    "close down", "to close", "closure", "shut", "fail", "collapse", "run out", "runs out", "exhausted",
+)
+_PROSPECTS = (
+    "intends", "intend", "decided", "resolved", "plans", "plan", "expects", "expect", "expected", "likely", "may",
+    "might", "could", "will", "would", "must", "unless", "faces", "forecast", "forecasts",
 )
-_DOUBTS = ("material uncertainty", "material uncertainties", "uncertain", "doubt", "doubts", "doubtful", "unable")
-_CLOSURE = ("wind", "wound up", "liquidate", "liquidation", "cease trading", "cease to trade", "stop trading")
+_OVER = ("been resolved", "was resolved", "lifted", "dispelled", "removed", "passed", "fallen away", "gone", "overcome")
+
+# Everyday words for an auditor's going, and for those around an audit whose going is not the auditor's.
 _DEPARTURES = (
-    "resigned", "resignation", "removed", "removal", "dismissed", "stepped down", "stood down", "withdrew", "quit",
-    "ceased to hold office", "ceased to act", "left office", "gave up", "terminated",
+    "resign", "resigned", "resigning", "resignation", "remove", "removed", "removal", "dismiss", "dismissed", "quit",
+    "step down", "stepped down", "stand down", "stood down", "stepped aside", "withdrew", "withdrawn", "walked",
+    "ceased", "left", "leave", "leaving", "vacated", "relinquished", "gave up", "given up", "gave notice",
+    "given notice", "terminated", "ended", "replaced", "voted out", "ousted", "sacked", "parted", "departure",
+)
+_NOT_THE_AUDITOR = ("audit partner", "audit manager", "audit team", "audit committee", "internal audit", "rotation")
+
+# Everyday words for people close to a company, for dealings with them, and for what the definition leaves out:
+# balances within a group, a claimed exemption, outsiders and ordinary pay.
+_INSIDERS = (
+    *_CONNECTED_PARTIES, "board member", "board members", "member of the board", "chair", "chairman", "chairwoman",
+    "chief executive", "senior manager", "founder", "owner", "shareholder", "related party", "family", "spouse", "wife",
+    "husband", "son", "daughter", "brother", "sister", "father", "mother", "nephew", "niece", "cousin", "relative",
+)
+_ANY_DEALINGS = (
+    *_DEALINGS, "loans", "advance", "advanced", "advances", "borrowed", "overdrawn", "owed", "owes", "owing", "debt",
+    "bought", "buys", "sells", "sale", "purchase", "purchases", "acquired", "transferred", "supplied", "supplies",
+    "rent", "rented", "rents", "lease", "leases", "let", "lets", "hired", "fee", "fees", "paid", "pays", "payment",
+    "payments", "received", "charged", "billed", "invoiced", "contract", "guaranteed", "waived", "written off",
+)
+_NOT_RELATED = (
+    "group", "subsidiary", "subsidiaries", "exemption", "exempt", "bank", "unconnected", "unrelated", "third party",
+    "third parties", "outside", "salary", "salaries", "remuneration", "emoluments", "pension", "dividend", "dividends",
 )
-_RELATIVES = ("spouse", "wife", "husband", "son", "daughter", "brother", "sister", "father", "mother", "relative")
-_OTHER_DEALINGS = ("loans", "advanced", "borrowed", "bought", "rent", "rented", "rents", "fees", "owed", "owes")
 
-# Adds the everyday words for the same events. Its only vetoes are plain negation and what the definition of a
-# related party itself leaves out: balances within a group, and a claimed exemption.
+# Adds the everyday words for the same events to the standard wording.
 BROAD_RUBRIC: Rubric = {
     "going_concern": [
-        Cue(["going concern"], _GOING_CONCERN_SIGNS, unless=_NEGATIONS),
-        Cue(_SURVIVAL, _DOUBTS, unless=_NEGATIONS),
-        Cue(_SURVIVAL, ["may not", "might not", "cannot"]),
+        Assertion(["going concern"], _GOING_CONCERN_SIGNS, unless=_OVER),
+        Assertion(_SURVIVAL, _DOUBTS, unless=_OVER),
+        Cue(_SURVIVAL, _INABILITY),
         Cue(["going concern"], ["not a going", "no longer", "not appropriate", "not prepared", "not been prepared"]),
-        Cue(["break up", "liquidation"], ["basis", "value", "values"], unless=_NEGATIONS),
-        Cue(["intends", "intend", "decided", "resolved", "plans", "plan"], _CLOSURE, unless=_NEGATIONS),
+        Assertion(["break up", "liquidation", "forced sale"], ["basis", "value", "values", "prices"]),
+        Assertion(_PROSPECTS, _CLOSURE),
     ],
-    "auditor_resignation": [Cue(["auditor", "auditors", "audit"], _DEPARTURES, unless=_NEGATIONS)],
-    "related_party": [
-        Cue(
-            [*_CONNECTED_PARTIES, "board member", "chairman", *_RELATIVES],
-            [*_DEALINGS, *_OTHER_DEALINGS],
-            unless=[*_NEGATIONS, "group", "exemption"],
-        )
+    "auditor_resignation": [
+        Assertion(["auditor", "auditors", "audit", "auditing"], _DEPARTURES, unless=_NOT_THE_AUDITOR, one_clause=True),
+        Cue(["auditor", "auditors", "audit firm"], ["no longer", "declined to", "refused to", "not continue"]),
     ],
+    "related_party": [Assertion(_INSIDERS, _ANY_DEALINGS, unless=_NOT_RELATED)],
 }
 
 # The first kind whose words occur in a document is its kind.

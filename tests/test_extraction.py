@@ -1,11 +1,12 @@
 """All model replies and accounts sentences here are made up for the tests."""
 
 import hashlib
+import json
 from decimal import Decimal
 
 import pytest
 
-from firmwatch.operators.disclosures import extract_disclosures
+from firmwatch.operators.disclosures import extract_disclosures, replies_to_transcripts
 from firmwatch.operators.evaluation import evidence_grounding, extraction_metrics
 from firmwatch.operators.extraction import parse_extractions
 from firmwatch.operators.inference import DocumentModel
@@ -102,6 +103,24 @@ def test_reading_the_text_layer_passes_the_gates(spark, data_root):
     ) == [(True,)]
 
 
+def test_the_reader_keeps_negations_and_subjects_to_their_own_clause(spark):
+    cases = {
+        "A loan to a director bears no interest.": ["related_party"],
+        "No loan of over £1,000 was made to a director.": [],
+        "No funds are left, so there is doubt that the company can continue.": ["going_concern"],
+        "There is no doubt that the company can continue.": [],
+        "The material uncertainty about going concern has been resolved.": [],
+        "Doubtful debts fell last year, and administration costs will rise.": [],
+        "The auditor resigned and no successor was found.": ["auditor_resignation"],
+        "The auditor has not resigned.": [],
+        "The auditor learned that the secretary resigned.": [],
+        "The head of the audit committee stepped down.": [],
+    }
+    transcripts = spark.createDataFrame([(text, text) for text in cases], "text STRING, response STRING")
+    replies = {text: json.loads(response) for text, response in replies_to_transcripts(transcripts).collect()}
+    assert {text: [flag for flag in DISCLOSURES if found[flag]["present"]] for text, found in replies.items()} == cases
+
+
 def test_phrase_rules_respect_sentences_words_and_negations(spark):
     cases = [
         ("Fine.\n A material\xa0uncertainty exists about going-concern! More.", "going_concern", "unknown"),
