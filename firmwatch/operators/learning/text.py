@@ -19,6 +19,7 @@ from firmwatch.functions.sql import array_of, literal, one_of, rows_of
 from firmwatch.functions.text import words
 from firmwatch.operators.evaluation import company_labels
 from firmwatch.operators.learning.holdout import HELD_OUT
+from firmwatch.operators.learning.regression import fit_for_scoring
 from firmwatch.policy import ACCOUNTS_KINDS, DISCLOSURES
 from firmwatch.session import checkpoint, concurrently, on_all_cores
 
@@ -121,4 +122,4 @@ def _fit_target(vectors: DataFrame, target: str) -> LogisticRegressionModel:
         standardization=False,
         tol=1e-3,
     )
-    return regression.fit(vectors.where(f"{target} IS NOT NULL"))
+    return fit_for_scoring(regression, vectors.where(f"{target} IS NOT NULL"))

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from firmwatch.operators.learning import insolvency, text
 from firmwatch.operators.learning.segments import director_segments
@@ -14,6 +16,12 @@ from tests.support import AS_OF, LINKS, enriched, frame, post, raw_company, rows
 COORDINATES = ["log_companies", "insolvent_share", "dissolved_share"]
 
 
+def observe_a_metric(spark):
+    counted = Observation()
+    spark.range(1).observe(counted, F.expr("count(*) AS rows")).collect()
+    assert counted.get == {"rows": 1}
+
+
 def test_the_warning_classifier_passes_the_gates_and_scores_alike_once_loaded(spark, data_root):
     book = open_book(spark, str(data_root / "sf0.1"))
     scores = assess.train_warning_classifier(book).toPandas()
@@ -31,6 +39,16 @@ def test_the_warning_classifier_passes_the_gates_and_scores_alike_once_loaded(sp
     assert rows_in(again, "flag", "probability") == sorted(zip(first.flag, first.probability))
 
 
+def test_warnings_are_scored_in_a_session_that_has_observed_metrics(site):
+    # The accounts texts are made up for the test.
+    texts = {"1": "grave doubt", "2": "all is well"}
+    site.land("accounts_documents", [{"company_number": key, "doc_text": words} for key, words in texts.items()])
+    site.land("extraction_labels", [("1", True, True, True), ("2", False, False, False)])
+    observe_a_metric(site.spark)
+    scores = assess.train_warning_classifier(site.book())
+    assert rows_in(scores, "company_number", "predicted") == [("1", True)] * 3 + [("2", False)] * 3
+
+
 def test_the_kind_classifier_is_accurate(spark, data_root):
     kinds = learning.accounts_kind_classifier(spark, str(data_root / "sf0.1")).toPandas()
     judged = kinds[kinds.held_out & kinds.label.notna()]
