@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.sql import literal, one_of, rows_of
 from firmwatch.operators.learning.holdout import HELD_OUT
+from firmwatch.operators.learning.regression import fit_for_scoring
 from firmwatch.operators.network import SHOWN_DISSOLVED, SHOWN_INSOLVENT, with_serving_officers
 from firmwatch.policy import DISCLOSURES, RULE_NAMED, WATCHED_SECTORS
 from firmwatch.session import checkpoint
@@ -66,7 +67,7 @@ def fit_insolvency_model(examples: DataFrame) -> PipelineModel:
     training = known.union(examples.sparkSession.sql(f"SELECT {imagined}"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LogisticRegression(labelCol="target", probabilityCol="chances", regParam=REGULARISATION, tol=1e-4)
-    fitted = regression.fit(assembler.transform(training).selectExpr("features", "int(label) AS target"))
+    fitted = fit_for_scoring(regression, assembler.transform(training).selectExpr("features", "int(label) AS target"))
     return PipelineModel([assembler, fitted])
 
 

@@ -85,6 +85,16 @@ def test_the_insolvency_model_ranks_and_is_calibrated(spark, data_root):
     assert dict(rows_in(book["insolvency_weights"], "input", "weight"))["other_insolvent_share"] > 0
 
 
+def test_insolvency_is_scored_in_a_session_that_has_observed_metrics(site):
+    for key, due, insolvent in (("1", "1/1/2020", True), ("2", "1/1/2027", False)):
+        site.land("companies_raw", [raw_company(key, accounts_nextduedate=due)])
+        site.land("company_enrichment", [enriched(key, {"has_insolvency_history": insolvent}, [post(key)])])
+    observe_a_metric(site.spark)
+    scores = assess.train_insolvency_model(site.book()).selectExpr("company_number", "label", "probability > 0.5")
+    assert rows_in(scores) == [("1", True, True), ("2", False, False)]
+    assert dict(rows_in(site.book()["insolvency_weights"], "input", "weight"))["log_days_accounts_late"] > 0
+
+
 def test_a_company_s_own_fate_is_no_input(site):
     fates = {"sound": ("Active", "active", False), "failed": ("Liquidation", "liquidation", True)}
     links = []
