@@ -1,5 +1,6 @@
 """Words, phrases and sentences in plain text."""
 
+import re
 from collections.abc import Iterable
 
 from firmwatch.functions.sql import literal
@@ -30,9 +31,14 @@ def occurrences(text: str, character: str) -> str:
 
 def words(text: str) -> str:
     """The runs of ASCII letters in ``text``, lower-cased, in order."""
+    return f"array_remove({cut_into_words(text)}, '')"
+
+
+def cut_into_words(text: str) -> str:
+    """The :func:`words` of ``text``, with an empty string at an end that is no letter."""
     for letter in _LOWERED_TO_ASCII:
         text = f"replace({text}, '{letter}', ' ')"
-    return f"array_remove(split(lower({text}), '[^a-z]+'), '')"
+    return f"split(lower({text}), '[^a-z]+')"
 
 
 def sentences(text: str) -> str:
@@ -58,8 +64,16 @@ def leads_to_phrase(
 
 def may_have_phrase(lowered: str, phrases: Iterable[str]) -> str:
     """A test on lower-cased text that is many times cheaper than :func:`has_phrase` and true whenever that is."""
-    tests = (f"contains({lowered}, {literal(max(phrase.lower().split(), key=len))})" for phrase in phrases)
-    return f"({' OR '.join(dict.fromkeys(tests))})"
+    longest = (max(phrase.lower().split(), key=len) for phrase in phrases)
+    return f"exists({_word_list(longest)}, word -> contains({lowered}, word))"
+
+
+def may_form_phrase(text_words: str, phrases: Iterable[str]) -> str:
+    """A cheap test on the :func:`words` of a text that is true whenever :func:`has_phrase` is, and seldom otherwise."""
+    runs = [re.findall("[A-Za-z]+", phrase) for phrase in phrases]
+    if not all(runs):
+        return "true"
+    return f"arrays_overlap({text_words}, {_word_list(max(letters, key=len).lower() for letters in runs)})"
 
 
 def letters_and_digits(text: str) -> str:
@@ -67,6 +81,11 @@ def letters_and_digits(text: str) -> str:
     return f"lower(regexp_replace(coalesce({text}, ''), '[^A-Za-z0-9]+', ''))"
 
 
+def _word_list(listed: Iterable[str]) -> str:
+    """A constant array written as one string, so that a long list takes no longer to plan than a short one."""
+    return f"split({literal(' '.join(dict.fromkeys(listed)))}, ' ')"
+
+
 def _any_of(phrases: Iterable[str]) -> str:
     choices = "|".join("[^a-z]++".join(phrase.split()) for phrase in phrases)
     return f"(?<![a-z])(?:{choices})(?![a-z])"

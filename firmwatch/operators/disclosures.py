@@ -5,7 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from firmwatch.functions.text import ASCII_SPACE, has_phrase, leads_to_phrase, may_have_phrase, sentences, stripped
+from firmwatch.functions.text import (
+    ASCII_SPACE,
+    cut_into_words,
+    has_phrase,
+    leads_to_phrase,
+    may_form_phrase,
+    may_have_phrase,
+    sentences,
+    stripped,
+)
 from firmwatch.policy import DISCLOSURES
 
 Phrases = Sequence[str]
@@ -22,6 +31,9 @@ class Cue:
     def possible_in(self, lowered: str) -> str:
         return f"({may_have_phrase(lowered, self.signs)} AND {may_have_phrase(lowered, self.subjects)})"
 
+    def possible_with(self, text_words: str) -> str:
+        return f"({may_form_phrase(text_words, self.signs)} AND {may_form_phrase(text_words, self.subjects)})"
+
     def met_by(self, sentence: str) -> str:
         vetoed = has_phrase(sentence, self.unless) if self.unless else "false"
         return f"({has_phrase(sentence, self.signs)} AND {has_phrase(sentence, self.subjects)} AND NOT {vetoed})"
@@ -152,10 +164,11 @@ def extract_disclosures(
 ) -> DataFrame:
     """The three warnings for every non-empty ``doc_text``, each with its first sentence as evidence.
 
-    Everything runs inside the JVM with no shuffle. A document is only cut into sentences for a warning
-    whose phrases occur somewhere in it.
+    Everything runs inside the JVM with no shuffle. A document is only cut into sentences if the phrases of a cue
+    occur somewhere in it, and a cue's patterns are only matched against the sentences that have its words.
     """
-    return _judged(texts.where("doc_text <> ''"), rubric, keep)
+    possible = " OR ".join(cue.possible_in("lowered") for flag in DISCLOSURES for cue in rubric[flag])
+    return _judged(texts.where("doc_text <> ''"), rubric, keep, possible)
 
 
 def replies_to_transcripts(answers: DataFrame) -> DataFrame:
@@ -167,8 +180,12 @@ def replies_to_transcripts(answers: DataFrame) -> DataFrame:
     return _judged(texts, BROAD_RUBRIC, [*keep, "transcribed"]).selectExpr(*keep, reply)
 
 
-def _judged(texts: DataFrame, rubric: Rubric, keep: Sequence[str]) -> DataFrame:
-    documents = texts.selectExpr(*keep, "doc_text", "lower(doc_text) AS lowered")
+def _judged(texts: DataFrame, rubric: Rubric, keep: Sequence[str], possible: str = "true") -> DataFrame:
+    """``possible`` may rule out a whole ``lowered`` document, which pays only where the rubric's words are rare."""
+    worded = f"sentence -> named_struct('text', sentence, 'words', {cut_into_words('sentence')})"
+    documents = texts.selectExpr(*keep, "doc_text", "lower(doc_text) AS lowered").selectExpr(
+        "*", f"if({possible}, transform({sentences('doc_text')}, {worded}), NULL) AS worded"
+    )
     quoted = documents.selectExpr(
         *keep,
         *(f"{_first_sentence(rubric[flag])} AS {evidence}" for flag, evidence in DISCLOSURES.items()),
@@ -182,9 +199,8 @@ def _judged(texts: DataFrame, rubric: Rubric, keep: Sequence[str]) -> DataFrame:
 
 
 def _first_sentence(cues: Sequence[Cue]) -> str:
-    possible = " OR ".join(cue.possible_in("lowered") for cue in cues)
-    met = " OR ".join(cue.met_by("sentence") for cue in cues)
-    return f"if({possible}, get(filter({sentences('doc_text')}, sentence -> {met}), 0), NULL)"
+    met = " OR ".join(f"({cue.possible_with('sentence.words')} AND {cue.met_by('sentence.text')})" for cue in cues)
+    return f"get(filter(worded, sentence -> {met}), 0).text"
 
 
 def _accounts_kind() -> str:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,16 @@ from firmwatch.operators.worklists import only_company
 from firmwatch.plans.book import Book
 from firmwatch.session import checkpoint, scratch_folder
 
-# Unless told otherwise, a run commits after about this many documents, and at most this often.
+# Unless told otherwise, a run can commit after about this many documents, and at most this often.
 DOCUMENTS_PER_COMMIT = 1500
 MAX_COMMITS = 100
 
+# Every commit is a Spark job, so a quick model's slices share one while that puts at most about this much work at risk.
+SECONDS_PER_COMMIT = 60
+
+# About the most documents that one task sorts into slices.
+_STAGED_PER_TASK = 100_000
+
 
 def ask_model(
     book: Book,
@@ -34,7 +41,8 @@ def ask_model(
 
     An answer records the digest of its PDF, so a replaced document is read again. The work is committed in
     ``commits`` slices, so a stop wastes at most one slice of calls, and a refresh under a new prompt version
-    resumes too. ``tasks`` sets how many calls can be under way at once, for a service with a rate limit.
+    resumes too. Without ``commits``, a stop wastes one slice or about ``SECONDS_PER_COMMIT``, whichever is more.
+    ``tasks`` sets how many calls can be under way at once, for a service with a rate limit.
     """
     answered = last_answers(book, model.name)
     if retry_failed:
@@ -50,7 +58,7 @@ def ask_model(
     pending = checkpoint(first_rows(pending, ["company_number"], limit))
     count = pending.count()
     slices = min(commits or min(math.ceil(count / DOCUMENTS_PER_COMMIT), MAX_COMMITS), count)
-    for share in _in_slices(rows_with_keys(book["accounts_pdfs"], pending), slices):
+    for share in _in_slices(rows_with_keys(book["accounts_pdfs"], pending), count, slices, paced=not commits):
         answers = infer_documents(share if tasks is None else share.repartition(tasks, "company_number"), model)
         book.append("model_answers", answers.withColumn("answered_at", F.current_timestamp()))
 
@@ -149,14 +157,31 @@ def _unanswered(digests: DataFrame, answers: DataFrame) -> DataFrame:
     return digests.join(answers, ["company_number", "pdf_sha256"], "left_anti").select("company_number")
 
 
-def _in_slices(pdfs: DataFrame, slices: int) -> Iterator[DataFrame]:
-    """The PDFs in so many shares. They are staged once, so that each share reads only its own bytes."""
+def _in_slices(pdfs: DataFrame, count: int, slices: int, paced: bool) -> Iterator[DataFrame]:
+    """The ``count`` PDFs in so many shares or, if ``paced``, in fewer as long as the caller gets through them quickly.
+
+    They are staged once, so that each share reads only its own bytes. Shares run one after another, so each is
+    staged as equal files for every core, however the PDFs were stored.
+    """
     pdfs = pdfs.select("company_number", "pdf_bytes")
     if slices > 1:
         folder = scratch_folder(pdfs.sparkSession)
         dealt = pdfs.withColumn("slice", F.expr(f"pmod(xxhash64(company_number), {slices})"))
-        dealt.write.partitionBy("slice").parquet(folder)
+        cores = pdfs.sparkSession.sparkContext.defaultParallelism
+        writers = cores * math.ceil(count / (cores * _STAGED_PER_TASK))
+        dealt.repartition(writers, "company_number").write.partitionBy("slice").parquet(folder)
         staged = pdfs.sparkSession.read.schema(dealt.schema).parquet(folder)
-        yield from (staged.where(f"slice = {number}") for number in range(slices))
+        spans = _paced_spans(slices) if paced else ((number, number + 1) for number in range(slices))
+        yield from (staged.where(f"slice >= {start} AND slice < {end}") for start, end in spans)
     elif slices:
         yield pdfs
+
+
+def _paced_spans(slices: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of slices, each sized by how long the caller took over the last and at most twice as long."""
+    start, size = 0, 1
+    while start < slices:
+        began = monotonic()
+        yield start, start + size
+        start += size
+        size = max(1, int(size / max((monotonic() - began) / SECONDS_PER_COMMIT, 0.5)))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from firmwatch.functions.text import cut_into_words, has_phrase, may_form_phrase
 from firmwatch.operators.disclosures import extract_disclosures, replies_to_transcripts
 from firmwatch.operators.evaluation import evidence_grounding, extraction_metrics
 from firmwatch.operators.extraction import parse_extractions
@@ -141,6 +142,21 @@ def test_phrase_rules_respect_sentences_words_and_negations(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("text", "phrase", "found"),
+    [
+        ("GOING-Concern", "going concern", True),
+        ("\u0130loan\u212a", "Loan", True),
+        ("At break-up value.", "break-up", True),
+        ("Under section 519.", "519", True),
+        ("The auditorium.", "auditor", False),
+    ],
+)
+def test_screening_a_sentence_by_its_words_loses_no_phrase(spark, text, phrase, found):
+    tests = has_phrase("text", [phrase]), may_form_phrase(cut_into_words("text"), [phrase])
+    assert rows_in(frame(spark, "text STRING", [(text,)]).selectExpr(*tests)) == [(found, found)]
+
+
 def test_grounding_ignores_case_spacing_and_punctuation(spark):
     quotes = {"found": "A loan, of 5", "not_found": "a loan of 6", "no_evidence": "...", "no_text": "a loan"}
     calls = [

@@ -2,11 +2,13 @@
 
 import csv
 import hashlib
+import itertools
 from dataclasses import replace
 from datetime import timedelta
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from firmwatch.operators.evaluation import extraction_metrics
 from firmwatch.operators.inference import DocumentModel
@@ -128,6 +130,34 @@ def test_more_commits_do_not_scan_the_pdfs_more_often(site):
     assert scanned(2) == scanned(6)
 
 
+def commits_for_seven_slices(site) -> int:
+    keys = sorted(map(str, range(35)))
+    site.land("accounts_pdfs", [stored_pdf(key, key.encode()) for key in keys])
+    book = site.book()
+    book.append = mock.Mock(wraps=book.append)
+    with mock.patch.object(reading, "DOCUMENTS_PER_COMMIT", 5):
+        reading.ask_model(book, DocumentModel("echo", lambda: bytes.decode))
+    assert rows_in(book["model_answers"], "company_number", "response") == list(zip(keys, keys))
+    return book.append.call_count
+
+
+def test_a_quick_model_s_slices_share_commits(site):
+    assert commits_for_seven_slices(site) == 3
+
+
+def test_a_slow_model_commits_after_every_slice(site):
+    with mock.patch.object(reading, "monotonic", side_effect=itertools.count(step=reading.SECONDS_PER_COMMIT)):
+        assert commits_for_seven_slices(site) == 7
+
+
+def test_a_slice_is_read_on_all_cores_though_the_pdfs_are_one_file(site):
+    cores = site.spark.sparkContext.defaultParallelism
+    site.land("accounts_pdfs", [stored_pdf(str(number), b"x") for number in range(40 * cores)])
+    model = DocumentModel("task", lambda: lambda _: str(TaskContext.get().partitionId()))
+    reading.ask_model(site.book(), model, commits=2)
+    assert site.book()["model_answers"].select("response").distinct().count() == cores
+
+
 def test_a_pdf_gives_its_warning_or_an_error_but_never_a_silent_false(site):
     kerned = b"-278".join(b"(%b)12(%b)" % (word[:2], word[2:]) for word in WARNING.encode().split())
     forms = {
